@@ -28,4 +28,3 @@ LINK_HEALTH = "UNION ALL".join(
     """
     for link, target in _TARGETS.items()
 )
-"""
