@@ -15,7 +15,7 @@ from deskline.calls.legs import (
     without_type_rows,
 )
 from deskline.functions.clock import DAY, date_of
-from deskline.functions.text import all_matches, first_match, is_blank
+from deskline.functions.text import first_match, is_blank
 from deskline.operators.neighbours import with_predecessor
 from deskline.settings import CALL_RULES, CallRules
 

@@ -69,6 +69,8 @@ def heavy_callers(records: DataFrame, share: float = 0.001, rules: CallRules = C
             F.expr(f"approx_top_k_accumulate(callingpartynumber, {tracked}) AS sketch"),
             F.count("*").alias("legs"),
         )
+        # Without a key, a task that has no sketch would have to emit an empty one, which Spark cannot.
+        .groupBy(F.lit(True))
         .agg(F.expr(frequent).alias("frequent"), F.sum("legs").alias("n_total"))
         .select(F.inline("frequent").alias("callingpartynumber", "n_legs"), "n_total")
         .where(F.col("n_legs") / F.col("n_total") >= share)

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskline.calls import audits, legs, store
-from deskline.settings import DEFAULT_AS_OF
 from deskline.sources.call_files import read_call_files
 from deskline.sources.reports import QUARANTINE, ReportFolder
 from deskline.sources.tables import read_table
@@ -24,7 +23,7 @@ def yearly_store(spark: SparkSession, output_dir: str) -> VersionedTable:
 
 
 def consolidate_year(
-    spark: SparkSession, files_dir: str, output_dir: str | None = None, year: int = DEFAULT_AS_OF.year
+    spark: SparkSession, files_dir: str, year: int, output_dir: str | None = None
 ) -> DataFrame:
     """Store the records of one year's folder, so that later runs need not parse its files again.
 

@@ -1,6 +1,5 @@
 """Jobs that produce the enriched call table and the three call reports."""
 
-from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
@@ -14,7 +13,9 @@ from deskline.operators.joins import union_by_name
 from deskline.operators.projection import plain_name, with_plain_names
 from deskline.settings import DEFAULT_AS_OF
 from deskline.sources.call_files import read_call_files
+from deskline.sources.column_files import read_column_list
 from deskline.sources.reports import QUARANTINE, ReportFolder
+from deskline.sources.roster import read_roster, read_roster_sheet
 from deskline.sources.tables import read_table
 from deskline.workspace import materialize, output_folder, run_together
 
@@ -35,13 +36,15 @@ def cdr_enrich(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    columns: Sequence[str] = legs.ENRICHED_COLUMNS,
+    column_file: str | None = None,
     strict: bool = False,
 ) -> DataFrame:
     """Clean the call records and derive their local dates, times, and talk and ring durations.
 
     Records with a bad epoch are written to quarantine. With ``strict`` they fail the job instead.
+    ``column_file`` lists other output columns than the standard thirty.
     """
+    columns = read_column_list(spark, column_file) if column_file else legs.ENRICHED_COLUMNS
     records = legs.report_fields(read_table(spark, data_dir, "call_records"), also=columns)
     enriched = legs.enrich(legs.with_timing(legs.clean_records(records, strict)), columns)
     if not strict:
@@ -85,15 +88,17 @@ def _write_one(
 def write_bundle(
     spark: SparkSession,
     files_dir: str,
-    roster: DataFrame,
+    roster_path: str,
     output_dir: str | None = None,
     as_of: date = DEFAULT_AS_OF,
     mapping_dir: str | None = None,
 ) -> DataFrame:
     """Write all three reports from the call files of ``as_of``'s year, which are parsed only once.
 
-    Returns the written rows of all three in one table, under the inbound report's column names.
+    ``roster_path`` is the roster's ``.csv`` export, or the folder that holds it as a table. Returns the
+    written rows of all three reports in one table, under the inbound report's column names.
     """
+    roster = (read_roster_sheet if roster_path.lower().endswith(".csv") else read_roster)(spark, roster_path)
     layouts = [load_layout(spark, standard, mapping_dir) for standard in STANDARD_LAYOUTS]
     mapped = [source for layout in layouts for source in layout.sources]
     records = materialize(legs.report_fields(read_call_files(spark, files_dir, as_of.year), also=mapped))

@@ -1,8 +1,10 @@
 """Reading from the desk's relational database over JDBC."""
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from itertools import pairwise
+from pathlib import Path
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +19,12 @@ class Database:
     url: str
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
 
+    @classmethod
+    def from_file(cls, path: str) -> "Database":
+        """Load a JSON object of the ``url`` and any properties, which keeps passwords out of commands."""
+        settings = json.loads(Path(path).read_text(encoding="utf-8"))
+        return cls(settings.pop("url"), settings)
+
     def read_query(self, spark: SparkSession, query: str) -> DataFrame:
         """Run a query inside the database. Its result comes through one connection."""
         return spark.read.format("jdbc").options(url=self.url, query=query, **self._options()).load()

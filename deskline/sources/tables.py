@@ -28,6 +28,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def empty_table(spark: SparkSession, name: str) -> DataFrame:
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet()
+
+
 def require_columns(spark: SparkSession, data_dir: str, needed: Mapping[str, Iterable[str]]) -> None:
     """Fail, naming all that is missing, unless the stored tables have the needed columns.
 

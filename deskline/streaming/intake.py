@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from deskline.calls import legs
 from deskline.operators.joins import unseen_rows
 from deskline.sources.call_files import parse_call_files
+from deskline.sources.tables import empty_table
 from deskline.sources.versioned import VersionedTable
 from deskline.streaming.job import StreamJob, append_batch, has_batch
 from deskline.workspace import cached, run_together
@@ -30,17 +31,20 @@ class FileIngest(StreamJob):
 
     def add_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(legs.report_fields(parse_call_files(batch, self.files_dir))) as parsed:
-            timed = legs.with_timing(legs.clean_records(parsed))
-            additions = {
-                self.records: legs.enrich(timed, ["file_path", "pkid", *legs.ENRICHED_COLUMNS]),
-                self.quarantine: legs.quarantined_records(parsed),
-            }
+            additions = {self.records: _enriched(parsed), self.quarantine: legs.quarantined_records(parsed)}
             run_together(self.spark, [partial(append_batch, *each, batch_id) for each in additions.items()])
 
     def result(self) -> DataFrame:
+        if not self.records.exists:
+            return _enriched(empty_table(self.spark, "call_records").withColumn("file_path", F.lit("")))
         return self.records.read().drop("batch_id")
 
 
+def _enriched(records: DataFrame) -> DataFrame:
+    timed = legs.with_timing(legs.clean_records(records))
+    return legs.enrich(timed, ["file_path", "pkid", *legs.ENRICHED_COLUMNS])
+
+
 class RecordDedup(StreamJob):
     """Passes each call record on once, however late a repeat of it comes.
 

@@ -73,6 +73,11 @@ class StreamJob(ABC):
             .start()
         )
 
+    def run(self, source: DataFrame, every: str | None = None) -> DataFrame:
+        """Start or resume, wait for the end, and return the result."""
+        self.start(source, every).awaitTermination()
+        return self.result()
+
     def table(self, name: str, partition_column: str, schema: str | None = None) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.root}/{name}", partition_column, schema)
 

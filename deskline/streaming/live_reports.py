@@ -9,11 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from deskline.calls import legs
 from deskline.calls.centre import CallCentre
-from deskline.calls.layouts import STANDARD_LAYOUTS
+from deskline.calls.layouts import STANDARD_LAYOUTS, ReportLayout
 from deskline.functions.calls import ABANDONED
 from deskline.functions.clock import MICROS, micros_of, timestamp_of
 from deskline.operators.joins import union_by_name
 from deskline.session import overridden
+from deskline.sources.tables import empty_table
 from deskline.sources.versioned import VersionedTable
 from deskline.streaming.job import StreamJob, append_batch, has_batch
 from deskline.workspace import cached, run_together
@@ -26,25 +27,30 @@ class LiveCallReports(StreamJob):
         super().__init__(spark, root)
         self.roster = roster
         self.quarantine = self.table("quarantine", "batch_id")
-        self.reports = {
-            replace(layout, in_time_order=False): self.table(layout.title, "batch_id")
-            for layout in STANDARD_LAYOUTS
-        }
+        self.reports = {layout: self.table(layout.title, "batch_id") for layout in STANDARD_LAYOUTS}
 
     def prepare(self, source: DataFrame) -> DataFrame:
         return legs.report_fields(source)
 
     def add_batch(self, batch: DataFrame, batch_id: int) -> None:
         centre = CallCentre(batch, self.roster)
-        additions = {table: centre.report(layout) for layout, table in self.reports.items()}
+        additions = {
+            table: centre.report(replace(layout, in_time_order=False)) for layout, table in self.reports.items()
+        }
         additions[self.quarantine] = legs.quarantined_records(batch)
         run_together(self.spark, [partial(append_batch, *each, batch_id) for each in additions.items()])
 
+    def report(self, layout: ReportLayout) -> DataFrame:
+        """The rows of one report so far, in no particular order."""
+        if not self.reports[layout].exists:
+            return CallCentre(empty_table(self.spark, "call_records"), self.roster).report(layout)
+        return self.reports[layout].read().drop("batch_id")
+
     def result(self) -> DataFrame:
         """Per report and date: the calls written, how many were abandoned, and their talk time."""
         rows = union_by_name(
-            layout.by_source(table.read()).withColumn("report", F.lit(layout.title))
-            for layout, table in self.reports.items()
+            layout.by_source(self.report(layout)).withColumn("report", F.lit(layout.title))
+            for layout in self.reports
         )
         return rows.groupBy("report", F.col("datetimeconnect_date").alias("fecha")).agg(
             F.count("*").alias("calls"),
