@@ -9,6 +9,7 @@ from deskline.functions.clock import date_of, month_text
 from deskline.operators.joins import union_by_name
 from deskline.settings import CALL_RULES, CallRules
 from deskline.sources.schemas import RECORD_COLUMNS
+from deskline.sources.tables import literal_rows
 
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
 _REGISTER_BITS = 14
@@ -80,28 +81,30 @@ def heavy_callers(records: DataFrame, share: float = 0.001, rules: CallRules = C
 def column_profile(records: DataFrame) -> DataFrame:
     """Per raw column: its nulls, its longest value and an estimate of its distinct values.
 
-    The columns are profiled in narrow groups. Parquet still reads each column once, and narrow rows
-    stay within Spark's generated code, which is several times faster than one 129-column aggregate.
+    The columns are profiled in narrow groups. Parquet still reads each only once, and it takes about
+    half as long as one aggregate over all 129.
     """
+    grouped = without_type_rows(records).groupBy(F.spark_partition_id() % _MERGE_GROUPS)
 
     def profile(names: tuple[str, ...]) -> DataFrame:
-        # The sketch skips empty text, so that is noted apart.
         summaries = ", ".join(
-            f"struct('{name}' AS column_name, count(*) - count({name}) AS n_null, "
-            f"max(length({name})) AS max_length, count_if({name} = '') AS n_empty, "
-            f"hll_sketch_agg(binary({name}), {_REGISTER_BITS}) AS sketch)"
+            f"struct('{name}' AS column_name, count(*) - count({name}) AS nulls, "
+            f"max(length({name})) AS length, hll_sketch_agg(xxhash64({name}), {_REGISTER_BITS}) AS sketch)"
             for name in names
         )
         return grouped.agg(F.expr(f"array({summaries}) AS summaries")).selectExpr("inline(summaries)")
 
-    grouped = without_type_rows(records).groupBy(F.spark_partition_id() % _MERGE_GROUPS)
     starts = range(0, len(RECORD_COLUMNS), _COLUMNS_PER_SCAN)
+    profiles = [profile(RECORD_COLUMNS[start : start + _COLUMNS_PER_SCAN]) for start in starts]
+    every_column = literal_rows(records.sparkSession, zip(RECORD_COLUMNS), "column_name string")
+    # Null has a hash like any value, so the sketch counts it once.
+    distinct = F.expr("hll_sketch_estimate(hll_union_agg(sketch)) - if(sum(nulls) > 0, 1, 0)")
     return (
-        union_by_name(profile(RECORD_COLUMNS[start : start + _COLUMNS_PER_SCAN]) for start in starts)
+        union_by_name([*profiles, every_column])
         .groupBy("column_name")
         .agg(
-            F.sum("n_null").alias("n_null"),
-            F.max("max_length").alias("max_length"),
-            F.expr("hll_sketch_estimate(hll_union_agg(sketch)) + least(sum(n_empty), 1) AS n_distinct"),
+            F.zeroifnull(F.sum("nulls")).alias("n_null"),
+            F.max("length").alias("max_length"),
+            distinct.alias("n_distinct"),
         )
     )

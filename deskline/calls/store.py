@@ -1,6 +1,6 @@
 """Accumulating call records, which the exchanges may deliver more than once."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskline.calls.audits import filing_day
@@ -30,76 +30,78 @@ def distinct_records(records: DataFrame) -> DataFrame:
     )
 
 
-def _is_mergeable() -> Column:
-    return ~is_blank(F.col("pkid")) & has_valid_epochs()
-
-
-def unmergeable_records(records: DataFrame) -> DataFrame:
-    """The records without an id or with a bad epoch, with the offending columns in ``bad_columns``."""
-    bad_columns = F.concat(all_matches([(is_blank(F.col("pkid")), "pkid")]), bad_epochs())
-    return without_type_rows(records).where(~_is_mergeable()).withColumn("bad_columns", bad_columns)
-
-
-def _best_versions(versions: DataFrame) -> DataFrame:
-    """The version of each record that wins: one from a file, then the latest file and the latest times.
+class RecordStore:
+    """The accumulated call records, one per ``pkid``, and a quarantine of those that cannot be merged.
 
-    Each task keeps only its own best version before the shuffle, so a mass of copies never meets.
+    Both are divided into periods of ``period_days`` by the day that a record was filed.
     """
-    precedence = [
-        F.col("origin") == FROM_FILE,
-        F.col("source_file"),
-        *[F.col(name).try_cast("long") for name in reversed(EPOCHS)],
-        F.col("callingpartynumber"),
-        F.col("fingerprint"),
-        ~F.col("is_new"),
-    ]
-    place = F.row_number().over(Window.partitionBy("pkid").orderBy(*map(F.desc_nulls_last, precedence)))
-    return versions.withColumn("place", place).where("place = 1").drop("place")
 
-
-class RecordStore:
-    """The accumulated call records, one per ``pkid``, divided into periods by the day they were filed."""
-
-    def __init__(self, table: VersionedTable, period_days: int = 1):
-        self.table = table
+    def __init__(self, spark: SparkSession, root: str, period_days: int):
+        self.records = VersionedTable(spark, f"{root}/records", "period")
+        self.quarantine = VersionedTable(spark, f"{root}/quarantine", "period")
         self._period_days = period_days
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("fingerprint", self.table.partition_column)
-
-    def merge(self, records: DataFrame, origin: str = FROM_FILE) -> None:
+        return self.records.read().drop("fingerprint", "period")
+
+    def set_aside(self, records: DataFrame, origin: str) -> None:
+        """Quarantine, once, the records without an id or with a bad epoch, naming their ``bad_columns``."""
+        bad_columns = F.concat(all_matches([(is_blank(F.col("pkid")), "pkid")]), bad_epochs())
+        rejected = self._stamped(records.where(~_is_mergeable()), origin).withColumn("bad_columns", bad_columns)
+        if self.quarantine.exists:
+            known = self.quarantine.read().select("source_file", "fingerprint").distinct()
+            rejected = rejected.join(broadcast_if_small(materialize(known)), known.columns, "left_anti")
+        self.quarantine.append(rejected)
+
+    def merge(self, records: DataFrame, origin: str) -> None:
         """Add new records and let re-sent ones replace their earlier versions, as one change.
 
         Rivals are found from a few columns of the store, and only periods that lose a record are
         rewritten. Merging the same records again changes nothing.
         """
-        arrivals = _best_versions(self._versions(records, origin))
-        if not self.table.exists:
-            self.table.append(arrivals.drop("is_new"))
+        arrivals = _best_versions(self._stamped(records.where(_is_mergeable()), origin))
+        if not self.records.exists:
+            self.records.append(arrivals)
             return
 
         arrivals = materialize(arrivals)
-        ranked_by = ["pkid", "origin", "source_file", *EPOCHS, "callingpartynumber", "fingerprint", "is_new"]
-        brief = [*ranked_by, self.table.partition_column]
-        stored = self.table.read().withColumn("is_new", F.lit(False)).select(*brief)
-        rivals = stored.join(broadcast_if_small(arrivals.select("pkid")), "pkid", "left_semi")
-        contest = rivals.union(arrivals.select(*brief))
-        losers = materialize(contest.exceptAll(_best_versions(contest)))
-
-        def without_losers(versions: DataFrame, condition: str) -> DataFrame:
-            beaten = broadcast_if_small(losers.where(condition).select("pkid"))
-            return versions.join(beaten, "pkid", "left_anti")
-
-        periods = self.table.partitions_of(losers.where("NOT is_new"))
-        kept = without_losers(self.table.read(periods), "NOT is_new")
-        self.table.replace(periods, kept.unionByName(without_losers(arrivals.drop("is_new"), "is_new")))
-
-    def _versions(self, records: DataFrame, origin: str) -> DataFrame:
+        challengers = arrivals.select("pkid", F.struct(*_precedence()).alias("challenger"))
+        contests = materialize(
+            self.records.read()
+            .join(broadcast_if_small(challengers), "pkid")
+            .select("pkid", "period", (F.col("challenger") > F.struct(*_precedence())).alias("replaced"))
+        )
+        replaced, outdated = contests.where("replaced"), contests.where("NOT replaced")
+        periods = self.records.partitions_of(replaced)
+        kept = self.records.read(periods).join(broadcast_if_small(replaced), "pkid", "left_anti")
+        added = arrivals.join(broadcast_if_small(outdated), "pkid", "left_anti").hint("rebalance", "period")
+        self.records.replace(periods, kept.unionByName(added), regroup=False)
+
+    def _stamped(self, records: DataFrame, origin: str) -> DataFrame:
         filed = F.zeroifnull(F.unix_date(filing_day(F.col("source_file"))))
         return (
             without_type_rows(records)
-            .where(_is_mergeable())
-            .selectExpr("source_file", *RECORD_COLUMNS, f"{_FINGERPRINT} AS fingerprint", "true AS is_new")
-            .withColumn("origin", F.lit(origin))
-            .withColumn(self.table.partition_column, F.floor(filed / self._period_days))
+            .selectExpr("source_file", *RECORD_COLUMNS, f"{_FINGERPRINT} AS fingerprint")
+            .withColumns({"origin": F.lit(origin), "period": F.floor(filed / self._period_days)})
         )
+
+
+def _is_mergeable() -> Column:
+    return ~is_blank(F.col("pkid")) & has_valid_epochs()
+
+
+def _precedence() -> list[Column]:
+    """What decides between versions of a record; the greatest wins, and null is least."""
+    return [
+        (F.col("origin") == FROM_FILE).alias("from_file"),
+        F.col("source_file"),
+        *[F.col(name).try_cast("long").alias(name) for name in reversed(EPOCHS)],
+        F.col("callingpartynumber"),
+        F.col("fingerprint"),
+    ]
+
+
+def _best_versions(versions: DataFrame) -> DataFrame:
+    """Each task keeps only its own best version before the shuffle, so a mass of copies never meets."""
+    best_first = Window.partitionBy("pkid").orderBy(*map(F.desc_nulls_last, _precedence()))
+    return versions.withColumn("place", F.row_number().over(best_first)).where("place = 1").drop("place")

@@ -17,9 +17,10 @@ def segment_callers(profiles: DataFrame, segments: int = 5, seed: int = 0) -> Da
     distinct points, each weighted by its callers.
     """
     profiles = materialize(profiles)
-    moments = [F.expr(f"struct(avg({value}), stddev_pop({value}))") for value in _COORDINATES]
-    n_callers, *spreads = profiles.agg(F.count("*"), *moments).first()
-    if n_callers == 0:
+    spreads = profiles.selectExpr(
+        *[f"struct(avg({x}), if(min({x}) < max({x}), stddev_pop({x}), 0))" for x in _COORDINATES]
+    ).first()
+    if not any(deviation for _, deviation in spreads):
         return profiles.withColumn("segment", F.lit(0))
 
     standardised = [

@@ -1,5 +1,7 @@
 """Jobs that take in call files and records, and keep the stores of them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,25 +45,19 @@ def merge_new_files(
     The first run starts the store from the ``call_records`` table. Records without an id or with a bad
     epoch go to a quarantine table. A merge rewrites only those periods of ``period_days`` that lose a record.
     """
-    root = output_folder(spark, output_dir)
-    accumulated = store.RecordStore(VersionedTable(spark, f"{root}/records", "period"), period_days)
-    quarantine = VersionedTable(spark, f"{root}/quarantine", "store_version")
-
-    def take_in(records: DataFrame, origin: str) -> None:
-        version = accumulated.table.version + 1
-        rejected = store.unmergeable_records(records).withColumn("store_version", F.lit(version))
-        quarantine.replace([version], rejected, regroup=False)
-        accumulated.merge(records, origin)
-
-    def start_store() -> None:
-        if not accumulated.table.exists:
-            take_in(read_table(spark, data_dir, "call_records"), store.STORED)
+    accumulated = store.RecordStore(spark, output_folder(spark, output_dir), period_days)
+    steps = {accumulated.records: accumulated.merge, accumulated.quarantine: accumulated.set_aside}
 
     def parse_files() -> DataFrame:
         return materialize(read_call_files(spark, files_dir).withColumnRenamed("file_path", "source_file"))
 
-    _, arrivals = run_together(spark, [start_store, parse_files])
-    take_in(arrivals, store.FROM_FILE)
+    first_loads = [
+        partial(step, read_table(spark, data_dir, "call_records"), store.STORED)
+        for table, step in steps.items()
+        if not table.exists
+    ]
+    arrivals, *_ = run_together(spark, [parse_files, *first_loads])
+    run_together(spark, [partial(step, arrivals, store.FROM_FILE) for step in steps.values()])
     return legs.with_integer_epochs(accumulated.read())
 
 

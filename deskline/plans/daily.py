@@ -1,6 +1,6 @@
 """The scheduled run: the ticket report and the three call reports for one run date."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import date
 from functools import partial
 
@@ -32,18 +32,18 @@ def publish_reports(
     require_columns(spark, data_dir, report.NEEDED_COLUMNS | CALL_COLUMNS)
     reports = ReportFolder(spark, output_dir)
 
-    def publish(title: str, rows: DataFrame) -> Receipt:
+    def publish(title: str, build: Callable[..., DataFrame], *inputs) -> Receipt:
         done = None if rebuild else reports.receipt(title)
-        return done if done and done.as_of == as_of else reports.write(title, rows, as_of)
+        return done if done and done.as_of == as_of else reports.write(title, build(*inputs), as_of)
 
     desk = Desk.open(spark, data_dir)
-    yield publish(report.TITLE, report.ticket_report(opened_days_ago(desk.tickets, as_of), desk))
+    yield publish(report.TITLE, report.ticket_report, opened_days_ago(desk.tickets, as_of), desk)
 
     of_year = F.col("source_file").startswith(f"{as_of.year}/")
     records = legs.report_fields(read_table(spark, data_dir, "call_records")).where(of_year)
     centre = CallCentre(records, read_roster(spark, data_dir))
-    set_aside = partial(publish, QUARANTINE, legs.quarantined_records(records))
-    writes = [partial(publish, layout.title, centre.report(layout)) for layout in STANDARD_LAYOUTS]
+    set_aside = partial(publish, QUARANTINE, legs.quarantined_records, records)
+    writes = [partial(publish, layout.title, centre.report, layout) for layout in STANDARD_LAYOUTS]
     _, *receipts = run_together(spark, [set_aside, *writes])
     yield from receipts
 

@@ -7,6 +7,7 @@ caught up, and returns what its tables then hold.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from deskline.session import overridden
 from deskline.sources.call_files import stream_tree
 from deskline.sources.roster import read_roster
 from deskline.streaming.effort import TicketEffort
@@ -27,7 +28,10 @@ def follow_call_files(
 ) -> DataFrame:
     """Pick up call files as they land and append their enriched records to a table, each file once."""
     job = FileIngest(spark, output_dir, files_dir)
-    return job.run(stream_tree(spark, files_dir, files_per_batch), every)
+    # By default Spark starts a task for every single file of a batch, only to look up its size.
+    listing_tasks = spark.sparkContext.defaultParallelism
+    with overridden(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", listing_tasks):
+        return job.run(stream_tree(spark, files_dir, files_per_batch), every)
 
 
 def follow_distinct_records(

@@ -1,6 +1,8 @@
 """The source tables: one Parquet file or folder per table, named ``<table>.parquet``."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import partial
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from deskline.sources.schemas import TABLE_SCHEMAS
 from deskline.sources.storage import StoragePath
+from deskline.workspace import run_together
 
 
 class MissingInputError(Exception):
@@ -37,13 +40,14 @@ def require_columns(spark: SparkSession, data_dir: str, needed: Mapping[str, Ite
 
     A declared schema alone does not catch this: it reads a missing column as nulls.
     """
-    missing = []
-    for table, columns in needed.items():
-        if has_table(spark, data_dir, table):
-            stored = {name.lower() for name in spark.read.parquet(table_path(data_dir, table)).columns}
-            missing += [f"column {table}.{name}" for name in columns if name not in stored]
-        else:
-            missing.append(f"table {table}")
+
+    def missing_from(table: str) -> list[str]:
+        if not has_table(spark, data_dir, table):
+            return [f"table {table}"]
+        stored = {name.lower() for name in spark.read.parquet(table_path(data_dir, table)).columns}
+        return [f"column {table}.{name}" for name in needed[table] if name not in stored]
+
+    missing = list(chain(*run_together(spark, [partial(missing_from, table) for table in needed])))
     if missing:
         raise MissingInputError(f"{data_dir} lacks {', '.join(missing)}")
 

@@ -91,14 +91,14 @@ def test_resent_records_replace_their_earlier_versions_whole(spark, tables, tmp_
         return rows_of(merged, "pkid", "origin", "huntpilotdn")
 
     assert merge("all", arrivals) == expected
-    quarantine = VersionedTable(spark, out / "quarantine", "store_version").read()
-    assert rows_of(quarantine, "pkid", "bad_columns") == [("", ["pkid"]), ("beside", ["datetimeconnect"])]
-
     written = set(out.glob("records/*/period=*/*.parquet"))
     assert merge("all", arrivals) == expected
     assert merge("older", {"2024/03/05/a": arrivals["2024/03/05/a"]}) == expected
     assert set(out.glob("records/*/period=*/*.parquet")) == written
 
+    quarantine = VersionedTable(spark, out / "quarantine", "period").read()
+    assert rows_of(quarantine, "pkid", "bad_columns") == [("", ["pkid"]), ("beside", ["datetimeconnect"])]
+
 
 def test_distinct_and_faulty_records_are_written_with_all_columns(spark, tables, tmp_path):
     records = [
