@@ -3,7 +3,13 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from deskline.calls.agents import roster_devices, with_roster_facts
+from deskline.calls.agents import (
+    CALLED_NUMBERS,
+    allowed_extensions,
+    on_agent_device,
+    roster_devices,
+    with_roster_facts,
+)
 from deskline.calls.centre import REPORT_KINDS, admission_rules
 from deskline.calls.legs import (
     EPOCHS,
@@ -14,8 +20,10 @@ from deskline.calls.legs import (
     with_timing,
     without_type_rows,
 )
+from deskline.functions.calls import is_outside_number
 from deskline.functions.clock import DAY, date_of
 from deskline.functions.text import first_match, is_blank
+from deskline.operators.joins import broadcast_if_small
 from deskline.operators.neighbours import with_predecessor
 from deskline.settings import CALL_RULES, CallRules
 
@@ -105,6 +113,32 @@ def roster_findings(records: DataFrame, roster: DataFrame, rules: CallRules = CA
     return about_devices.unionByName(about_extensions).dropna().select("finding", "subject", "n")
 
 
+def unlisted_numbers(legs: DataFrame, roster: DataFrame, rules: CallRules = CALL_RULES) -> DataFrame:
+    """The called numbers that keep outside calls to agents off the inbound report, by not being listed.
+
+    A number that turns up on many days is usually a new shared line or an extension missing from the
+    roster.
+    """
+    offered = on_agent_device(
+        legs.where(is_outside_number(F.col("callingpartynumber"), rules)), roster, "destdevicename"
+    )
+    dialled, reached = CALLED_NUMBERS
+    called = offered.select(
+        F.explode(F.array(dialled, F.nullif(reached, dialled))).alias("extension"),
+        date_of(F.col("call_second")).alias("day"),
+    )
+    return (
+        called.where(F.isnotnull("extension"))
+        .groupBy("extension")
+        .agg(
+            F.count("*").alias("n_records"),
+            F.count_distinct("day").alias("n_days"),
+            F.max("day").alias("last_day"),
+        )
+        .join(broadcast_if_small(allowed_extensions(roster, rules)), "extension", "left_anti")
+    )
+
+
 def file_gaps(records: DataFrame) -> DataFrame:
     """The runs of file numbers that are missing from each exchange node's sequence."""
     numbered = (

@@ -1,6 +1,6 @@
 """The checks of call records and roster in DuckDB SQL."""
 
-from deskline.calls.reports_sql import ALLOWED_EXTENSIONS, CLEAN_RECORDS, VALID_EPOCHS, local_time
+from deskline.calls.reports_sql import ALLOWED_EXTENSIONS, CLEAN_RECORDS, LEGS, VALID_EPOCHS, local_time
 
 _UNUSABLE = f"""
 SELECT source_file, CASE WHEN cdrrecordtype = 'INTEGER' THEN 'type_row' ELSE 'bad_epoch' END AS reason
@@ -79,6 +79,17 @@ WITH used AS (
 SELECT * FROM findings WHERE subject IS NOT NULL
 """
 
+UNLISTED_NUMBERS = f"""
+SELECT extension, count(*) AS n_records, count(DISTINCT fecha) AS n_days, max(call_at)::DATE AS last_day
+FROM (
+    SELECT unnest(list_distinct([originalcalledpartynumber, finalcalledpartynumber])) AS extension, *
+    FROM ({LEGS}) SEMI JOIN agent_roster ON nombre_jabber = destdevicename
+    WHERE length(callingpartynumber) >= 7
+)
+WHERE extension NOT IN ({ALLOWED_EXTENSIONS})
+GROUP BY ALL
+"""
+
 FILE_GAPS = """
 WITH files AS (
     SELECT DISTINCT split_part(name, '_', 2) AS site, split_part(name, '_', 3) AS node,

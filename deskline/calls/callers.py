@@ -55,6 +55,26 @@ def callbacks(report_counts: DataFrame, within_seconds: int = DAY) -> DataFrame:
     )
 
 
+def first_call_resolution(inbound: DataFrame, within_seconds: int = DAY) -> DataFrame:
+    """Per day: the answered calls, and the share after which the caller did not have to ring again.
+
+    Repeated records count once. Withheld numbers are left out, since their callers cannot be told apart.
+    """
+    timeline = (
+        inbound.where(F.col("number").rlike("[0-9]"))
+        .groupBy("number", "call_second")
+        .agg(F.max("answered").alias("answered"), F.lit(True).alias("next_call"))
+    )
+    answered = with_nearest_events(
+        timeline, "number", "call_second", ["next_call"], within_seconds, forward=True, inclusive=False
+    ).where("answered")
+    return (
+        answered.groupBy(date_of(F.col("call_second")).alias("call_day"))
+        .agg(F.count("*").alias("answered"), F.count("next_call").alias("rang_again"))
+        .withColumn("resolved_share", F.expr("1 - rang_again / answered"))
+    )
+
+
 def patience_curve(inbound: DataFrame) -> DataFrame:
     """The Kaplan-Meier estimate of the share of callers who still hold on after each ring time.
 

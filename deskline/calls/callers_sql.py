@@ -35,6 +35,24 @@ SELECT *,
 FROM followed
 """
 
+FIRST_CALL_RESOLUTION = f"""
+WITH calls AS MATERIALIZED (
+    SELECT DISTINCT callingpartynumber AS numero, call_at, flag
+    FROM ({INBOUND_CALLS})
+    WHERE regexp_matches(numero, '[0-9]')
+), followed AS (
+    SELECT call_at,
+           EXISTS (FROM calls later WHERE later.numero = this.numero AND later.call_at > this.call_at
+                                      AND later.call_at <= this.call_at + INTERVAL 24 HOURS) AS again
+    FROM calls this
+    WHERE flag = 'R'
+)
+SELECT call_at::DATE AS call_day, count(*) AS answered, count(*) FILTER (again) AS rang_again,
+       avg((NOT again)::INT) AS resolved_share
+FROM followed
+GROUP BY ALL
+"""
+
 PATIENCE_CURVE = f"""
 SELECT *, product(1 - n_gave_up / n_waiting) OVER (ORDER BY wait_seconds) AS still_waiting
 FROM (

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from deskline.calls.agents import with_listings
 from deskline.calls.legs import CALL_ID, CONNECT, DISCONNECT, ORIGINATION, identified_legs
 from deskline.functions.calls import is_menu_device
-from deskline.functions.clock import HOUR, whole
+from deskline.functions.clock import HOUR, date_of, whole
 from deskline.operators.graph import page_rank
 from deskline.settings import CALL_RULES, CallRules
 
@@ -52,6 +52,32 @@ def journeys(legs: DataFrame, roster: DataFrame, rules: CallRules = CALL_RULES)
     return calls.select(*CALL_ID, "n_legs", "route", "via_menu", "agent_legs", "seconds_to_agent")
 
 
+def menu_funnel(legs: DataFrame, roster: DataFrame, rules: CallRules = CALL_RULES) -> DataFrame:
+    """Per day: the whole calls that entered the voice menu, by how far they got.
+
+    The call reports count legs, so a call that rings three agents is three rows there. Here it is one
+    call, dated by its first menu leg.
+    """
+    in_menu = is_menu_device(F.col("destdevicename"), rules) & (F.col(ORIGINATION) > 0)
+    picked_up = F.col("picked_up")
+    return (
+        with_listings(identified_legs(legs), roster, "destdevicename")
+        .groupBy(*CALL_ID)
+        .agg(
+            F.min(F.when(in_menu, F.col(ORIGINATION) + rules.utc_offset_seconds)).alias("entered"),
+            F.max(F.when(F.isnotnull("destdevicename_listings"), F.col(CONNECT) > 0)).alias("picked_up"),
+        )
+        .where(F.isnotnull("entered"))
+        .groupBy(date_of(F.col("entered")).alias("call_day"))
+        .agg(
+            F.count("*").alias("calls"),
+            F.count_if(picked_up.isNull()).alias("ended_in_menu"),
+            F.count_if(~picked_up).alias("unanswered"),
+            F.count_if(picked_up).alias("answered"),
+        )
+    )
+
+
 def transfer_rank(
     legs: DataFrame, rules: CallRules = CALL_RULES, iterations: int = 20, damping: float = 0.85
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """Whole calls in DuckDB SQL."""
 
-from deskline.calls.reports_sql import CLEAN_RECORDS
+from deskline.calls.reports_sql import CLEAN_RECORDS, local_time
 
 JOURNEYS = f"""
 WITH legs AS (
@@ -19,6 +19,27 @@ FROM (SELECT *, device IN (SELECT nombre_jabber FROM agent_roster) AS is_agent F
 GROUP BY ALL
 """
 
+MENU_FUNNEL = f"""
+WITH legs AS (
+    SELECT *, [globalcallid_clusterid, globalcallid_callmanagerid, globalcallid_callid] AS call_key
+    FROM ({CLEAN_RECORDS})
+    WHERE list_count(call_key) = 3
+), agent_legs AS (
+    SELECT call_key, conn FROM legs SEMI JOIN agent_roster ON nombre_jabber = destdevicename
+), calls AS (
+    SELECT {local_time("min(orig)")}::DATE AS call_day,
+           call_key IN (SELECT call_key FROM agent_legs) AS offered,
+           call_key IN (SELECT call_key FROM agent_legs WHERE conn > 0) AS picked_up
+    FROM legs
+    WHERE contains(destdevicename, 'P_EDU') AND orig > 0
+    GROUP BY call_key
+)
+SELECT call_day, count(*) AS calls, count(*) FILTER (NOT offered) AS ended_in_menu,
+       count(*) FILTER (offered AND NOT picked_up) AS unanswered, count(*) FILTER (picked_up) AS answered
+FROM calls
+GROUP BY ALL
+"""
+
 TRANSFERS = f"""
 SELECT lastredirectdn AS src, finalcalledpartynumber AS dst, count(*) AS weight
 FROM ({CLEAN_RECORDS})

@@ -1,5 +1,7 @@
 """Expressions over tickets, their people and their categories."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,11 +34,11 @@ def category_level(path: Column, level: int) -> Column:
 def category_class(path: Column, rules: TicketRules) -> Column:
     """The reporting class of a category path, ignoring case and, by default, accents."""
 
-    def comparable(text: Column) -> Column:
-        return without_accents(F.upper(text)) if rules.fold_accents else F.upper(text)
+    def contains(text: Column, word: str) -> Column:
+        pattern = F.lit(f"(?iu){re.escape(word)}")
+        if rules.fold_accents:
+            return F.rlike(without_accents(text), without_accents(pattern))
+        return F.rlike(text, pattern)
 
-    cases = [
-        (comparable(category_level(path, level)).contains(comparable(F.lit(word))), label)
-        for level, word, label in rules.classes
-    ]
+    cases = [(contains(category_level(path, level), word), label) for level, word, label in rules.classes]
     return first_match(cases, rules.unclassified)

@@ -52,6 +52,11 @@ def abandoned_call_callbacks(spark: SparkSession, data_dir: str) -> DataFrame:
     return callers.callbacks(CallCentre.open(spark, data_dir).report_counts)
 
 
+def first_call_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's share of answered calls after which the caller did not ring again within a day."""
+    return callers.first_call_resolution(CallCentre.open(spark, data_dir).inbound)
+
+
 def caller_patience_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long callers wait for an agent before they hang up."""
     return callers.patience_curve(CallCentre.open(spark, data_dir).inbound)
@@ -86,6 +91,12 @@ def call_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     return routing.journeys(centre.legs, centre.roster)
 
 
+def menu_funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each day's calls ended in the voice menu, rang in vain or reached an agent."""
+    centre = CallCentre.open(spark, data_dir)
+    return routing.menu_funnel(centre.legs, centre.roster)
+
+
 def extension_transfer_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extensions on which redirected and transferred calls tend to end up."""
     return routing.transfer_rank(CallCentre.open(spark, data_dir, with_roster=False).legs)
@@ -103,6 +114,12 @@ def roster_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.roster_findings(centre.records, centre.roster)
 
 
+def unlisted_number_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numbers to add to the roster or the shared lines, so that their calls count as inbound."""
+    centre = CallCentre.open(spark, data_dir)
+    return audits.unlisted_numbers(centre.legs, centre.roster)
+
+
 def cdr_file_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Call files that never arrived, found from the holes in each node's file sequence."""
     return audits.file_gaps(read_table(spark, data_dir, "call_records"))

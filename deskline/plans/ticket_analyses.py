@@ -55,6 +55,11 @@ def ticket_resolution_percentiles(spark: SparkSession, data_dir: str) -> DataFra
     return service.resolution_times(Desk.open(spark, data_dir))
 
 
+def ticket_response_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean, median and 90th percentile of the time to the first task, per class and priority."""
+    return service.response_times(Desk.open(spark, data_dir))
+
+
 def service_level_compliance(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """How many of each month's tickets were closed within their outer and inner service level."""
     return service.level_compliance(Desk.open(spark, data_dir), as_of)
@@ -93,3 +98,8 @@ def call_ticket_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def desk_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unset and dangling references in the desk's tables, which the ticket report shows as blanks."""
     return integrity.link_health(Desk.open(spark, data_dir))
+
+
+def category_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the class rules treat each category, and how many tickets depend on that."""
+    return integrity.category_usage(Desk.open(spark, data_dir))

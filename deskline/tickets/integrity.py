@@ -1,11 +1,13 @@
-"""Checks of the references between the desk's tables, none of which the desk itself enforces."""
+"""Checks of the desk's data: the references between its tables, and how its categories are classed."""
 
+from dataclasses import replace
 from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deskline.functions.tickets import category_class
 from deskline.operators.joins import union_by_name
 from deskline.sources.tables import literal_rows
 from deskline.tickets.desk import Desk
@@ -74,3 +76,20 @@ def link_health(desk: Desk) -> DataFrame:
     names = [(number, f"{link.table}.{link.column}") for number, link in enumerate(LINKS)]
     every_link = literal_rows(counts.sparkSession, names, "number int, link string")
     return every_link.join(counts, "number", "left").drop("number").fillna(0)
+
+
+def category_usage(desk: Desk) -> DataFrame:
+    """Per category: its class, the class it would have if accents were compared, and its tickets.
+
+    A busy category without a class needs a rule, and one whose two classes differ needs respelling.
+    """
+    path = F.col("completename")
+    tickets = desk.tickets.groupBy(F.col("itilcategories_id").alias("id")).count()
+    categories = desk.table("desk_categories").join(tickets, "id", "left")
+    return categories.select(
+        "id",
+        path.alias("category"),
+        category_class(path, desk.rules).alias("categoria"),
+        category_class(path, replace(desk.rules, fold_accents=False)).alias("categoria_as_spelled"),
+        F.zeroifnull("count").alias("n_tickets"),
+    )

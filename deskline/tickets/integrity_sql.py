@@ -1,4 +1,6 @@
-"""The health of the links between the desk's tables in DuckDB SQL."""
+"""The checks of the desk's data in DuckDB SQL."""
+
+from deskline.tickets.report_sql import COUNTED_TICKETS, class_of
 
 _TICKETS, _USERS = "tickets", "desk_users"
 _TARGETS = {
@@ -28,3 +30,11 @@ LINK_HEALTH = "UNION ALL".join(
     """
     for link, target in _TARGETS.items()
 )
+
+CATEGORY_USAGE = f"""
+SELECT c.id, completename AS category,
+       {class_of("completename")} AS categoria,
+       {class_of("completename", fold_accents=False)} AS categoria_as_spelled,
+       (SELECT count(*) FROM ({COUNTED_TICKETS}) WHERE itilcategories_id = c.id) AS n_tickets
+FROM desk_categories c
+"""

@@ -6,17 +6,26 @@ AS_OF = f"DATE '{DEFAULT_AS_OF}'"
 
 COUNTED_TICKETS = "SELECT * FROM tickets WHERE is_deleted = 0 AND status BETWEEN 1 AND 6"
 
+
+def class_of(path: str, fold_accents: bool = True) -> str:
+    def comparable(text: str) -> str:
+        return f"translate(upper({text}), 'ÁÉÍÓÚÜÑ', 'AEIOUUN')" if fold_accents else f"upper({text})"
+
+    first = comparable(f"string_split({path}, '>')[1]")
+    second = comparable(f"string_split({path}, '>')[1:2][-1]")
+    return f"""
+    CASE WHEN contains({first}, {comparable("'PERÚEDUCA'")}) THEN 'PerúEduca'
+         WHEN contains({first}, 'CUENTAS WORKSPACE') THEN 'CUENTAS GOOGLE WORKSPACE'
+         WHEN contains({first}, 'OTROS') THEN 'OTROS'
+         WHEN contains({second}, {comparable("'TECNOLÓGICA'")}) THEN 'TABLETAS'
+         WHEN contains({second}, {comparable("'PEDAGÓGICA'")}) THEN 'APRENDO EN CASA'
+         ELSE 'SIN DEFINICION' END"""
+
+
 CLASSED_TICKETS = f"""
-SELECT t.*,
-       CASE WHEN contains(levels[1], 'PERUEDUCA') THEN 'PerúEduca'
-            WHEN contains(levels[1], 'CUENTAS WORKSPACE') THEN 'CUENTAS GOOGLE WORKSPACE'
-            WHEN contains(levels[1], 'OTROS') THEN 'OTROS'
-            WHEN contains(coalesce(levels[2], levels[1]), 'TECNOLOGICA') THEN 'TABLETAS'
-            WHEN contains(coalesce(levels[2], levels[1]), 'PEDAGOGICA') THEN 'APRENDO EN CASA'
-            ELSE 'SIN DEFINICION' END AS categoria
+SELECT t.*, {class_of("c.completename")} AS categoria
 FROM ({COUNTED_TICKETS}) t
-LEFT JOIN (SELECT id, string_split(translate(upper(completename), 'ÁÉÍÓÚÜÑ', 'AEIOUUN'), '>') AS levels
-           FROM desk_categories) c ON c.id = t.itilcategories_id
+LEFT JOIN desk_categories c ON c.id = t.itilcategories_id
 """
 
 FIRST_REQUESTERS = """

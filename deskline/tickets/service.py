@@ -1,4 +1,4 @@
-"""How well the desk serves: closing times, service levels, workload and satisfaction."""
+"""How well the desk serves: response and closing times, service levels, workload and satisfaction."""
 
 from datetime import date
 
@@ -9,16 +9,15 @@ from deskline.functions.clock import HOUR, MICROS, MINUTE, micros_of, month_text
 from deskline.operators.joins import broadcast_if_small, union_by_name
 from deskline.operators.percentiles import exact_percentiles
 from deskline.tickets.desk import CLOSED, Actor, Desk
+from deskline.workspace import materialize
 
 _MICROS_PER_HOUR = HOUR * MICROS
 
 
-def resolution_times(desk: Desk, percents: tuple[int, ...] = (50, 90)) -> DataFrame:
-    """Per class and priority: the mean and the exact percentiles of the hours from opening to closing."""
-    closed = desk.tickets.where(F.col("status") == CLOSED).where("closedate >= opendate")
-    timed = desk.with_class(closed).withColumn(
-        "micros", micros_of(F.col("closedate")) - micros_of(F.col("opendate"))
-    )
+def _hours_until(tickets: DataFrame, moment: str, desk: Desk, percents: tuple[int, ...]) -> DataFrame:
+    """Per class and priority: the mean and the exact percentiles of the hours from opening to ``moment``."""
+    elapsed = micros_of(F.col(moment)) - micros_of(F.col("opendate"))
+    timed = desk.with_class(tickets).withColumn("micros", elapsed)
     figures = ["mean", *[f"p{percent}" for percent in percents]]
     return exact_percentiles(timed, ["categoria", "priority"], "micros", percents, MINUTE * MICROS).select(
         "categoria",
@@ -28,6 +27,26 @@ def resolution_times(desk: Desk, percents: tuple[int, ...] = (50, 90)) -> DataFr
     )
 
 
+def resolution_times(desk: Desk, percents: tuple[int, ...] = (50, 90)) -> DataFrame:
+    """The hours that closed tickets took to close, leaving out those that close before they open."""
+    closed = desk.tickets.where(F.col("status") == CLOSED).where("closedate >= opendate")
+    return _hours_until(closed, "closedate", desk, percents)
+
+
+def response_times(desk: Desk, percents: tuple[int, ...] = (50, 90)) -> DataFrame:
+    """The hours until the first work on a ticket. Tasks dated before it opened are ignored."""
+    kept = ["id", "opendate", "priority", "itilcategories_id"]
+    first_tasks = (
+        desk.tickets.join(desk.table("ticket_tasks").selectExpr("tickets_id AS id", "taskdate"), "id")
+        .where("taskdate >= opendate")
+        # As one key this is a shuffle of its own, which leaves Spark free to split a hot ticket in the join.
+        .groupBy(F.struct(*kept).alias("ticket"))
+        .agg(F.min("taskdate").alias("taskdate"))
+        .select("ticket.*", "taskdate")
+    )
+    return _hours_until(materialize(first_tasks), "taskdate", desk, percents)
+
+
 def level_compliance(desk: Desk, as_of: date) -> DataFrame:
     """Per service level and month opened: tickets closed in time, too late or overdue, and still pending."""
     levels = (

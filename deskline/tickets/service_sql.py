@@ -2,20 +2,28 @@
 
 from deskline.tickets.report_sql import AS_OF, CLASSED_TICKETS, COUNTED_TICKETS
 
-RESOLUTION_TIMES = f"""
-WITH ranked AS (
-    SELECT categoria, priority, (epoch_us(closedate) - epoch_us(opendate)) / 3600e6 AS took,
-           row_number() OVER (PARTITION BY categoria, priority ORDER BY took) AS place,
-           count(*) OVER (PARTITION BY categoria, priority) AS n
-    FROM ({CLASSED_TICKETS})
-    WHERE status = 6 AND closedate >= opendate
-)
-SELECT categoria, priority, count(*) AS n_tickets, avg(took) AS mean_hours,
-       min(took) FILTER (place * 100 >= n * 50) AS p50_hours,
-       min(took) FILTER (place * 100 >= n * 90) AS p90_hours
-FROM ranked
-GROUP BY ALL
-"""
+
+def _hours_until(moment: str, tickets: str) -> str:
+    return f"""
+    WITH ranked AS (
+        SELECT categoria, priority, (epoch_us({moment}) - epoch_us(opendate)) / 3600e6 AS took,
+               row_number() OVER (PARTITION BY categoria, priority ORDER BY took) AS place,
+               count(*) OVER (PARTITION BY categoria, priority) AS n
+        FROM ({tickets})
+        WHERE {moment} >= opendate
+    )
+    SELECT categoria, priority, count(*) AS n_tickets, avg(took) AS mean_hours,
+           min(took) FILTER (place * 100 >= n * 50) AS p50_hours,
+           min(took) FILTER (place * 100 >= n * 90) AS p90_hours
+    FROM ranked
+    GROUP BY ALL
+    """
+
+
+RESOLUTION_TIMES = _hours_until("closedate", f"SELECT * FROM ({CLASSED_TICKETS}) WHERE status = 6")
+
+_FIRST_TASK = "SELECT min(taskdate) FROM ticket_tasks WHERE tickets_id = t.id AND taskdate >= t.opendate"
+RESPONSE_TIMES = _hours_until("started", f"SELECT *, ({_FIRST_TASK}) AS started FROM ({CLASSED_TICKETS}) t")
 
 LEVEL_COMPLIANCE = f"""
 WITH due AS (

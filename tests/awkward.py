@@ -83,8 +83,8 @@ def _file_text(chance: random.Random) -> str:
 def _call_tables(chance: random.Random) -> dict[str, list[dict]]:
     records = [_record(chance) for _ in range(1200)]
     folders = ["2024/03/04", "2024/03/04/copia de respaldo", "2023/12/31", "2024", "2024/a+b 100% [1]", "2024/k=v"]
-    files = {f"{chance.choice(folders)}/cdr_{n}{chance.choice(['', '.csv', '.gz'])}": _file_text(chance) for n in range(24)}
-    files |= {"loose": _file_text(chance), "2024/03/06/empty": ""}
+    paths = [f"{chance.choice(folders)}/cdr_{n}{chance.choice(['', '.csv', '.gz'])}" for n in range(24)]
+    files = {path: _file_text(chance) for path in [*paths, "loose"]} | {"2024/03/06/empty": ""}
     roster = [
         agent(),
         agent(),
@@ -137,23 +137,17 @@ def _ticket_tables(chance: random.Random) -> dict[str, list[dict]]:
 
     ids = [*range(1, 380), *[2**33 + n * 2**19 for n in range(20)]]
 
-    def children(count: int, **columns) -> list[dict]:
-        return [
-            {"id": n, "tickets_id": pick([*ids, 0, 999]), **{name: draw() for name, draw in columns.items()}}
-            for n in range(count)
-        ]
-
-    def any_user() -> int:
-        return pick([0, 0, 1, 1, 2, 3, 4, 99])
+    def children(count: int, **choices: list) -> list[dict]:
+        choices["tickets_id"] = [*ids, 0, 999]
+        return [{"id": n, **{name: pick(values) for name, values in choices.items()}} for n in range(count)]
 
+    users, moments = [0, 0, 1, 1, 2, 3, 4, 99], [moment() for _ in range(60)]
     return {
         "tickets": [any_ticket(ticket_id) for ticket_id in ids],
-        "ticket_users": children(
-            1200, users_id=any_user, actor_type=lambda: pick([1, 1, 1, 2, 3, 4]), alternative_email=lambda: pick(_EMAILS)
-        ),
-        "ticket_tasks": children(700, users_id=any_user, taskdate=moment, actiontime=lambda: pick([0, 60, 2**31 - 1])),
-        "ticket_items": children(200, itemtype=lambda: pick(["Tablet", "tablet", None]), items_id=lambda: chance.randrange(12)),
-        "ticket_surveys": children(500, date_answered=moment, satisfaction=lambda: pick([None, -1, 0, 3, 4, 5, 6])),
+        "ticket_users": children(1200, users_id=users, actor_type=[1, 1, 1, 2, 3, 4], alternative_email=_EMAILS),
+        "ticket_tasks": children(700, users_id=users, taskdate=moments, actiontime=[0, 60, 2**31 - 1]),
+        "ticket_items": children(200, itemtype=["Tablet", "tablet", None], items_id=list(range(12))),
+        "ticket_surveys": children(500, date_answered=moments, satisfaction=[None, -1, 0, 3, 4, 5, 6]),
     }
 
 

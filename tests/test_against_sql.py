@@ -56,14 +56,17 @@ SQL_OF = {
     call_analyses.channel_demand_daily: dashboard_sql.CHANNEL_DEMAND,
     call_analyses.top_callers_monthly: callers_sql.TOP_CALLERS,
     call_analyses.abandoned_call_callbacks: callers_sql.CALLBACKS,
+    call_analyses.first_call_resolution: callers_sql.FIRST_CALL_RESOLUTION,
     call_analyses.caller_patience_curve: callers_sql.PATIENCE_CURVE,
     call_analyses.peak_concurrent_calls: capacity_sql.PEAK_CONCURRENCY,
     call_analyses.agent_busy_time: capacity_sql.BUSY_TIME,
     call_analyses.call_volume_spikes: capacity_sql.VOLUME_SPIKES,
     call_analyses.staffing_requirement: capacity_sql.STAFFING,
     call_analyses.call_journeys: routing_sql.JOURNEYS,
+    call_analyses.menu_funnel_daily: routing_sql.MENU_FUNNEL,
     call_analyses.call_report_reconciliation: audits_sql.RECONCILIATION,
     call_analyses.roster_audit: audits_sql.ROSTER_FINDINGS,
+    call_analyses.unlisted_number_audit: audits_sql.UNLISTED_NUMBERS,
     call_analyses.cdr_file_gaps: audits_sql.FILE_GAPS,
     call_analyses.cdr_late_arrivals: audits_sql.LATE_ARRIVALS,
     call_analyses.cdr_folder_file_counts: drop_folder_sql.FOLDER_COUNTS,
@@ -77,6 +80,7 @@ SQL_OF = {
     ticket_analyses.open_ticket_aging: volume_sql.AGING,
     ticket_analyses.location_tree_rollup: volume_sql.LOCATION_ROLLUP,
     ticket_analyses.ticket_resolution_percentiles: service_sql.RESOLUTION_TIMES,
+    ticket_analyses.ticket_response_percentiles: service_sql.RESPONSE_TIMES,
     ticket_analyses.service_level_compliance: service_sql.LEVEL_COMPLIANCE,
     ticket_analyses.technician_workload: service_sql.TECHNICIAN_WORKLOAD,
     ticket_analyses.satisfaction_by_class: service_sql.SATISFACTION,
@@ -84,6 +88,7 @@ SQL_OF = {
     ticket_analyses.asset_repeat_faults: recurrence_sql.REPEAT_FAULTS,
     ticket_analyses.requester_identity_clusters: linking_sql.IDENTITY_CLUSTERS,
     ticket_analyses.call_ticket_attribution: linking_sql.CALL_ATTRIBUTION,
+    ticket_analyses.category_rule_audit: integrity_sql.CATEGORY_USAGE,
     ticket_analyses.desk_integrity_audit: integrity_sql.LINK_HEALTH,
 }
 

@@ -84,7 +84,12 @@ def test_resent_records_replace_their_earlier_versions_whole(spark, tables, tmp_
         "2024/03/06/a": call_file(menu_call(pkid="resent", huntpilotdn="second"), *[menu_call(pkid="new")] * 2),
     }
     data, out = tables(call_records=stored), tmp_path / "out"
-    expected = [("beside", "stored", "old"), ("new", "file", None), ("resent", "file", "second"), ("untouched", "stored", "old")]
+    expected = [
+        ("beside", "stored", "old"),
+        ("new", "file", None),
+        ("resent", "file", "second"),
+        ("untouched", "stored", "old"),
+    ]
 
     def merge(name: str, files: dict) -> list[tuple]:
         merged = call_intake.merge_new_files(spark, data, write_tree(tmp_path / name, files), str(out))

@@ -98,7 +98,7 @@ def test_a_cluster_must_name_its_shared_folder():
 
 def test_a_roster_sheet_is_read_by_heading_within_its_first_seven_columns(spark, tmp_path, empty_dir):
     sheets = {
-        "good.csv": 'Nº,Anexo,NOMBRE JABBER,NOMBRE DE AGENTE,a,b,c,Sede\n1,30890.0,CSF1,"Ruiz, Eva",,,,x\n2,00123,CSF2\n',
+        "good.csv": 'Anexo,NOMBRE JABBER,NOMBRE DE AGENTE,a,b,c,d,Sede\n30890.0,CSF1,"Ruiz, Eva",,,,,x\n00123,CSF2\n',
         "late.csv": "Anexo,NOMBRE DE AGENTE,a,b,c,d,e,NOMBRE JABBER\n",
     }
     write_tree(tmp_path, sheets)

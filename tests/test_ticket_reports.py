@@ -70,7 +70,9 @@ def test_the_daily_report_takes_the_whole_of_yesterday_and_no_more(spark, tables
 def test_people_on_the_report(spark, tables):
     data = tables(
         tickets=[ticket(1, users_id_recipient=6, users_id_lastupdater=6), ticket(2, users_id_recipient=7), ticket(3)],
-        ticket_users=people((1, 9, 1, "b"), (1, 5, 1, None), (1, 9, 1, "b"), (2, 0, 1, "a@example.com"), (3, 5, 2, "c")),
+        ticket_users=people(
+            (1, 9, 1, "b"), (1, 5, 1, None), (1, 9, 1, "b"), (2, 0, 1, "a@example.com"), (3, 5, 2, "c")
+        ),
         desk_users=[user(5), user(6, firstname=""), user(7, firstname=None)],
     )
     assert [row[4:8] for row in rows_of(ticket_reports.ticket_report_daily(spark, data))] == [
