@@ -26,7 +26,9 @@ def fit(classed_tickets: DataFrame) -> PipelineModel:
         raise ValueError("there are no classified tickets to learn from")
     classes = StringIndexer(inputCol="categoria", outputCol="label", stringOrderType="alphabetAsc").fit(examples)
     counts = HashingTF(inputCol="words", outputCol="features", numFeatures=_HASHED_WORDS)
-    bayes = NaiveBayes(smoothing=0.05).fit(counts.transform(classes.transform(examples)))
+    # Every task hands in a full vector of word counts per class, so their number is kept down.
+    tasks = examples.sparkSession.sparkContext.defaultParallelism * 4
+    bayes = NaiveBayes(smoothing=0.05).fit(counts.transform(classes.transform(examples)).coalesce(tasks))
     names = IndexToString(inputCol="prediction", outputCol="predicted", labels=classes.labelsArray[0])
     return PipelineModel([counts, bayes, names])
 

@@ -5,8 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskline.calls import audits, legs, store
-from deskline.sources.call_files import read_call_files
+from deskline.calls import audits, drop_folder, legs, store
+from deskline.sources.call_files import path_below, read_call_files, scan_tree
 from deskline.sources.reports import QUARANTINE, ReportFolder
 from deskline.sources.tables import read_table
 from deskline.sources.versioned import VersionedTable
@@ -20,6 +20,12 @@ def ingest_tree(spark: SparkSession, files_dir: str, output_dir: str | None = No
     return reports.read("RAW RECORDS")
 
 
+def count_tree_files(spark: SparkSession, files_dir: str) -> DataFrame:
+    """Count the non-empty files in each folder of a tree, from its listing alone."""
+    files = scan_tree(spark, files_dir).select(path_below(spark, files_dir).alias("file_path"))
+    return drop_folder.folder_counts(files)
+
+
 def yearly_store(spark: SparkSession, output_dir: str) -> VersionedTable:
     return VersionedTable(spark, f"{output_dir}/records_by_year", "folder_year")
 

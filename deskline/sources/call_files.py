@@ -78,8 +78,12 @@ def parse_call_files(files: DataFrame, root: str, whole_file_bytes: int = WHOLE_
         large_headers, large_pieces = _split_files(spark, large_paths)
         headers, pieces = headers.union(large_headers), pieces.unionByName(large_pieces)
 
-    relative_path = F.substr("path", F.lit(len(str(StoragePath(spark, root)).rstrip("/")) + 2))
-    return _records(pieces.withColumn("path", relative_path), [*FILE_COLUMNS, *_extra_names(headers)])
+    return _records(pieces.withColumn("path", path_below(spark, root)), [*FILE_COLUMNS, *_extra_names(headers)])
+
+
+def path_below(spark: SparkSession, root: str) -> Column:
+    """A scanned file's ``path`` without the leading ``root``."""
+    return F.substr("path", F.lit(len(str(StoragePath(spark, root)).rstrip("/")) + 2))
 
 
 def _whole_files(files: DataFrame) -> DataFrame:

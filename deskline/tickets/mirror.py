@@ -42,8 +42,6 @@ class TicketMirror:
         since = F.lit(self.merged_until.isoformat()).cast("timestamp_ntz")
         changes = self._stamped(tickets.where(F.col("date_mod") >= since))
         latest = dict(changes.groupBy("id_block").agg(F.max("date_mod")).collect())
-        if not latest:
-            return
         stored = self.table.read(latest)
         unchanged = stored.join(changes.select("id"), "id", "left_anti")
         changed = (
@@ -51,7 +49,7 @@ class TicketMirror:
             .join(stored.select("id", "added_in"), "id", "left")
             .withColumn("added_in", F.coalesce("added_in", "changed_in"))
         )
-        merged_until = max(latest.values()).isoformat()
+        merged_until = max(latest.values(), default=self.merged_until).isoformat()
         self.table.replace(latest, unchanged.unionByName(changed), merged_until=merged_until)
 
     def read(self) -> DataFrame:

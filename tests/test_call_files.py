@@ -63,6 +63,16 @@ def test_ingesting_writes_all_columns(spark, tmp_path):
     assert (receipt.n_rows, receipt.n_columns) == (8, 134)
 
 
+def test_files_are_counted_per_folder_and_below_it(spark, tmp_path):
+    assert rows_of(call_intake.count_tree_files(spark, write_tree(tmp_path, FILES))) == [
+        (".", 1, 5),
+        ("2023", 1, 1),
+        ("2024", 1, 3),
+        ("2024/01", 1, 2),
+        ("2024/01/copia de respaldo", 1, 1),
+    ]
+
+
 def test_consolidating_replaces_one_year_and_keeps_the_others(spark, tmp_path):
     files, out = write_tree(tmp_path / "files", FILES), str(tmp_path / "out")
     for year in (2023, 2024, 2024):

@@ -141,3 +141,4 @@ def test_the_mirror_inserts_updates_and_deletes_from_where_it_left_off(spark, ta
     assert merged == [(2, 6, "updated"), (4, 1, "kept"), (5, 1, "inserted"), (far, 1, "kept")]
     assert ticket_reports.ticket_mirror(spark, str(tmp_path)).merged_until == datetime(2024, 3, 6)
     assert [row[:2] for row in refresh(*current)] == [row[:2] for row in merged]
+    assert {row[2] for row in refresh()} == {"kept"}
