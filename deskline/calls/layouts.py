@@ -99,9 +99,12 @@ def in_time_order(calls: DataFrame) -> DataFrame:
     """Sort calls by time, breaking ties by what the reports show.
 
     The last key, the input split, lets the sort spread even a mass of identical calls over many tasks.
+    A sort reads its input twice, first to sample it; shuffling the few columns of the selected calls
+    ahead of it is cheaper than scanning all records again.
     """
     keys = [name for name in _TIME_ORDER if name in calls.columns]
-    return calls.withColumn("_split", F.spark_partition_id()).orderBy(*keys, "_split").drop("_split")
+    shuffled = calls.withColumn("_split", F.spark_partition_id()).hint("rebalance", "call_second", "_split")
+    return shuffled.orderBy(*keys, "_split").drop("_split")
 
 
 def with_labels(calls: DataFrame, rules: CallRules = CALL_RULES) -> DataFrame:

@@ -3,22 +3,20 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Spanish function words. A phrase is what stands between them; 'de' and 'del' may lie inside one.
+# Spanish function words of four letters or more. Shorter words never count as content.
 _STOP_WORDS = """
-    a al ante antes aquí como con cual cuando desde donde e el ella ellos en entre es esa ese eso esta
-    este esto están está fue ha han hasta hay la las le les lo los me mi mis muy más nada ni no nos
-    nuestra nuestro o otra otro para pero por porque que quien quién qué se si sin sobre son su sus sí
-    también te tu un una unas unos y ya
+    ante antes aquí como cual cuando desde donde ella ellos entre esta este esto está están hasta nada
+    nuestra nuestro otra otro para pero porque quien quién sobre también unas unos
 """.split()
-_PHRASE_BREAK = rf"[^\p{{L}} ]++|(?<!\p{{L}})(?:{'|'.join(_STOP_WORDS)})(?!\p{{L}})"
-_PHRASE = r"\p{L}{4,}+(?: (?:del? )?\p{L}{4,}+)*+"
+_CONTENT_WORD = rf"(?=\p{{L}}{{4}})(?!(?:{'|'.join(_STOP_WORDS)})(?!\p{{L}}))\p{{L}}++"
+# A phrase is a run of up to five content words, which 'de' or 'del' may join; a longer run gives several.
+_PHRASE = rf"(?<!\p{{L}}){_CONTENT_WORD}(?: (?:del? )?{_CONTENT_WORD}){{0,4}}"
 _EVERY_TICKET = ""
 
 
 def phrases(text: Column) -> Column:
     """The distinct key phrases of a whole text (after Rose et al., 2010, "Automatic keyword extraction")."""
-    stretches = F.regexp_replace(F.lower(text), _PHRASE_BREAK, "|")
-    return F.array_distinct(F.regexp_extract_all(stretches, F.lit(_PHRASE), 0))
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_PHRASE), 0))
 
 
 def phrase_counts(classed_tickets: DataFrame, unclassified: str) -> DataFrame:

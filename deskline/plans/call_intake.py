@@ -78,6 +78,8 @@ def cdr_distinct_records(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def cdr_quality_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count faulty call records per file and fault, and set them aside whole for inspection."""
-    faulty = audits.faulty_records(read_table(spark, data_dir, "call_records"))
-    ReportFolder(spark, output_folder(spark, output_dir)).write(QUARANTINE, legs.without_type_rows(faulty))
-    return audits.fault_counts(faulty)
+    records = read_table(spark, data_dir, "call_records")
+    reports = ReportFolder(spark, output_folder(spark, output_dir))
+    reports.write(QUARANTINE, audits.faulty_records(legs.without_type_rows(records)))
+    type_rows = audits.faulty_records(records.where(legs.is_type_row()))
+    return audits.fault_counts(reports.read(QUARANTINE).union(type_rows))
