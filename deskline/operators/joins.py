@@ -9,14 +9,18 @@ from pyspark.sql import functions as F
 BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's size of a table, from the files behind it; enormous if it does not know."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark a lookup table for broadcast if the files behind it are within the limit.
 
     A larger table, or one of unknown size, is left to a shuffle join, in which adaptive execution
     splits the hot keys.
     """
-    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return F.broadcast(rows) if size <= BROADCAST_LIMIT_BYTES else rows
+    return F.broadcast(rows) if estimated_bytes(rows) <= BROADCAST_LIMIT_BYTES else rows
 
 
 def within_key_range(rows: DataFrame, key: str, partner: DataFrame, partner_key: str) -> DataFrame:

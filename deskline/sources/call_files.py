@@ -9,7 +9,7 @@ names start with '_' or '.'.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskline.operators.joins import broadcast_if_small, union_by_name
+from deskline.operators.joins import broadcast_if_small, estimated_bytes, union_by_name
 from deskline.operators.projection import quoted
 from deskline.sources.schemas import FILE_COLUMNS, RECORD_COLUMNS
 from deskline.sources.storage import StoragePath, literal_path
@@ -20,8 +20,13 @@ WHOLE_FILE_BYTES = 16 * 1024 * 1024
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 _TASK_BYTES = 128 * 1024 * 1024
+_TINY_FILE_BYTES = 1024 * 1024
+_MOST_TASKS = 1_000_000
 _MOST_COLUMNS = 2000
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+_BLOCK_PATH = "url_decode(replace(_metadata.file_path, '+', '%2B')) AS path"
+# A file's own column of one of these names gets the prefix 'extra_'.
+_TAKEN_NAMES = {"file_path", "source_file", "folder_year", "write", *RECORD_COLUMNS}
 
 
 def scan_tree(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,6 +65,11 @@ def read_call_files(spark: SparkSession, root: str, year: int | None = None) ->
     return parse_call_files(files, root)
 
 
+def path_below(spark: SparkSession, root: str) -> Column:
+    """A scanned file's ``path`` without the leading ``root``."""
+    return F.substr("path", F.lit(len(str(StoragePath(spark, root)).rstrip("/")) + 2))
+
+
 def parse_call_files(files: DataFrame, root: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
     """One row per data line: ``file_path`` below ``root``, the 129 record columns, then any others.
 
@@ -67,23 +77,32 @@ def parse_call_files(files: DataFrame, root: str, whole_file_bytes: int = WHOLE_
     """
     spark = files.sparkSession
     is_large = F.col("length") > whole_file_bytes
-    total_bytes, large_paths = files.agg(
-        F.sum("length"), F.collect_list(F.when(is_large, F.col("path")))
+    small_size, large_path = F.when(~is_large, F.col("length")), F.when(is_large, F.col("path"))
+    listing = files.coalesce(_tasks_for(spark, estimated_bytes(files)))
+    n_small, small_bytes, large_paths = listing.agg(
+        F.count(small_size), F.zeroifnull(F.sum(small_size)), F.collect_list(large_path)
     ).first()
-    # Spark would give each task some thirty files, however small, and so write tiny outputs.
-    tasks = max(spark.sparkContext.defaultParallelism, (total_bytes or 0) // _TASK_BYTES)
-    pieces = _whole_files(files.where(~is_large).coalesce(tasks))
-    headers = pieces.select("header")
-    if large_paths:
-        large_headers, large_pieces = _split_files(spark, large_paths)
-        headers, pieces = headers.union(large_headers), pieces.unionByName(large_pieces)
 
-    return _records(pieces.withColumn("path", path_below(spark, root)), [*FILE_COLUMNS, *_extra_names(headers)])
+    small, tasks = files.where(~is_large), _tasks_for(spark, small_bytes)
+    headers = _whole_files(small.coalesce(tasks)).select("path", "header")
+    if large_paths:
+        large = _first_lines(spark, large_paths)
+        headers = headers.union(large)
+    names = [*FILE_COLUMNS, *_extra_names(headers.select("header"))]
+
+    # Spark gives each task some thirty files, in order of size. Tiny files are dealt out afresh, so that
+    # tasks are evenly loaded and write files of a useful size.
+    if small_bytes < n_small * _TINY_FILE_BYTES:
+        small = small.repartition(tasks, "path")
+    lines = _with_alignment(_whole_files(small), names).withColumn("line", F.explode("lines")).drop("lines")
+    if large_paths:
+        alignments = broadcast_if_small(_with_alignment(large, names))
+        lines = lines.unionByName(_later_lines(spark, large_paths).join(alignments, "path"))
+    return _records(lines.withColumn("file_path", path_below(spark, root)), names)
 
 
-def path_below(spark: SparkSession, root: str) -> Column:
-    """A scanned file's ``path`` without the leading ``root``."""
-    return F.substr("path", F.lit(len(str(StoragePath(spark, root)).rstrip("/")) + 2))
+def _tasks_for(spark: SparkSession, n_bytes: int) -> int:
+    return min(max(spark.sparkContext.defaultParallelism, n_bytes // _TASK_BYTES), _MOST_TASKS)
 
 
 def _whole_files(files: DataFrame) -> DataFrame:
@@ -97,29 +116,24 @@ def _whole_files(files: DataFrame) -> DataFrame:
     )
 
 
-def _split_files(spark: SparkSession, paths: list[str]) -> tuple[DataFrame, DataFrame]:
-    """The headers of large files, and their lines one by one in the shape of ``_whole_files``."""
-    lines = (
-        spark.read.text([literal_path(path) for path in paths], lineSep="\n")
-        .where(_is_filled(F.col("value")))
-        .selectExpr(
-            "url_decode(replace(_metadata.file_path, '+', '%2B')) AS path",
-            "_metadata.file_block_start = 0 AS in_first_block",
-            "value",
-        )
-    )
-    headers = materialize(
-        lines.where("in_first_block")
-        .withColumn("line_number", F.monotonically_increasing_id())
+def _first_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The ``path`` and ``header`` of files that are read in blocks."""
+    return materialize(
+        spark.read.text(list(map(literal_path, paths)), lineSep="\n")
+        .where(_is_filled(F.col("value")) & (F.col("_metadata.file_block_start") == 0))
+        .selectExpr(_BLOCK_PATH, "value", "monotonically_increasing_id() AS line_number")
         .groupBy("path")
         .agg(F.min_by("value", "line_number").alias("header"))
     )
-    pieces = (
-        lines.join(broadcast_if_small(headers), "path")
-        .where(F.col("value") != F.col("header"))
-        .select("path", "header", F.array("value").alias("lines"))
-    )
-    return headers.select("header"), pieces
+
+
+def _later_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The ``path`` and each ``line`` after the header of files that are read in blocks.
+
+    Only the CSV source can skip a header. Without quotes and with an unused separator it leaves lines whole.
+    """
+    options = {"header": True, "lineSep": "\n", "quote": "", "sep": "\x1f\x1e\x1d\x1c"}
+    return spark.read.csv(list(map(literal_path, paths)), "line string", **options).selectExpr(_BLOCK_PATH, "line")
 
 
 def _is_filled(line: Column) -> Column:
@@ -143,25 +157,35 @@ def _extra_names(headers: DataFrame) -> list[str]:
     return sorted({name for (name,) in names} - {*FILE_COLUMNS, ""})
 
 
-def _records(pieces: DataFrame, names: list[str]) -> DataFrame:
-    """Parse the lines into the columns ``names``, first rearranging those of files in another order."""
-    wanted, own, line = F.split(F.lit("\n".join(names)), "\n"), F.col("own"), F.rtrim("line", F.lit("\r"))
-    in_order = own == F.slice(wanted, 1, F.size(own))
+def _with_alignment(files: DataFrame, names: list[str]) -> DataFrame:
+    """Replace each file's ``header`` by what it takes to bring its lines into the order of ``names``.
+
+    A file that is in this order may have columns ``absent`` at the end. Any other gets the ``positions``
+    of the names among its fields.
+    """
+    wanted, own = F.split(F.lit("\n".join(names)), "\n"), F.col("header")
     positions = F.transform(wanted, lambda name: F.array_position(own, name).cast("int") - 1)
+    is_rearranged = own != F.slice(wanted, 1, F.size(own))
+    return (
+        files.withColumn("header", _header_names())
+        .withColumns({"positions": F.when(is_rearranged, positions), "absent": len(names) - F.size(own)})
+        .drop("header")
+    )
+
+
+def _records(lines: DataFrame, names: list[str]) -> DataFrame:
+    """Parse aligned lines into their ``file_path`` and one column per name."""
+    line = F.rtrim("line", F.lit("\r"))
     rearranged = F.array_join(F.transform("positions", lambda at: F.get("fields", at)), ",", "")
-    # Spark parses a line twice as fast if it has as many fields as the schema.
+    # Spark parses a line much faster if it has as many fields as the schema.
     padded = F.concat(line, F.repeat(F.lit(","), F.col("absent")))
 
-    taken = {"file_path", "source_file", "folder_year", *RECORD_COLUMNS}
-    extra_columns = [f"extra_{name}" if name in taken else name for name in names[len(RECORD_COLUMNS) :]]
-    schema = ", ".join(f"{quoted(column)} string" for column in [*RECORD_COLUMNS, *extra_columns])
+    extras = [f"extra_{name}" if name in _TAKEN_NAMES else name for name in names[len(RECORD_COLUMNS) :]]
+    schema = ", ".join(f"{quoted(column)} string" for column in [*RECORD_COLUMNS, *extras])
     record = F.from_csv(F.coalesce(rearranged, padded), schema, {"escape": '"'})
     # Exploding a one-item array keeps the optimizer from repeating a costly step wherever it is used.
     return (
-        pieces.select("path", "lines", _header_names().alias("own"))
-        .withColumns({"positions": F.when(~in_order, positions), "absent": len(names) - F.size(own)})
-        .select("path", "positions", "absent", F.explode("lines").alias("line"))
-        .where(_is_filled(F.col("line")))
+        lines.where(_is_filled(F.col("line")))
         .withColumn("fields", F.explode(F.array(F.when(F.isnotnull("positions"), _fields(line)))))
-        .select(F.col("path").alias("file_path"), F.inline(F.array(record)))
+        .select("file_path", F.inline(F.array(record)))
     )

@@ -13,7 +13,7 @@ from deskline.sources.storage import StoragePath, literal_path
 QUARANTINE = "QUARANTINE"
 
 _RECEIPT = "_receipt.json"
-_REPORT_FILE_PREFIXES = ("part-", "_", ".")
+_REPORT_FILE_PREFIXES = ("part-", ".part-", "_", "._")
 
 FORMAT_OPTIONS = {
     "parquet": {},

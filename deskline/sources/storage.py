@@ -41,8 +41,12 @@ class StoragePath:
 
     def count_entries(self, prefixes: Sequence[str] = ("",)) -> int:
         """How many entries of this folder start with one of the prefixes."""
-        pattern = f"{literal_path(self._text)}/{{{','.join(prefixes)}}}*"
-        return len(self._files.globStatus(self._hadoop_path(pattern)) or ())
+        return len(self._entries(prefixes))
+
+    def last_name(self, prefix: str) -> str | None:
+        """The greatest name with this prefix among the entries of this folder."""
+        entries = self._entries([prefix])
+        return entries[-1].getPath().getName() if entries else None
 
     def read_text(self) -> str:
         stream = self._files.open(self._path)
@@ -69,5 +73,10 @@ class StoragePath:
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
 
+    def _entries(self, prefixes: Sequence[str]) -> Sequence:
+        """Matching entries in name order. They stay in the JVM, as a folder may have very many."""
+        pattern = f"{literal_path(self._text)}/{{{','.join(prefixes)}}}*"
+        return self._files.globStatus(self._hadoop_path(pattern)) or ()
+
     def _hadoop_path(self, location: str):
         return getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(location)

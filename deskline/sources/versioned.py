@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 from deskline.operators.projection import select_columns
 from deskline.sources.storage import StoragePath, literal_path
 
+APPENDS_PER_COMPACTION = 64
+
 
 class VersionedTable:
     """A table under ``root``, divided by one non-null integer or date column. One writer at a time.
@@ -26,7 +28,8 @@ class VersionedTable:
         self._spark = spark
         self._root = StoragePath(spark, root)
         self.partition_column = partition_column
-        self.version = (self._root / "_versions").count_entries(["v"])
+        latest = (self._root / "_versions").last_name("v")
+        self.version = int(latest.removeprefix("v").removesuffix(".json")) if latest else 0
         if self.exists:
             self._state = json.loads(self._version_file(self.version).read_text())
         else:
@@ -60,7 +63,9 @@ class VersionedTable:
         return select_columns(reader.parquet(*folders), schema.names)
 
     def append(self, rows: DataFrame, **notes) -> None:
+        """Add ``rows``. A partition that has had ``APPENDS_PER_COMPACTION`` appends is then compacted."""
         self.replace([], rows, **notes)
+        self.compact(APPENDS_PER_COMPACTION)
 
     def overwrite(self, rows: DataFrame, **notes) -> None:
         self.replace(self._state["partitions"], rows, **notes)
@@ -84,14 +89,14 @@ class VersionedTable:
         self._version_file(self.version + 1).publish_text(json.dumps(state))
         self.version, self._state = self.version + 1, state
 
-    def compact(self) -> None:
-        """Rewrite the partitions that several appends have left in many small files."""
-        scattered = [value for value, writes in self._state["partitions"].items() if len(writes) > 1]
+    def compact(self, appends: int = 2) -> None:
+        """Rewrite the partitions that at least so many appends have left in small files."""
+        scattered = [value for value, writes in self._state["partitions"].items() if len(writes) >= appends]
         if scattered:
             self.replace(scattered, self.read(scattered))
 
     def unused_folders(self) -> list[str]:
-        """Folders that the current version does not need, for a retention job to clear."""
+        """Folders that this version does not need. They may go once no older read or write is running."""
         used = {write for writes in self._state["partitions"].values() for write in writes}
         written = [name.removeprefix("write=") for name in self._root.names() if name.startswith("write=")]
         return [f"{self._root}/write={write}" for write in written if write not in used]

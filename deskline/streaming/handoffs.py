@@ -28,9 +28,7 @@ class MenuHandoffs(StreamJob):
         super().__init__(spark, root, period_days)
         self.roster = roster
         self.events = self.table("events", "period", f"{_CALL}, epoch long, {_AGENT}, batch_id int, period long")
-        self.pairs = self.table(
-            "pairs", "batch_id", f"{_CALL}, menu_end timestamp_ntz, gap_seconds long, {_AGENT}, batch_id int"
-        )
+        self.pairs = self.table("pairs", "lot", f"{_CALL}, menu_end timestamp_ntz, gap_seconds long, {_AGENT}, lot int")
 
     def prepare(self, source: DataFrame) -> DataFrame:
         legs = with_listings(identified_legs(clean_records(source)), self.roster, "destdevicename")

@@ -1,6 +1,6 @@
 """Streams that take in call files and call records."""
 
-from functools import cached_property, partial
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from deskline.sources.call_files import parse_call_files
 from deskline.sources.tables import empty_table
 from deskline.sources.versioned import VersionedTable
 from deskline.streaming.job import StreamJob, append_batch, has_batch
-from deskline.workspace import cached, run_together
+from deskline.workspace import cached
 
 
 class FileIngest(StreamJob):
@@ -23,21 +23,21 @@ class FileIngest(StreamJob):
     def __init__(self, spark: SparkSession, root: str, files_dir: str):
         super().__init__(spark, root)
         self.files_dir = files_dir
-        self.records = self.table("records", "batch_id")
-        self.quarantine = self.table("quarantine", "batch_id")
+        self.records = self.table("records", "lot")
+        self.quarantine = self.table("quarantine", "lot")
 
     def prepare(self, source: DataFrame) -> DataFrame:
         return source
 
     def add_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(legs.report_fields(parse_call_files(batch, self.files_dir))) as parsed:
-            additions = {self.records: _enriched(parsed), self.quarantine: legs.quarantined_records(parsed)}
-            run_together(self.spark, [partial(append_batch, *each, batch_id) for each in additions.items()])
+            append_batch(self.records, _enriched(parsed), batch_id)
+            append_batch(self.quarantine, legs.quarantined_records(parsed), batch_id)
 
     def result(self) -> DataFrame:
         if not self.records.exists:
             return _enriched(empty_table(self.spark, "call_records").withColumn("file_path", F.lit("")))
-        return self.records.read().drop("batch_id")
+        return self.records.read().drop("lot")
 
 
 def _enriched(records: DataFrame) -> DataFrame:

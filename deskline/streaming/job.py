@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from deskline.functions.clock import DAY, whole
 from deskline.sources.schemas import TABLE_SCHEMAS
-from deskline.sources.versioned import VersionedTable
+from deskline.sources.versioned import APPENDS_PER_COMPACTION, VersionedTable
 
 
 def stream_table(spark: SparkSession, landing_dir: str, table: str, files_per_batch: int = 1000) -> DataFrame:
@@ -29,9 +29,10 @@ def has_batch(table: VersionedTable, batch_id: int) -> bool:
 
 
 def append_batch(table: VersionedTable, rows: DataFrame, batch_id: int) -> None:
-    """Add a batch, once and without a shuffle, to a table that is divided by ``batch_id``."""
+    """Add a batch, once and without a shuffle, to a table that is divided into ``lot``s of batches."""
     if not has_batch(table, batch_id):
-        table.append(rows.withColumn("batch_id", F.lit(batch_id)), regroup=False, batch_id=batch_id)
+        lot = F.lit(batch_id // APPENDS_PER_COMPACTION)
+        table.append(rows.withColumn("lot", lot), regroup=False, batch_id=batch_id)
 
 
 class StreamJob(ABC):

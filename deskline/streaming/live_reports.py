@@ -26,8 +26,8 @@ class LiveCallReports(StreamJob):
     def __init__(self, spark: SparkSession, root: str, roster: DataFrame):
         super().__init__(spark, root)
         self.roster = roster
-        self.quarantine = self.table("quarantine", "batch_id")
-        self.reports = {layout: self.table(layout.title, "batch_id") for layout in STANDARD_LAYOUTS}
+        self.quarantine = self.table("quarantine", "lot")
+        self.reports = {layout: self.table(layout.title, "lot") for layout in STANDARD_LAYOUTS}
 
     def prepare(self, source: DataFrame) -> DataFrame:
         return legs.report_fields(source)
@@ -44,7 +44,7 @@ class LiveCallReports(StreamJob):
         """The rows of one report so far, in no particular order."""
         if not self.reports[layout].exists:
             return CallCentre(empty_table(self.spark, "call_records"), self.roster).report(layout)
-        return self.reports[layout].read().drop("batch_id")
+        return self.reports[layout].read().drop("lot")
 
     def result(self) -> DataFrame:
         """Per report and date: the calls written, how many were abandoned, and their talk time."""

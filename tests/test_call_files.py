@@ -11,12 +11,12 @@ from deskline.sources.versioned import VersionedTable
 from tests.building import T, call_file, menu_call, write_tree
 from tests.comparing import assert_rows, rows_of
 
-# The byte-order marks, blank lines and short lines are put in on purpose.
+# The byte-order marks, blank lines, short lines and repeated header are put in on purpose.
 FILES = {
     "2024/01/a": 'cdrRecordType,pkid,comment\nINTEGER,VARCHAR,VARCHAR\n1,007,"a, ""b"""\n\n1,"",NA\n1,cut',
     "2024/01/copia de respaldo/b+c 100% [1].bak": '\N{BYTE ORDER MARK}"COMMENT","PKID"\r\n" x\\ ",8\r\n\r\n',
     "2024/c.csv": '\npkid,siteTag,"odd, name.",file_path\n9,norte,y,z\n',
-    "2023/d.txt": "cdrRecordType,globalCallID_callManagerId\n1,3\n1,3\n",
+    "2023/d.txt": "cdrRecordType,globalCallID_callManagerId\n1,3\n" * 2,
     "header only": "pkid,recordingTag\n",
     "empty": "",
 }
@@ -37,7 +37,7 @@ def test_every_file_is_read_by_its_own_header(spark, tmp_path, whole_file_bytes)
             ("2024/01/a", "1", "cut", None, None),
             ("2024/01/copia de respaldo/b+c 100% [1].bak", None, "8", " x\\ ", None),
             ("2024/c.csv", None, "9", None, "norte"),
-            *[("2023/d.txt", "1", None, None, None)] * 2,
+            *[("2023/d.txt", kind, None, None, None) for kind in ("1", "cdrRecordType", "1")],
         ],
     )
 
@@ -60,7 +60,7 @@ def test_a_year_without_a_folder_is_empty_but_a_missing_root_is_an_error(spark,
 def test_ingesting_writes_all_columns(spark, tmp_path):
     call_intake.ingest_tree(spark, write_tree(tmp_path / "files", FILES), str(tmp_path / "out"))
     receipt = ReportFolder(spark, tmp_path / "out").receipt("RAW RECORDS")
-    assert (receipt.n_rows, receipt.n_columns) == (8, 134)
+    assert (receipt.n_rows, receipt.n_columns) == (9, 134)
 
 
 def test_files_are_counted_per_folder_and_below_it(spark, tmp_path):
@@ -78,7 +78,7 @@ def test_consolidating_replaces_one_year_and_keeps_the_others(spark, tmp_path):
     for year in (2023, 2024, 2024):
         call_intake.consolidate_year(spark, files, year, out)
     store = call_intake.yearly_store(spark, out).read()
-    assert rows_of(store.groupBy("folder_year").count()) == [(2023, 2), (2024, 6)]
+    assert rows_of(store.groupBy("folder_year").count()) == [(2023, 3), (2024, 6)]
     assert rows_of(store.where("sitetag IS NOT NULL"), "pkid") == [("9",)]
 
 

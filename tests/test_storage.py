@@ -61,6 +61,14 @@ def test_appending_replacing_and_compacting_partitions(spark, tmp_path):
     assert (len(reopened.read().inputFiles()), len(reopened.unused_folders())) == (2, 2)
 
 
+def test_many_appends_compact_themselves(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("deskline.sources.versioned.APPENDS_PER_COMPACTION", 3)
+    for value in "abc":
+        VersionedTable(spark, tmp_path, "part").append(parts(spark, (1, value)), last=value)
+    table = VersionedTable(spark, tmp_path, "part")
+    assert (table.read().count(), len(table.read().inputFiles()), table.notes) == (3, 1, {"last": "c"})
+
+
 def test_a_stop_before_the_version_file_leaves_the_old_table(spark, tmp_path, monkeypatch):
     def stop(*_):
         raise InterruptedError

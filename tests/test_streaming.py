@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from deskline.plans import streams
+from deskline.sources.call_files import WHOLE_FILE_BYTES
 from deskline.sources.storage import StoragePath
 from deskline.sources.versioned import VersionedTable
 from deskline.streaming.job import has_batch
@@ -79,7 +80,14 @@ def test_files_are_taken_once_whatever_their_layout_or_age(spark, tmp_path, cras
     assert ingest({}) == []
     crash("quarantine", lambda: ingest({"a b/1": call_file(menu_call(), menu_call(), menu_call(T, None))}))
     assert ingest({"old": call_file(menu_call(sitetag="x"))}) == [(p, "10:00:05") for p in ("a b/1", "a b/1", "old")]
-    assert VersionedTable(spark, tmp_path / "job/quarantine", "batch_id").read().count() == 1
+    assert VersionedTable(spark, tmp_path / "job/quarantine", "lot").read().count() == 1
+
+
+def test_a_file_too_large_to_read_whole_streams_too(spark, tmp_path):
+    records = [menu_call(comment="x" * (WHOLE_FILE_BYTES // 99))] * 100
+    root = write_tree(tmp_path / "files", {"large": call_file(*records), "small": call_file(menu_call())})
+    ingested = streams.follow_call_files(spark, root, str(tmp_path / "job"))
+    assert rows_of(ingested.groupBy("file_path").count()) == [("large", 100), ("small", 1)]
 
 
 def test_a_stop_between_two_reports_loses_and_doubles_nothing(spark, tmp_path, feed, crash):
@@ -90,7 +98,7 @@ def test_a_stop_between_two_reports_loses_and_doubles_nothing(spark, tmp_path, f
         ("LLAM ENTRANTES", "04/03/2024", 1, 1, 0),
         ("LLAM SALIENTES", "04/03/2024", 1, 0, 60),
     ]
-    assert VersionedTable(spark, tmp_path / "job/quarantine", "batch_id").read().count() == 1
+    assert VersionedTable(spark, tmp_path / "job/quarantine", "lot").read().count() == 1
 
 
 def test_repeats_are_dropped_and_first_copies_kept_however_late(feed, crash):
