@@ -19,10 +19,14 @@ def roster_devices(roster: DataFrame) -> DataFrame:
     )
 
 
+def having_extension(roster: DataFrame) -> DataFrame:
+    return roster.where(F.isnotnull("anexo"))
+
+
 def allowed_extensions(roster: DataFrame, rules: CallRules = CALL_RULES) -> DataFrame:
     """Every ``extension`` on which the centre takes calls: the agents' own and the shared lines."""
     shared = literal_rows(roster.sparkSession, zip(rules.shared_lines), "extension string")
-    return shared.union(roster.select("anexo").dropna())
+    return shared.union(having_extension(roster).select("anexo"))
 
 
 def on_agent_device(legs: DataFrame, roster: DataFrame, device: str) -> DataFrame:

@@ -7,7 +7,13 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskline.calls.agents import allowed_extensions, to_allowed_extensions, with_agents, with_roster_facts
+from deskline.calls.agents import (
+    allowed_extensions,
+    having_extension,
+    to_allowed_extensions,
+    with_agents,
+    with_roster_facts,
+)
 from deskline.calls.layouts import ReportLayout, present
 from deskline.calls.legs import EPOCHS, clean_records, with_timing
 from deskline.functions.calls import is_menu_device, is_outside_number
@@ -69,8 +75,7 @@ class CallCentre:
     @cached_property
     def inbound(self) -> DataFrame:
         """Outside calls offered to agents who have an extension, with the roster's columns."""
-        agents = self.roster.where(F.isnotnull("anexo"))
-        calls = with_agents(self._outside("callingpartynumber"), agents, "destdevicename")
+        calls = with_agents(self._outside("callingpartynumber"), having_extension(self.roster), "destdevicename")
         return to_allowed_extensions(calls, allowed_extensions(self.roster, self.rules))
 
     @cached_property

@@ -73,6 +73,10 @@ def without_type_rows(records: DataFrame) -> DataFrame:
     return records.where(~is_type_row())
 
 
+def filed_in_year(records: DataFrame, year: int) -> DataFrame:
+    return records.where(F.col("source_file").startswith(f"{year}/"))
+
+
 def report_fields(records: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """Narrow raw records to the fields that identify them and that the reports are made from."""
     kept = {"source_file", "file_path", "pkid", "cdrrecordtype", *CALL_ID.values(), *ENRICHED_COLUMNS, *also}

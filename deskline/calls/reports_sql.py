@@ -27,7 +27,7 @@ def _valid(duration: str) -> str:
     return f"CASE WHEN {duration} BETWEEN 0 AND 43286399 THEN ({duration}) % 86400 END"
 
 
-ENRICHED_CALLS = f"""
+TRACED_ENRICHED_CALLS = f"""
 WITH timed AS (
     SELECT *,
            {local_time("orig")} AS originated,
@@ -37,7 +37,7 @@ WITH timed AS (
            if(conn = 0, disc, conn) - orig AS ring
     FROM ({CLEAN_RECORDS})
 )
-SELECT origdevicename, destdevicename, callingpartynumber,
+SELECT source_file, pkid, origdevicename, destdevicename, callingpartynumber,
        orig AS datetimeorigination, conn AS datetimeconnect, disc AS datetimedisconnect,
        originalcalledpartynumber, lastredirectdn, originalcalledpartypattern,
        lastredirectingpartypattern, finalcalledpartynumber,
@@ -60,6 +60,8 @@ SELECT origdevicename, destdevicename, callingpartynumber,
 FROM timed
 """
 
+ENRICHED_CALLS = f"SELECT * EXCLUDE (source_file, pkid) FROM ({TRACED_ENRICHED_CALLS})"
+
 LEGS = f"""
 SELECT *,
        if(conn = 0, disc, conn) AS t,

@@ -5,6 +5,8 @@ import inspect
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date
+from itertools import chain
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -12,12 +14,14 @@ from deskline.plans import (
     call_analyses,
     call_intake,
     call_reports,
+    call_steps,
     daily,
     predictions,
     sql_batch,
     streams,
     ticket_analyses,
     ticket_reports,
+    ticket_steps,
 )
 from deskline.session import build_session
 from deskline.sources.database import Database
@@ -34,33 +38,44 @@ _JOB_MODULES = (
     predictions,
     streams,
 )
+_STEP_MODULES = (call_steps, ticket_steps)
 _CONVERTERS = {date: date.fromisoformat, Database: Database.from_file}
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of the job modules that returns a table, by its command name."""
-    return {
-        name.replace("_", "-"): function
-        for module in _JOB_MODULES
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="deskline", description="Help-desk and call-centre reporting.")
+    jobs = parser.add_subparsers(required=True, metavar="job")
+    _add_commands(jobs.add_parser, _JOB_MODULES)
+    trace = jobs.add_parser("trace", help="Show what a single rule of the reports does.")
+    _add_commands(trace.add_subparsers(required=True, metavar="rule").add_parser, _STEP_MODULES)
+    return parser
+
+
+def _command_name(job: Callable) -> str:
+    return job.__name__.replace("_", "-")
+
+
+def _jobs_of(module: ModuleType) -> list[Callable[..., DataFrame]]:
+    """The module's own public functions that return a table."""
+    return [
+        function
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
         and function.__annotations__.get("return") is DataFrame
         and not name.startswith("_")
-    }
+    ]
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="deskline", description="Help-desk and call-centre reporting.")
-    commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in jobs().items():
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+def _add_commands(add_parser: Callable[..., argparse.ArgumentParser], modules: Sequence[ModuleType]) -> None:
+    for job in chain.from_iterable(map(_jobs_of, modules)):
+        description = inspect.getdoc(job).replace("``", "")
+        command = add_parser(_command_name(job), help=description.splitlines()[0], description=description)
+        command.set_defaults(job=job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_option(command, parameter)
         command.add_argument("--save-in", help="write the result into this folder instead of showing its start")
         command.add_argument("--save-as", choices=FORMAT_OPTIONS, default="parquet")
-    return parser
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
@@ -77,10 +92,11 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
 
 def main(argv: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(argv))
-    name, folder, file_format = options.pop("job"), options.pop("save_in"), options.pop("save_as")
+    job, folder, file_format = options.pop("job"), options.pop("save_in"), options.pop("save_as")
     spark = build_session()
-    result = jobs()[name](spark, **options)
+    result = job(spark, **options)
     if folder:
+        name = _command_name(job)
         receipt = ReportFolder(spark, folder).write(name, result, options.get("as_of"), file_format)
         print(f"{folder}/{name}: {receipt.n_rows} rows, {receipt.n_columns} columns")
     else:

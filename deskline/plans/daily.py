@@ -5,7 +5,6 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from deskline.calls import legs
 from deskline.calls.centre import NEEDED_COLUMNS as CALL_COLUMNS
@@ -39,8 +38,7 @@ def publish_reports(
     desk = Desk.open(spark, data_dir)
     yield publish(report.TITLE, report.ticket_report, opened_days_ago(desk.tickets, as_of), desk)
 
-    of_year = F.col("source_file").startswith(f"{as_of.year}/")
-    records = legs.report_fields(read_table(spark, data_dir, "call_records")).where(of_year)
+    records = legs.report_fields(legs.filed_in_year(read_table(spark, data_dir, "call_records"), as_of.year))
     centre = CallCentre(records, read_roster(spark, data_dir))
     set_aside = partial(publish, QUARANTINE, legs.quarantined_records, records)
     writes = [partial(publish, layout.title, centre.report, layout) for layout in STANDARD_LAYOUTS]

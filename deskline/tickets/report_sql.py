@@ -35,22 +35,23 @@ WHERE actor_type = 1
 QUALIFY row_number() OVER (PARTITION BY tickets_id ORDER BY users_id, alternative_email NULLS FIRST) = 1
 """
 
-REPORT_ROWS = f"""
+ALL_REPORT_ROWS = f"""
 SELECT t.id,
        t.name AS titulo,
-       ['Nuevo', 'En curso (asignada)', 'En curso (planificado)', 'Pendiente', 'Resuelto', 'Cerrado'][t.status]
-           AS estado,
+       CASE t.status WHEN 1 THEN 'Nuevo' WHEN 2 THEN 'En curso (asignada)' WHEN 3 THEN 'En curso (planificado)'
+            WHEN 4 THEN 'Pendiente' WHEN 5 THEN 'Resuelto' WHEN 6 THEN 'Cerrado' ELSE t.status::TEXT END AS estado,
        t.opendate AS fecha_de_apertura,
        trim(author.firstname || ' ' || author.realname, ' ') AS solicitante_escritor,
        CASE WHEN r.users_id = 0 THEN r.alternative_email
             ELSE trim(requester.firstname || ' ' || requester.realname, ' ') END AS solicitante_solicitante,
        r.alternative_email AS notificaciones_correo_para_el_seguimiento,
        updater.firstname || ' ' || updater.realname AS asignado_a_tecnico,
-       t.categoria,
+       {class_of("category.completename")} AS categoria,
        place.completename AS ubicacion,
        origin.name AS fuente_de_solicitud,
        t.closedate AS fecha_de_resolucion
-FROM ({CLASSED_TICKETS}) t
+FROM tickets t
+LEFT JOIN desk_categories category ON category.id = t.itilcategories_id
 LEFT JOIN ({FIRST_REQUESTERS}) r ON r.tickets_id = t.id
 LEFT JOIN desk_users requester ON requester.id = r.users_id
 LEFT JOIN desk_users author ON author.id = t.users_id_recipient
@@ -59,13 +60,13 @@ LEFT JOIN desk_locations place ON place.id = t.locations_id
 LEFT JOIN desk_lookups origin ON origin.id = t.requesttypes_id AND origin.kind = 'requesttype'
 """
 
-DAILY_REPORT = f"{REPORT_ROWS} WHERE t.opendate::DATE = {AS_OF} - 1"
+_COUNTED_ROWS = f"{ALL_REPORT_ROWS} WHERE t.is_deleted = 0 AND t.status BETWEEN 1 AND 6"
 
-FOLLOW_UP_REPORT = f"{REPORT_ROWS} WHERE t.opendate::DATE BETWEEN {AS_OF} - 29 AND {AS_OF} - 15"
+DAILY_REPORT = f"{_COUNTED_ROWS} AND t.opendate::DATE = {AS_OF} - 1"
 
-REPORT_HISTORY = f"""
-SELECT fecha_de_apertura::DATE AS report_day, * FROM ({REPORT_ROWS}) WHERE report_day < {AS_OF}
-"""
+FOLLOW_UP_REPORT = f"{_COUNTED_ROWS} AND t.opendate::DATE BETWEEN {AS_OF} - 29 AND {AS_OF} - 15"
+
+REPORT_HISTORY = f"SELECT fecha_de_apertura::DATE AS report_day, * FROM ({_COUNTED_ROWS}) WHERE report_day < {AS_OF}"
 
 CSV_EXPORT = f"""
 SELECT id, nullif(name, '') AS name, nullif(content, '') AS content, status, opendate FROM ({COUNTED_TICKETS})

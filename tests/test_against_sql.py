@@ -17,11 +17,15 @@ from deskline.plans import (
     call_analyses,
     call_intake,
     call_reports,
+    call_steps,
+    call_steps_sql,
     daily,
     report_sizes_sql,
     sql_batch,
     ticket_analyses,
     ticket_reports,
+    ticket_steps,
+    ticket_steps_sql,
 )
 from deskline.session import overridden
 from deskline.tickets import (
@@ -90,6 +94,51 @@ SQL_OF = {
     ticket_analyses.call_ticket_attribution: linking_sql.CALL_ATTRIBUTION,
     ticket_analyses.category_rule_audit: integrity_sql.CATEGORY_USAGE,
     ticket_analyses.desk_integrity_audit: integrity_sql.LINK_HEALTH,
+    call_steps.records_of_the_year: call_steps_sql.RECORDS_OF_THE_YEAR,
+    call_steps.fields_in_use: call_steps_sql.FIELDS_IN_USE,
+    call_steps.data_records: call_steps_sql.DATA_RECORDS,
+    call_steps.integer_epochs: call_steps_sql.INTEGER_EPOCHS,
+    call_steps.local_timestamps: call_steps_sql.LOCAL_TIMESTAMPS,
+    call_steps.report_moments: call_steps_sql.REPORT_MOMENTS,
+    call_steps.printed_dates: call_steps_sql.PRINTED_DATES,
+    call_steps.origination_times: call_steps_sql.ORIGINATION_TIMES,
+    call_steps.connect_times: call_steps_sql.CONNECT_TIMES,
+    call_steps.disconnect_times: call_steps_sql.DISCONNECT_TIMES,
+    call_steps.raw_talk_times: call_steps_sql.RAW_TALK_TIMES,
+    call_steps.raw_ring_times: call_steps_sql.RAW_RING_TIMES,
+    call_steps.durations_in_days: call_steps_sql.DURATIONS_IN_DAYS,
+    call_steps.durations_in_seconds: call_steps_sql.DURATIONS_IN_SECONDS,
+    call_steps.printed_durations: call_steps_sql.PRINTED_DURATIONS,
+    call_steps.menu_legs: call_steps_sql.MENU_LEGS,
+    call_steps.legs_from_outside: call_steps_sql.LEGS_FROM_OUTSIDE,
+    call_steps.answered_legs: call_steps_sql.ANSWERED_LEGS,
+    call_steps.legs_to_agents: call_steps_sql.LEGS_TO_AGENTS,
+    call_steps.roster_matches: call_steps_sql.ROSTER_MATCHES,
+    call_steps.matches_with_an_extension: call_steps_sql.MATCHES_WITH_AN_EXTENSION,
+    call_steps.allow_list_traffic: call_steps_sql.ALLOW_LIST_TRAFFIC,
+    call_steps.legs_within_the_allow_list: call_steps_sql.LEGS_WITHIN_THE_ALLOW_LIST,
+    call_steps.answer_flags: call_steps_sql.ANSWER_FLAGS,
+    call_steps.destination_classes: call_steps_sql.DESTINATION_CLASSES,
+    call_steps.diversion_labels: call_steps_sql.DIVERSION_LABELS,
+    call_steps.tagged_menu_calls: call_steps_sql.TAGGED_MENU_CALLS,
+    call_steps.legs_in_time_order: call_steps_sql.LEGS_IN_TIME_ORDER,
+    call_steps.legs_in_the_menu_layout: call_steps_sql.LEGS_IN_THE_MENU_LAYOUT,
+    ticket_steps.undeleted_tickets: ticket_steps_sql.UNDELETED_TICKETS,
+    ticket_steps.tickets_in_a_known_status: ticket_steps_sql.TICKETS_IN_A_KNOWN_STATUS,
+    ticket_steps.tickets_of_yesterday: ticket_steps_sql.TICKETS_OF_YESTERDAY,
+    ticket_steps.tickets_due_for_follow_up: ticket_steps_sql.TICKETS_DUE_FOR_FOLLOW_UP,
+    ticket_steps.tickets_by_latest_change: ticket_steps_sql.TICKETS_BY_LATEST_CHANGE,
+    ticket_steps.user_names: ticket_steps_sql.USER_NAMES,
+    ticket_steps.authors_and_updaters: ticket_steps_sql.AUTHORS_AND_UPDATERS,
+    ticket_steps.requester_names: ticket_steps_sql.REQUESTER_NAMES,
+    ticket_steps.chosen_requesters: ticket_steps_sql.CHOSEN_REQUESTERS,
+    ticket_steps.shown_requesters: ticket_steps_sql.SHOWN_REQUESTERS,
+    ticket_steps.status_labels: ticket_steps_sql.STATUS_LABELS,
+    ticket_steps.category_levels: ticket_steps_sql.CATEGORY_LEVELS,
+    ticket_steps.ticket_classes: ticket_steps_sql.TICKET_CLASSES,
+    ticket_steps.places_and_sources: ticket_steps_sql.PLACES_AND_SOURCES,
+    ticket_steps.service_levels: ticket_steps_sql.SERVICE_LEVELS,
+    ticket_steps.all_report_rows: report_sql.ALL_REPORT_ROWS,
 }
 
 every_job = pytest.mark.parametrize("job", SQL_OF, ids=lambda job: job.__name__)

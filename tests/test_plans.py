@@ -10,13 +10,14 @@ from deskline.calls import legs
 from deskline.calls.centre import CallCentre
 from deskline.calls.layouts import OUTBOUND, in_time_order
 from deskline.operators import joins
-from deskline.plans import call_analyses
+from deskline.plans import call_analyses, call_steps, ticket_steps, ticket_steps_sql
 from deskline.session import overridden
 from deskline.settings import DEFAULT_AS_OF
 from deskline.sources.call_files import read_call_files
 from deskline.tickets.desk import Desk, look_up, opened_days_ago
 from deskline.tickets.report import ticket_report
 from tests.building import call_file, menu_call, write_tree
+from tests.comparing import run_sql, tuples
 
 
 def plan_of(frame: DataFrame) -> str:
@@ -100,3 +101,11 @@ def test_a_mass_of_identical_calls_is_sorted_by_many_tasks(spark):
     with overridden(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
         tasks = {task for (task,) in in_time_order(calls).select(F.spark_partition_id()).collect()}
     assert len(tasks) >= 4
+
+
+def test_sorted_views_stay_sorted_across_tasks(spark, awkward_dir):
+    with overridden(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        times = [row[2:] for row in tuples(call_steps.legs_in_time_order(spark, awkward_dir).toArrow())]
+        tickets = tuples(ticket_steps.tickets_by_latest_change(spark, awkward_dir).toArrow())
+    assert times == sorted(times)
+    assert tickets == tuples(run_sql(ticket_steps_sql.TICKETS_BY_LATEST_CHANGE, awkward_dir))
