@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from deskline.calls.agents import with_agents
 from deskline.calls.centre import REPORT_KINDS
 from deskline.functions.calls import destination_class, switchboard
 from deskline.functions.clock import MINUTE, date_of, hour_of_day, iso_weekday, month_text
@@ -42,20 +43,25 @@ def switchboard_split(inbound: DataFrame, rules: CallRules = CALL_RULES) -> Data
     )
 
 
-def agent_scorecard(inbound: DataFrame, outbound: DataFrame) -> DataFrame:
-    """Per day and agent: calls taken, missed and made, talk time, and the day's rank by calls handled."""
-    shared = [_call_day(), "anexo", "nombre_de_agente", "talk_seconds"]
-    calls = union_by_name([inbound.select(*shared, "answered"), outbound.select(*shared)])
-    answered = F.col("answered")
+def agent_scorecard(report_counts: DataFrame, roster: DataFrame) -> DataFrame:
+    """Per day and agent: calls taken, missed and made, talk time, and the day's rank by calls handled.
+
+    Calls are counted per device, and only these counts are matched with the device's agents.
+    """
+    sides = "stack(2, true, destdevicename, n_inbound, false, origdevicename, n_outbound) AS (inbound, device, n_rows)"
+    per_device = (
+        report_counts.select("*", F.expr(sides))
+        .where("n_rows > 0")
+        .groupBy(_call_day(), "device", "inbound", "answered")
+        .agg(F.count("*").alias("calls"), F.sum("talk_seconds").alias("talk_seconds"))
+    )
+    kinds = {"answered_in": "inbound AND answered", "missed_in": "inbound AND NOT answered", "made_out": "NOT inbound"}
     most_handled = Window.partitionBy("call_day").orderBy(F.expr("answered_in + made_out").desc())
     return (
-        calls.groupBy("call_day", "anexo", F.col("nombre_de_agente").alias("nombre_empleado"))
-        .agg(
-            F.count_if(answered).alias("answered_in"),
-            F.count_if(~answered).alias("missed_in"),
-            F.count_if(answered.isNull()).alias("made_out"),
-            _total("talk_seconds"),
-        )
+        with_agents(per_device, roster, "device")
+        .where("anexo IS NOT NULL OR NOT inbound")
+        .groupBy("call_day", "anexo", F.col("nombre_de_agente").alias("nombre_empleado"))
+        .agg(*[F.expr(f"sum(if({test}, calls, 0)) AS {name}") for name, test in kinds.items()], _total("talk_seconds"))
         .withColumn("day_rank", F.rank().over(most_handled))
     )
 

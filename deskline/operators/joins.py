@@ -6,7 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
+# The session setting that holds the size, in bytes, up to which a lookup table is broadcast.
+BROADCAST_LIMIT = "spark.deskline.broadcastLimitBytes"
+_DEFAULT_BROADCAST_LIMIT = 16 * 1024 * 1024
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -20,7 +22,8 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     A larger table, or one of unknown size, is left to a shuffle join, in which adaptive execution
     splits the hot keys.
     """
-    return F.broadcast(rows) if estimated_bytes(rows) <= BROADCAST_LIMIT_BYTES else rows
+    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_LIMIT)))
+    return F.broadcast(rows) if estimated_bytes(rows) <= limit else rows
 
 
 def within_key_range(rows: DataFrame, key: str, partner: DataFrame, partner_key: str) -> DataFrame:

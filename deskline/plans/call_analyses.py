@@ -23,7 +23,7 @@ def inbound_switchboard_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def agent_daily_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's agents, ranked by the calls they handled in both directions."""
     centre = CallCentre.open(spark, data_dir)
-    return dashboard.agent_scorecard(centre.inbound, centre.outbound)
+    return dashboard.agent_scorecard(centre.report_counts, centre.roster)
 
 
 def call_hourly_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:

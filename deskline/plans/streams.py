@@ -43,7 +43,7 @@ def follow_distinct_records(
     period_days: int = 1,
 ) -> DataFrame:
     """Pass each call record on once, although the exchange sends some again days later."""
-    job = RecordDedup(spark, output_dir, period_days)
+    job = RecordDedup(spark, output_dir, period_days=period_days)
     return job.run(stream_table(spark, landing_dir, "call_records", files_per_batch), every)
 
 
@@ -69,7 +69,7 @@ def follow_wallboard(
     period_days: int = 30,
 ) -> DataFrame:
     """Feed a wallboard with the last hour's voice-menu traffic, refreshed every quarter hour."""
-    job = Wallboard(spark, output_dir, period_days)
+    job = Wallboard(spark, output_dir, period_days=period_days)
     return job.run(stream_table(spark, landing_dir, "call_records", files_per_batch), every)
 
 
@@ -83,7 +83,7 @@ def follow_caller_episodes(
     period_days: int = 1,
 ) -> DataFrame:
     """Group each caller's redials into episodes, to see how many tries an answer takes."""
-    job = CallerEpisodes(spark, output_dir, read_roster(spark, data_dir), period_days)
+    job = CallerEpisodes(spark, output_dir, read_roster(spark, data_dir), period_days=period_days)
     return job.run(stream_table(spark, landing_dir, "call_records", files_per_batch), every)
 
 
@@ -97,7 +97,7 @@ def follow_menu_handoffs(
     period_days: int = 1,
 ) -> DataFrame:
     """Pair voice-menu legs with the agent legs that follow them."""
-    job = MenuHandoffs(spark, output_dir, read_roster(spark, data_dir), period_days)
+    job = MenuHandoffs(spark, output_dir, read_roster(spark, data_dir), period_days=period_days)
     return job.run(stream_table(spark, landing_dir, "call_records", files_per_batch), every)
 
 

@@ -29,9 +29,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 @contextmanager
 def overridden(spark: SparkSession, setting: str, value: str | int) -> Iterator[None]:
     """Change one session setting within a block."""
-    before = spark.conf.get(setting)
+    before = spark.conf.get(setting, None)
     spark.conf.set(setting, value)
     try:
         yield
     finally:
-        spark.conf.set(setting, before)
+        if before is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, before)

@@ -23,8 +23,8 @@ class CallerEpisodes(StreamJob):
     therefore extend or join only episodes of the neighbouring periods and the long ones.
     """
 
-    def __init__(self, spark: SparkSession, root: str, roster: DataFrame, period_days: int = 1):
-        super().__init__(spark, root, period_days)
+    def __init__(self, spark: SparkSession, root: str, roster: DataFrame, **options):
+        super().__init__(spark, root, **options)
         self.roster = roster
         counts = "n_attempts long, n_answered long, period long"
         self.attempts = self.table("attempts", "period", f"numero string, second long, batch_id int, {counts}")
@@ -32,7 +32,7 @@ class CallerEpisodes(StreamJob):
 
     def prepare(self, source: DataFrame) -> DataFrame:
         second = F.col("call_second")
-        return CallCentre(source, self.roster).inbound.select(
+        return CallCentre(source, self.roster, self.rules).inbound.select(
             F.col("number").alias("numero"), second.alias("second"), "answered", self.period_of(second)
         )
 

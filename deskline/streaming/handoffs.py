@@ -8,7 +8,7 @@ from deskline.calls.legs import CALL_ID, CONNECT, DISCONNECT, ORIGINATION, clean
 from deskline.functions.calls import is_menu_device
 from deskline.functions.clock import MINUTE, timestamp_of, whole
 from deskline.operators.joins import unseen_rows
-from deskline.settings import CALL_RULES
+from deskline.settings import CallRules
 from deskline.streaming.job import StreamJob, append_batch, has_batch
 
 LONGEST_GAP = MINUTE
@@ -24,15 +24,15 @@ class MenuHandoffs(StreamJob):
     Two events make a pair in the batch that brings the later of them.
     """
 
-    def __init__(self, spark: SparkSession, root: str, roster: DataFrame, period_days: int = 1):
-        super().__init__(spark, root, period_days)
+    def __init__(self, spark: SparkSession, root: str, roster: DataFrame, **options):
+        super().__init__(spark, root, **options)
         self.roster = roster
         self.events = self.table("events", "period", f"{_CALL}, epoch long, {_AGENT}, batch_id int, period long")
         self.pairs = self.table("pairs", "lot", f"{_CALL}, menu_end timestamp_ntz, gap_seconds long, {_AGENT}, lot int")
 
     def prepare(self, source: DataFrame) -> DataFrame:
         legs = with_listings(identified_legs(clean_records(source)), self.roster, "destdevicename")
-        ends_menu = is_menu_device(F.col("destdevicename"), CALL_RULES) & (F.col(DISCONNECT) > 0)
+        ends_menu = is_menu_device(F.col("destdevicename"), self.rules) & (F.col(DISCONNECT) > 0)
         events = f"""stack(2,
             ends_menu, {DISCONNECT}, NULL, NULL,
             destdevicename_listings > 0, {ORIGINATION}, destdevicename, {CONNECT} > 0
@@ -50,13 +50,13 @@ class MenuHandoffs(StreamJob):
             unseen = unseen_rows(batch, self.events.read(periods))
             self.events.append(unseen.withColumn("batch_id", F.lit(batch_id)), batch_id=batch_id)
         nearby = self.events.read(period + step for period in periods for step in (-1, 0, 1))
-        append_batch(self.pairs, _pairs_completed_in(nearby, batch_id), batch_id)
+        append_batch(self.pairs, _pairs_completed_in(nearby, batch_id, self.rules), batch_id)
 
     def result(self) -> DataFrame:
         return self.pairs.read().select(*CALL_ID, "menu_end", "agent_device", "gap_seconds", "connected")
 
 
-def _pairs_completed_in(events: DataFrame, batch_id: int) -> DataFrame:
+def _pairs_completed_in(events: DataFrame, batch_id: int, rules: CallRules) -> DataFrame:
     """Events meet by call and minute, so a call id with a mass of legs is spread over its minutes."""
     slot = whole(F.col("epoch"), LONGEST_GAP)
     menu_ends = events.where(F.isnull("agent_device")).select(
@@ -66,7 +66,7 @@ def _pairs_completed_in(events: DataFrame, batch_id: int) -> DataFrame:
         F.explode(F.array(slot, slot + 1)).alias("slot"),
     )
     agent_starts = events.where(F.isnotnull("agent_device")).withColumn("slot", slot)
-    menu_end = timestamp_of(F.col("menu_epoch") + CALL_RULES.utc_offset_seconds)
+    menu_end = timestamp_of(F.col("menu_epoch") + rules.utc_offset_seconds)
     return (
         menu_ends.join(agent_starts, ["slot", *CALL_ID])
         .withColumn("gap_seconds", F.col("epoch") - F.col("menu_epoch"))

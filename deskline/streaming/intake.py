@@ -1,7 +1,5 @@
 """Streams that take in call files and call records."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +7,6 @@ from deskline.calls import legs
 from deskline.operators.joins import unseen_rows
 from deskline.sources.call_files import parse_call_files
 from deskline.sources.tables import empty_table
-from deskline.sources.versioned import VersionedTable
 from deskline.streaming.job import StreamJob, append_batch, has_batch
 from deskline.workspace import cached
 
@@ -20,8 +17,8 @@ class FileIngest(StreamJob):
     The source is ``stream_tree`` of ``files_dir``. Every file is read by its own header.
     """
 
-    def __init__(self, spark: SparkSession, root: str, files_dir: str):
-        super().__init__(spark, root)
+    def __init__(self, spark: SparkSession, root: str, files_dir: str, **options):
+        super().__init__(spark, root, **options)
         self.files_dir = files_dir
         self.records = self.table("records", "lot")
         self.quarantine = self.table("quarantine", "lot")
@@ -31,18 +28,17 @@ class FileIngest(StreamJob):
 
     def add_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(legs.report_fields(parse_call_files(batch, self.files_dir))) as parsed:
-            append_batch(self.records, _enriched(parsed), batch_id)
+            append_batch(self.records, self._enriched(parsed), batch_id)
             append_batch(self.quarantine, legs.quarantined_records(parsed), batch_id)
 
     def result(self) -> DataFrame:
         if not self.records.exists:
-            return _enriched(empty_table(self.spark, "call_records").withColumn("file_path", F.lit("")))
+            return self._enriched(empty_table(self.spark, "call_records").withColumn("file_path", F.lit("")))
         return self.records.read().drop("lot")
 
-
-def _enriched(records: DataFrame) -> DataFrame:
-    timed = legs.with_timing(legs.clean_records(records))
-    return legs.enrich(timed, ["file_path", "pkid", *legs.ENRICHED_COLUMNS])
+    def _enriched(self, records: DataFrame) -> DataFrame:
+        timed = legs.with_timing(legs.clean_records(records), self.rules)
+        return legs.enrich(timed, ["file_path", "pkid", *legs.ENRICHED_COLUMNS], self.rules)
 
 
 class RecordDedup(StreamJob):
@@ -52,13 +48,13 @@ class RecordDedup(StreamJob):
     are searched for it.
     """
 
-    @cached_property
-    def records(self) -> VersionedTable:
+    def __init__(self, spark: SparkSession, root: str, **options):
+        super().__init__(spark, root, **options)
         columns = (
             "pkid string, datetimeorigination long, datetimeconnect long, datetimedisconnect long, "
             "callingpartynumber string, destdevicename string, period long"
         )
-        return self.table("records", "period", columns)
+        self.records = self.table("records", "period", columns)
 
     def prepare(self, source: DataFrame) -> DataFrame:
         period = self.period_of(F.col(legs.ORIGINATION))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from deskline.functions.clock import DAY, whole
+from deskline.settings import CALL_RULES, CallRules
 from deskline.sources.schemas import TABLE_SCHEMAS
 from deskline.sources.versioned import APPENDS_PER_COMPACTION, VersionedTable
 
@@ -45,9 +46,10 @@ class StreamJob(ABC):
 
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, root: str, period_days: int = 1):
+    def __init__(self, spark: SparkSession, root: str, period_days: int = 1, rules: CallRules = CALL_RULES):
         self.spark = spark
         self.root = root
+        self.rules = rules
         self.period_seconds = period_days * DAY
 
     @abstractmethod

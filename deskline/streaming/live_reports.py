@@ -1,7 +1,7 @@
 """Streams that keep the call reports and the wallboard current."""
 
 from dataclasses import replace
-from functools import cached_property, partial
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,6 @@ from deskline.functions.clock import MICROS, micros_of, timestamp_of
 from deskline.operators.joins import union_by_name
 from deskline.session import overridden
 from deskline.sources.tables import empty_table
-from deskline.sources.versioned import VersionedTable
 from deskline.streaming.job import StreamJob, append_batch, has_batch
 from deskline.workspace import cached, run_together
 
@@ -23,8 +22,8 @@ from deskline.workspace import cached, run_together
 class LiveCallReports(StreamJob):
     """Appends the rows of the three call reports, and a quarantine, from one stream of call records."""
 
-    def __init__(self, spark: SparkSession, root: str, roster: DataFrame):
-        super().__init__(spark, root)
+    def __init__(self, spark: SparkSession, root: str, roster: DataFrame, **options):
+        super().__init__(spark, root, **options)
         self.roster = roster
         self.quarantine = self.table("quarantine", "lot")
         self.reports = {layout: self.table(layout.title, "lot") for layout in STANDARD_LAYOUTS}
@@ -33,7 +32,7 @@ class LiveCallReports(StreamJob):
         return legs.report_fields(source)
 
     def add_batch(self, batch: DataFrame, batch_id: int) -> None:
-        centre = CallCentre(batch, self.roster)
+        centre = CallCentre(batch, self.roster, self.rules)
         additions = {
             table: centre.report(replace(layout, in_time_order=False)) for layout, table in self.reports.items()
         }
@@ -43,7 +42,7 @@ class LiveCallReports(StreamJob):
     def report(self, layout: ReportLayout) -> DataFrame:
         """The rows of one report so far, in no particular order."""
         if not self.reports[layout].exists:
-            return CallCentre(empty_table(self.spark, "call_records"), self.roster).report(layout)
+            return CallCentre(empty_table(self.spark, "call_records"), self.roster, self.rules).report(layout)
         return self.reports[layout].read().drop("lot")
 
     def result(self) -> DataFrame:
@@ -69,10 +68,10 @@ class Wallboard(StreamJob):
     output_mode = "update"
     _STATE_PARTITIONS = 2
 
-    @cached_property
-    def windows(self) -> VersionedTable:
+    def __init__(self, spark: SparkSession, root: str, **options):
+        super().__init__(spark, root, **options)
         columns = "window_start timestamp_ntz, calls long, abandoned long, longest_seconds long, period long"
-        return self.table("windows", "period", columns)
+        self.windows = self.table("windows", "period", columns)
 
     def start(self, source: DataFrame, every: str | None = None) -> StreamingQuery:
         with overridden(source.sparkSession, "spark.sql.shuffle.partitions", self._STATE_PARTITIONS):
@@ -80,7 +79,7 @@ class Wallboard(StreamJob):
 
     def prepare(self, source: DataFrame) -> DataFrame:
         return (
-            CallCentre(source)
+            CallCentre(source, rules=self.rules)
             .ivr.withColumn("call_time", timestamp_of(F.col("call_second")))
             .groupBy(F.window("call_time", "60 minutes", "15 minutes")["start"].alias("window_start"))
             .agg(

@@ -10,17 +10,24 @@ from deskline.tickets.desk import Actor, Desk, look_up
 
 
 def requester_lists(desk: Desk) -> DataFrame:
-    """Per ticket: its distinct '<user id> <e-mail>' items in one sorted text, and their number."""
-    items = (
+    """Per ticket: its distinct '<user id> <e-mail>' items in one sorted text, and their number.
+
+    Items that start alike are sorted and joined first. A ticket with a mass of requesters is so spread
+    over many tasks, and only the finished pieces of its text meet.
+    """
+    separator = desk.rules.requester_separator
+    piece = F.struct("initials", F.array_join("items", separator).alias("text"))
+    lists = (
         desk.actors(Actor.REQUESTER)
         .where(F.isnotnull("alternative_email"))
-        .groupBy(F.col("tickets_id").alias("id"))
-        .agg(F.expr("sort_array(collect_set(concat(users_id, ' ', alternative_email))) AS items"))
+        .selectExpr("tickets_id AS id", "concat(users_id, ' ', alternative_email) AS item")
+        .groupBy("id", F.substring("item", 1, 4).alias("initials"))
+        .agg(F.sort_array(F.collect_set("item")).alias("items"))
+        .groupBy("id")
+        .agg(F.sort_array(F.collect_list(piece)).alias("pieces"), F.sum(F.size("items")).alias("n_items"))
     )
-    return desk.tickets.join(items, "id", "left").select(
-        "id",
-        F.array_join("items", desk.rules.requester_separator).alias("requesters"),
-        F.zeroifnull(F.array_size("items")).cast("long").alias("n_items"),
+    return desk.tickets.join(lists, "id", "left").select(
+        "id", F.array_join("pieces.text", separator).alias("requesters"), F.zeroifnull("n_items").alias("n_items")
     )
 
 

@@ -20,7 +20,10 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(home / "shared"),
             "spark.sql.warehouse.dir": str(home / "warehouse"),
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
+            # The tables are too small for the optimising compiler to pay off.
+            "spark.driver.extraJavaOptions": (
+                f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Dderby.system.home={home}"
+            ),
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -1,5 +1,7 @@
 """Every job whose result can be stated in SQL gives the same rows as that SQL does in DuckDB."""
 
+from functools import partial
+
 import pytest
 
 from deskline.calls import (
@@ -12,7 +14,7 @@ from deskline.calls import (
     routing_sql,
     store_sql,
 )
-from deskline.operators import joins
+from deskline.operators.joins import BROADCAST_LIMIT
 from deskline.plans import (
     call_analyses,
     call_intake,
@@ -27,7 +29,6 @@ from deskline.plans import (
     ticket_steps,
     ticket_steps_sql,
 )
-from deskline.session import overridden
 from deskline.tickets import (
     details_sql,
     integrity_sql,
@@ -37,6 +38,7 @@ from deskline.tickets import (
     service_sql,
     volume_sql,
 )
+from deskline.workspace import run_together
 from tests.comparing import assert_matches_sql
 
 SQL_OF = {
@@ -141,21 +143,20 @@ SQL_OF = {
     ticket_steps.all_report_rows: report_sql.ALL_REPORT_ROWS,
 }
 
-every_job = pytest.mark.parametrize("job", SQL_OF, ids=lambda job: job.__name__)
-
-
-@every_job
-def test_on_the_sample_tables(spark, sample_dir, job):
-    assert assert_matches_sql(job(spark, sample_dir), SQL_OF[job], sample_dir) > 0
 
+@pytest.fixture(scope="module")
+def cases(spark, sample_dir, awkward_dir, empty_dir) -> list[tuple]:
+    """A session for each set of tables, so that they run side by side. The second never broadcasts."""
+    shuffling = spark.newSession()
+    shuffling.conf.set(BROADCAST_LIMIT, -1)
+    shuffling.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    return [(spark, sample_dir), (shuffling, awkward_dir), (spark.newSession(), empty_dir)]
 
-@every_job
-def test_on_awkward_rows_without_broadcasts(spark, awkward_dir, job, monkeypatch):
-    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
-    with overridden(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
-        assert assert_matches_sql(job(spark, awkward_dir), SQL_OF[job], awkward_dir) > 0
 
+@pytest.mark.parametrize("job", SQL_OF, ids=lambda job: job.__name__)
+def test_on_sample_awkward_and_empty_tables(spark, cases, job):
+    def compare(session, data_dir: str) -> int:
+        return assert_matches_sql(job(session, data_dir), SQL_OF[job], data_dir)
 
-@every_job
-def test_on_empty_tables(spark, empty_dir, job):
-    assert_matches_sql(job(spark, empty_dir), SQL_OF[job], empty_dir)
+    sample_rows, awkward_rows, _ = run_together(spark, [partial(compare, *case) for case in cases])
+    assert sample_rows > 0 and awkward_rows > 0

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from deskline.calls import legs
 from deskline.calls.centre import CallCentre
 from deskline.calls.layouts import OUTBOUND, in_time_order
-from deskline.operators import joins
+from deskline.operators.joins import BROADCAST_LIMIT
 from deskline.plans import call_analyses, call_steps, ticket_steps, ticket_steps_sql
 from deskline.session import overridden
 from deskline.settings import DEFAULT_AS_OF
@@ -44,6 +44,7 @@ def test_an_inbound_analysis_reads_eight_of_the_raw_columns(spark, sample_dir):
 @pytest.mark.parametrize(
     "job",
     [
+        call_analyses.agent_daily_scorecard,
         call_analyses.call_hourly_heatmap,
         call_analyses.channel_demand_daily,
         call_analyses.abandoned_call_callbacks,
@@ -76,17 +77,17 @@ def test_filters_on_call_files_do_not_parse_a_line_twice(spark, tmp_path):
     assert plan_of(CallCentre(records).ivr).count("from_csv(") == 1
 
 
-def test_the_roster_is_broadcast_only_while_it_is_small(spark, sample_dir, monkeypatch):
+def test_the_roster_is_broadcast_only_while_it_is_small(spark, sample_dir):
     with overridden(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
         assert "SortMergeJoin" not in plan_of(CallCentre.open(spark, sample_dir).inbound)
-        monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 100)
-        assert "Broadcast" not in plan_of(CallCentre.open(spark, sample_dir).inbound)
+        with overridden(spark, BROADCAST_LIMIT, 100):
+            assert "Broadcast" not in plan_of(CallCentre.open(spark, sample_dir).inbound)
 
 
-def test_a_lookup_too_large_to_broadcast_splits_its_hot_key(spark, monkeypatch):
-    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 100)
+def test_a_lookup_too_large_to_broadcast_splits_its_hot_key(spark):
     tickets = spark.range(0, 60_000, numPartitions=8).selectExpr("id AS ticket", "if(id % 3 = 0, id, 7) AS author")
     with (
+        overridden(spark, BROADCAST_LIMIT, 100),
         overridden(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
         overridden(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k"),
         overridden(spark, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k"),
