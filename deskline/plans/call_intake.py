@@ -7,17 +7,21 @@ from pyspark.sql import functions as F
 
 from deskline.calls import audits, drop_folder, legs, store
 from deskline.sources.call_files import path_below, read_call_files, scan_tree
-from deskline.sources.reports import QUARANTINE, ReportFolder
+from deskline.sources.reports import ReportFolder
 from deskline.sources.tables import read_table
 from deskline.sources.versioned import VersionedTable
 from deskline.workspace import materialize, output_folder, run_together
 
+RAW_RECORDS = "RAW RECORDS"
+DISTINCT_RECORDS = "DISTINCT RECORDS"
+FAULTY_RECORDS = "FAULTY RECORDS"
+
 
 def ingest_tree(spark: SparkSession, files_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge a tree of call files with differing headers into one raw table, all columns as text."""
     reports = ReportFolder(spark, output_folder(spark, output_dir))
-    reports.write("RAW RECORDS", read_call_files(spark, files_dir))
-    return reports.read("RAW RECORDS")
+    reports.write(RAW_RECORDS, read_call_files(spark, files_dir))
+    return reports.read(RAW_RECORDS)
 
 
 def count_tree_files(spark: SparkSession, files_dir: str) -> DataFrame:
@@ -70,16 +74,16 @@ def merge_new_files(
 def cdr_distinct_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the call records without their repeated deliveries, and list them with their copies."""
     reports = ReportFolder(spark, output_folder(spark, output_dir))
-    reports.write("DISTINCT RECORDS", store.distinct_records(read_table(spark, data_dir, "call_records")))
-    return reports.read("DISTINCT RECORDS").select(
+    reports.write(DISTINCT_RECORDS, store.distinct_records(read_table(spark, data_dir, "call_records")))
+    return reports.read(DISTINCT_RECORDS).select(
         "pkid", legs.ORIGINATION, "callingpartynumber", "destdevicename", "first_file", "copies"
     )
 
 
 def cdr_quality_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Count faulty call records per file and fault, and set them aside whole for inspection."""
+    """Count faulty call records per file and fault, and quarantine them whole for inspection."""
     records = read_table(spark, data_dir, "call_records")
     reports = ReportFolder(spark, output_folder(spark, output_dir))
-    reports.write(QUARANTINE, audits.faulty_records(legs.without_type_rows(records)))
+    reports.write(FAULTY_RECORDS, audits.faulty_records(legs.without_type_rows(records)))
     type_rows = audits.faulty_records(records.where(legs.is_type_row()))
-    return audits.fault_counts(reports.read(QUARANTINE).union(type_rows))
+    return audits.fault_counts(reports.read(FAULTY_RECORDS).union(type_rows))

@@ -48,7 +48,7 @@ def cdr_enrich(
     records = legs.report_fields(read_table(spark, data_dir, "call_records"), also=columns)
     enriched = legs.enrich(legs.with_timing(legs.clean_records(records, strict)), columns)
     if not strict:
-        reports = ReportFolder(spark, output_folder(spark, output_dir))
+        reports = ReportFolder(spark, f"{output_folder(spark, output_dir)}/enrichment")
         reports.write(QUARANTINE, legs.quarantined_records(records))
     return enriched
 
@@ -95,8 +95,8 @@ def write_bundle(
 ) -> DataFrame:
     """Write all three reports from the call files of ``as_of``'s year, which are parsed only once.
 
-    ``roster_path`` is the roster's ``.csv`` export, or the folder that holds it as a table. Returns the
-    written rows of all three reports in one table, under the inbound report's column names.
+    The reports go into the folder ``call_bundle``. ``roster_path`` is the roster's ``.csv`` export, or the
+    folder that holds it as a table. Returns the written rows of all three reports in one table.
     """
     roster = (read_roster_sheet if roster_path.lower().endswith(".csv") else read_roster)(spark, roster_path)
     layouts = [load_layout(spark, standard, mapping_dir) for standard in STANDARD_LAYOUTS]
@@ -104,7 +104,7 @@ def write_bundle(
     records = materialize(legs.report_fields(read_call_files(spark, files_dir, as_of.year), also=mapped))
     centre = CallCentre(records, roster)
 
-    reports = ReportFolder(spark, output_folder(spark, output_dir))
+    reports = ReportFolder(spark, f"{output_folder(spark, output_dir)}/call_bundle")
     contents = {layout.title: centre.report(layout) for layout in layouts}
     contents[QUARANTINE] = legs.quarantined_records(records)
     run_together(spark, [partial(reports.write, name, rows, as_of) for name, rows in contents.items()])
@@ -112,11 +112,14 @@ def write_bundle(
 
 
 def _side_by_side(written: dict[ReportLayout, DataFrame]) -> DataFrame:
+    """The columns that the reports share, under the inbound report's names."""
+
     def by_source(layout: ReportLayout) -> DataFrame:
         rows = layout.by_source(written[layout]).withColumn("report", F.lit(layout.title))
-        if layout.kind == OUTBOUND.kind:
-            return rows.drop("callingpartynumber").withColumnRenamed("finalcalledpartynumber", "callingpartynumber")
-        return rows
+        if layout.kind != OUTBOUND.kind:
+            return rows
+        # The number to show is the outside party's, which on an outbound call is the one called.
+        return rows.drop("callingpartynumber").withColumnRenamed("finalcalledpartynumber", "callingpartynumber")
 
     rows = union_by_name(map(by_source, written))
     names = {source: plain_name(label) for source, label in INBOUND.columns}

@@ -5,7 +5,7 @@ import pytest
 from deskline.plans import call_intake
 from deskline.session import overridden
 from deskline.sources.call_files import WHOLE_FILE_BYTES, parse_call_files, read_call_files, scan_tree
-from deskline.sources.reports import QUARANTINE, ReportFolder
+from deskline.sources.reports import ReportFolder
 from deskline.sources.schemas import RECORD_COLUMNS
 from deskline.sources.versioned import VersionedTable
 from tests.building import T, call_file, menu_call, write_tree
@@ -59,7 +59,7 @@ def test_a_year_without_a_folder_is_empty_but_a_missing_root_is_an_error(spark,
 
 def test_ingesting_writes_all_columns(spark, tmp_path):
     call_intake.ingest_tree(spark, write_tree(tmp_path / "files", FILES), str(tmp_path / "out"))
-    receipt = ReportFolder(spark, tmp_path / "out").receipt("RAW RECORDS")
+    receipt = ReportFolder(spark, tmp_path / "out").receipt(call_intake.RAW_RECORDS)
     assert (receipt.n_rows, receipt.n_columns) == (9, 134)
 
 
@@ -126,9 +126,9 @@ def test_distinct_and_faulty_records_are_written_with_all_columns(spark, tables,
     data, reports = tables(call_records=records), ReportFolder(spark, tmp_path)
     distinct = call_intake.cdr_distinct_records(spark, data, str(tmp_path))
     assert rows_of(distinct.where("copies > 1"), "first_file", "copies") == [("2024/a", 2)]
-    assert set(RECORD_COLUMNS) < set(reports.read("DISTINCT RECORDS").columns)
+    assert set(RECORD_COLUMNS) < set(reports.read(call_intake.DISTINCT_RECORDS).columns)
 
     call_intake.cdr_quality_audit(spark, data, str(tmp_path))
-    assert set(RECORD_COLUMNS) < set(reports.read(QUARANTINE).columns)
+    assert set(RECORD_COLUMNS) < set(reports.read(call_intake.FAULTY_RECORDS).columns)
     faults = ["no_origination", "disconnect_before_connect", "no_caller"]
-    assert rows_of(reports.read(QUARANTINE), "faults") == [(faults,)]
+    assert rows_of(reports.read(call_intake.FAULTY_RECORDS), "faults") == [(faults,)]

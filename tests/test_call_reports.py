@@ -72,7 +72,7 @@ def test_bad_epochs_are_quarantined_with_their_columns(spark, tables, tmp_path):
         menu_call(T, "5\n", T, pkid="one"),
     ]
     assert call_reports.cdr_enrich(spark, tables(call_records=records), str(tmp_path)).count() == 1
-    assert rows_of(ReportFolder(spark, tmp_path).read(QUARANTINE), "pkid", "bad_columns") == [
+    assert rows_of(ReportFolder(spark, tmp_path / "enrichment").read(QUARANTINE), "pkid", "bad_columns") == [
         ("one", ["datetimeconnect"]),
         ("two", ["datetimeorigination", "datetimedisconnect"]),
     ]
@@ -166,4 +166,4 @@ def test_the_bundle_reads_one_year_of_files_and_a_roster_sheet(spark, tmp_path):
         ("LLAM ENTRANTES", "04/03/2024", "10:00:09", "30101", "Ana", "05550001", "A", 0, "00:00:09"),
         ("LLAM SALIENTES", "04/03/2024", "10:00:05", "30101", "Ana", "05550001", "R", 60, "00:00:05"),
     ]
-    assert ReportFolder(spark, tmp_path / "out").receipt(QUARANTINE).n_rows == 1
+    assert ReportFolder(spark, tmp_path / "out/call_bundle").receipt(QUARANTINE).n_rows == 1
