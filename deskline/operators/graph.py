@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskline.operators.joins import broadcast_if_small
-from deskline.workspace import materialize
+from deskline.workspace import materialize, ship_package
 
 _STEPS_PER_TABLE = 7
 
@@ -20,6 +20,7 @@ def connected_components(edges: DataFrame, chunk_edges: int = 2_000_000) -> Data
     node, chosen by a hash that changes each time, and equally named nodes become one. The graph
     shrinks by a constant factor whatever its shape, so even long chains take few passes.
     """
+    ship_package(edges.sparkSession)
     renamings = []
     while True:
         edges = materialize(edges.where(F.col("src") != F.col("dst")).distinct())
@@ -37,6 +38,19 @@ def connected_components(edges: DataFrame, chunk_edges: int = 2_000_000) -> Data
     return labels.select("node", "label")
 
 
+def merge_roots(root: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Update each numbered node's ``root``, its lowest connected node, for the edges in the columns of ``ends``."""
+    root = root.copy()
+    while True:
+        ends = root[ends]
+        ends = ends[:, ends[0] != ends[1]]
+        if not ends.size:
+            return root
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while (root != root[root]).any():
+            root = root[root]
+
+
 def _renamed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
     lookup = broadcast_if_small(names.select(F.col("node").alias(column), F.col("label").alias("_name")))
     return rows.join(lookup, column, "left").withColumn(column, F.coalesce("_name", column)).drop("_name")
@@ -49,14 +63,8 @@ def _connected_names(edges: DataFrame, seed: int, chunk_edges: int) -> DataFrame
         src, dst, src_hash, dst_hash = (column.to_numpy() for column in pa.Table.from_batches(chunk).columns)
         # Hashing one 64-bit value is one-to-one, so the sorted hashes number the nodes.
         hashes, first, ends = np.unique(np.r_[src_hash, dst_hash], return_index=True, return_inverse=True)
-        nodes, ends = np.r_[src, dst][first], ends.reshape(2, -1)
-        root = np.arange(len(nodes))
-        while ends.size:
-            np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-            while (root != root[root]).any():
-                root = root[root]
-            ends = root[ends]
-            ends = ends[:, ends[0] != ends[1]]
+        nodes = np.r_[src, dst][first]
+        root = merge_roots(np.arange(len(nodes)), ends.reshape(2, -1))
         return pa.record_batch({"node": nodes, "label": nodes[root], "hash": hashes[root]})
 
     def name_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

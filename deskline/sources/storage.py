@@ -56,11 +56,14 @@ class StoragePath:
             stream.close()
 
     def publish_text(self, text: str) -> None:
+        self.publish(text.encode())
+
+    def publish(self, content: bytes) -> None:
         """Create this file in one step, so that it is never seen half written. It must be new."""
         draft = self._path.getParent().suffix(f"/_draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists() or not self._files.rename(draft, self._path):

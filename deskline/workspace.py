@@ -1,10 +1,14 @@
-"""Working space in the cluster's shared folder, and running independent writes side by side."""
+"""Working space in the cluster's shared folder, code for the executors, and writes that run side by side."""
 
+import io
 import tempfile
 import uuid
+import weakref
+import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,6 +18,8 @@ from deskline.sources.storage import StoragePath
 
 Result = TypeVar("Result")
 
+_SHIPPED_TO = weakref.WeakSet()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
@@ -53,6 +59,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python tasks, also on executors where it is not installed."""
+    context = spark.sparkContext
+    if context in _SHIPPED_TO:
+        return
+    package, content = Path(__file__).parent, io.BytesIO()
+    # A package that is not a folder was itself submitted as an archive.
+    if package.is_dir():
+        with zipfile.ZipFile(content, "w") as archive:
+            for module in sorted(package.rglob("*.py")):
+                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        path = StoragePath(spark, scratch_folder(spark, "code")) / f"{package.name}-{uuid.uuid4().hex}.zip"
+        path.publish(content.getvalue())
+        context.addPyFile(str(path))
+    _SHIPPED_TO.add(context)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached within a block. Their lineage stays, so lost blocks are computed again."""
