@@ -49,9 +49,12 @@ class StoragePath:
         return entries[-1].getPath().getName() if entries else None
 
     def read_text(self) -> str:
+        return self.read_bytes().decode("utf-8-sig")
+
+    def read_bytes(self) -> bytes:
         stream = self._files.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode("utf-8-sig")
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
