@@ -4,14 +4,14 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from deskline.llm import ragged
+from deskline.llm.expressions import other_columns, text_of
 from deskline.llm.texts import Texts
-from deskline.operators.projection import quoted
 from deskline.workspace import ship_package
 
 Columns = Mapping[str, object]
@@ -20,28 +20,6 @@ Columns = Mapping[str, object]
 SLICE_BYTES = 1 << 20
 
 
-def column(name: str) -> Column:
-    """The column of exactly this name, even if it holds dots or backticks."""
-    return F.col(quoted(name))
-
-
-def other_columns(rows: DataFrame, names: Iterable[str]) -> list[Column]:
-    taken = {name.lower() for name in names}
-    return [column(name) for name in rows.columns if name.lower() not in taken]
-
-
-def unused_name(rows: DataFrame, name: str) -> str:
-    taken = {existing.lower() for existing in rows.columns}
-    while name.lower() in taken:
-        name = f"_{name}"
-    return name
-
-
-def text_of(name: str) -> Column:
-    """A text column with null as empty, and U+FFFD in place of malformed UTF-8."""
-    return F.make_valid_utf8(F.coalesce(column(name).cast("string"), F.lit("")))
-
-
 def arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 

@@ -5,17 +5,67 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskline.llm.chat_format import format_reply_trees, read_loss_text, read_turns
+from deskline.llm.decontamination import find_contamination
+from deskline.llm.html_extraction import extract_main_text
+from deskline.llm.line_dedup import dedup_lines
+from deskline.llm.piece_coding import PieceModel, decode_tokens, encode_texts
 from deskline.llm.quality import judge_quality
+from deskline.llm.reply_trees import turns_as_messages
 from deskline.llm.simhash import group_near_duplicates
 from deskline.llm.token_counts import ByteBpe, count_tokens
+from deskline.llm.toxicity import score_toxicity
+from deskline.llm.toxicity_training import train_toxicity_model
+from deskline.llm.url_filter import UrlRule, filter_urls
 from deskline.sources.storage import StoragePath
 from deskline.sources.tables import table_path
 
+# The sites and sections whose verdict is settled. The models learn from them how to judge the rest.
+URL_RULES = (
+    UrlRule("allow", "com", "/"),
+    UrlRule("block", "example.com", "/en/"),
+    UrlRule("allow", "www.example.com", "/en/"),
+    UrlRule("block", "net", "/es/"),
+    UrlRule("block", "net", "/fr/"),
+)
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block each page's URL, by ``URL_RULES`` or else by the character models."""
+    pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url")
+    return filter_urls(pages, URL_RULES).drop("url")
+
+
+def encode_and_verify(docs: DataFrame, model_path: str | None = None) -> DataFrame:
+    """Each document's SentencePiece ids, and whether decoding them gives its text back."""
+    model = PieceModel.of(_tokenizer_file(docs.sparkSession, model_path, "piece_bpe_32k.model").read_bytes())
+    decoded = decode_tokens(encode_texts(docs, model), model)
+    return decoded.select(
+        "doc_id",
+        "token_ids",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        (F.xxhash64("text") == F.col("text_hash")).alias("round_trip"),
+    )
+
+
+def document_pieces(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """All documents through :func:`encode_and_verify`."""
+    return encode_and_verify(_texts(spark, data_dir), model_path)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
+    """Score all documents. A third of them, marked ``held_out``, never lend their labels to the model."""
+    docs, labels = _texts(spark, data_dir), read_corpus_table(spark, data_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    scored = score_toxicity(docs, train_toxicity_model(docs, labels.where(~held_out)))
+    predicted = (F.col("score") >= threshold).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint, in hexadecimal, and the first document of its group."""
     groups = group_near_duplicates(_texts(spark, data_dir))
@@ -28,6 +78,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_quality(_texts(spark, data_dir)).select(*first, "repeated_fraction", "longest_repeat")
 
 
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines that repeat an earlier line of the corpus."""
+    return dedup_lines(_texts(spark, data_dir))
+
+
 def document_token_counts(
     spark: SparkSession, data_dir: str, tokenizer_path: str | None = None, context_tokens: int = 512
 ) -> DataFrame:
@@ -37,6 +92,37 @@ def document_token_counts(
     return counted.withColumn("over_limit", F.col("n_tokens") > context_tokens)
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's main text and its length."""
+    extracted = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, whether it holds a copy of a benchmark item, and the best such copy."""
+    return find_contamination(_texts(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format flat conversations, and read the output back into digests that can be compared with the source.
+
+    ``turns_sha256`` covers each turn's role and text, each followed by a line feed. ``loss_chars`` and ``loss_sha256``
+    cover the text under the loss mask.
+    """
+    formatted = format_reply_trees(turns_as_messages(turns))
+    text = F.col("text")
+    read_back = formatted.withColumns({"turns": read_turns(text), "loss": read_loss_text(text, F.col("loss_spans"))})
+    listed = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    return read_back.select(
+        F.col("tree_id").alias("conv_id"),
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(listed, ""), 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        F.length(text).cast("long").alias("formatted_chars"),
+    )
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
 

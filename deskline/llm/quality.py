@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskline.llm import ragged
-from deskline.llm.batches import Columns, column, with_measures
+from deskline.llm.batches import Columns, with_measures
+from deskline.llm.expressions import column
 from deskline.llm.suffix_array import longest_repeats
 from deskline.llm.texts import Texts, Words
 
