@@ -103,7 +103,8 @@ def _later_matches(firsts: DataFrame, texts: DataFrame, filters: JaccardFilters,
 
 def _closest_candidates(page: Page, filters: JaccardFilters) -> Columns:
     """For each entry, the earlier line with the closest bitmap among those of its token that pass all filters."""
-    size, position, low, high = (page[name] for name in ("size", "position", "low_bits", "high_bits"))
+    size, position = page["size"], page["position"]
+    low, high = page["low_bits"].view(np.uint64), page["high_bits"].view(np.uint64)
     entries, token = np.arange(len(size)), np.cumsum(ragged.changes(page["key"]))
     largest = ragged.pair_keys(token, filters.largest_partner(size, position))
     n_partners = np.maximum(np.searchsorted(ragged.pair_keys(token, size), largest, "right") - entries - 1, 0)
