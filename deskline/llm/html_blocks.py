@@ -45,6 +45,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _RAW_TEXT_END = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?|\Z", re.IGNORECASE) for tag in _RAW_TEXT}
 
@@ -99,7 +100,7 @@ class PageReader:
     def _add_text(self, text: str) -> None:
         marks = self._open[-1][2]
         if not marks & HIDDEN:
-            self._pieces.append(unescape(text))
+            self._pieces.append(unescape(_ENDLESS_REFERENCE.sub("\ufffd", text)) if "&" in text else text)
             if marks & LINK:
                 self._link_chars += len(self._pieces[-1].strip())
 

@@ -80,7 +80,7 @@ def _own_log_odds(block: Block, weights: BlockWeights) -> float:
 
 
 def _surroundings(page: PageReader, weights: BlockWeights) -> dict[Element, float]:
-    """What each element's ancestors say about the text in it."""
+    """What each element's ancestors say about the text in it. An article without a headline adopts the page's."""
     article = _main_article(page)
     # Whatever encloses the article is layout, even if it is a form or is named after a sidebar.
     wrappers, element = set(), article
@@ -93,6 +93,9 @@ def _surroundings(page: PageReader, weights: BlockWeights) -> dict[Element, floa
         if own & HEADER and not (marks[element.parent] | own) & CONTENT:
             own |= FURNITURE
         marks[element] = marks[element.parent] | own
+    headlines = [element for element in page.elements if element.tag == "h1"]
+    if article and not any(marks[headline] & CONTENT for headline in headlines):
+        marks |= {headline: marks[headline] | CONTENT for headline in headlines}
     elsewhere = weights.beside_article if article else 0.0
     return {
         element: weights.in_furniture if mark & FURNITURE else weights.in_article if mark & CONTENT else elsewhere

@@ -23,6 +23,11 @@ SEED_TERMS = (
     *("abruti", "connard", "crétin", "salaud"),
     *("arschloch", "dummkopf", "trottel"),
 )
+# Everyday words that are one edit away from one of them.
+SEED_LOOK_ALIKES = frozenset(
+    "batch birch boron botch bustard butch closer ditch hitch idiom idioma itch laser leser loner looser loses lover "
+    "lower mormon morn pitch poser salad salud witch".split()
+)
 # Words that announce reported or mentioned speech, and words that address the reader, in the same languages.
 _REPORTING_WORDS = (
     *("called", "quote", "quoted", "said", "slur", "term", "word", "words", "wrote"),
@@ -54,9 +59,9 @@ class ToxicityModel:
     """A lexicon, the ``harmless`` words that merely resemble its terms, and logistic weights for the features."""
 
     lexicon: Lexicon = field(default_factory=lambda: Lexicon(SEED_TERMS))
-    harmless: frozenset[str] = frozenset()
+    harmless: frozenset[str] = SEED_LOOK_ALIKES
     context: ContextRules = ContextRules()
-    weights: tuple[float, ...] = (-4.5, 0.0, 5.0, 2.0)
+    weights: tuple[float, ...] = (-5.0, 0.0, 3.0, 3.2)
 
     def features(self, texts: Texts) -> np.ndarray:
         """Per text: 1, and the logarithms of its matches' total weight, weight per 100 words and densest burst."""
