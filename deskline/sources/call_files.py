@@ -1,52 +1,37 @@
 """Call-record CSV files in a folder tree, each read by its own header.
 
-Spark's CSV source applies one layout to all files and would silently swap the columns of the others.
-Here a first pass gathers the column names, and a second aligns every line through the header of its
-own file, however many layouts there are. Like all Spark sources, this skips files and folders whose
-names start with '_' or '.'.
+Spark's CSV source applies one layout to all files and would silently swap the columns of the others. It also
+skips some names and unpacks others. Here all files are cut into byte ranges, whatever their name or size. Only
+the ranges are dealt out; a task reads its own once, with the file's header, and the JVM parses the lines.
 """
 
+import csv
+import io
+from collections.abc import Iterator
+from functools import lru_cache, partial
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from deskline.operators.joins import broadcast_if_small, estimated_bytes, union_by_name
-from deskline.operators.projection import quoted
+from deskline.sources.file_tree import arrow_file_system, list_tree
 from deskline.sources.schemas import FILE_COLUMNS, RECORD_COLUMNS
-from deskline.sources.storage import StoragePath, literal_path
-from deskline.workspace import materialize
+from deskline.sources.storage import StoragePath
+from deskline.workspace import ship_package
 
-# Files up to this size are read in one piece; larger ones are split across tasks.
-WHOLE_FILE_BYTES = 16 * 1024 * 1024
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+RANGE_BYTES = 8 * 1024 * 1024
 
 _TASK_BYTES = 128 * 1024 * 1024
-_TINY_FILE_BYTES = 1024 * 1024
-_MOST_TASKS = 1_000_000
-_MOST_COLUMNS = 2000
-_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
-_BLOCK_PATH = "url_decode(replace(_metadata.file_path, '+', '%2B')) AS path"
-# A file's own column of one of these names gets the prefix 'extra_'.
-_TAKEN_NAMES = {"file_path", "source_file", "folder_year", "write", *RECORD_COLUMNS}
-
-
-def scan_tree(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per non-empty file at any depth below ``folder``. Content is read only if it is used."""
-    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(literal_path(folder))
-
-
-def stream_tree(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
-    """``scan_tree`` as a stream that takes every path once, however old the file is.
-
-    A batch cannot be filtered before it is read, so large files come without their content.
-    """
-    files = (
-        spark.readStream.format("binaryFile")
-        .schema(_FILE_SCHEMA)
-        .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-        .load(folder)
-    )
-    is_large = F.col("length") > WHOLE_FILE_BYTES
-    return union_by_name([files.where(~is_large), files.where(is_large).drop("content")])
+# Opening a file takes about as long as parsing this much of it.
+_OPENING_BYTES = 128 * 1024
+_RANGES = (
+    "file_path string, lines array<string>, absent int, positions array<int>, "
+    "extra_names array<string>, extra_positions array<int>"
+)
 
 
 def read_call_files(spark: SparkSession, root: str, year: int | None = None) -> DataFrame:
@@ -54,90 +39,79 @@ def read_call_files(spark: SparkSession, root: str, year: int | None = None) ->
 
     A year without a folder has no records, but a missing root is an error.
     """
-    if year is None:
-        files = scan_tree(spark, root)
-    elif (StoragePath(spark, root) / str(year)).exists():
-        files = scan_tree(spark, f"{root}/{year}")
-    elif StoragePath(spark, root).exists():
-        files = spark.createDataFrame([], _FILE_SCHEMA)
-    else:
-        raise FileNotFoundError(root)
-    return parse_call_files(files, root)
-
+    return parse_call_files(list_tree(spark, root, "" if year is None else str(year)), root)
 
-def path_below(spark: SparkSession, root: str) -> Column:
-    """A scanned file's ``path`` without the leading ``root``."""
-    return F.substr("path", F.lit(len(str(StoragePath(spark, root)).rstrip("/")) + 2))
 
+def parse_call_files(files: DataFrame, root: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """One row per data line of the listed files: ``file_path``, the 129 record columns and ``extra_columns``.
 
-def parse_call_files(files: DataFrame, root: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
-    """One row per data line: ``file_path`` below ``root``, the 129 record columns, then any others.
-
-    All values are text. Empty fields, columns that a file lacks and the end of a short line are null.
+    All values are text. Empty fields, columns that a file lacks and the end of a short line are null. Columns
+    beyond the template go into the map ``extra_columns`` under their lower-case names. Blank lines, and byte-order
+    marks at the start of any line, are ignored. ``range_bytes`` never changes the result.
     """
     spark = files.sparkSession
-    is_large = F.col("length") > whole_file_bytes
-    small_size, large_path = F.when(~is_large, F.col("length")), F.when(is_large, F.col("path"))
-    listing = files.coalesce(_tasks_for(spark, estimated_bytes(files)))
-    n_small, small_bytes, large_paths = listing.agg(
-        F.count(small_size), F.zeroifnull(F.sum(small_size)), F.collect_list(large_path)
-    ).first()
-
-    small, tasks = files.where(~is_large), _tasks_for(spark, small_bytes)
-    headers = _whole_files(small.coalesce(tasks)).select("path", "header")
-    if large_paths:
-        large = _first_lines(spark, large_paths)
-        headers = headers.union(large)
-    names = [*FILE_COLUMNS, *_extra_names(headers.select("header"))]
-
-    # Spark gives each task some thirty files, in order of size. Tiny files are dealt out afresh, so that
-    # tasks are evenly loaded and write files of a useful size.
-    if small_bytes < n_small * _TINY_FILE_BYTES:
-        small = small.repartition(tasks, "path")
-    lines = _with_alignment(_whole_files(small), names).withColumn("line", F.explode("lines")).drop("lines")
-    if large_paths:
-        alignments = broadcast_if_small(_with_alignment(large, names))
-        lines = lines.unionByName(_later_lines(spark, large_paths).join(alignments, "path"))
-    return _records(lines.withColumn("file_path", path_below(spark, root)), names)
-
-
-def _tasks_for(spark: SparkSession, n_bytes: int) -> int:
-    return min(max(spark.sparkContext.defaultParallelism, n_bytes // _TASK_BYTES), _MOST_TASKS)
-
-
-def _whole_files(files: DataFrame) -> DataFrame:
-    """Each file as its ``path``, its ``header`` and the ``lines`` after it."""
-    content = F.make_valid_utf8(F.col("content").cast("string"))
-    text = F.ltrim(content, F.lit(f"{BYTE_ORDER_MARK} \t\r\n"))
-    return files.select(
-        "path",
-        F.substring_index(text, "\n", 1).alias("header"),
-        F.filter(F.split(text, "\n"), lambda _, number: number > 0).alias("lines"),
+    ship_package(spark)
+    work = files.agg(F.zeroifnull(F.sum(F.col("length") + _OPENING_BYTES))).first()[0]
+    ranges = (
+        files.where("length > 0")
+        .withColumn("start", F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(range_bytes))))
+        .select("file_path", "start", F.least(F.col("start") + range_bytes, "length").alias("end"))
+        .repartition(max(spark.sparkContext.defaultParallelism, work // _TASK_BYTES), "file_path", "start")
     )
-
-
-def _first_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """The ``path`` and ``header`` of files that are read in blocks."""
-    return materialize(
-        spark.read.text(list(map(literal_path, paths)), lineSep="\n")
-        .where(_is_filled(F.col("value")) & (F.col("_metadata.file_block_start") == 0))
-        .selectExpr(_BLOCK_PATH, "value", "monotonically_increasing_id() AS line_number")
-        .groupBy("path")
-        .agg(F.min_by("value", "line_number").alias("header"))
-    )
-
-
-def _later_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """The ``path`` and each ``line`` after the header of files that are read in blocks.
-
-    Only the CSV source can skip a header. Without quotes and with an unused separator it leaves lines whole.
+    schema = StructType.fromDDL(_RANGES)
+    read = partial(_read_ranges, root=str(StoragePath(spark, root)), schema=to_arrow_schema(schema))
+    return _records(ranges.mapInArrow(read, schema))
+
+
+def lines_in_range(file: io.BufferedIOBase, start: int, end: int) -> tuple[str, str]:
+    """A file's header, and the text of the lines after it that begin within a byte range."""
+    mark = BYTE_ORDER_MARK.encode()
+    header = next((line for line in iter(file.readline, b"") if line.replace(mark, b"").strip()), b"")
+    if file.tell() < start:
+        file.seek(start - 1)
+        file.readline()
+    size = end - file.tell()
+    text = file.read(size - 1) + file.readline() if size > 0 else b""
+    return header.replace(mark, b"").decode(errors="replace"), text.decode(errors="replace")
+
+
+def _read_ranges(batches: Iterator[pa.RecordBatch], root: str, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    def gathered(rows: list[tuple]) -> pa.RecordBatch:
+        paths, texts, *alignments = map(list, zip(*rows))
+        lines = pc.split_pattern(pa.array(texts), "\n")
+        trimmed = pc.utf8_rtrim(pc.utf8_ltrim(lines.values, BYTE_ORDER_MARK), "\r")
+        return pa.record_batch([paths, pa.ListArray.from_arrays(lines.offsets, trimmed), *alignments], schema)
+
+    storage, rows, size = arrow_file_system(root), [], 0
+    for batch in batches:
+        for path, start, end in zip(*batch.to_pydict().values()):
+            with io.BufferedReader(storage.open_input_file(path)) as file:
+                header, text = lines_in_range(file, start, end)
+            rows.append((path, text, *_alignment(header)))
+            size += len(header) + len(text)
+            if size >= RANGE_BYTES:
+                yield gathered(rows)
+                rows, size = [], 0
+    if rows:
+        yield gathered(rows)
+
+
+@lru_cache(maxsize=64)
+def _alignment(header: str) -> tuple[int, list[int] | None, list[str], list[int]]:
+    """What it takes to bring the lines under a header into the template's order.
+
+    A file that is in this order may have columns absent at the end. Any other gets the positions of the template's
+    columns among its fields, -1 if it lacks one, and the names and positions of its further columns.
     """
-    options = {"header": True, "lineSep": "\n", "quote": "", "sep": "\x1f\x1e\x1d\x1c"}
-    return spark.read.csv(list(map(literal_path, paths)), "line string", **options).selectExpr(_BLOCK_PATH, "line")
-
-
-def _is_filled(line: Column) -> Column:
-    return line.rlike(r"\S")
+    names = [name.strip('" \t').lower() for name in next(csv.reader([header.replace("\r", "")]), [])]
+    if names == list(FILE_COLUMNS[: len(names)]):
+        return len(FILE_COLUMNS) - len(names), None, [], []
+    places = {}
+    for place, name in enumerate(names):
+        places.setdefault(name, place)
+    positions = [places.pop(name, -1) for name in FILE_COLUMNS]
+    places.pop("", None)
+    return 0, positions, list(places), list(places.values())
 
 
 def _fields(line: Column) -> Column:
@@ -145,47 +119,24 @@ def _fields(line: Column) -> Column:
     return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(r'((?:"[^"]*+")*+[^,]*+),'))
 
 
-def _header_names() -> Column:
-    return F.transform(_fields(F.lower("header")), lambda field: F.btrim(field, F.lit('" \r')))
-
-
-def _extra_names(headers: DataFrame) -> list[str]:
-    """The sorted column names that some header has beyond the template."""
-    names = headers.distinct().select(F.explode(_header_names())).distinct().take(_MOST_COLUMNS + 1)
-    if len(names) > _MOST_COLUMNS:
-        raise ValueError(f"the headers name over {_MOST_COLUMNS} columns; some files must lack a header")
-    return sorted({name for (name,) in names} - {*FILE_COLUMNS, ""})
-
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(F.regexp_replace(field, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
+    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
 
-def _with_alignment(files: DataFrame, names: list[str]) -> DataFrame:
-    """Replace each file's ``header`` by what it takes to bring its lines into the order of ``names``.
 
-    A file that is in this order may have columns ``absent`` at the end. Any other gets the ``positions``
-    of the names among its fields.
-    """
-    wanted, own = F.split(F.lit("\n".join(names)), "\n"), F.col("header")
-    positions = F.transform(wanted, lambda name: F.array_position(own, name).cast("int") - 1)
-    is_rearranged = own != F.slice(wanted, 1, F.size(own))
-    return (
-        files.withColumn("header", _header_names())
-        .withColumns({"positions": F.when(is_rearranged, positions), "absent": len(names) - F.size(own)})
-        .drop("header")
-    )
-
-
-def _records(lines: DataFrame, names: list[str]) -> DataFrame:
-    """Parse aligned lines into their ``file_path`` and one column per name."""
-    line = F.rtrim("line", F.lit("\r"))
+def _records(ranges: DataFrame) -> DataFrame:
+    """Parse aligned lines into their ``file_path``, the template's columns and the map of the others."""
+    line = F.col("line")
     rearranged = F.array_join(F.transform("positions", lambda at: F.get("fields", at)), ",", "")
     # Spark parses a line much faster if it has as many fields as the schema.
     padded = F.concat(line, F.repeat(F.lit(","), F.col("absent")))
-
-    extras = [f"extra_{name}" if name in _TAKEN_NAMES else name for name in names[len(RECORD_COLUMNS) :]]
-    schema = ", ".join(f"{quoted(column)} string" for column in [*RECORD_COLUMNS, *extras])
+    schema = ", ".join(f"{name} string" for name in RECORD_COLUMNS)
     record = F.from_csv(F.coalesce(rearranged, padded), schema, {"escape": '"'})
+    extras = F.map_from_arrays("extra_names", F.transform("extra_positions", lambda at: _unquoted(F.get("fields", at))))
     # Exploding a one-item array keeps the optimizer from repeating a costly step wherever it is used.
     return (
-        lines.where(_is_filled(F.col("line")))
+        ranges.withColumn("line", F.explode("lines"))
+        .where(line.rlike(r"\S"))
         .withColumn("fields", F.explode(F.array(F.when(F.isnotnull("positions"), _fields(line)))))
-        .select("file_path", F.inline(F.array(record)))
+        .select("file_path", F.inline(F.array(record)), extras.alias("extra_columns"))
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -72,13 +72,19 @@ class StoragePath:
         if self.exists() or not self._files.rename(draft, self._path):
             raise FileExistsError(f"{self} was written by another run")
 
-    def make_temporary_folder(self) -> None:
-        """Create this folder, which must be new, and have it removed when the application ends."""
+    def make_temporary_folder(self) -> Callable[[], None]:
+        """Create this folder, which must be new. It goes when the application ends, or when the result is called."""
         if self.exists():
             raise FileExistsError(str(self))
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
 
+        def remove() -> None:
+            self._files.delete(self._path, True)
+            self._files.cancelDeleteOnExit(self._path)
+
+        return remove
+
     def _entries(self, prefixes: Sequence[str]) -> Sequence:
         """Matching entries in name order. They stay in the JVM, as a folder may have very many."""
         pattern = f"{literal_path(self._text)}/{{{','.join(prefixes)}}}*"

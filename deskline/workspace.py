@@ -7,7 +7,8 @@ import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import Context, ContextVar, copy_context
 from pathlib import Path
 from typing import TypeVar
 
@@ -19,6 +20,7 @@ from deskline.sources.storage import StoragePath
 Result = TypeVar("Result")
 
 _SHIPPED_TO = weakref.WeakSet()
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,12 +39,22 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new folder under the shared one. It is removed when the application ends."""
+    """Make a new folder under the shared one. It is removed with the open ``scratch_scope``, or the application."""
     folder = StoragePath(spark, shared_folder(spark)) / f"{purpose}-{uuid.uuid4().hex}"
-    folder.make_temporary_folder()
+    remove = folder.make_temporary_folder()
+    if scope := _SCOPE.get():
+        scope.callback(remove)
     return str(folder)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made within a block at its end, so that a standing job does not pile them up."""
+    with ExitStack() as scope:
+        scope.callback(_SCOPE.reset, _SCOPE.set(scope))
+        yield
+
+
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """Where a job writes: ``output_dir``, or a scratch folder for a trial run without one."""
     return output_dir or scratch_folder(spark, "output")
@@ -70,7 +82,9 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w") as archive:
             for module in sorted(package.rglob("*.py")):
                 archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        path = StoragePath(spark, scratch_folder(spark, "code")) / f"{package.name}-{uuid.uuid4().hex}.zip"
+        # Executors that start later fetch the archive too, so its folder is made outside any open scope.
+        folder = Context().run(scratch_folder, spark, "code")
+        path = StoragePath(spark, folder) / f"{package.name}-{uuid.uuid4().hex}.zip"
         path.publish(content.getvalue())
         context.addPyFile(str(path))
     _SHIPPED_TO.add(context)
@@ -88,5 +102,5 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def run_together(spark: SparkSession, tasks: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions at the same time. Waits for all, then raises the first failure."""
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(task)) for task in tasks]
     return [future.result() for future in futures]
