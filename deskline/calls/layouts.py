@@ -1,5 +1,6 @@
 """The columns of the three call reports, and the step that turns selected calls into report rows."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,9 @@ class ReportLayout:
     def sources(self) -> list[str]:
         return list(dict.fromkeys(source for source, _ in self.columns))
 
+    def unsorted(self) -> "ReportLayout":
+        return replace(self, in_time_order=False)
+
     def by_source(self, report: DataFrame) -> DataFrame:
         """Rows in this layout under their source names, which do not change when the labels do."""
         return apply_mapping(report, [(label, source) for source, label in dict(self.columns).items()])
@@ -95,6 +99,14 @@ def load_layout(spark: SparkSession, standard: ReportLayout, mapping_dir: str |
     return replace(standard, columns=read_column_mapping(spark, f"{mapping_dir}/{standard.kind}.csv"))
 
 
+def load_layouts(spark: SparkSession, mapping_dir: str | None) -> list[ReportLayout]:
+    return [load_layout(spark, standard, mapping_dir) for standard in STANDARD_LAYOUTS]
+
+
+def mapped_sources(layouts: Iterable[ReportLayout]) -> list[str]:
+    return [source for layout in layouts for source in layout.sources]
+
+
 def in_time_order(calls: DataFrame) -> DataFrame:
     """Sort calls by time, breaking ties by what the reports show.
 

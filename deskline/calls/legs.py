@@ -10,6 +10,7 @@ from deskline.functions.clock import DAY, clock_text, date_of, whole
 from deskline.functions.text import all_matches
 from deskline.operators.projection import select_columns
 from deskline.settings import CALL_RULES, CallRules
+from deskline.workspace import materialize
 
 ORIGINATION, CONNECT, DISCONNECT = EPOCHS = ("datetimeorigination", "datetimeconnect", "datetimedisconnect")
 
@@ -84,10 +85,22 @@ def report_fields(records: DataFrame, also: Sequence[str] = ()) -> DataFrame:
 
 
 def quarantined_records(records: DataFrame) -> DataFrame:
-    """The records that cannot be timed, with the offending columns in ``bad_columns``."""
+    """The records that cannot be timed, whole, with the offending columns in ``bad_columns``."""
     return records.where(~is_type_row() & ~has_valid_epochs()).withColumn("bad_columns", bad_epochs())
 
 
+def scan_once(records: DataFrame, also: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """Read raw records a single time, for several reports: their ``report_fields``, and the quarantine.
+
+    Only a record that cannot be timed takes all its fields along, so the shared table stays narrow.
+    """
+    whole_record = F.when(~has_valid_epochs(), F.to_json(F.struct("*")))
+    marked = without_type_rows(records).withColumn("rejected", whole_record)
+    shared = materialize(report_fields(marked, also=[*also, "rejected"]))
+    rejected = shared.where(F.isnotnull("rejected")).select(F.inline(F.array(F.from_json("rejected", records.schema))))
+    return shared.drop("rejected"), rejected.withColumn("bad_columns", bad_epochs())
+
+
 def with_integer_epochs(records: DataFrame) -> DataFrame:
     """Cast the epochs. The cast never fails, as the optimizer may run it ahead of the validity filter."""
     return records.withColumns({name: F.expr(f"try_cast({name} AS bigint)") for name in EPOCHS})

@@ -8,16 +8,26 @@ from pyspark.sql import functions as F
 
 from deskline.calls import legs
 from deskline.calls.centre import CallCentre
-from deskline.calls.layouts import INBOUND, IVR, OUTBOUND, STANDARD_LAYOUTS, ReportLayout, load_layout
+from deskline.calls.layouts import (
+    INBOUND,
+    IVR,
+    OUTBOUND,
+    STANDARD_LAYOUTS,
+    ReportLayout,
+    load_layout,
+    load_layouts,
+    mapped_sources,
+)
 from deskline.operators.joins import union_by_name
 from deskline.operators.projection import plain_name, with_plain_names
+from deskline.plans.call_intake import yearly_store
 from deskline.settings import DEFAULT_AS_OF
 from deskline.sources.call_files import read_call_files
 from deskline.sources.column_files import read_column_list
 from deskline.sources.reports import QUARANTINE, ReportFolder
-from deskline.sources.roster import read_roster, read_roster_sheet
+from deskline.sources.roster import load_roster
 from deskline.sources.tables import read_table
-from deskline.workspace import materialize, output_folder, run_together
+from deskline.workspace import output_folder, run_together
 
 # What the three reports have in common, by source column.
 _SHARED_SOURCES = (
@@ -45,8 +55,8 @@ def cdr_enrich(
     ``column_file`` lists other output columns than the standard thirty.
     """
     columns = read_column_list(spark, column_file) if column_file else legs.ENRICHED_COLUMNS
-    records = legs.report_fields(read_table(spark, data_dir, "call_records"), also=columns)
-    enriched = legs.enrich(legs.with_timing(legs.clean_records(records, strict)), columns)
+    records = read_table(spark, data_dir, "call_records")
+    enriched = legs.enrich(legs.with_timing(legs.clean_records(legs.report_fields(records, columns), strict)), columns)
     if not strict:
         reports = ReportFolder(spark, f"{output_folder(spark, output_dir)}/enrichment")
         reports.write(QUARANTINE, legs.quarantined_records(records))
@@ -62,18 +72,32 @@ def ivr_report(
 
 
 def outbound_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, mapping_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    mapping_dir: str | None = None,
+    roster_path: str | None = None,
 ) -> DataFrame:
-    """Write the report of answered calls from agents to outside numbers."""
-    centre = CallCentre.open(spark, data_dir)
+    """Write the report of answered calls from agents to outside numbers.
+
+    ``roster_path`` names a ``.csv`` sheet to use in place of the roster table.
+    """
+    centre = CallCentre(read_table(spark, data_dir, "call_records"), load_roster(spark, roster_path or data_dir))
     return _write_one(spark, centre, load_layout(spark, OUTBOUND, mapping_dir), output_dir)
 
 
 def inbound_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, mapping_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    mapping_dir: str | None = None,
+    roster_path: str | None = None,
 ) -> DataFrame:
-    """Write the report of outside calls offered to agents, answered or abandoned, in time order."""
-    centre = CallCentre.open(spark, data_dir)
+    """Write the report of outside calls offered to agents, answered or abandoned, in time order.
+
+    ``roster_path`` names a ``.csv`` sheet to use in place of the roster table.
+    """
+    centre = CallCentre(read_table(spark, data_dir, "call_records"), load_roster(spark, roster_path or data_dir))
     return _write_one(spark, centre, load_layout(spark, INBOUND, mapping_dir), output_dir)
 
 
@@ -98,17 +122,47 @@ def write_bundle(
     The reports go into the folder ``call_bundle``. ``roster_path`` is the roster's ``.csv`` export, or the
     folder that holds it as a table. Returns the written rows of all three reports in one table.
     """
-    roster = (read_roster_sheet if roster_path.lower().endswith(".csv") else read_roster)(spark, roster_path)
-    layouts = [load_layout(spark, standard, mapping_dir) for standard in STANDARD_LAYOUTS]
-    mapped = [source for layout in layouts for source in layout.sources]
-    records = materialize(legs.report_fields(read_call_files(spark, files_dir, as_of.year), also=mapped))
+    records = read_call_files(spark, files_dir, as_of.year)
+    return _publish_bundle(records, roster_path, output_folder(spark, output_dir), mapping_dir, as_of)
+
+
+def write_bundle_from_store(
+    spark: SparkSession,
+    store_dir: str,
+    roster_path: str,
+    year: int,
+    output_dir: str | None = None,
+    mapping_dir: str | None = None,
+) -> DataFrame:
+    """Write all three reports from a consolidated year, without reading any call file.
+
+    ``store_dir`` is the output folder of ``consolidate_year``. All else is as in ``write_bundle``.
+    """
+    records = yearly_store(spark, store_dir).read([year])
+    return _publish_bundle(records, roster_path, output_folder(spark, output_dir), mapping_dir)
+
+
+def read_bundle(spark: SparkSession, output_dir: str, as_of: date | None = None) -> dict[str, DataFrame]:
+    """The three reports by title. Fails unless the latest run, of ``as_of`` if given, has completed them all."""
+    return _bundle_folder(spark, output_dir).read_run([layout.title for layout in STANDARD_LAYOUTS], as_of)
+
+
+def _bundle_folder(spark: SparkSession, output_dir: str) -> ReportFolder:
+    return ReportFolder(spark, f"{output_dir}/call_bundle")
+
+
+def _publish_bundle(
+    raw_records: DataFrame, roster_path: str, output_dir: str, mapping_dir: str | None, as_of: date | None = None
+) -> DataFrame:
+    spark = raw_records.sparkSession
+    roster, layouts = load_roster(spark, roster_path), load_layouts(spark, mapping_dir)
+    records, quarantine = legs.scan_once(raw_records, also=mapped_sources(layouts))
     centre = CallCentre(records, roster)
+    contents = {layout.title: centre.report(layout) for layout in layouts} | {QUARANTINE: quarantine}
 
-    reports = ReportFolder(spark, f"{output_folder(spark, output_dir)}/call_bundle")
-    contents = {layout.title: centre.report(layout) for layout in layouts}
-    contents[QUARANTINE] = legs.quarantined_records(records)
-    run_together(spark, [partial(reports.write, name, rows, as_of) for name, rows in contents.items()])
-    return _side_by_side({layout: reports.read(layout.title, as_of) for layout in layouts})
+    run = _bundle_folder(spark, output_dir).start_run(as_of)
+    run_together(spark, [partial(run.write, name, rows, as_of) for name, rows in contents.items()])
+    return _side_by_side({layout: run.read(layout.title) for layout in layouts})
 
 
 def _side_by_side(written: dict[ReportLayout, DataFrame]) -> DataFrame:

@@ -1,6 +1,6 @@
 """The scheduled run: the ticket report and the three call reports for one run date."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from datetime import date
 from functools import partial
 
@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from deskline.calls import legs
 from deskline.calls.centre import NEEDED_COLUMNS as CALL_COLUMNS
 from deskline.calls.centre import CallCentre
-from deskline.calls.layouts import STANDARD_LAYOUTS
+from deskline.calls.layouts import STANDARD_LAYOUTS, load_layouts, mapped_sources
 from deskline.settings import DEFAULT_AS_OF
 from deskline.sources.reports import QUARANTINE, Receipt, ReportFolder
-from deskline.sources.roster import read_roster
+from deskline.sources.roster import load_roster
 from deskline.sources.tables import literal_rows, read_table, require_columns
 from deskline.tickets import report
 from deskline.tickets.desk import Desk, opened_days_ago
@@ -22,28 +22,40 @@ REPORT_TITLES = (report.TITLE, *[layout.title for layout in STANDARD_LAYOUTS])
 
 
 def publish_reports(
-    spark: SparkSession, data_dir: str, output_dir: str, as_of: date, rebuild: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    as_of: date,
+    rebuild: bool = False,
+    roster_path: str | None = None,
+    mapping_dir: str | None = None,
 ) -> Iterator[Receipt]:
     """Check the inputs, then write the four reports and yield their receipts. Tickets are due first.
 
-    A report that is already complete for ``as_of`` is left as it is, unless ``rebuild`` is set.
+    If the latest run is of ``as_of``, it is resumed and the reports that it completed are left as they are.
+    Otherwise, or with ``rebuild``, a new run starts, in which no earlier report counts.
     """
-    require_columns(spark, data_dir, report.NEEDED_COLUMNS | CALL_COLUMNS)
-    reports = ReportFolder(spark, output_dir)
-
-    def publish(title: str, build: Callable[..., DataFrame], *inputs) -> Receipt:
-        done = None if rebuild else reports.receipt(title)
-        return done if done and done.as_of == as_of else reports.write(title, build(*inputs), as_of)
-
-    desk = Desk.open(spark, data_dir)
-    yield publish(report.TITLE, report.ticket_report, opened_days_ago(desk.tickets, as_of), desk)
-
-    records = legs.report_fields(legs.filed_in_year(read_table(spark, data_dir, "call_records"), as_of.year))
-    centre = CallCentre(records, read_roster(spark, data_dir))
-    set_aside = partial(publish, QUARANTINE, legs.quarantined_records, records)
-    writes = [partial(publish, layout.title, centre.report, layout) for layout in STANDARD_LAYOUTS]
-    _, *receipts = run_together(spark, [set_aside, *writes])
-    yield from receipts
+    needed = report.NEEDED_COLUMNS | CALL_COLUMNS
+    if roster_path:
+        del needed["agent_roster"]
+    require_columns(spark, data_dir, needed)
+    roster, layouts = load_roster(spark, roster_path or data_dir), load_layouts(spark, mapping_dir)
+    folder = ReportFolder(spark, output_dir)
+    run = (None if rebuild else folder.latest_run(as_of)) or folder.start_run(as_of)
+
+    if not run.receipt(report.TITLE):
+        desk = Desk.open(spark, data_dir)
+        run.write(report.TITLE, report.ticket_report(opened_days_ago(desk.tickets, as_of), desk), as_of)
+    yield run.receipt(report.TITLE)
+
+    due = [title for title in (QUARANTINE, *[layout.title for layout in layouts]) if not run.receipt(title)]
+    if due:
+        of_the_year = legs.filed_in_year(read_table(spark, data_dir, "call_records"), as_of.year)
+        records, quarantine = legs.scan_once(of_the_year, also=mapped_sources(layouts))
+        centre = CallCentre(records, roster)
+        contents = {layout.title: centre.report(layout) for layout in layouts} | {QUARANTINE: quarantine}
+        run_together(spark, [partial(run.write, title, contents[title], as_of) for title in due])
+    yield from (run.receipt(layout.title) for layout in layouts)
 
 
 def daily_run(
@@ -52,25 +64,20 @@ def daily_run(
     output_dir: str | None = None,
     as_of: date = DEFAULT_AS_OF,
     rebuild: bool = False,
+    roster_path: str | None = None,
+    mapping_dir: str | None = None,
 ) -> DataFrame:
-    """Produce the four reports of a run date, or finish a run that was stopped, and list their sizes."""
-    receipts = publish_reports(spark, data_dir, output_folder(spark, output_dir), as_of, rebuild)
-    sizes = [(receipt.report, receipt.as_of, receipt.n_rows, receipt.n_columns) for receipt in receipts]
-    return literal_rows(spark, sizes, "report string, as_of date, n_rows long, n_columns int")
-
+    """Produce the four reports of a run date, or finish a run that was stopped, and list their sizes.
 
-def daily_run_with_restart(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = DEFAULT_AS_OF
-) -> DataFrame:
-    """The daily run as a recovery drill: it is stopped after its first report and started again."""
+    ``roster_path`` names a ``.csv`` sheet to use in place of the roster table, and ``mapping_dir`` a folder
+    with the call reports' column mappings.
+    """
     root = output_folder(spark, output_dir)
-    first_attempt = publish_reports(spark, data_dir, root, as_of)
-    next(first_attempt)
-    first_attempt.close()
-    return daily_run(spark, data_dir, root, as_of)
+    receipts = publish_reports(spark, data_dir, root, as_of, rebuild, roster_path, mapping_dir)
+    sizes = [(receipt.report, receipt.as_of, receipt.n_rows, receipt.n_columns) for receipt in receipts]
+    return literal_rows(spark, sizes, "report string, as_of date, n_rows long, n_columns int")
 
 
 def read_run(spark: SparkSession, output_dir: str, as_of: date) -> dict[str, DataFrame]:
-    """The four reports of a run date, for delivery. Fails unless every one is complete and of that date."""
-    reports = ReportFolder(spark, output_dir)
-    return {title: reports.read(title, as_of) for title in REPORT_TITLES}
+    """The four reports for delivery. Fails unless the latest run is of ``as_of`` and has completed every one."""
+    return ReportFolder(spark, output_dir).read_run(REPORT_TITLES, as_of)

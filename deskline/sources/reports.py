@@ -1,6 +1,7 @@
 """Written reports: one folder per report, replaced by each run and sealed with a receipt."""
 
 import json
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 
@@ -13,6 +14,7 @@ from deskline.sources.storage import StoragePath, literal_path
 QUARANTINE = "QUARANTINE"
 
 _RECEIPT = "_receipt.json"
+_RUNS = "_runs"
 _REPORT_FILE_PREFIXES = ("part-", ".part-", "_", "._")
 
 FORMAT_OPTIONS = {
@@ -32,7 +34,7 @@ FORMAT_OPTIONS = {
 
 
 class ReportNotReadyError(Exception):
-    """A report is missing, half written or left over from another run date."""
+    """A report is missing, half written or left over from another run."""
 
 
 @dataclass(frozen=True)
@@ -44,6 +46,7 @@ class Receipt:
     n_rows: int
     schema: StructType
     file_format: str
+    run_id: str | None = None
 
     @property
     def n_columns(self) -> int:
@@ -54,6 +57,7 @@ class Receipt:
             {
                 "report": self.report,
                 "as_of": self.as_of and self.as_of.isoformat(),
+                "run_id": self.run_id,
                 "n_rows": self.n_rows,
                 "n_columns": self.n_columns,
                 "file_format": self.file_format,
@@ -66,7 +70,7 @@ class Receipt:
         stored = json.loads(text)
         as_of = stored["as_of"] and date.fromisoformat(stored["as_of"])
         schema = StructType.fromJson(stored["schema"])
-        return cls(stored["report"], as_of, stored["n_rows"], schema, stored["file_format"])
+        return cls(stored["report"], as_of, stored["n_rows"], schema, stored["file_format"], stored.get("run_id"))
 
 
 class ReportFolder:
@@ -74,11 +78,36 @@ class ReportFolder:
 
     Replacing a report drops its old receipt first and writes the new one last, so a reader that goes
     by the receipt never takes a stale or half-written report for the current one.
+
+    Reports that belong together are written in a run, whose id is published before the first of them. A
+    folder opened for a run stamps that id on what it writes and sees no report without it.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, run_id: str | None = None):
         self._spark = spark
         self._root = StoragePath(spark, root)
+        self.run_id = run_id
+
+    def start_run(self, as_of: date | None = None) -> "ReportFolder":
+        """Open a new run. From now on, the reports of earlier runs are not offered as the latest."""
+        last = (self._root / _RUNS).last_name("r")
+        run_id = f"r{int(last[1:]) + 1 if last else 1:010d}"
+        (self._root / _RUNS / run_id).publish_text(str(as_of))
+        return ReportFolder(self._spark, str(self._root), run_id)
+
+    def latest_run(self, as_of: date | None = None) -> "ReportFolder | None":
+        """The run that was started last, finished or not; with ``as_of``, only if it is of that date."""
+        run_id = (self._root / _RUNS).last_name("r")
+        if run_id is None or (as_of and (self._root / _RUNS / run_id).read_text() != str(as_of)):
+            return None
+        return ReportFolder(self._spark, str(self._root), run_id)
+
+    def read_run(self, names: Iterable[str], as_of: date | None = None) -> dict[str, DataFrame]:
+        """The named reports of the latest run. Fails unless that run has completed every one."""
+        run = self.latest_run(as_of)
+        if run is None:
+            raise ReportNotReadyError(f"{self._root} holds no current run" + (f" of {as_of}" if as_of else ""))
+        return {name: run.read(name) for name in names}
 
     def write(
         self, name: str, rows: DataFrame, as_of: date | None = None, file_format: str = "parquet"
@@ -90,13 +119,14 @@ class ReportFolder:
             raise FileExistsError(f"{folder} holds {foreign} entries that are not part of a report")
         rows.write.save(str(folder), file_format, "overwrite", **FORMAT_OPTIONS[file_format])
         n_rows = self._load(name, rows.schema, file_format).count()
-        receipt = Receipt(name, as_of, n_rows, rows.schema, file_format)
+        receipt = Receipt(name, as_of, n_rows, rows.schema, file_format, self.run_id)
         (folder / _RECEIPT).publish_text(receipt.to_json())
         return receipt
 
     def receipt(self, name: str) -> Receipt | None:
         path = self._folder(name) / _RECEIPT
-        return Receipt.from_json(path.read_text()) if path.exists() else None
+        receipt = Receipt.from_json(path.read_text()) if path.exists() else None
+        return receipt if receipt and self.run_id in (None, receipt.run_id) else None
 
     def read(self, name: str, as_of: date | None = None) -> DataFrame:
         """Read a complete report; with ``as_of``, only the one of that run date."""

@@ -16,9 +16,14 @@ def read_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     return leading_columns(read_table(spark, data_dir, "agent_roster"), ROSTER_WIDTH)
 
 
+def load_roster(spark: SparkSession, path: str) -> DataFrame:
+    """The roster from its ``.csv`` sheet, or else from the data folder that holds it as a table."""
+    return read_roster_sheet(spark, path) if path.lower().endswith(".csv") else read_roster(spark, path)
+
+
 def extension_text(extension: Column) -> Column:
     """An extension as text that compares with dialled numbers: a sheet's 30890.0 gives '30890'."""
-    return F.regexp_replace(extension.cast("string"), r"\A([0-9]+)\.0+\z", "$1")
+    return F.regexp_replace(extension.cast("string"), r"\A([0-9]+)\.0\z", "$1")
 
 
 def read_roster_sheet(spark: SparkSession, path: str) -> DataFrame:

@@ -69,12 +69,13 @@ def test_bad_epochs_are_quarantined_with_their_columns(spark, tables, tmp_path):
         menu_call(pkid="good", cdrrecordtype=None),
         menu_call("INTEGER", "INTEGER", "INTEGER", cdrrecordtype="INTEGER"),
         menu_call(None, T, "1.71E+09", pkid="two"),
-        menu_call(T, "5\n", T, pkid="one"),
+        menu_call(T, "5\n", T, pkid="one", call_comment="whole"),
     ]
     assert call_reports.cdr_enrich(spark, tables(call_records=records), str(tmp_path)).count() == 1
-    assert rows_of(ReportFolder(spark, tmp_path / "enrichment").read(QUARANTINE), "pkid", "bad_columns") == [
-        ("one", ["datetimeconnect"]),
-        ("two", ["datetimeorigination", "datetimedisconnect"]),
+    quarantine = ReportFolder(spark, tmp_path / "enrichment").read(QUARANTINE)
+    assert rows_of(quarantine, "pkid", "call_comment", "bad_columns") == [
+        ("one", "whole", ["datetimeconnect"]),
+        ("two", None, ["datetimeorigination", "datetimedisconnect"]),
     ]
 
 

@@ -19,9 +19,10 @@ TODAY, TOMORROW = date(2024, 3, 26), date(2024, 3, 27)
 
 @pytest.fixture
 def data(tables) -> str:
+    garbled = menu_call(T, None, call_comment="whole")
     return tables(
         tickets=[ticket(1), ticket(2), ticket(3, opendate=datetime(2024, 3, 26))],
-        call_records=[menu_call(), menu_call(source_file="2023/12/31/x"), menu_call(T, None), inbound_call()],
+        call_records=[menu_call(), menu_call(source_file="2023/12/31/x"), garbled, inbound_call()],
         agent_roster=[agent()],
     )
 
@@ -34,7 +35,8 @@ def test_a_stopped_run_is_not_offered_and_resumes_where_it_stopped(spark, data,
     out = str(tmp_path)
     sizes = rows_of(daily.daily_run(spark, data, out, TODAY), "report", "n_rows", "n_columns")
     assert sizes == [("IVR", 1, 9), ("LLAM ENTRANTES", 1, 11), ("LLAM SALIENTES", 0, 10), ("TICKETS", 2, 12)]
-    assert ReportFolder(spark, out).receipt(QUARANTINE).n_rows == 1
+    quarantine = ReportFolder(spark, out).read(QUARANTINE)
+    assert rows_of(quarantine, "call_comment", "globalcallid_callid") == [("whole", "100")]
 
     next(daily.publish_reports(spark, data, out, TOMORROW))
     for as_of in (TODAY, TOMORROW):
@@ -53,6 +55,34 @@ def test_a_stopped_run_is_not_offered_and_resumes_where_it_stopped(spark, data,
     assert files_of(tmp_path / "TICKETS") != first_report
 
 
+def test_a_stopped_rebuild_is_not_mixed_with_the_run_before(spark, data, tmp_path):
+    out = str(tmp_path)
+    daily.daily_run(spark, data, out, TODAY)
+    write_table(Path(data, "call_records.parquet"), "call_records", [menu_call()] * 5)
+    next(daily.publish_reports(spark, data, out, TODAY, rebuild=True))
+    with pytest.raises(ReportNotReadyError):
+        daily.read_run(spark, out, TODAY)
+    daily.daily_run(spark, data, out, TODAY)
+    assert [rows.count() for rows in daily.read_run(spark, out, TODAY).values()] == [2, 0, 0, 5]
+
+
+def test_the_call_reports_share_one_scan_and_take_a_sheet_and_mappings(spark, data, tmp_path, monkeypatch):
+    write, inputs = ReportFolder.write, set()
+
+    def write_and_note(folder: ReportFolder, name: str, rows, *options):
+        inputs.update(rows.inputFiles())
+        return write(folder, name, rows, *options)
+
+    monkeypatch.setattr(ReportFolder, "write", write_and_note)
+    mappings = {f"{kind}.csv": "source,label\nhuntpilotdn,Piloto\n" for kind in ("ivr", "outbound")}
+    sheet = "NOMBRE JABBER,Anexo,NOMBRE DE AGENTE\nCSF1,30101.0,Eva\n"
+    mappings["inbound.csv"] = "source,label\nanexo,Línea\n"
+    folder = write_tree(tmp_path / "in", {**mappings, "roster.csv": sheet})
+    daily.daily_run(spark, data, str(tmp_path), TODAY, roster_path=f"{folder}/roster.csv", mapping_dir=folder)
+    assert rows_of(daily.read_run(spark, str(tmp_path), TODAY)["LLAM ENTRANTES"], "`Línea`") == [("30101",)]
+    assert inputs and not any("call_records" in path for path in inputs)
+
+
 def test_missing_tables_and_columns_stop_the_run_before_it_writes(spark, tmp_path):
     path = tmp_path / "data/tickets.parquet"
     write_table(path, "tickets", [ticket(1)])
