@@ -1,5 +1,7 @@
 """Accumulating call records, which the exchanges may deliver more than once."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -7,9 +9,11 @@ from deskline.calls.audits import filing_day
 from deskline.calls.legs import EPOCHS, bad_epochs, has_valid_epochs, without_type_rows
 from deskline.functions.text import all_matches, is_blank
 from deskline.operators.joins import broadcast_if_small
+from deskline.sources.call_files import parse_call_files
+from deskline.sources.file_tree import LISTING_SCHEMA
 from deskline.sources.schemas import RECORD_COLUMNS
 from deskline.sources.versioned import VersionedTable
-from deskline.workspace import materialize
+from deskline.workspace import materialize, run_together
 
 STORED, FROM_FILE = "stored", "file"
 
@@ -33,17 +37,41 @@ def distinct_records(records: DataFrame) -> DataFrame:
 class RecordStore:
     """The accumulated call records, one per ``pkid``, and a quarantine of those that cannot be merged.
 
-    Both are divided into periods of ``period_days`` by the day that a record was filed.
+    Both are divided into periods of ``period_days`` by the day that a record was filed. A third table
+    lists the files that have been merged.
     """
 
     def __init__(self, spark: SparkSession, root: str, period_days: int):
         self.records = VersionedTable(spark, f"{root}/records", "period")
         self.quarantine = VersionedTable(spark, f"{root}/quarantine", "period")
+        self.merged_files = VersionedTable(spark, f"{root}/merged_files", "lot", f"{LISTING_SCHEMA}, lot int")
         self._period_days = period_days
 
+    @property
+    def exists(self) -> bool:
+        return self.records.exists and self.quarantine.exists
+
     def read(self) -> DataFrame:
         return self.records.read().drop("fingerprint", "period")
 
+    def start_from(self, records: DataFrame) -> None:
+        """Fill a new store with the records gathered so far. Tables that exist are left as they are."""
+        steps = {self.records: self.merge, self.quarantine: self.set_aside}
+        due = [partial(step, records, STORED) for table, step in steps.items() if not table.exists]
+        run_together(records.sparkSession, due)
+
+    def merge_files(self, files: DataFrame, root: str) -> None:
+        """Parse and merge those listed files that are new, or have another length or change time than before.
+
+        They are noted as merged last, so after a stop they are merged again, which does no harm.
+        """
+        landed = materialize(files.join(broadcast_if_small(self.merged_files.read()), files.columns, "left_anti"))
+        if landed.isEmpty():
+            return
+        arrivals = materialize(parse_call_files(landed, root).withColumnRenamed("file_path", "source_file"))
+        run_together(files.sparkSession, [partial(step, arrivals, FROM_FILE) for step in (self.merge, self.set_aside)])
+        self.merged_files.append(landed.withColumn("lot", F.lit(self.merged_files.version // 1000)))
+
     def set_aside(self, records: DataFrame, origin: str) -> None:
         """Quarantine, once, the records without an id or with a bad epoch, naming their ``bad_columns``."""
         bad_columns = F.concat(all_matches([(is_blank(F.col("pkid")), "pkid")]), bad_epochs())
@@ -96,8 +124,8 @@ def _precedence() -> list[Column]:
         (F.col("origin") == FROM_FILE).alias("from_file"),
         F.col("source_file"),
         *[F.col(name).try_cast("long").alias(name) for name in reversed(EPOCHS)],
-        F.col("callingpartynumber"),
-        F.col("fingerprint"),
+        *map(F.col, ("callingpartynumber", "destdevicename", "origdevicename", "originalcalledpartynumber")),
+        *map(F.col, ("finalcalledpartynumber", "finalcalledpartynumberpartition", "fingerprint")),
     ]
 
 

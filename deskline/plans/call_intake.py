@@ -1,16 +1,18 @@
 """Jobs that take in call files and records, and keep the stores of them."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskline.calls import audits, drop_folder, legs, store
-from deskline.sources.call_files import path_below, read_call_files, scan_tree
+from deskline.calls.centre import CallCentre
+from deskline.calls.restatement import PublishedReports
+from deskline.sources.call_files import read_call_files
+from deskline.sources.file_tree import list_tree
 from deskline.sources.reports import ReportFolder
+from deskline.sources.roster import load_roster
 from deskline.sources.tables import read_table
 from deskline.sources.versioned import VersionedTable
-from deskline.workspace import materialize, output_folder, run_together
+from deskline.workspace import output_folder
 
 RAW_RECORDS = "RAW RECORDS"
 DISTINCT_RECORDS = "DISTINCT RECORDS"
@@ -25,9 +27,8 @@ def ingest_tree(spark: SparkSession, files_dir: str, output_dir: str | None = No
 
 
 def count_tree_files(spark: SparkSession, files_dir: str) -> DataFrame:
-    """Count the non-empty files in each folder of a tree, from its listing alone."""
-    files = scan_tree(spark, files_dir).select(path_below(spark, files_dir).alias("file_path"))
-    return drop_folder.folder_counts(files)
+    """Count the files in each folder of a tree, empty and hidden ones too, from its listing alone."""
+    return drop_folder.folder_counts(list_tree(spark, files_dir))
 
 
 def yearly_store(spark: SparkSession, output_dir: str) -> VersionedTable:
@@ -53,24 +54,42 @@ def merge_new_files(
     """Merge newly landed call files into the accumulated records, re-sent ones replacing earlier ones.
 
     The first run starts the store from the ``call_records`` table. Records without an id or with a bad
-    epoch go to a quarantine table. A merge rewrites only those periods of ``period_days`` that lose a record.
+    epoch go to a quarantine table. A merge parses only new and changed files, and rewrites only those
+    periods of ``period_days`` that lose a record.
     """
-    accumulated = store.RecordStore(spark, output_folder(spark, output_dir), period_days)
-    steps = {accumulated.records: accumulated.merge, accumulated.quarantine: accumulated.set_aside}
-
-    def parse_files() -> DataFrame:
-        return materialize(read_call_files(spark, files_dir).withColumnRenamed("file_path", "source_file"))
-
-    first_loads = [
-        partial(step, read_table(spark, data_dir, "call_records"), store.STORED)
-        for table, step in steps.items()
-        if not table.exists
-    ]
-    arrivals, *_ = run_together(spark, [parse_files, *first_loads])
-    run_together(spark, [partial(step, arrivals, store.FROM_FILE) for step in steps.values()])
+    accumulated = _started_store(spark, data_dir, output_folder(spark, output_dir), period_days)
+    accumulated.merge_files(list_tree(spark, files_dir), files_dir)
     return legs.with_integer_epochs(accumulated.read())
 
 
+def restate_call_reports(
+    spark: SparkSession,
+    data_dir: str,
+    files_dir: str,
+    output_dir: str | None = None,
+    period_days: int = 7,
+    roster_path: str | None = None,
+) -> DataFrame:
+    """Merge late and re-sent files, correct the published call reports, and count the changes per day.
+
+    The first run publishes the reports of the ``call_records`` table before it merges. Only days whose rows
+    change are replaced. ``roster_path`` names a ``.csv`` sheet to use in place of the roster table.
+    """
+    root, roster = output_folder(spark, output_dir), load_roster(spark, roster_path or data_dir)
+    accumulated, published = _started_store(spark, data_dir, root, period_days), PublishedReports(spark, root)
+    if not published.table.exists:
+        published.publish(CallCentre(accumulated.read(), roster))
+    accumulated.merge_files(list_tree(spark, files_dir), files_dir)
+    return published.restate(CallCentre(accumulated.read(), roster))
+
+
+def _started_store(spark: SparkSession, data_dir: str, root: str, period_days: int) -> store.RecordStore:
+    accumulated = store.RecordStore(spark, root, period_days)
+    if not accumulated.exists:
+        accumulated.start_from(read_table(spark, data_dir, "call_records"))
+    return accumulated
+
+
 def cdr_distinct_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the call records without their repeated deliveries, and list them with their copies."""
     reports = ReportFolder(spark, output_folder(spark, output_dir))

@@ -1,14 +1,23 @@
 """Reading trees of call files, and the stores that are built from them."""
 
-import pytest
+import io
+import os
+from datetime import date
 
-from deskline.plans import call_intake
-from deskline.session import overridden
-from deskline.sources.call_files import WHOLE_FILE_BYTES, parse_call_files, read_call_files, scan_tree
-from deskline.sources.reports import ReportFolder
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from deskline.calls.layouts import IVR
+from deskline.calls.restatement import PublishedReports
+from deskline.plans import call_intake, call_reports
+from deskline.sources.call_files import RANGE_BYTES, lines_in_range, parse_call_files, read_call_files
+from deskline.sources.file_tree import list_tree
+from deskline.sources.reports import QUARANTINE, ReportFolder, ReportNotReadyError
 from deskline.sources.schemas import RECORD_COLUMNS
+from deskline.sources.storage import StoragePath
 from deskline.sources.versioned import VersionedTable
-from tests.building import T, call_file, menu_call, write_tree
+from tests.building import T, agent, call_file, inbound_call, menu_call, write_tree
 from tests.comparing import assert_rows, rows_of
 
 # The byte-order marks, blank lines, short lines and repeated header are put in on purpose.
@@ -22,12 +31,14 @@ FILES = {
 }
 
 
-@pytest.mark.parametrize("whole_file_bytes", [WHOLE_FILE_BYTES, 50, 0])
-def test_every_file_is_read_by_its_own_header(spark, tmp_path, whole_file_bytes):
+@pytest.mark.parametrize("range_bytes", [RANGE_BYTES, 13, 1])
+def test_every_file_is_read_by_its_own_header(spark, tmp_path, range_bytes):
     root = write_tree(tmp_path / "drop [a]", FILES)
-    records = parse_call_files(scan_tree(spark, root), root, whole_file_bytes)
-    extras = ["extra_file_path", "odd, name.", "recordingtag", "sitetag"]
-    assert records.columns == ["file_path", *RECORD_COLUMNS, *extras]
+    records = parse_call_files(list_tree(spark, root), root, range_bytes)
+    assert records.columns == ["file_path", *RECORD_COLUMNS, "extra_columns"]
+    extras = records.where("pkid = '9'").first().extra_columns
+    assert extras == {"sitetag": "norte", "odd, name.": "y", "file_path": "z"}
+    records = records.withColumn("sitetag", records.extra_columns["sitetag"])
     assert_rows(
         rows_of(records, "file_path", "cdrrecordtype", "pkid", "call_comment", "sitetag"),
         [
@@ -42,13 +53,35 @@ def test_every_file_is_read_by_its_own_header(spark, tmp_path, whole_file_bytes)
     )
 
 
+@pytest.mark.parametrize(("folders_per_task", "range_bytes"), [(2000, RANGE_BYTES), (0, 3)])
+def test_no_name_is_skipped_and_no_byte_order_mark_stays(spark, tmp_path, folders_per_task, range_bytes):
+    names = ["2024/_b", "2024/.c", "2024/_old/d", "2024/e._COPYING_", "2024/a.gz", "2024/12:30/cdr_12:30"]
+    root = write_tree(tmp_path, dict.fromkeys(names, "\n\ufeffpkid\n\ufeff\n\ufeffa\r\n"))
+    records = parse_call_files(list_tree(spark, root, "2024", folders_per_task), root, range_bytes)
+    assert rows_of(records, "file_path", "pkid") == [(name, "a") for name in sorted(names)]
+
+
+@settings(deadline=None, database=None)
+@given(st.text("añ,\r\n", max_size=40), st.integers(1, 12))
+def test_every_line_falls_in_exactly_one_range(text, size):
+    content = f" \npkid\n{text}".encode()
+    parts = [lines_in_range(io.BytesIO(content), start, start + size) for start in range(0, len(content), size)]
+    assert {header for header, _ in parts} == {"pkid\n"} and "".join(lines for _, lines in parts) == text
+
+
+def test_any_number_of_further_columns_is_kept(spark, tmp_path):
+    header = ",".join(f"c{number}" for number in range(3000))
+    root = write_tree(tmp_path, {"wide": f'{header}\n"a,""b""","",' + "x," * 2997})
+    (record,) = read_call_files(spark, root).collect()
+    assert [record.extra_columns[f"c{number}"] for number in (0, 1, 2998, 2999)] == ['a,"b"', None, "x", None]
+
+
 def test_a_large_file_is_split_across_tasks(spark, tmp_path):
     root = write_tree(tmp_path, {"big": "duration,pkid\n" + "".join(f"1,{n}\n" for n in range(5000))})
-    with overridden(spark, "spark.sql.files.maxPartitionBytes", 4096):
-        records = parse_call_files(scan_tree(spark, root), root, whole_file_bytes=1000)
-        placed = rows_of(records.selectExpr("int(pkid)", "spark_partition_id()"))
+    records = parse_call_files(list_tree(spark, root), root, range_bytes=200)
+    placed = rows_of(records.selectExpr("int(pkid)", "spark_partition_id()"))
     assert [pkid for pkid, _ in placed] == list(range(5000))
-    assert len({task for _, task in placed}) > 5
+    assert len({task for _, task in placed}) >= min(6, spark.sparkContext.defaultParallelism)
 
 
 def test_a_year_without_a_folder_is_empty_but_a_missing_root_is_an_error(spark, tmp_path):
@@ -60,12 +93,12 @@ def test_a_year_without_a_folder_is_empty_but_a_missing_root_is_an_error(spark,
 def test_ingesting_writes_all_columns(spark, tmp_path):
     call_intake.ingest_tree(spark, write_tree(tmp_path / "files", FILES), str(tmp_path / "out"))
     receipt = ReportFolder(spark, tmp_path / "out").receipt(call_intake.RAW_RECORDS)
-    assert (receipt.n_rows, receipt.n_columns) == (9, 134)
+    assert (receipt.n_rows, receipt.n_columns) == (9, 131)
 
 
 def test_files_are_counted_per_folder_and_below_it(spark, tmp_path):
-    assert rows_of(call_intake.count_tree_files(spark, write_tree(tmp_path, FILES))) == [
-        (".", 1, 5),
+    assert rows_of(call_intake.count_tree_files(spark, write_tree(tmp_path, FILES | {"_hidden": "x"}))) == [
+        (".", 3, 7),
         ("2023", 1, 1),
         ("2024", 1, 3),
         ("2024/01", 1, 2),
@@ -79,7 +112,7 @@ def test_consolidating_replaces_one_year_and_keeps_the_others(spark, tmp_path):
         call_intake.consolidate_year(spark, files, year, out)
     store = call_intake.yearly_store(spark, out).read()
     assert rows_of(store.groupBy("folder_year").count()) == [(2023, 3), (2024, 6)]
-    assert rows_of(store.where("sitetag IS NOT NULL"), "pkid") == [("9",)]
+    assert rows_of(store.where("extra_columns.sitetag IS NOT NULL"), "pkid") == [("9",)]
 
 
 def test_resent_records_replace_their_earlier_versions_whole(spark, tables, tmp_path):
@@ -132,3 +165,71 @@ def test_distinct_and_faulty_records_are_written_with_all_columns(spark, tables,
     assert set(RECORD_COLUMNS) < set(reports.read(call_intake.FAULTY_RECORDS).columns)
     faults = ["no_origination", "disconnect_before_connect", "no_caller"]
     assert rows_of(reports.read(call_intake.FAULTY_RECORDS), "faults") == [(faults,)]
+
+
+def test_a_merge_parses_only_new_and_changed_files(spark, empty_dir, tmp_path):
+    def merge() -> list[str]:
+        merged = call_intake.merge_new_files(spark, empty_dir, str(tmp_path / "files"), str(tmp_path / "out"))
+        return [pkid for (pkid,) in rows_of(merged, "pkid")]
+
+    def land(name: str, pkid: str, changed: int) -> None:
+        write_tree(tmp_path / "files", {name: call_file(menu_call(pkid=pkid))})
+        os.utime(tmp_path / "files" / name, (changed, changed))
+
+    land("same", "a", 1)
+    land("changed", "b", 1)
+    assert merge() == ["a", "b"]
+    # With its length and time unchanged, the first file's new content shows only if it is parsed again.
+    land("same", "x", 1)
+    land("changed", "c", 2)
+    land("new", "d", 1)
+    assert merge() == ["a", "b", "c", "d"]
+
+
+def test_the_store_and_the_sheet_give_the_bundle_of_the_files(spark, tmp_path):
+    garbled = inbound_call(T, None, comment="keep me")
+    files = {"2024/a": call_file(menu_call(), inbound_call(), garbled), "2023/b": call_file(inbound_call())}
+    files_dir, out = write_tree(tmp_path / "files", files), str(tmp_path / "out")
+    headings = "NOMBRE JABBER,Anexo,NOMBRE DE AGENTE"
+    sheets = {f"{name}.csv": f"{headings}\nCSF1,30101.0,{name}\n" for name in ("Ana", "Eva")}
+    write_tree(tmp_path, sheets)
+    for year in (2023, 2024):
+        call_intake.consolidate_year(spark, files_dir, year, out)
+    from_files = rows_of(call_reports.write_bundle(spark, files_dir, str(tmp_path / "Ana.csv"), out))
+    write_tree(tmp_path / "files", dict.fromkeys(files, ""))
+
+    from_store = rows_of(call_reports.write_bundle_from_store(spark, out, str(tmp_path / "Eva.csv"), 2024, out))
+    assert [row[3:5] for row in from_store] == [(None, None), ("30101", "Eva")]
+    assert from_store == [tuple("Eva" if value == "Ana" else value for value in row) for row in from_files]
+    bundle = ReportFolder(spark, f"{out}/call_bundle")
+    assert rows_of(bundle.read(QUARANTINE), "call_comment", "globalcallid_callid") == [("keep me", "100")]
+
+    assert len(call_reports.read_bundle(spark, out)) == 3
+    bundle.start_run()
+    with pytest.raises(ReportNotReadyError):
+        call_reports.read_bundle(spark, out)
+
+
+def test_restating_replaces_only_changed_days_and_survives_a_stop(spark, tables, tmp_path, monkeypatch):
+    def on_day(days: int, pkid: str) -> dict:
+        return menu_call(*[T + days * 86400 + seconds for seconds in (0, 5, 65)], pkid=pkid)
+
+    def restate() -> list[tuple]:
+        return rows_of(call_intake.restate_call_reports(spark, data, files, str(out)).drop("report"))
+
+    def publish_or_stop(path: StoragePath, text: str) -> None:
+        if str(path).endswith("published_reports/_versions/v0000000002.json"):
+            raise InterruptedError("stopped for the test")
+        path.publish(text.encode())
+
+    data = tables(call_records=[on_day(0, "stays"), on_day(1, "moves"), on_day(2, "twin")], agent_roster=[agent()])
+    files, out = write_tree(tmp_path / "files", {"2024/03/09/a": call_file(on_day(2, "moves"))}), tmp_path / "out"
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(StoragePath, "publish_text", publish_or_stop)
+        restate()
+    assert rows_of(PublishedReports(spark, out).read(IVR), "Fecha") == [(f"0{day}/03/2024",) for day in (4, 5, 6)]
+
+    assert restate() == [(date(2024, 3, 4), 1, 1, 0, 0), (date(2024, 3, 5), 1, 0, 0, 1), (date(2024, 3, 6), 1, 2, 1, 0)]
+    assert len(list(out.glob("published_reports/*/call_day=2024-03-04"))) == 1
+    assert restate() == [(date(2024, 3, 4), 1, 1, 0, 0), (date(2024, 3, 6), 2, 2, 0, 0)]
+    assert PublishedReports(spark, out).table.version == 2
