@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deskline.calls.centre import CallCentre
 from deskline.settings import DEFAULT_AS_OF
-from deskline.tickets import details, integrity, linking, recurrence, service, volume
+from deskline.tickets import details, history, integrity, linking, recurrence, service, volume
 from deskline.tickets.desk import Desk
 
 
@@ -60,6 +60,11 @@ def ticket_response_percentiles(spark: SparkSession, data_dir: str) -> DataFrame
     return service.response_times(Desk.open(spark, data_dir))
 
 
+def ticket_time_in_status(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """How long the tickets of each class stay in each status, and how often they are reopened."""
+    return history.time_in_status(Desk.open(spark, data_dir), as_of)
+
+
 def service_level_compliance(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """How many of each month's tickets were closed within their outer and inner service level."""
     return service.level_compliance(Desk.open(spark, data_dir), as_of)

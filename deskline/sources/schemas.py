@@ -96,6 +96,7 @@ TABLE_SCHEMAS = {
     "ticket_surveys": _schema(
         id=_ID, tickets_id=_ID, date_begin=_TIME, date_answered=_TIME, satisfaction=_CODE
     ),
+    "ticket_status_changes": _schema(id=_ID, tickets_id=_ID, changed_at=_TIME, old_status=_CODE, new_status=_CODE),
     "desk_users": _schema(id=_ID, firstname=_TEXT, realname=_TEXT, phone=_TEXT),
     "desk_categories": _schema(id=_ID, completename=_TEXT),
     "desk_locations": _schema(id=_ID, completename=_TEXT),

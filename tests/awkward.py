@@ -148,6 +148,7 @@ def _ticket_tables(chance: random.Random) -> dict[str, list[dict]]:
         "ticket_tasks": children(700, users_id=users, taskdate=moments, actiontime=[0, 60, 2**31 - 1]),
         "ticket_items": children(200, itemtype=["Tablet", "tablet", None], items_id=list(range(12))),
         "ticket_surveys": children(500, date_answered=moments, satisfaction=[None, -1, 0, 3, 4, 5, 6]),
+        "ticket_status_changes": children(4000, changed_at=moments, new_status=[0, 1, 2, 2, 2, 4, 5, 5, 6, 7]),
     }
 
 

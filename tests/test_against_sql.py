@@ -31,6 +31,7 @@ from deskline.plans import (
 )
 from deskline.tickets import (
     details_sql,
+    history_sql,
     integrity_sql,
     linking_sql,
     recurrence_sql,
@@ -50,7 +51,7 @@ SQL_OF = {
     call_reports.ivr_report: reports_sql.IVR_REPORT,
     call_reports.outbound_report: reports_sql.OUTBOUND_REPORT,
     call_reports.inbound_report: reports_sql.INBOUND_REPORT,
-    daily.daily_run_with_restart: report_sizes_sql.DAILY_RUN_SIZES,
+    daily.daily_run: report_sizes_sql.DAILY_RUN_SIZES,
     sql_batch.sql_report_batch: report_sizes_sql.STANDARD_REPORT_SIZES,
     call_intake.cdr_distinct_records: store_sql.DISTINCT_RECORDS,
     call_intake.cdr_quality_audit: audits_sql.FAULT_COUNTS,
@@ -87,6 +88,7 @@ SQL_OF = {
     ticket_analyses.location_tree_rollup: volume_sql.LOCATION_ROLLUP,
     ticket_analyses.ticket_resolution_percentiles: service_sql.RESOLUTION_TIMES,
     ticket_analyses.ticket_response_percentiles: service_sql.RESPONSE_TIMES,
+    ticket_analyses.ticket_time_in_status: history_sql.TIME_IN_STATUS,
     ticket_analyses.service_level_compliance: service_sql.LEVEL_COMPLIANCE,
     ticket_analyses.technician_workload: service_sql.TECHNICIAN_WORKLOAD,
     ticket_analyses.satisfaction_by_class: service_sql.SATISFACTION,
