@@ -1,11 +1,13 @@
 """Join and set helpers."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deskline.workspace import materialize
+
 # The session setting that holds the size, in bytes, up to which a lookup table is broadcast.
 BROADCAST_LIMIT = "spark.deskline.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 16 * 1024 * 1024
@@ -26,6 +28,20 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if estimated_bytes(rows) <= limit else rows
 
 
+class KeySet:
+    """The keys of some rows, with which a far larger table is narrowed before anything is shuffled.
+
+    Keys are kept as hashes, so nulls are equal and, very rarely, a row of another key is selected too.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self._hash = F.xxhash64(*keys)
+        self._hashes = materialize(rows.select(self._hash.alias("_key_hash")).distinct())
+
+    def select_from(self, rows: DataFrame) -> DataFrame:
+        return rows.join(broadcast_if_small(self._hashes), self._hash == F.col("_key_hash"), "left_semi")
+
+
 def within_key_range(rows: DataFrame, key: str, partner: DataFrame, partner_key: str) -> DataFrame:
     """Skip the rows that lie outside the key range of ``partner`` and so cannot join it.
 
@@ -45,8 +61,9 @@ def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
 def unseen_rows(rows: DataFrame, seen: DataFrame) -> DataFrame:
     """The distinct rows that are not in ``seen``, nulls being equal.
 
-    Unlike an anti join, this collapses copies before its one shuffle.
+    Only the part of ``seen`` that can match is shuffled. Unlike an anti join, this collapses copies first.
     """
+    seen = KeySet(rows, rows.columns).select_from(seen)
     tagged = rows.withColumn("_seen", F.lit(False)).union(seen.select(*rows.columns, F.lit(True)))
     grouped = tagged.groupBy(*rows.columns).agg(F.max("_seen").alias("_seen"))
     return grouped.where(~F.col("_seen")).drop("_seen")

@@ -7,8 +7,6 @@ caught up, and returns what its tables then hold.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deskline.session import overridden
-from deskline.sources.call_files import stream_tree
 from deskline.sources.roster import read_roster
 from deskline.streaming.effort import TicketEffort
 from deskline.streaming.episodes import CallerEpisodes
@@ -16,6 +14,7 @@ from deskline.streaming.handoffs import MenuHandoffs
 from deskline.streaming.intake import FileIngest, RecordDedup
 from deskline.streaming.job import stream_table
 from deskline.streaming.live_reports import LiveCallReports, Wallboard
+from deskline.streaming.status_history import StatusHistory
 from deskline.tickets.desk import Desk
 
 
@@ -27,11 +26,7 @@ def follow_call_files(
     files_per_batch: int = 100_000,
 ) -> DataFrame:
     """Pick up call files as they land and append their enriched records to a table, each file once."""
-    job = FileIngest(spark, output_dir, files_dir)
-    # By default Spark starts a task for every single file of a batch, only to look up its size.
-    listing_tasks = spark.sparkContext.defaultParallelism
-    with overridden(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", listing_tasks):
-        return job.run(stream_tree(spark, files_dir, files_per_batch), every)
+    return FileIngest(spark, output_dir, files_dir).follow(files_per_batch, every)
 
 
 def follow_distinct_records(
@@ -112,3 +107,11 @@ def follow_ticket_effort(
     """Keep running work totals per ticket as tasks are logged."""
     job = TicketEffort(spark, output_dir, Desk.open(spark, data_dir).tickets)
     return job.run(stream_table(spark, landing_dir, "ticket_tasks", files_per_batch), every)
+
+
+def follow_status_history(
+    spark: SparkSession, landing_dir: str, output_dir: str, every: str | None = None, files_per_batch: int = 1000
+) -> DataFrame:
+    """Keep a dated history of every ticket's status, so that its state at any moment can be looked up."""
+    changes = stream_table(spark, landing_dir, "ticket_status_changes", files_per_batch)
+    return StatusHistory(spark, output_dir).run(changes, every)

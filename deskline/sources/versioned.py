@@ -7,7 +7,7 @@ leaves the previous version readable, and a change may read the rows that it rep
 
 import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -17,6 +17,8 @@ from deskline.sources.storage import StoragePath, literal_path
 
 APPENDS_PER_COMPACTION = 64
 
+Fold = Callable[[DataFrame], DataFrame]
+
 
 class VersionedTable:
     """A table under ``root``, divided by one non-null integer or date column. One writer at a time.
@@ -62,10 +64,10 @@ class VersionedTable:
             reader = reader.option("basePath", str(self._root))
         return select_columns(reader.parquet(*folders), schema.names)
 
-    def append(self, rows: DataFrame, **notes) -> None:
+    def append(self, rows: DataFrame, fold: Fold | None = None, **notes) -> None:
         """Add ``rows``. A partition that has had ``APPENDS_PER_COMPACTION`` appends is then compacted."""
         self.replace([], rows, **notes)
-        self.compact(APPENDS_PER_COMPACTION)
+        self.compact(APPENDS_PER_COMPACTION, fold)
 
     def overwrite(self, rows: DataFrame, **notes) -> None:
         self.replace(self._state["partitions"], rows, **notes)
@@ -89,11 +91,12 @@ class VersionedTable:
         self._version_file(self.version + 1).publish_text(json.dumps(state))
         self.version, self._state = self.version + 1, state
 
-    def compact(self, appends: int = 2) -> None:
-        """Rewrite the partitions that at least so many appends have left in small files."""
+    def compact(self, appends: int = 2, fold: Fold | None = None) -> None:
+        """Rewrite the partitions that at least so many appends have left in small files, reduced by ``fold``."""
         scattered = [value for value, writes in self._state["partitions"].items() if len(writes) >= appends]
         if scattered:
-            self.replace(scattered, self.read(scattered))
+            rows = self.read(scattered)
+            self.replace(scattered, fold(rows) if fold else rows)
 
     def unused_folders(self) -> list[str]:
         """Folders that this version does not need. They may go once no older read or write is running."""

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from deskline.operators.joins import within_key_range
 from deskline.streaming.job import StreamJob, has_batch
 from deskline.tickets.mirror import id_block
+from deskline.workspace import materialize
 
 
 class TicketEffort(StreamJob):
@@ -34,9 +35,10 @@ class TicketEffort(StreamJob):
     def add_batch(self, batch: DataFrame, batch_id: int) -> None:
         if has_batch(self.totals, batch_id):
             return
+        batch = materialize(_per_ticket(batch))
         blocks = self.totals.partitions_of(batch)
         tickets = within_key_range(self.tickets, "id", batch, "tickets_id")
-        logged = _per_ticket(batch).join(tickets, F.col("tickets_id") == F.col("id"), "left_semi")
+        logged = batch.join(tickets, F.col("tickets_id") == F.col("id"), "left_semi")
         totals = _per_ticket(self.totals.read(blocks).unionByName(logged))
         self.totals.replace(blocks, totals, batch_id=batch_id)
 

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from deskline.calls.centre import CallCentre
 from deskline.functions.clock import DAY, MINUTE, timestamp_of, whole
 from deskline.operators.intervals import merge_intervals
-from deskline.operators.joins import union_by_name
-from deskline.streaming.job import StreamJob, has_batch
+from deskline.operators.joins import KeySet, union_by_name
+from deskline.streaming.job import StreamJob, current_rows, has_batch, revise
 
 LONGEST_PAUSE = 30 * MINUTE
 
@@ -20,7 +20,8 @@ class CallerEpisodes(StreamJob):
     """Keeps a table of episodes: runs of one caller's inbound attempts without a longer pause.
 
     An episode is stored in the period in which it starts, or apart if it is long. A late attempt can
-    therefore extend or join only episodes of the neighbouring periods and the long ones.
+    therefore extend or join only episodes of the neighbouring periods and the long ones. A batch merges
+    those of its own callers and stores only the episodes that change.
     """
 
     def __init__(self, spark: SparkSession, root: str, roster: DataFrame, **options):
@@ -28,7 +29,7 @@ class CallerEpisodes(StreamJob):
         self.roster = roster
         counts = "n_attempts long, n_answered long, period long"
         self.attempts = self.table("attempts", "period", f"numero string, second long, batch_id int, {counts}")
-        self.episodes = self.table("episodes", "period", f"numero string, start long, end long, {counts}")
+        self.episodes = self.table("episodes", "period", f"numero string, start long, end long, {counts}, sign long")
 
     def prepare(self, source: DataFrame) -> DataFrame:
         second = F.col("call_second")
@@ -44,11 +45,12 @@ class CallerEpisodes(StreamJob):
         if not has_batch(self.episodes, batch_id):
             news = self.attempts.read(periods).where(F.col("batch_id") == batch_id)
             nearby = {_LONG_EPISODES, *[period + step for period in periods for step in (-1, 0, 1)]}
-            self.episodes.replace(nearby, self._merged(self.episodes.read(nearby), news), batch_id=batch_id)
+            before = current_rows(KeySet(news, ["numero"]).select_from(self.episodes.read(nearby)))
+            revise(self.episodes, before, self._merged(before, news), batch_id)
 
     def result(self) -> DataFrame:
         first_at, last_at = timestamp_of(F.col("start")), timestamp_of(F.col("end"))
-        return self.episodes.read().select(
+        return current_rows(self.episodes.read()).select(
             "numero", first_at.alias("first_at"), last_at.alias("last_at"), *_COUNTS
         )
 

@@ -7,7 +7,7 @@ from deskline.calls.agents import with_listings
 from deskline.calls.legs import CALL_ID, CONNECT, DISCONNECT, ORIGINATION, clean_records, identified_legs
 from deskline.functions.calls import is_menu_device
 from deskline.functions.clock import MINUTE, timestamp_of, whole
-from deskline.operators.joins import unseen_rows
+from deskline.operators.joins import KeySet, unseen_rows
 from deskline.settings import CallRules
 from deskline.streaming.job import StreamJob, append_batch, has_batch
 
@@ -57,15 +57,20 @@ class MenuHandoffs(StreamJob):
 
 
 def _pairs_completed_in(events: DataFrame, batch_id: int, rules: CallRules) -> DataFrame:
-    """Events meet by call and minute, so a call id with a mass of legs is spread over its minutes."""
+    """Events meet by call and minute, so a call id with a mass of legs is spread over its minutes.
+
+    Only those take part that lie in or beside a minute in which the batch brought an event of their call.
+    """
     slot = whole(F.col("epoch"), LONGEST_GAP)
+    news = events.where(F.col("batch_id") == batch_id).withColumn("slot", F.explode(F.sequence(slot - 1, slot + 1)))
+    events = KeySet(news, [*CALL_ID, "slot"]).select_from(events.withColumn("slot", slot))
     menu_ends = events.where(F.isnull("agent_device")).select(
         *CALL_ID,
         F.col("epoch").alias("menu_epoch"),
         F.col("batch_id").alias("menu_batch"),
         F.explode(F.array(slot, slot + 1)).alias("slot"),
     )
-    agent_starts = events.where(F.isnotnull("agent_device")).withColumn("slot", slot)
+    agent_starts = events.where(F.isnotnull("agent_device"))
     menu_end = timestamp_of(F.col("menu_epoch") + rules.utc_offset_seconds)
     return (
         menu_ends.join(agent_starts, ["slot", *CALL_ID])

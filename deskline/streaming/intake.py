@@ -4,32 +4,60 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskline.calls import legs
-from deskline.operators.joins import unseen_rows
+from deskline.operators.joins import broadcast_if_small, unseen_rows
 from deskline.sources.call_files import parse_call_files
+from deskline.sources.file_tree import LISTING_SCHEMA, list_tree
+from deskline.sources.storage import StoragePath, literal_path
 from deskline.sources.tables import empty_table
 from deskline.streaming.job import StreamJob, append_batch, has_batch
-from deskline.workspace import cached
+from deskline.workspace import materialize, scratch_scope
 
 
 class FileIngest(StreamJob):
     """Appends the enriched records of call files as they land, and quarantines those with a bad epoch.
 
-    The source is ``stream_tree`` of ``files_dir``. Every file is read by its own header.
+    Spark's file source would skip some names and hold every path in memory. So the executors list the tree and
+    announce new files in a manifest, and the stream follows that. Every file is read by its own header.
     """
 
     def __init__(self, spark: SparkSession, root: str, files_dir: str, **options):
         super().__init__(spark, root, **options)
         self.files_dir = files_dir
+        self.manifest = f"{root}/manifest"
         self.records = self.table("records", "lot")
         self.quarantine = self.table("quarantine", "lot")
 
+    def follow(self, files_per_batch: int, every: str | None = None) -> DataFrame:
+        """Look for files ``every`` so often, or without that take those that are there and return the result."""
+        self.announce(files_per_batch)
+        announced = self.spark.readStream.schema(LISTING_SCHEMA).options(maxFilesPerTrigger=1, maxFileAge="36500d")
+        query = self.start(announced.parquet(self.manifest), every)
+        try:
+            while every and not query.awaitTermination(_seconds_in(self.spark, every)):
+                self.announce(files_per_batch)
+            query.awaitTermination()
+        finally:
+            query.stop()
+        return self.result()
+
+    @scratch_scope()
+    def announce(self, files_per_batch: int) -> None:
+        """Add the files that the manifest lacks, one part per batch. An empty file waits until it has content."""
+        files = list_tree(self.spark, self.files_dir).where("length > 0")
+        if StoragePath(self.spark, self.manifest).exists():
+            known = self.spark.read.schema(LISTING_SCHEMA).parquet(literal_path(self.manifest))
+            files = materialize(files.join(broadcast_if_small(known), "file_path", "left_anti"))
+            if files.isEmpty():
+                return
+        files.hint("rebalance").write.option("maxRecordsPerFile", files_per_batch).parquet(self.manifest, "append")
+
     def prepare(self, source: DataFrame) -> DataFrame:
         return source
 
     def add_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(legs.report_fields(parse_call_files(batch, self.files_dir))) as parsed:
-            append_batch(self.records, self._enriched(parsed), batch_id)
-            append_batch(self.quarantine, legs.quarantined_records(parsed), batch_id)
+        records, rejected = legs.scan_once(parse_call_files(batch, self.files_dir))
+        append_batch(self.records, self._enriched(records), batch_id)
+        append_batch(self.quarantine, rejected, batch_id)
 
     def result(self) -> DataFrame:
         if not self.records.exists:
@@ -68,3 +96,9 @@ class RecordDedup(StreamJob):
 
     def result(self) -> DataFrame:
         return self.records.read().drop("period")
+
+
+def _seconds_in(spark: SparkSession, interval: str) -> int:
+    """The whole seconds, at least one, of an interval such as '1 minute'."""
+    start = F.timestamp_seconds(F.lit(0))
+    return max(spark.range(1).select(F.unix_seconds(start + F.lit(interval).cast("interval"))).first()[0], 1)

@@ -10,6 +10,7 @@ from deskline.functions.clock import DAY, whole
 from deskline.settings import CALL_RULES, CallRules
 from deskline.sources.schemas import TABLE_SCHEMAS
 from deskline.sources.versioned import APPENDS_PER_COMPACTION, VersionedTable
+from deskline.workspace import scratch_scope
 
 
 def stream_table(spark: SparkSession, landing_dir: str, table: str, files_per_batch: int = 1000) -> DataFrame:
@@ -36,6 +37,24 @@ def append_batch(table: VersionedTable, rows: DataFrame, batch_id: int) -> None:
         table.append(rows.withColumn("lot", lot), regroup=False, batch_id=batch_id)
 
 
+def revise(table: VersionedTable, before: DataFrame, after: DataFrame, batch_id: int) -> None:
+    """Turn some distinct rows of a table into others by appending only the difference.
+
+    The table has a column ``sign``: 1 adds a row and -1 withdraws it. Compaction drops such pairs.
+    """
+    signed = before.withColumn("sign", F.lit(-1)).union(after.select(*before.columns, F.lit(1)))
+    table.append(_net(signed), fold=_net, batch_id=batch_id)
+
+
+def current_rows(signed: DataFrame) -> DataFrame:
+    """The rows that stand after all of ``revise``'s changes."""
+    return _net(signed).drop("sign")
+
+
+def _net(signed: DataFrame) -> DataFrame:
+    return signed.groupBy(*signed.drop("sign").columns).agg(F.sum("sign").alias("sign")).where("sign != 0")
+
+
 class StreamJob(ABC):
     """A stream with its tables and its checkpoint under one ``root`` on shared storage.
 
@@ -70,7 +89,7 @@ class StreamJob(ABC):
         return (
             self.prepare(source)
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.add_batch)
+            .foreachBatch(scratch_scope()(self.add_batch))
             .option("checkpointLocation", f"{self.root}/checkpoint")
             .trigger(**trigger)
             .start()

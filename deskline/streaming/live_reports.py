@@ -1,6 +1,5 @@
 """Streams that keep the call reports and the wallboard current."""
 
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,14 +28,13 @@ class LiveCallReports(StreamJob):
         self.reports = {layout: self.table(layout.title, "lot") for layout in STANDARD_LAYOUTS}
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        return legs.report_fields(source)
+        return source
 
     def add_batch(self, batch: DataFrame, batch_id: int) -> None:
-        centre = CallCentre(batch, self.roster, self.rules)
-        additions = {
-            table: centre.report(replace(layout, in_time_order=False)) for layout, table in self.reports.items()
-        }
-        additions[self.quarantine] = legs.quarantined_records(batch)
+        records, rejected = legs.scan_once(batch)
+        centre = CallCentre(records, self.roster, self.rules)
+        additions = {table: centre.report(layout.unsorted()) for layout, table in self.reports.items()}
+        additions[self.quarantine] = rejected
         run_together(self.spark, [partial(append_batch, *each, batch_id) for each in additions.items()])
 
     def report(self, layout: ReportLayout) -> DataFrame:

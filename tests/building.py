@@ -1,7 +1,7 @@
 """Builders of small source tables. All people, numbers and addresses in the tests are made up."""
 
 from collections.abc import Mapping, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -16,6 +16,10 @@ T_LOCAL = datetime(2024, 3, 4, 10)
 YESTERDAY = datetime(2024, 3, 25, 9)
 
 
+def local(epoch: int) -> datetime:
+    return T_LOCAL + timedelta(seconds=epoch - T)
+
+
 def write_table(path: Path, name: str, rows: Sequence[Mapping]) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(TABLE_SCHEMAS[name])), path)
@@ -103,3 +107,8 @@ def people(*links: tuple) -> list[dict]:
 
 def user(user_id: int, firstname="Eva", realname="Ruiz", phone=None) -> dict:
     return {"id": user_id, "firstname": firstname, "realname": realname, "phone": phone}
+
+
+def numbered(columns: str, *rows: tuple) -> list[dict]:
+    """Rows of any desk table from the values of the named columns, with ids from 1."""
+    return [{"id": number, **dict(zip(columns.split(), row, strict=True))} for number, row in enumerate(rows, 1)]

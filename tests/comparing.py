@@ -9,16 +9,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from deskline.sources.schemas import TABLE_SCHEMAS
+from deskline.session import overridden
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
-        for name in TABLE_SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            database.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return pa.table(database.sql(sql))
 
 
@@ -41,6 +39,11 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return in_order(tuples((frame.select(*columns) if columns else frame).toArrow()))
 
 
+def plan_of(frame: DataFrame) -> str:
+    with overridden(frame.sparkSession, "spark.sql.maxMetadataStringLength", 2000):
+        return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def written_rows(folder: Path, *columns: str) -> list[tuple]:
     """Some columns of a written report, in the order of its files and of the rows in them."""
     parts = sorted(folder.glob("part-*.parquet"))

@@ -3,7 +3,6 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskline.calls import legs
@@ -17,12 +16,7 @@ from deskline.sources.call_files import read_call_files
 from deskline.tickets.desk import Desk, look_up, opened_days_ago
 from deskline.tickets.report import ticket_report
 from tests.building import call_file, menu_call, write_tree
-from tests.comparing import run_sql, tuples
-
-
-def plan_of(frame: DataFrame) -> str:
-    with overridden(frame.sparkSession, "spark.sql.maxMetadataStringLength", 2000):
-        return frame._jdf.queryExecution().executedPlan().toString()
+from tests.comparing import plan_of, run_sql, tuples
 
 
 @pytest.fixture

@@ -1,39 +1,40 @@
 """The streams, fed wave by wave. Every wave starts the job afresh from its checkpoint."""
 
 import os
+import time
 from collections.abc import Callable
-from datetime import datetime, timedelta
+from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 from itertools import count
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from deskline.operators.joins import KeySet
 from deskline.plans import streams
-from deskline.sources.call_files import WHOLE_FILE_BYTES
+from deskline.sources.call_files import RANGE_BYTES
 from deskline.sources.storage import StoragePath
 from deskline.sources.versioned import VersionedTable
 from deskline.streaming.job import has_batch
 from tests.building import (
-    T_LOCAL,
     T,
     agent,
     call_file,
     inbound_call,
+    local,
     menu_call,
     outbound_call,
     ticket,
     write_table,
     write_tree,
 )
-from tests.comparing import rows_of
+from tests.comparing import plan_of, rows_of
 
 MIDNIGHT = T + 14 * 3600
 
 
-def local(epoch: int) -> datetime:
-    return T_LOCAL + timedelta(seconds=epoch - T)
-
-
 @pytest.fixture
 def feed(spark, tables, tmp_path) -> Callable:
     """Lands rows as one more file and runs a job until it has caught up."""
@@ -41,7 +42,8 @@ def feed(spark, tables, tmp_path) -> Callable:
     waves = count()
 
     def land_and_run(job: Callable, *rows: dict) -> list[tuple]:
-        table = "ticket_tasks" if job is streams.follow_ticket_effort else "call_records"
+        others = {streams.follow_ticket_effort: "ticket_tasks", streams.follow_status_history: "ticket_status_changes"}
+        table = others.get(job, "call_records")
         write_table(tmp_path / f"landing/{next(waves)}.parquet", table, rows)
         data_dir = [static] if "data_dir" in job.__annotations__ else []
         return rows_of(job(spark, *data_dir, str(tmp_path / "landing"), str(tmp_path / "job")))
@@ -78,27 +80,31 @@ def test_files_are_taken_once_whatever_their_layout_or_age(spark, tmp_path, cras
         return rows_of(records, "file_path", "datetimeconnect_hour")
 
     assert ingest({}) == []
-    crash("quarantine", lambda: ingest({"a b/1": call_file(menu_call(), menu_call(), menu_call(T, None))}))
+    garbled = menu_call(T, None, comment="whole")
+    crash("quarantine", lambda: ingest({"a b/1": call_file(menu_call(), menu_call(), garbled)}))
     assert ingest({"old": call_file(menu_call(sitetag="x"))}) == [(p, "10:00:05") for p in ("a b/1", "a b/1", "old")]
-    assert VersionedTable(spark, tmp_path / "job/quarantine", "lot").read().count() == 1
+    quarantine = VersionedTable(spark, tmp_path / "job/quarantine", "lot").read()
+    assert rows_of(quarantine, "call_comment", "globalcallid_callid") == [("whole", "100")]
 
 
-def test_a_file_too_large_to_read_whole_streams_too(spark, tmp_path):
-    records = [menu_call(comment="x" * (WHOLE_FILE_BYTES // 99))] * 100
-    root = write_tree(tmp_path / "files", {"large": call_file(*records), "small": call_file(menu_call())})
+def test_a_file_of_several_ranges_and_any_name_stream_too(spark, tmp_path):
+    records = [menu_call(comment="x" * (RANGE_BYTES // 99))] * 100
+    root = write_tree(tmp_path / "files", {"large": call_file(*records), "_old/.12:30.gz": call_file(menu_call())})
     ingested = streams.follow_call_files(spark, root, str(tmp_path / "job"))
-    assert rows_of(ingested.groupBy("file_path").count()) == [("large", 100), ("small", 1)]
+    assert rows_of(ingested.groupBy("file_path").count()) == [("_old/.12:30.gz", 1), ("large", 100)]
 
 
 def test_a_stop_between_two_reports_loses_and_doubles_nothing(spark, tmp_path, feed, crash):
     job = streams.follow_call_reports
-    crash("IVR", lambda: feed(job, menu_call(), inbound_call(T, 0), outbound_call(), menu_call(None)))
+    garbled = menu_call(None, call_comment="whole")
+    crash("IVR", lambda: feed(job, menu_call(), inbound_call(T, 0), outbound_call(), garbled))
     assert feed(job, menu_call()) == [
         ("IVR", "04/03/2024", 2, 0, 120),
         ("LLAM ENTRANTES", "04/03/2024", 1, 1, 0),
         ("LLAM SALIENTES", "04/03/2024", 1, 0, 60),
     ]
-    assert VersionedTable(spark, tmp_path / "job/quarantine", "lot").read().count() == 1
+    quarantine = VersionedTable(spark, tmp_path / "job/quarantine", "lot").read()
+    assert rows_of(quarantine, "call_comment", "globalcallid_callid") == [("whole", "100")]
 
 
 def test_repeats_are_dropped_and_first_copies_kept_however_late(feed, crash):
@@ -161,6 +167,72 @@ def test_a_late_task_adds_to_the_totals_without_becoming_the_latest(feed, crash)
     ]
 
 
+def test_late_status_changes_split_and_extend_stored_periods(feed, crash):
+    def change(change_id: int, day: int | None, status: int) -> dict:
+        return {"id": change_id, "tickets_id": 7, "changed_at": day and datetime(2024, 3, day), "new_status": status}
+
+    def periods(*changes: dict) -> list[tuple]:
+        return [(no, status, start.day, end and end.day) for _, no, status, start, end in feed(job, *changes)]
+
+    job = streams.follow_status_history
+    first = periods(change(1, 1, 1), change(2, 5, 1), change(3, 9, 5), change(4, None, 6))
+    assert first == [(1, 1, 1, 9), (2, 5, 9, None)]
+    crash("periods", lambda: feed(job, change(5, 3, 4)))
+    assert periods(change(6, 7, 5), change(7, 5, 2)) == [
+        (1, 1, 1, 3),
+        (2, 4, 3, 5),
+        (3, 1, 5, 5),
+        (4, 2, 5, 7),
+        (5, 5, 7, None),
+    ]
+
+
+@pytest.mark.parametrize(
+    "job", [streams.follow_distinct_records, streams.follow_menu_handoffs, streams.follow_caller_episodes]
+)
+def test_a_small_batch_shuffles_and_writes_only_the_rows_of_its_keys(feed, tmp_path, monkeypatch, job):
+    def legs(calls: range, delay: int) -> list[dict]:
+        keys = [{"pkid": str(n), "globalcallid_callid": str(n), "callingpartynumber": f"555{n:05d}"} for n in calls]
+        return [leg(T + delay, T + delay, T + delay, **key) for key in keys for leg in (menu_call, inbound_call)]
+
+    def select_and_note(keys: KeySet, stored_rows):
+        selected = select_from(keys, stored_rows)
+        selections.append((selected.count(), "hashpartitioning" in plan_of(selected)))
+        return selected
+
+    def written_rows() -> int:
+        return sum(pq.read_metadata(part).num_rows for part in (tmp_path / "job").rglob("part-*.parquet"))
+
+    stored = feed(job, *legs(range(3000), 0))
+    select_from, selections, written = KeySet.select_from, [], written_rows()
+    monkeypatch.setattr(KeySet, "select_from", select_and_note)
+    assert feed(job, *legs(range(1), 0), *legs(range(4), 10)) != stored
+    assert selections and all(0 < n_rows <= 20 and not shuffled for n_rows, shuffled in selections)
+    assert 0 < written_rows() - written <= 20
+
+
+def test_a_standing_file_stream_finds_new_files_and_leaves_no_scratch_tables(spark, tmp_path):
+    def wait_for(n_records: int) -> None:
+        deadline = time.monotonic() + 120
+        while VersionedTable(spark, tmp_path / "job/records", "lot", "lot int").read().count() < n_records:
+            assert time.monotonic() < deadline and not standing.done(), standing.result(0)
+            time.sleep(0.5)
+
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    root, scratch_tables = write_tree(tmp_path / "files", {"a": call_file(menu_call())}), set(shared.glob("stage-*"))
+    with ThreadPoolExecutor() as pool:
+        standing = pool.submit(streams.follow_call_files, spark, root, str(tmp_path / "job"), every="1 second")
+        try:
+            wait_for(1)
+            write_tree(tmp_path / "files", {"b": call_file(menu_call())})
+            wait_for(2)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert standing.result().count() == 2 and set(shared.glob("stage-*")) == scratch_tables
+
+
 def test_a_checkpoint_that_is_behind_its_table_is_an_error(spark, tmp_path):
     table = VersionedTable(spark, tmp_path, "part")
     table.append(spark.range(1).selectExpr("id", "0 AS part"), batch_id=5)
