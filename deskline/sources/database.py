@@ -7,7 +7,9 @@ from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 _CELLS_PER_READER = 16
 
@@ -80,6 +82,20 @@ class Database:
         return {"preferTimestampNTZ": "true", "fetchsize": "10000", **self.properties}
 
 
+def as_declared(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The columns of a database table that ``schema`` declares, in the declared types.
+
+    Text passes through an expression, which keeps filters on it in Spark: a database may ignore case or trailing
+    spaces when it compares. Filters on numbers and times still run in the database.
+    """
+
+    def declared(column: StructField) -> Column:
+        value = F.col(column.name).cast(column.dataType)
+        return (F.concat(value, F.lit("")) if column.dataType == StringType() else value).alias(column.name)
+
+    return rows.select(*[declared(column) for column in schema if column.name in rows.columns])
+
+
 class _Cell(NamedTuple):
     low: int
     high: int

@@ -13,6 +13,8 @@ from deskline.functions.clock import midnight
 from deskline.functions.tickets import category_class, full_name
 from deskline.operators.joins import broadcast_if_small
 from deskline.settings import TICKET_RULES, TicketRules
+from deskline.sources.database import Database, as_declared
+from deskline.sources.schemas import TABLE_SCHEMAS
 from deskline.sources.tables import read_table
 
 SOLVED, CLOSED = 5, 6
@@ -38,6 +40,15 @@ class Desk:
     def open(cls, spark: SparkSession, data_dir: str) -> "Desk":
         return cls(cache(partial(read_table, spark, data_dir)))
 
+    @classmethod
+    def connect(cls, spark: SparkSession, database: Database, readers: int = 8) -> "Desk":
+        """The desk's live database, in which the tables may lack columns that no job asks for."""
+
+        def table(name: str) -> DataFrame:
+            return as_declared(database.read_table(spark, name, readers=readers), TABLE_SCHEMAS[name])
+
+        return cls(cache(table))
+
     @cached_property
     def tickets(self) -> DataFrame:
         """The tickets that reports count: not deleted, and in a known status."""

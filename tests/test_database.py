@@ -8,9 +8,14 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from deskline.plans.ticket_reports import extract_tickets
+from deskline.plans.sql_batch import SqlReportError, database_reports, sql_report_batch
+from deskline.plans.ticket_reports import extract_tickets, ticket_report_daily
+from deskline.settings import DEFAULT_AS_OF
 from deskline.sources.database import Database
-from deskline.sources.tables import literal_rows
+from deskline.sources.reports import ReportFolder
+from deskline.sources.tables import literal_rows, read_table
+from deskline.tickets.desk import Desk, opened_days_ago
+from deskline.tickets.report import NEEDED_COLUMNS
 from tests.comparing import assert_rows, rows_of
 
 IDS = [-(2**63), *range(-5, 400), *range(2**40, 2**40 + 50), 2**63 - 1]
@@ -54,6 +59,33 @@ def test_an_empty_table_gives_an_empty_extract_and_a_missing_one_fails(spark, da
         extract_tickets(spark, database, table="missing")
 
 
+def test_reports_from_the_database_equal_those_from_the_tables(spark, awkward_dir, tmp_path, capsys):
+    desk = Database("jdbc:derby:memory:whole;create=true", {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
+    # Derby takes 'requesttype ' for 'requesttype'; in the report that would double the tickets of source 3.
+    padded = literal_rows(spark, [(3, "requesttype ", "Doble")], "id long, kind string, name string")
+    for table in (*NEEDED_COLUMNS, "ticket_tasks"):
+        rows, options = read_table(spark, awkward_dir, table), dict(desk.properties)
+        if table == "desk_lookups":
+            rows, options["createTableColumnTypes"] = rows.unionByName(padded, True), "KIND VARCHAR(20)"
+        rows.toDF(*map(str.upper, rows.columns)).write.jdbc(desk.url, table, properties=options)
+
+    database_reports(spark, desk, str(tmp_path / "database"), readers=2)
+    ticket_report_daily(spark, awkward_dir, str(tmp_path / "tables"))
+    sql_report_batch(spark, awkward_dir, str(tmp_path / "tables"))
+    for name in ("TICKETS", "opened", "backlog", "effort"):
+        ours, expected = (ReportFolder(spark, tmp_path / source).read(name) for source in ("database", "tables"))
+        assert ours.dtypes == expected.dtypes and rows_of(ours) == rows_of(expected) != []
+
+    opened_days_ago(Desk.connect(spark, desk, readers=1).tickets, DEFAULT_AS_OF).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "*GreaterThanOrEqual(OPENDATE" in plan and "*LessThan(OPENDATE" in plan
+
+
+def test_a_database_that_lacks_what_the_ticket_report_needs_names_that_report(spark, database):
+    with pytest.raises(SqlReportError, match="TICKETS"):
+        database_reports(spark, database, readers=1)
+
+
 def test_settings_load_from_a_file_and_stay_out_of_logs(tmp_path):
     # The password is made up for the test.
     (tmp_path / "desk.json").write_text('{"url": "jdbc:example", "password": "not-a-secret"}')
