@@ -1,9 +1,12 @@
 """What callers do. One number, such as a switchboard's, may account for a large share of all calls."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from deskline.functions.clock import DAY, date_of, month_text, timestamp_of
+from deskline.calls.legs import CALL_ID
+from deskline.functions.clock import DAY, date_of, month_text, seconds_at, timestamp_of
 from deskline.functions.text import first_match
 from deskline.operators.neighbours import with_nearest_events
 
@@ -55,23 +58,32 @@ def callbacks(report_counts: DataFrame, within_seconds: int = DAY) -> DataFrame:
     )
 
 
-def first_call_resolution(inbound: DataFrame, within_seconds: int = DAY) -> DataFrame:
-    """Per day: the answered calls, and the share after which the caller did not have to ring again.
+def first_call_resolution(inbound: DataFrame, as_of: date, within_seconds: int = DAY) -> DataFrame:
+    """Per day before ``as_of``: the answered calls, and the share after which the caller did not ring again.
 
-    Repeated records count once. Withheld numbers are left out, since their callers cannot be told apart.
+    A caller's legs under one call id are one call, timed by the first of them, so a transfer is no redial.
+    Legs without an id are calls of their own, repeated records counting once. A call whose ``within_seconds``
+    are not over by ``as_of`` is ``pending`` and outside the share. Withheld numbers are left out, since their
+    callers cannot be told apart.
     """
+    second, until = F.col("call_second"), seconds_at(as_of)
+    lacks_id = F.greatest(*map(F.isnull, CALL_ID.values()))
     timeline = (
-        inbound.where(F.col("number").rlike("[0-9]"))
+        inbound.where(F.col("number").rlike("[0-9]") & (second < until))
+        .groupBy("number", *CALL_ID.values(), F.when(lacks_id, second).alias("own_second"))
+        .agg(F.min(second).alias("call_second"), F.max("answered").alias("answered"))
         .groupBy("number", "call_second")
-        .agg(F.max("answered").alias("answered"), F.lit(True).alias("next_call"))
+        .agg(F.count_if("answered").alias("calls"), F.lit(True).alias("next_call"))
     )
     answered = with_nearest_events(
         timeline, "number", "call_second", ["next_call"], within_seconds, forward=True, inclusive=False
-    ).where("answered")
+    ).where("calls > 0")
+    pending = second + within_seconds >= until
+    outcomes = {"answered": F.lit(True), "rang_again": ~pending & F.isnotnull("next_call"), "pending": pending}
     return (
-        answered.groupBy(date_of(F.col("call_second")).alias("call_day"))
-        .agg(F.count("*").alias("answered"), F.count("next_call").alias("rang_again"))
-        .withColumn("resolved_share", F.expr("1 - rang_again / answered"))
+        answered.groupBy(date_of(second).alias("call_day"))
+        .agg(*[F.sum(F.when(holds, F.col("calls")).otherwise(0)).alias(name) for name, holds in outcomes.items()])
+        .withColumn("resolved_share", F.expr("1 - try_divide(rang_again, answered - pending)"))
     )
 
 

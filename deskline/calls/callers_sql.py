@@ -1,6 +1,7 @@
 """The analyses of callers in DuckDB SQL."""
 
 from deskline.calls.reports_sql import INBOUND_CALLS, IVR_CALLS, REPORTED_CALLS
+from deskline.tickets.report_sql import AS_OF
 
 TOP_CALLERS = f"""
 SELECT call_month,
@@ -37,18 +38,20 @@ FROM followed
 
 FIRST_CALL_RESOLUTION = f"""
 WITH calls AS MATERIALIZED (
-    SELECT DISTINCT callingpartynumber AS numero, call_at, flag
+    SELECT callingpartynumber AS numero, min(call_at) AS started, bool_or(flag = 'R') AS picked_up
     FROM ({INBOUND_CALLS})
-    WHERE regexp_matches(numero, '[0-9]')
+    WHERE regexp_matches(numero, '[0-9]') AND call_at < {AS_OF}
+    GROUP BY numero, globalcallid_clusterid, globalcallid_callmanagerid, globalcallid_callid,
+             if((globalcallid_clusterid || globalcallid_callmanagerid || globalcallid_callid) IS NULL, call_at, NULL)
 ), followed AS (
-    SELECT call_at,
-           EXISTS (FROM calls later WHERE later.numero = this.numero AND later.call_at > this.call_at
-                                      AND later.call_at <= this.call_at + INTERVAL 24 HOURS) AS again
+    SELECT started, started + INTERVAL 24 HOURS < {AS_OF} AS decided,
+           EXISTS (FROM calls later WHERE later.numero = this.numero AND later.started > this.started
+                                      AND later.started <= this.started + INTERVAL 24 HOURS) AS again
     FROM calls this
-    WHERE flag = 'R'
+    WHERE picked_up
 )
-SELECT call_at::DATE AS call_day, count(*) AS answered, count(*) FILTER (again) AS rang_again,
-       avg((NOT again)::INT) AS resolved_share
+SELECT started::DATE AS call_day, count(*) AS answered, count(*) FILTER (decided AND again) AS rang_again,
+       count(*) FILTER (NOT decided) AS pending, avg((NOT again)::INT) FILTER (decided) AS resolved_share
 FROM followed
 GROUP BY ALL
 """

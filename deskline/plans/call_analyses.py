@@ -1,9 +1,12 @@
 """Jobs that analyse and audit calls."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from deskline.calls import audits, callers, capacity, dashboard, drop_folder, estimates, routing
 from deskline.calls.centre import CallCentre
+from deskline.settings import DEFAULT_AS_OF
 from deskline.sources.reports import ReportFolder
 from deskline.sources.tables import read_table
 from deskline.tickets.desk import Desk
@@ -52,9 +55,9 @@ def abandoned_call_callbacks(spark: SparkSession, data_dir: str) -> DataFrame:
     return callers.callbacks(CallCentre.open(spark, data_dir).report_counts)
 
 
-def first_call_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_call_resolution(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Each day's share of answered calls after which the caller did not ring again within a day."""
-    return callers.first_call_resolution(CallCentre.open(spark, data_dir).inbound)
+    return callers.first_call_resolution(CallCentre.open(spark, data_dir).inbound, as_of)
 
 
 def caller_patience_curve(spark: SparkSession, data_dir: str) -> DataFrame:
