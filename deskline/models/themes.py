@@ -13,6 +13,8 @@ _CONTENT_WORD = rf"(?=\p{{L}}{{4}})(?!(?:{'|'.join(_STOP_WORDS)})(?!\p{{L}}))\p{
 _PHRASE = rf"(?<!\p{{L}}){_CONTENT_WORD}(?: (?:del? )?{_CONTENT_WORD}){{0,4}}"
 _EVERY_TICKET = ""
 
+MIN_TICKETS, MIN_SHARE, MIN_LIFT, MIN_CONFIDENCE = 3, 0.005, 2.0, 0.6
+
 
 def phrases(text: Column) -> Column:
     """The distinct key phrases of a whole text (after Rose et al., 2010, "Automatic keyword extraction")."""
@@ -42,7 +44,11 @@ def phrase_counts(classed_tickets: DataFrame, unclassified: str) -> DataFrame:
 
 
 def proposals(
-    counts: DataFrame, min_share: float = 0.005, min_lift: float = 2, min_confidence: float = 0.6
+    counts: DataFrame,
+    min_tickets: int = MIN_TICKETS,
+    min_share: float = MIN_SHARE,
+    min_lift: float = MIN_LIFT,
+    min_confidence: float = MIN_CONFIDENCE,
 ) -> DataFrame:
     """The phrases that recur among unclassified tickets and say something, with what to do about each.
 
@@ -59,7 +65,7 @@ def proposals(
     is_new_subject = F.col("lift") >= min_lift
     is_routable = F.col("confidence") >= min_confidence
     return (
-        counts.where((F.col("theme") != _EVERY_TICKET) & (n_tickets >= 3))
+        counts.where((F.col("theme") != _EVERY_TICKET) & (n_tickets >= min_tickets))
         .withColumns({"share": share, "confidence": F.col("leading.tickets") / (n_classified + 1)})
         .withColumn("lift", F.col("share") / classified_share)
         .where((F.col("share") >= min_share) & (is_new_subject | is_routable))

@@ -83,8 +83,19 @@ def caller_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.segment_callers(caller_profiles(CallCentre.open(spark, data_dir).inbound))
 
 
-def unclassified_ticket_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the themes that recur among unclassified tickets, and propose a category or rule for each."""
+def unclassified_ticket_topics(
+    spark: SparkSession,
+    data_dir: str,
+    min_tickets: int = themes.MIN_TICKETS,
+    min_share: float = themes.MIN_SHARE,
+    min_lift: float = themes.MIN_LIFT,
+    min_confidence: float = themes.MIN_CONFIDENCE,
+) -> DataFrame:
+    """Find the themes that recur among unclassified tickets, and propose a category or rule for each.
+
+    A theme must occur in ``min_tickets`` and in ``min_share`` of the unclassified tickets. It must also be
+    ``min_lift`` times likelier there than elsewhere, or point to one class with ``min_confidence``.
+    """
     desk = Desk.open(spark, data_dir)
     counts = themes.phrase_counts(desk.with_class(desk.tickets), desk.rules.unclassified)
-    return themes.proposals(materialize(counts))
+    return themes.proposals(materialize(counts), min_tickets, min_share, min_lift, min_confidence)

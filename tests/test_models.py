@@ -161,7 +161,9 @@ def test_themes_propose_categories_and_rules_but_skip_stock_phrases(spark, table
         ticket(n, itilcategories_id=category, name=None, content=f"Buenas tardes, escribo por {subject}.")
         for n, (category, subject) in enumerate(subjects)
     ]
-    themes = predictions.unclassified_ticket_topics(spark, tables(tickets=tickets, desk_categories=CATEGORIES))
+    data = tables(tickets=tickets, desk_categories=CATEGORIES)
+    assert predictions.unclassified_ticket_topics(spark, data, min_tickets=5).count() == 1
+    themes = predictions.unclassified_ticket_topics(spark, data)
     assert rows_of(themes, "theme", "n_tickets", "proposal", "suggested_class", "example_id") == [
         ("horario de atención", 12, "new_category", None, 60),
         ("pantalla táctil", 4, "new_rule", "TABLETAS", 72),
