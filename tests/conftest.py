@@ -30,14 +30,20 @@ def spark(tmp_path_factory):
     return session
 
 
+def _sample_tables(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], size))
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return _sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
