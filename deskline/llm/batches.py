@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -19,6 +19,18 @@ Columns = Mapping[str, object]
 # Working arrays take some dozens of times the text's size. A longer text is processed alone, and whole.
 SLICE_BYTES = 1 << 20
 
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_executors(spark: SparkSession) -> None:
+    """Send the executors this package and, unless the session says otherwise, keep their Arrow batches small.
+
+    By default a batch holds 10,000 texts, and the JVM and Python each keep several copies of it outside the heap.
+    """
+    ship_package(spark)
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, "8m")
+
 
 def arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
@@ -41,7 +53,7 @@ def flat_map_texts(
     rows: DataFrame, work: Callable[[pa.RecordBatch, Texts], Columns], ddl: str, slice_bytes: int = SLICE_BYTES
 ) -> DataFrame:
     """Turn each slice of ``rows``, whose column ``text`` is never null, into any number of rows."""
-    ship_package(rows.sparkSession)
+    prepare_executors(rows.sparkSession)
     schema = arrow_schema(ddl)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,7 +70,7 @@ def with_measures(
 
     Only the text leaves the JVM, and nothing is shuffled.
     """
-    ship_package(rows.sparkSession)
+    prepare_executors(rows.sparkSession)
     schema = arrow_schema(ddl)
 
     @F.arrow_udf(StructType.fromDDL(ddl))

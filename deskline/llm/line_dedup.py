@@ -18,7 +18,8 @@ from deskline.workspace import materialize
 _DOCUMENT = ["doc", "variant"]
 _PLACE = [*_DOCUMENT, "line"]
 _EARLIER = [f"earlier_{name}" for name in _PLACE]
-_CANDIDATES = ", ".join([*(f"{name} long" for name in ("key", *_PLACE, *_EARLIER)), "has_others boolean"])
+_ENTRY = [*_PLACE, "key", "position", "size", "low_bits", "high_bits"]
+_CANDIDATES = ", ".join([*(f"{name} long" for name in (*_ENTRY, *_EARLIER)), "has_others boolean"])
 _PAIRS_AT_ONCE = 1 << 17
 _LAST = np.iinfo(np.int64).max
 
@@ -84,7 +85,9 @@ def _later_matches(firsts: DataFrame, texts: DataFrame, filters: JaccardFilters,
     """The places of the distinct sets that are similar to an earlier one."""
     entries = firsts.select("*", F.posexplode("prefix").alias("position", "key")).drop("prefix")
     search = PagedSelfJoin(
-        order=("size", "low_bits"),
+        # As one long, the order is that of token and size and allows a radix sort.
+        order=("shiftleft(bigint(key), 32) + size",),
+        tie_breakers=("low_bits",),
         match=partial(_closest_candidates, filters=filters),
         result_ddl=_CANDIDATES,
         summary=lambda run: [run["size"].min(), filters.largest_partner(run["size"], run["position"]).max()],
@@ -94,11 +97,10 @@ def _later_matches(firsts: DataFrame, texts: DataFrame, filters: JaccardFilters,
     closest = search.run(entries)
     matched = _verified(closest, texts, filters)
     undecided = closest.where("has_others").join(broadcast_if_small(matched), _PLACE, "left_anti")
-    undecided = materialize(undecided.select("key", *_PLACE))
+    undecided = materialize(undecided.select(*_ENTRY))
     if undecided.isEmpty():
         return matched
-    probes = materialize(entries.join(broadcast_if_small(undecided), undecided.columns, "left_semi"))
-    return matched.union(_verified(_all_candidates(probes, entries, filters), texts, filters))
+    return matched.union(_verified(_all_candidates(undecided, entries, filters), texts, filters))
 
 
 def _closest_candidates(page: Page, filters: JaccardFilters) -> Columns:
@@ -126,7 +128,7 @@ def _closest_candidates(page: Page, filters: JaccardFilters) -> Columns:
     later = np.flatnonzero(n_candidates)
     earlier = by_place[closest[later] & 0xFFFFFFFF]
     return {
-        **{name: page[name][later] for name in ("key", *_PLACE)},
+        **{name: page[name][later] for name in _ENTRY},
         **{f"earlier_{name}": page[name][earlier] for name in _PLACE},
         "has_others": n_candidates[later] > 1,
     }

@@ -4,19 +4,23 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from deskline.llm import ragged
-from deskline.llm.batches import Columns, flat_map_texts, text_slices
+from deskline.llm.batches import Columns, flat_map_texts, prepare_executors, text_slices
 from deskline.llm.texts import Texts, Words
-from deskline.workspace import ship_package
 
 _SLOT_BITS = 20
 _BLOCKS = 256
-_SIGNATURES = "doc long, variant long, line int, digest long, size int, low_bits long, high_bits long, prefix array<int>"
+_SLICE_BYTES = 1 << 18
+_LINES_PER_SORT = 256
+_SIGNATURES = (
+    "doc long, variant long, line int, digest long, size int, low_bits long, high_bits long, prefix array<int>"
+)
 
 
 @dataclass(frozen=True)
@@ -51,13 +55,12 @@ def token_frequencies(texts: DataFrame) -> np.ndarray:
     The table takes 1 MB for any corpus. Sharing a slot can make a rare token look common, which costs time but no
     matches: the prefix filter holds under any order.
     """
-    ship_package(texts.sparkSession)
+    prepare_executors(texts.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << _SLOT_BITS, np.int64)
-        for _, part in text_slices(batches):
-            numbers, vocabulary = Words(part).spellings().numbered()
-            np.add.at(counts, ragged.slots(vocabulary.hashes(), _SLOT_BITS), np.bincount(numbers))
+        for _, part in text_slices(batches, _SLICE_BYTES):
+            np.add.at(counts, ragged.slots(Words(part).hashes(), _SLOT_BITS), 1)
         if counts.any():
             blocks = counts.astype(np.float32).reshape(_BLOCKS, -1)
             yield pa.record_batch({"block": range(_BLOCKS), "counts": [block.tobytes() for block in blocks]})
@@ -100,18 +103,17 @@ def line_signatures(texts: DataFrame, filters: JaccardFilters) -> DataFrame:
             "prefix": pa.ListArray.from_arrays(ragged.offsets_of(lengths), prefixes),
         }
 
-    return flat_map_texts(texts, sign, _SIGNATURES)
+    return flat_map_texts(texts, sign, _SIGNATURES, _SLICE_BYTES)
 
 
 def _sets_by_rarity(lines: Texts, frequencies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of each line's distinct tokens, rarest first, and the lines' offsets among them."""
     words = Words(lines)
-    numbers, vocabulary = words.spellings().numbered()
-    hashes = vocabulary.hashes()
-    by_rarity = np.argsort((frequencies[ragged.slots(hashes, _SLOT_BITS)].astype(np.uint64) << 56) | (hashes >> 8))
-    rank = np.empty_like(by_rarity)
-    rank[by_rarity] = np.arange(len(rank))
-    members = np.sort(ragged.pair_keys(ragged.owners(words.offsets), rank[numbers]))
-    members = members[ragged.changes(members)]
-    offsets = np.searchsorted(members, np.arange(len(lines) + 1) << 32)
-    return hashes.view(np.int64)[by_rarity][members & 0xFFFFFFFF], offsets
+    hashes, line = words.hashes(), ragged.owners(words.offsets)
+    # A sort key holds one byte of the line's number, one of the frequency and six of the hash.
+    frequency = frequencies[ragged.slots(hashes, _SLOT_BITS)].astype(np.uint64)
+    keys = (line.view(np.uint64) << 56) | (frequency << 48) | (hashes >> 16)
+    for start, stop in pairwise([*words.offsets[::_LINES_PER_SORT], len(keys)]):
+        hashes[start:stop] = hashes[start:stop][np.argsort(keys[start:stop])]
+    distinct = np.flatnonzero(ragged.changes(hashes) | ragged.changes(line))
+    return hashes[distinct].view(np.int64), np.searchsorted(distinct, words.offsets)

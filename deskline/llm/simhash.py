@@ -98,7 +98,7 @@ def fingerprint_links(fingerprints: DataFrame, rules: SimHashRules = SimHashRule
         F.explode(F.array(*(F.xxhash64(F.lit(mask), code.bitwiseAND(mask)) for mask in masks))).alias("key"), "*"
     )
     search = PagedSelfJoin(
-        order=("rank",),
+        order=("key", "rank"),
         match=partial(_spanning_links, max_distance=rules.max_distance),
         result_ddl="src long, dst long",
         summary=lambda run: GrayIndex(run["key"], run["fingerprint"]).root(),

@@ -21,10 +21,11 @@ _RUN_COLUMNS = "run_key long, run long, summary array<long>, members binary"
 class PagedSelfJoin:
     """How to match entries, rows of non-null integers, that have the same value in their column ``key``.
 
-    Entries are range-partitioned and sorted by ``key`` and ``order``, which spreads a hot key evenly, and cut into
-    pages. ``match`` finds the matches among the equal keys of one sorted page, as rows of ``result_ddl``. Only a page's
-    first and last key can continue on other pages. Those runs are set aside under a ``summary``; two runs of one key
-    are then matched as one page unless ``may_match`` rules that out from their summaries.
+    Entries are sorted by the SQL expressions in ``order``, which must rise with the key, and cut into pages. Range
+    partitioning on these and on ``tie_breakers`` spreads a hot key evenly. ``match`` finds the matches among the equal
+    keys of one sorted page, as rows of ``result_ddl``. Only a page's first and last key can continue on other pages.
+    Those runs are set aside under a ``summary``; two runs of one key are then matched as one page unless ``may_match``
+    rules that out.
 
     A match may be reported more than once.
     """
@@ -35,10 +36,12 @@ class PagedSelfJoin:
     summary: Callable[[Page], list[int]]
     may_match: Callable[[Column, Column], Column]
     page_rows: int
+    tie_breakers: tuple[str, ...] = ()
 
     def run(self, entries: DataFrame) -> DataFrame:
         ship_package(entries.sparkSession)
-        in_order = entries.repartitionByRange("key", *self.order).sortWithinPartitions("key", *self.order)
+        order = list(map(F.expr, self.order))
+        in_order = entries.repartitionByRange(*order, *self.tie_breakers).sortWithinPartitions(*order)
         found = materialize(self._within_pages(in_order))
         across = self._across_pages(found.where(F.col("run").isNotNull()), entries.columns)
         return found.where(F.col("run").isNull()).select(*across.columns).union(across)
@@ -54,9 +57,9 @@ class PagedSelfJoin:
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             number = TaskContext.get().partitionId() << 32
-            for page in _pages(batches, self.page_rows):
+            for page, open_keys in _pages(batches, self.page_rows):
                 yield padded(self.match(page))
-                for key in np.unique(page["key"][[0, -1]]):
+                for key in sorted(open_keys):
                     run = {name: values[page["key"] == key] for name, values in page.items()}
                     members, summary = np.array(list(run.values()), np.int64).tobytes(), self.summary(run)
                     yield padded({"run_key": [key], "run": [number], "summary": [summary], "members": [members]})
@@ -89,16 +92,19 @@ class PagedSelfJoin:
         )
 
 
-def _pages(batches: Iterator[pa.RecordBatch], page_rows: int) -> Iterator[Page]:
-    """Cut sorted rows into pages, between two keys wherever a page holds more than one."""
-    waiting = None
-    for batch in batches:
+def _pages(batches: Iterator[pa.RecordBatch], page_rows: int) -> Iterator[tuple[Page, set[int]]]:
+    """Cut sorted rows into pages, between two keys if possible. Each comes with its keys that may go on elsewhere."""
+    waiting, open_keys = None, set()
+    for batch in filter(len, batches):
         names, rows = batch.schema.names, np.array([column.to_numpy() for column in batch.columns], np.int64)
-        waiting = rows if waiting is None else np.hstack([waiting, rows])
+        if waiting is None:
+            waiting, open_keys = rows[:, :0], {rows[names.index("key"), 0]}
+        waiting = np.hstack([waiting, rows])
         while waiting.shape[1] > page_rows:
             keys = waiting[names.index("key")]
             size = np.searchsorted(keys, keys[page_rows]) or page_rows
-            yield dict(zip(names, waiting[:, :size]))
-            waiting = waiting[:, size:]
-    if waiting is not None and waiting.size:
-        yield dict(zip(names, waiting))
+            cut_through = {keys[size - 1]} & {keys[size]}
+            yield dict(zip(names, waiting[:, :size])), open_keys | cut_through
+            waiting, open_keys = waiting[:, size:], cut_through
+    if waiting is not None:
+        yield dict(zip(names, waiting)), open_keys | {waiting[names.index("key"), -1]}

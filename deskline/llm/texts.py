@@ -15,6 +15,9 @@ import xxhash
 
 from deskline.llm import ragged
 
+# For each count of bytes up to eight, the rest of a machine word filled with 0xFF, which UTF-8 never uses.
+_PADDING = np.array([(1 << 64) - (1 << 8 * count) for count in range(9)], np.uint64)
+
 
 @dataclass(frozen=True)
 class Texts:
@@ -114,12 +117,27 @@ class Words:
     def __init__(self, texts: Texts, inside: np.ndarray | None = None):
         self._texts = texts
         self._inside = ~is_ascii_space(texts.data) if inside is None else inside
-        here, before = np.append(self._inside, False), np.insert(self._inside, 0, False)
-        edge = here != before
-        edge[texts.offsets] = True
-        self.starts, self.ends = np.flatnonzero(edge & here), np.flatnonzero(edge & before)
+        padded = np.concatenate([[False], self._inside, [False]])
+        edges = np.flatnonzero(padded[1:] != padded[:-1])
+        # Where two texts meet within a run, one word ends and another starts.
+        seams = np.unique(texts.offsets[padded[texts.offsets] & padded[texts.offsets + 1]]).repeat(2)
+        edges = np.insert(edges, np.searchsorted(edges, seams), seams)
+        self.starts, self.ends = edges[::2].copy(), edges[1::2]
         self.offsets = np.searchsorted(self.starts, texts.offsets)
         self.counts = np.diff(self.offsets)
 
     def spellings(self) -> Texts:
         return Texts(self._texts.data[self._inside], ragged.offsets_of(self.ends - self.starts))
+
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word. Nearly all words fit two machine words and need no call of their own."""
+        content, lengths = self._texts.data.tobytes() + bytes(16), self.ends - self.starts
+        eight_bytes_at = np.ndarray(len(content) - 7, "<u8", content, strides=1)
+        hashes = ragged.scramble(eight_bytes_at[self.starts] | _PADDING.take(lengths, mode="clip"))
+        longer = np.flatnonzero(lengths > 8)
+        rest = eight_bytes_at[self.starts[longer] + 8] | _PADDING.take(lengths[longer] - 8, mode="clip")
+        hashes[longer] = ragged.scramble(hashes[longer] ^ rest)
+        longest = longer[lengths[longer] > 16]
+        spans = zip(self.starts[longest].tolist(), self.ends[longest].tolist())
+        hashes[longest] = [xxhash.xxh3_64_intdigest(content[start:end]) for start, end in spans]
+        return hashes
