@@ -94,7 +94,7 @@ def _later_matches(firsts: DataFrame, texts: DataFrame, filters: JaccardFilters,
         may_match=lambda smaller, larger: larger[0] <= smaller[1],
         page_rows=page_rows,
     )
-    closest = search.run(entries)
+    closest = materialize(search.run(entries))
     matched = _verified(closest, texts, filters)
     undecided = closest.where("has_others").join(broadcast_if_small(matched), _PLACE, "left_anti")
     undecided = materialize(undecided.select(*_ENTRY))
