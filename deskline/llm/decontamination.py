@@ -98,8 +98,7 @@ def _word_characters() -> CharacterClasses:
 def _word_hashes(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     lowered = texts.lower()
     words = Words(lowered, _word_characters().of(lowered.data).view(bool))
-    numbers, vocabulary = words.spellings().numbered()
-    return vocabulary.hashes()[numbers], words.offsets
+    return words.hashes(), words.offsets
 
 
 def _distinct_items(items: DataFrame, rules: LeakRules) -> DataFrame:
@@ -151,7 +150,7 @@ def _seed_hits(texts: DataFrame, seed_filter: np.ndarray, rules: LeakRules) -> D
             "position": pa.ListArray.from_arrays(found_offsets, positions.astype(np.int32)),
         }
 
-    return with_measures(texts, "text", measure, "seed array<long>, position array<int>").drop("text")
+    return with_measures(texts, "text", measure, "seed array<long>, position array<int>", 1 << 18).drop("text")
 
 
 def _rare_seeds(items: DataFrame, hits: DataFrame, rules: LeakRules) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskline.llm import ragged
-from deskline.llm.batches import Columns, flat_map_texts, with_measures
+from deskline.llm.batches import Columns, arrow_schema, flat_map_texts, with_measures
 from deskline.llm.expressions import column, text_of
 from deskline.llm.lexicon import NO_MATCH, STEM_MARK, Lexicon
 from deskline.llm.logistic import fit_logistic
@@ -22,6 +22,7 @@ _STEM_LENGTHS = range(3, 9)
 _SHINGLE_WORDS, _SKETCH_SIZE = 5, 4
 # Further uses of a term in one document are no further evidence about the term.
 _USES_PER_DOCUMENT = 4
+_TERM_USES = "term string, uses double, toxic_uses double, toxic_docs double"
 
 
 @dataclass(frozen=True)
@@ -52,7 +53,9 @@ def train_toxicity_model(
     Unless both labels occur, ``start`` is returned as it is.
     """
     model = start or ToxicityModel()
-    sample = _distinct_sample(docs.select(column(id_col), text_of(text_col)).toDF("doc_id", "text"), labels, limits, id_col)
+    texts = docs.select(column(id_col), text_of(text_col)).toDF("doc_id", "text")
+    known = labels.select(column(id_col), F.col("toxic").cast("boolean")).toDF("doc_id", "toxic").dropna()
+    sample = _distinct_sample(texts, known, limits)
     words = dict(sample.groupBy("toxic").sum("n_words").collect())
     if not (words.get(True) and words.get(False)):
         return model
@@ -62,20 +65,18 @@ def train_toxicity_model(
     return replace(model, weights=_fitted_weights(sample, model))
 
 
-def _distinct_sample(docs: DataFrame, labels: DataFrame, limits: TrainingLimits, id_col: str) -> DataFrame:
+def _distinct_sample(docs: DataFrame, labels: DataFrame, limits: TrainingLimits) -> DataFrame:
     """The chosen documents that share no MinHash value with a chosen document before them."""
 
     def sketch(texts: Texts) -> Columns:
         words = Words(texts)
-        numbers, vocabulary = words.spellings().numbered()
-        offsets, shingles = ragged.gram_hashes(vocabulary.hashes()[numbers], words.offsets, _SHINGLE_WORDS)
+        offsets, shingles = ragged.gram_hashes(words.hashes(), words.offsets, _SHINGLE_WORDS)
         orders = (ragged.scramble(shingles + np.uint64(seed)) for seed in range(_SKETCH_SIZE))
         lowest = np.column_stack([ragged.reduce_each(np.minimum, order, offsets, np.uint64) for order in orders])
         lowest = np.where(lowest == 0, texts.hashes()[:, None], lowest)
         return {"n_words": words.counts, "sketch": lowest.view(np.int64).tolist()}
 
-    known = labels.select(column(id_col), F.col("toxic").cast("boolean")).toDF("doc_id", "toxic").dropna()
-    chosen = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"))
+    chosen = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"))
     labelled = docs.join(broadcast_if_small(materialize(chosen.limit(limits.max_rows))), "doc_id")
     sketched = with_measures(labelled.dropDuplicates(), "text", sketch, "n_words long, sketch array<long>")
     sketched = materialize(sketched.withColumn("row", F.xxhash64("doc_id", "text")))
@@ -93,17 +94,18 @@ def _term_uses(batch: pa.RecordBatch, texts: Texts) -> Columns:
     tables = []
     for spellings, min_length in forms:
         numbers, terms = Texts.of(spellings).numbered()
-        pairs, uses = np.unique(ragged.pair_keys(numbers[words.numbers], owner)[lengths >= min_length], return_counts=True)
+        occurrences = ragged.pair_keys(numbers[words.numbers], owner)[lengths >= min_length]
+        pairs, uses = np.unique(occurrences, return_counts=True)
         term, is_toxic, uses = pairs >> 32, toxic[pairs & 0xFFFFFFFF], np.minimum(uses, _USES_PER_DOCUMENT)
         sums = [np.bincount(term, values, len(terms)) for values in (uses, uses * is_toxic, is_toxic)]
-        tables.append(pa.table([terms.to_strings(), *sums], ["term", "uses", "toxic_uses", "toxic_docs"]).filter(sums[0] > 0))
+        tables.append(pa.table([terms.to_strings(), *sums], arrow_schema(_TERM_USES).names).filter(sums[0] > 0))
     table = pa.concat_tables(tables)
     return {name: table[name].combine_chunks() for name in table.column_names}
 
 
 def _toxic_terms(sample: DataFrame, toxic_share: float, limits: TrainingLimits) -> list[str]:
     """Terms whose toxic share is surely nearer to 1 than to that of all words; of nested ones, the most telling."""
-    counts = flat_map_texts(sample, _term_uses, "term string, uses double, toxic_uses double, toxic_docs double", 4 << 20)
+    counts = flat_map_texts(sample, _term_uses, _TERM_USES, slice_bytes=2 << 20)
     totals = counts.groupBy("term").sum().toDF(*counts.columns)
     uses, toxic, term = F.col("uses"), F.col("toxic_uses"), F.col("term")
     # The lower end of Wilson's interval at two standard deviations.
@@ -127,7 +129,8 @@ def _look_alikes(clean: DataFrame, lexicon: Lexicon, limits: TrainingLimits) ->
         inexact = (edits > 0) & (edits < NO_MATCH)
         return {"word": words.vocabulary.to_strings().filter(inexact), "uses": np.bincount(words.numbers)[inexact]}
 
-    totals = flat_map_texts(clean, inexact_matches, "word string, uses long").groupBy("word").agg(F.sum("uses").alias("n"))
+    matches = flat_map_texts(clean, inexact_matches, "word string, uses long")
+    totals = matches.groupBy("word").agg(F.sum("uses").alias("n"))
     return frozenset(row.word for row in totals.orderBy(F.desc("n"), "word").take(limits.max_harmless_words))
 
 
