@@ -3,7 +3,9 @@ from hypothesis import HealthCheck, settings
 
 from deskline.operators.joins import BROADCAST_LIMIT
 
-settings.register_profile("corpus", deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
+settings.register_profile(
+    "corpus", deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck)
+)
 settings.load_profile("corpus")
 
 

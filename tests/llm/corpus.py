@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from deskline.sources.tables import literal_rows
 
-ODD_TEXTS = [None, "", " \t\r\n", "x", "\x00 \x1f", "Ünï çödé 😀 　漢字", "a\n\na\r\n a\x0b\x0cb\n", "y" * 70_000]
+ODD_TEXTS = [None, "", " \t\r\n", "x", "\x00 \x1f", "Ünï çödé 😀\u00a0\u3000漢字", "a\n\na\r\n a\x0b\x0cb\n", "y" * 70_000]
 
 
 def words_of(text: str | None) -> list[str]:

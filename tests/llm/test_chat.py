@@ -11,11 +11,12 @@ from deskline.llm.chat_format import format_conversations, format_reply_trees, r
 from deskline.llm.jobs import conversation_digests
 from deskline.llm.reply_trees import best_branches
 from deskline.sources.tables import literal_rows
-from tests.comparing import assert_rows, rows_of
+from tests.comparing import assert_rows, plan_of, rows_of
 from tests.llm.corpus import with_clashing
 
 MESSAGES = "tree_id long, message_id long, parent_id long, role string, text string, score double"
-FRAGMENTS = [*"\\\\[]<>/\n 😀$", "<s>", "</s>", "[INST]", "[/INST]", "[\\INST]", "[RESP]", "[ROLE]", "[/ROLE]", "[/TURN]", "INST]", "s>"]
+CONTROLS = ["<s>", "</s>", "[INST]", "[/INST]", "[RESP]", "[ROLE]", "[/ROLE]", "[/TURN]"]
+FRAGMENTS = [*"\\\\[]<>/\n 😀$", *CONTROLS, "[\\INST]", "INST]", "s>"]
 
 
 def test_all_paths_are_listed_and_ranked_as_by_a_plain_walk(shuffling):
@@ -58,12 +59,16 @@ def test_any_roles_and_texts_are_read_back_exactly(session):
     def noise(longest: int) -> str:
         return "".join(chance.choices(FRAGMENTS, k=chance.randrange(longest)))
 
+    def any_role() -> str:
+        return chance.choice(["user", "assistant", "assistant", "system", noise(3)])
+
     talks = [
-        [(chance.choice(["user", "assistant", "assistant", "system", noise(3)]), noise(size)) for _ in range(1 + number % 5)]
+        [(any_role(), noise(size)) for _ in range(1 + number % 5)]
         for number, size in enumerate([6] * 300 + [9000] * 5)
     ]
     rows = [(number, place, *turn) for number, talk in enumerate(talks) for place, turn in enumerate(talk)]
-    formatted = format_conversations(literal_rows(session, rows, "id int, position int, role string, text string"), ["id"])
+    turns = literal_rows(session, rows, "id int, position int, role string, text string")
+    formatted = format_conversations(turns, ["id"])
     text = F.col("text")
     read_back = formatted.select("id", read_turns(text), read_loss_text(text, F.col("loss_spans"))).collect()
     assert len(read_back) == len(talks)
@@ -73,11 +78,13 @@ def test_any_roles_and_texts_are_read_back_exactly(session):
 
 
 def test_flat_conversations_keep_every_row_and_need_no_python(session):
-    ordered = [(0, "user", "b"), (1, "assistant", "a"), (1, "assistant", "a"), (1, "assistant", None), (7, None, "c"), (None, "user", "d")]
-    turns = literal_rows(session, [(None, *row) for row in reversed(ordered)], "conv_id long, turn long, role string, text string")
+    ordered = [(0, "user", "b"), (1, "assistant", "a"), (1, "assistant", "a"), (1, "assistant", None)]
+    ordered += [(7, None, "c"), (None, "user", "d")]
+    rows = [(None, *row) for row in reversed(ordered)]
+    turns = literal_rows(session, rows, "conv_id long, turn long, role string, text string")
     digests = conversation_digests(with_clashing(turns, "message_id", "score"))
     listed = "".join(f"{role or ''}\n{text or ''}\n" for _, role, text in ordered)
     assert rows_of(digests.drop("formatted_chars")) == [
         (None, 6, hashlib.sha256(listed.encode()).hexdigest(), 2, hashlib.sha256(b"aa").hexdigest())
     ]
-    assert not re.search("Python|Arrow|Pandas", digests._jdf.queryExecution().executedPlan().toString())
+    assert not re.search("Python|Arrow|Pandas", plan_of(digests))

@@ -1,11 +1,14 @@
 """The minimum cut against brute force, and extraction from made-up pages of several builds."""
 
+import re
+from html import unescape
 from itertools import product
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from deskline.llm import jobs
 from deskline.llm.html_extraction import BlockWeights, extract_main_text, main_text
 from deskline.llm.min_cut import source_side
 from deskline.sources.tables import literal_rows
@@ -18,11 +21,13 @@ OTHER = "This sentence is long and well formed, but it belongs to the furniture
 BODY = f"<h1>Harbour plan</h1><p>{ONE}</p><p>No.</p><p>{TWO}</p>"
 TEXT = f"Harbour plan {ONE} No. {TWO}"
 MENU = "<ul>" + "".join(f'<li><a href="/{word}">{word}</a>' for word in ("Home", "News", "Sport", "About")) + "</ul>"
+SCRAPS = [*"<>/\"'= x&", "<p>", "</p>", "<a>", "<article>", "</div>", "<svg>", "<!--", "&#" + "9" * 5000]
 
 LAYOUTS = {
     "semantic": f"<header><h1>Gazette</h1></header><nav>{MENU}</nav><main><article>{BODY}</article>"
     f"<aside><p>{OTHER}</p></aside></main><div>{OTHER}</div><footer>{OTHER}",
-    "classes": f'<div id="masthead">Gazette</div><div class="cookie-bar">{OTHER}</div><div class="postBody">{BODY}</div>'
+    "classes": f'<div id="masthead">Gazette</div><div class="cookie-bar">{OTHER}</div>'
+    f'<div class="postBody">{BODY}</div>'
     f'<div class="sidebar"><div class="content"><p>{OTHER * 5}</p></div></div>',
     "bare": f"<div>{MENU}</div><div>{BODY}</div><div><div>&copy; 2024 Gazette</div></div>",
     "table": f"<table><tr><td>{MENU}<td>{BODY}<tr><td>All rights reserved</table>",
@@ -30,9 +35,11 @@ LAYOUTS = {
     f"<button>Go</button></form><p hidden>{OTHER}</p><p>{TWO}</p></article>",
     "comments": f'<article>{BODY}</article><section id="comments"><article><p>{OTHER * 9}</p></article></section>',
     "wrapped": f'<form><div class="page has-sidebar"><nav>{MENU}</nav><article>{BODY}</article></div></form>',
-    "own header": f"<article><header><h1>Harbour plan</h1></header><div class='entry-content'><p>{ONE}<p>No.<p>{TWO}</div>"
+    "own header": "<article><header><h1>Harbour plan</h1></header>"
+    f"<div class='entry-content'><p>{ONE}<p>No.<p>{TWO}</div>"
     "<footer>Filed under news</footer></article>",
-    "headline outside": f"<nav>{MENU}</nav><h1>Harbour plan</h1><div id=content><p>{ONE}<p>No.<p>{TWO}</div><div>{OTHER}</div>",
+    "headline outside": f"<nav>{MENU}</nav><h1>Harbour plan</h1><div id=content><p>{ONE}<p>No.<p>{TWO}</div>"
+    f"<div>{OTHER}</div>",
     "scripts": f'<head><title>{OTHER}</title><style>p{{}}</style><script>x = "</p><p>{OTHER}"</script></head>'
     f"<!-- <p>{OTHER}</p> --><ARTICLE data-x='a>b'>{BODY}<noscript>{OTHER}</noscript></ARTICLE><script>{OTHER}",
 }
@@ -61,11 +68,12 @@ def test_it_is_the_neighbours_that_keep_a_short_line():
 
 
 def test_references_white_space_and_inline_markup():
-    html = "<article><p> a&amp;b &lt;i&gt;\n c<b>d</b><br>e 1 < 2 &#x1F600;&amp;amp;<p><b>open<p>see <a href=x>this</a>.</article>"
+    html = "<article><p> a&amp;b &lt;i&gt;\n c<b>d</b><br>e 1 < 2 &#x1F600;&amp;amp;"
+    html += "<p><b>open<p>see <a href=x>this</a>.</article>"
     assert main_text(html) == "a&b <i> cd e 1 < 2 😀&amp; open see this."
 
 
-@given(st.lists(st.sampled_from([*"<>/\"'= x&", "<p>", "</p>", "<a>", "<article>", "</div>", "<svg>", "<!--", "&#" + "9" * 5000])))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_broken_markup_never_fails(pieces):
     text = main_text("".join(pieces))
     assert text == " ".join(text.split())
@@ -78,3 +86,13 @@ def test_null_repeated_long_and_deep_pages(session):
     expected = [(1, ""), (2, ""), (None, ""), (3, TEXT), (3, TEXT), (4, " ".join([ONE] * 5000))]
     assert_rows(rows_of(extract_main_text(pages), "page_id", "text"), expected)
     assert extract_main_text(pages.where("false")).isEmpty()
+
+
+def test_the_sample_pages_give_the_text_of_their_article_element(session, large_dir):
+    def article(html: str) -> str:
+        inner = re.search(r"<article>(.*?)(</article>|\Z)", html, re.DOTALL)[1]
+        return " ".join(unescape(re.sub("<[^>]*>", " ", re.sub("</?b>", "", inner))).split())
+
+    pages = rows_of(jobs.read_corpus_table(session, large_dir, "pages"), "page_id", "url", "html")
+    expected = [(page_id, url, text := article(html), len(text)) for page_id, url, html in pages]
+    assert rows_of(jobs.page_texts(session, large_dir)) == expected

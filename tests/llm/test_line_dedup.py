@@ -53,7 +53,13 @@ def test_the_threshold_is_inclusive_and_odd_ids_have_defined_results(session):
     assert cleaned.columns == [*docs.columns, "n_removed_lines"]
     assert_rows(
         rows_of(cleaned, "doc_id", "text", "n_lines", "n_removed_lines"),
-        [*[(1, "a b c d\n", 3, 1)] * 2, (2, "a b c x", 3, 2), (2, "p q r s t", 1, 0), (None, "new", 2, 1), (None, None, 0, 0)],
+        [
+            *[(1, "a b c d\n", 3, 1)] * 2,
+            (2, "a b c x", 3, 2),
+            (2, "p q r s t", 1, 0),
+            (None, "new", 2, 1),
+            (None, None, 0, 0),
+        ],
     )
 
 

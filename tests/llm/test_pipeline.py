@@ -38,7 +38,8 @@ def test_each_stage_removes_its_own_kind_and_nothing_else(session, tmp_path):
         assert {doc_id for (doc_id,) in rows_of(docs, "doc_id")} == left and docs.dtypes == columns, name
 
     kept = {None: texts[None], 1: texts[1], 2: texts[2], 3: prose(3, 60)}
-    assert rows_of(docs, "doc_id", "text", "n_chars", "row") == [(n, text, len(text), "mine") for n, text in kept.items()]
+    expected = [(doc_id, text, len(text), "mine") for doc_id, text in kept.items()]
+    assert rows_of(docs, "doc_id", "text", "n_chars", "row") == expected
     encoded = corpus_pipeline.STAGES[-1][1](session, docs, folder)
     assert rows_of(encoded, "doc_id", "round_trip") == [(doc_id, True) for doc_id in kept]
 

@@ -6,9 +6,11 @@ import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
+from deskline.llm import jobs
 from deskline.llm.quality import QualityRules, judge_quality, keep_good_documents
+from deskline.llm.quality_sql import BASE_MEASURES
 from deskline.llm.suffix_array import longest_repeats, suffix_array
-from tests.comparing import assert_rows, rows_of
+from tests.comparing import assert_matches_sql, assert_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, identified, prose, with_clashing, words_of
 
 
@@ -50,6 +52,11 @@ def test_measures_and_verdicts_equal_brute_force(session):
     assert_rows(rows_of(judged), [(number, *measures(text)) for number, text in enumerate(texts)])
 
 
+def test_the_base_measures_of_the_samples_equal_their_sql(session, sample_dir):
+    verdicts = jobs.quality_verdicts(session, sample_dir).drop("kept", "repeated_fraction", "longest_repeat")
+    assert assert_matches_sql(verdicts, BASE_MEASURES, sample_dir) > 0
+
+
 def test_each_limit_of_the_method_rejects_what_the_base_rules_pass(session):
     short_repeats = " ".join(f"{prose(1, 6)} u{number}" for number in range(10))
     long_repeats = [f"{prose(2, length)} {prose(3, 3000)} {prose(2, length)}" for length in (200, 201)]

@@ -92,7 +92,8 @@ def test_groups_equal_brute_force(shuffling):
 
 
 def test_one_row_of_each_group_stays_whatever_the_ids(session):
-    rows = [(5, "same text"), (5, "same text"), (None, "same text"), (5, "other words"), (None, "no id"), (9, ""), (8, None)]
+    rows = [(5, "same text"), (5, "same text"), (None, "same text"), (5, "other words")]
+    rows += [(None, "no id"), (9, ""), (8, None)]
     docs = with_clashing(identified(session, rows), "identity", "row", "fingerprint")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -13,7 +13,8 @@ from tests.llm.corpus import ODD_TEXTS, documents, identified, prose, tokenizer_
 
 DEFINITION = tokenizer_file("byte_bpe_50k.json").read_text(encoding="utf-8")
 OURS, LIBRARY = ByteBpe.from_json(DEFINITION), Tokenizer.from_str(DEFINITION)
-FRAGMENTS = [*"'' stmdlrev\n\t\r1!é 　\u0085\x1c😀", "  ", "'ll", "'re", "aaa", " the", "<|endoftext|>", "<|end", "oftext|>"]
+FRAGMENTS = [*"'' stmdlrev\n\t\r1!é\u00a0\u3000\u0085\x1c😀", "  ", "'ll", "'re", "aaa", " the"]
+FRAGMENTS += ["<|endoftext|>", "<|end", "oftext|>"]
 
 
 def library_count(text: str | None) -> int:

@@ -72,7 +72,8 @@ def test_training_learns_stems_and_ignores_the_words_of_a_much_copied_text(sessi
     texts = [*toxic, *copies, *clean, None]
     labels = [(number, int(number < 42)) for number in range(len(texts))] + [(None, 1), (0, None), (0, 0), (999, 1)]
     model = train_toxicity_model(documents(session, texts), literal_rows(session, labels, "doc_id long, toxic int"))
-    unseen, misspelled, innocent = scores(model, "zorblatish zorblatly", "zorbl4tx zorblatt zarblat", "marigold closer " * 3)
+    unseen, misspelled = scores(model, "zorblatish zorblatly", "zorbl4tx zorblatt zarblat")
+    (innocent,) = scores(model, "marigold closer " * 3)
     assert min(unseen, misspelled) >= 0.7 > innocent
     assert "closer" in model.harmless
 

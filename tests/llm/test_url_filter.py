@@ -70,7 +70,8 @@ def test_ratios_equal_plain_smoothing_and_unknown_urls_are_judged_well(shuffling
         for verdict, words in topics.items()
     }
     known, unknown = dict(list(urls.items())[:110]), list(urls)[110:]
-    given = literal_rows(shuffling, [*known.items(), *known.items(), *((url, None) for url in unknown)], "url string, verdict string")
+    rows = [*known.items(), *known.items(), *((url, None) for url in unknown)]
+    given = literal_rows(shuffling, rows, "url string, verdict string")
     scored = {url: (ratio, risk) for url, ratio, risk in rows_of(score_urls(given))}
 
     def teaches(url: str) -> bool:
