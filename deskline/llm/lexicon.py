@@ -55,6 +55,10 @@ class Lexicon:
         self._table = np.full((2, len(self._letters)), _NOT_BUILT, np.int32)
         self._state([(root, 0)], NO_MATCH)
 
+    def __reduce__(self) -> tuple:
+        """Only the terms travel to the executors; a trie may be too deep to pickle."""
+        return Lexicon, (self.terms,)
+
     def edits(self, words: Texts) -> np.ndarray:
         """For each word, the fewest edits to a term that allows them, or ``NO_MATCH``."""
         codes = np.frombuffer(words.data.tobytes().decode().encode("utf-32-le"), np.uint32)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskline.llm import ragged
-from deskline.llm.batches import Columns, arrow_schema, flat_map_texts, with_measures
+from deskline.llm.batches import Columns, flat_map_texts, with_measures
 from deskline.llm.expressions import column, text_of
 from deskline.llm.lexicon import NO_MATCH, STEM_MARK, Lexicon
 from deskline.llm.logistic import fit_logistic
@@ -22,7 +22,7 @@ _STEM_LENGTHS = range(3, 9)
 _SHINGLE_WORDS, _SKETCH_SIZE = 5, 4
 # Further uses of a term in one document are no further evidence about the term.
 _USES_PER_DOCUMENT = 4
-_TERM_USES = "term string, uses double, toxic_uses double, toxic_docs double"
+_TERM_COUNTS = ("uses", "toxic_uses", "toxic_docs")
 
 
 @dataclass(frozen=True)
@@ -98,14 +98,15 @@ def _term_uses(batch: pa.RecordBatch, texts: Texts) -> Columns:
         pairs, uses = np.unique(occurrences, return_counts=True)
         term, is_toxic, uses = pairs >> 32, toxic[pairs & 0xFFFFFFFF], np.minimum(uses, _USES_PER_DOCUMENT)
         sums = [np.bincount(term, values, len(terms)) for values in (uses, uses * is_toxic, is_toxic)]
-        tables.append(pa.table([terms.to_strings(), *sums], arrow_schema(_TERM_USES).names).filter(sums[0] > 0))
+        tables.append(pa.table([terms.to_strings(), *sums], ["term", *_TERM_COUNTS]).filter(sums[0] > 0))
     table = pa.concat_tables(tables)
     return {name: table[name].combine_chunks() for name in table.column_names}
 
 
 def _toxic_terms(sample: DataFrame, toxic_share: float, limits: TrainingLimits) -> list[str]:
     """Terms whose toxic share is surely nearer to 1 than to that of all words; of nested ones, the most telling."""
-    counts = flat_map_texts(sample, _term_uses, _TERM_USES, slice_bytes=2 << 20)
+    ddl = ", ".join(["term string", *(f"{name} double" for name in _TERM_COUNTS)])
+    counts = flat_map_texts(sample, _term_uses, ddl, slice_bytes=2 << 20)
     totals = counts.groupBy("term").sum().toDF(*counts.columns)
     uses, toxic, term = F.col("uses"), F.col("toxic_uses"), F.col("term")
     # The lower end of Wilson's interval at two standard deviations.
