@@ -9,7 +9,7 @@ from deskline.llm.chat_format import format_reply_trees, read_loss_text, read_tu
 from deskline.llm.decontamination import find_contamination
 from deskline.llm.html_extraction import extract_main_text
 from deskline.llm.line_dedup import dedup_lines
-from deskline.llm.piece_coding import PieceModel, decode_tokens, encode_texts
+from deskline.llm.piece_coding import PieceModel, encode_texts
 from deskline.llm.quality import judge_quality
 from deskline.llm.reply_trees import turns_as_messages
 from deskline.llm.simhash import group_near_duplicates
@@ -43,13 +43,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_and_verify(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives its text back."""
     model = PieceModel.of(_tokenizer_file(docs.sparkSession, model_path, "piece_bpe_32k.model").read_bytes())
-    decoded = decode_tokens(encode_texts(docs, model), model)
-    return decoded.select(
-        "doc_id",
-        "token_ids",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        (F.xxhash64("text") == F.col("text_hash")).alias("round_trip"),
-    )
+    n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
+    return encode_texts(docs, model).select("doc_id", "token_ids", n_tokens, "round_trip")
 
 
 def document_pieces(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:

@@ -8,22 +8,22 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+from pyspark import Broadcast, SparkContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from deskline.llm import ragged
-from deskline.llm.batches import Columns, arrow_schema, flat_map_texts, record_batch
+from deskline.llm.batches import Columns, arrow_schema, flat_map_texts, prepare_executors, record_batch
 from deskline.llm.expressions import column, text_of
 from deskline.llm.max_plus_scan import best_states, context_bytes, transfer_matrix
 from deskline.llm.piece_lattice import PieceLattice
 from deskline.llm.texts import Texts
 from deskline.operators.joins import broadcast_if_small
-from deskline.workspace import materialize, ship_package
+from deskline.workspace import materialize
 
 _SPACE_MARK = "▁"
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 _SLICE_TOKENS = 1 << 18
 _DOCUMENT = ["doc_id", "text_hash"]
 
@@ -89,7 +89,7 @@ def encode_texts(
     giant_bytes: int = 1 << 16,
     chunk_bytes: int = 1 << 14,
 ) -> DataFrame:
-    """One row per input row: ``doc_id``, ``text_hash`` (the text's ``xxhash64``) and its ``token_ids``.
+    """One row per input row: ``doc_id``, ``token_ids``, and as ``round_trip`` whether they decode to the text.
 
     No begin or end token is added. A text of over ``giant_bytes`` is cut into chunks, wherever they fall. Each chunk
     yields a transfer matrix in any task, a scan over the matrices fixes the state at every boundary, and each chunk is
@@ -100,17 +100,21 @@ def encode_texts(
     """
     if min(chunk_bytes, giant_bytes) < 2 * context_bytes(model.lattice):
         raise ValueError("chunks must be longer than two of the longest pieces")
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = _broadcast(docs.sparkSession.sparkContext, model)
     rows = docs.select(column(id_col), F.xxhash64(text_of(text_col)), text_of(text_col)).toDF(*_DOCUMENT, "text")
     keys = f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, text_hash long"
     is_giant = F.octet_length("text") > giant_bytes
 
     def encode(batch: pa.RecordBatch, texts: Texts) -> Columns:
-        return {**_columns_of(batch), "token_ids": shared.value.encode(texts)}
+        ids = shared.value.encode(texts)
+        return {**_columns_of(batch), "token_ids": ids, "round_trip": pc.equal(shared.value.decode(ids), batch["text"])}
 
-    whole = flat_map_texts(rows.where(~is_giant), encode, f"{keys}, token_ids array<int>", _SLICE_BYTES)
+    ddl = f"{keys}, token_ids array<int>, round_trip boolean"
+    whole = flat_map_texts(rows.where(~is_giant), encode, ddl, _SLICE_BYTES)
     chunks = materialize(_with_matrices(_chunks(rows.where(is_giant), keys, shared, chunk_bytes), shared))
-    return whole.union(_traced(chunks, materialize(_crossings(chunks, keys, model.lattice.none)), keys, shared))
+    giants = _traced(chunks, materialize(_crossings(chunks, keys, model.lattice.none)), keys, shared)
+    giants = decode_tokens(giants, model).withColumn("round_trip", F.xxhash64("text") == F.col("text_hash"))
+    return whole.union(giants.drop("text")).drop("text_hash")
 
 
 def decode_tokens(rows: DataFrame, model: PieceModel, ids_col: str = "token_ids", text_col: str = "text") -> DataFrame:
@@ -120,8 +124,8 @@ def decode_tokens(rows: DataFrame, model: PieceModel, ids_col: str = "token_ids"
     model's mark for the unknown, and bytes that are not UTF-8 give U+FFFD. As in the library, a U+2581 in the encoded
     text comes back as a space.
     """
-    ship_package(rows.sparkSession)
-    shared = rows.sparkSession.sparkContext.broadcast(model)
+    prepare_executors(rows.sparkSession)
+    shared = _broadcast(rows.sparkSession.sparkContext, model)
 
     @F.arrow_udf("string")
     def decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -132,6 +136,12 @@ def decode_tokens(rows: DataFrame, model: PieceModel, ids_col: str = "token_ids"
     return rows.withColumn(text_col, decode(column(ids_col)))
 
 
+@lru_cache(maxsize=2)
+def _broadcast(context: SparkContext, model: PieceModel) -> Broadcast:
+    """One copy per worker for all jobs. Its size is fixed by the vocabulary."""
+    return context.broadcast(model)
+
+
 def _ranks_alternatives(library: SentencePieceProcessor) -> bool:
     """Only a unigram model can list several segmentations; the library tells the kind of model in no other way."""
     try:
@@ -188,7 +198,8 @@ def _crossings(chunks: DataFrame, keys: str, no_piece: int) -> DataFrame:
         (document,) = document.sort_by("chunk").combine_chunks().to_batches()
         matrices, overhangs, pieces = (document[name].to_pylist() for name in ("matrix", "overhangs", "pieces"))
         states = best_states([np.reshape(matrix, (-1, len(exits))) for matrix, exits in zip(matrices, pieces)])
-        overhangs, pieces = ([exits[state] for exits, state in zip(values, states[1:])] for values in (overhangs, pieces))
+        overhangs = [exits[state] for exits, state in zip(overhangs, states[1:])]
+        pieces = [exits[state] for exits, state in zip(pieces, states[1:])]
         entries = {"entry_overhang": [0, *overhangs[:-1]], "entry_piece": [no_piece, *pieces[:-1]]}
         columns = {**_columns_of(document), **entries, "exit_overhang": overhangs, "exit_piece": pieces}
         return pa.table(record_batch(columns, schema))

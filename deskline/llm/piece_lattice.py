@@ -5,6 +5,7 @@ from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 
 from deskline.llm import ragged
 from deskline.llm.texts import Texts, is_continuation
@@ -158,9 +159,9 @@ class PieceLattice:
         follows = np.full(len(distinct), self.none)
         if before is not None:
             filled = np.flatnonzero(texts.lengths)
-            heads = Texts.of(stretches.to_arrow().take(offsets[filled]))
+            heads = stretches.to_arrow().take(offsets[filled])
             numbers[offsets[filled]] = len(distinct) + np.arange(len(heads))
-            distinct = Texts(np.r_[distinct.data, heads.data], ragged.offsets_of(np.r_[distinct.lengths, heads.lengths]))
+            distinct = Texts.of(pa.concat_arrays([distinct.to_arrow(), heads]))
             follows = np.r_[follows, before[filled]]
         counts, pieces = np.zeros(len(distinct), np.int64), [np.zeros(0, np.int32)]
         for part in ragged.bounded_slices(distinct.lengths, _LATTICE_BYTES):

@@ -67,8 +67,8 @@ def test_chunks_that_cut_through_pieces_and_characters_change_nothing(shuffling,
     rows = [*enumerate([*ODD_TEXTS[:-1], *seamless, prose(1, 400)]), *[(None, prose(2, 100))] * 2, (3, prose(3, 90))]
     docs = with_clashing(identified(shuffling, rows), "token_ids", "chunk")
     encoded = decode_tokens(encode_texts(docs, model, giant_bytes=200, chunk_bytes=107), model)
-    expected = [(doc_id, LIBRARY.encode(text or ""), text or "") for doc_id, text in rows]
-    assert_rows(rows_of(encoded, "doc_id", "token_ids", "text"), expected)
+    expected = [(doc_id, LIBRARY.encode(text or ""), text or "", True) for doc_id, text in rows]
+    assert_rows(rows_of(encoded, "doc_id", "token_ids", "text", "round_trip"), expected)
 
 
 def test_a_giant_document_and_the_samples_make_the_round_trip(session, sample_dir):
@@ -82,7 +82,7 @@ def test_null_control_and_unknown_ids_decode_as_stated(session, model):
     word = LIBRARY.encode("hello")
     sequences = [None, [], [1, *word, 2], [*word, 99_999, None], [LIBRARY.piece_to_id("<0xFF>")]]
     decoded = decode_tokens(literal_rows(session, enumerate(sequences), "text int, token_ids array<int>"), model)
-    assert decoded.toArrow()["text"].to_pylist() == [None, "", "hello", "hello ⁇  ⁇ ", "�"]
+    assert decoded.toArrow()["text"].to_pylist() == [None, "", "hello", "hello ⁇  ⁇ ", "\ufffd"]
     assert model.decode(pa.array([], pa.list_(pa.int32()))).to_pylist() == []
 
 
