@@ -4,12 +4,18 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
+from operator import mul
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from deskline.llm.batches import Columns, with_measures
+from deskline.llm.batches import Columns, flat_map_texts, with_measures
+from deskline.llm.expressions import text_of
 from deskline.llm.html_blocks import CONTENT, FURNITURE, HEADER, Block, Element, PageReader
+from deskline.llm.logistic import fit_logistic
 from deskline.llm.min_cut import source_side
 from deskline.llm.texts import Texts
 
@@ -19,11 +25,16 @@ _SENTENCE_ENDS = ".!?…。"
 _NOTICE = re.compile(r"©|all rights reserved|uses? cookies|privacy policy|terms of (?:use|service)", re.IGNORECASE)
 _LONGEST_NOTICE = 300
 _CAPACITY_UNITS = 100
+# Where the markup puts a block, as the classifier's last three features.
+_IN_ARTICLE, _BESIDE_ARTICLE, _IN_FURNITURE, _UNMARKED = (1, 0, 0), (0, 1, 0), (0, 0, 1), (0, 0, 0)
 
 
 @dataclass(frozen=True)
 class BlockWeights:
-    """A linear classifier's log-odds that a block is content, and the costs of parting neighbours in the same unit."""
+    """A linear classifier's log-odds that a block is content, and last the two costs of parting neighbours.
+
+    The defaults suit pages at large and are the prior of :func:`train_block_weights`.
+    """
 
     bias: float = -4.0
     log_length: float = 0.8
@@ -32,13 +43,44 @@ class BlockWeights:
     headline: float = 2.0
     sentence_end: float = 0.7
     notice: float = -4.0
-    in_article: float = 4.0
+    in_article: float = 6.0
     beside_article: float = -5.0
     in_furniture: float = -16.0
     adjacency: float = 3.0
     same_parent: float = 1.0
 
 
+def train_block_weights(
+    pages: DataFrame, max_pages: int = 1000, prior_strength: float = 0.1, html_col: str = "html"
+) -> BlockWeights:
+    """Fit the classifier to a crawl, on the ``max_pages`` pages with the lowest hashes.
+
+    Pages whose markup names their article label their own blocks. Each block is shown once with its place in that
+    markup and once without, which teaches the classifier to judge pages that have none. ``prior_strength`` is the
+    pull, per block, towards the default weights. Those are returned if no page names an article.
+    """
+
+    def examples(_: pa.RecordBatch, texts: Texts) -> Columns:
+        features, labels = [], []
+        for page in map(PageReader, texts.to_strings().to_pylist()):
+            places = _places(page)
+            if _IN_ARTICLE in places:
+                for block, place in zip(page.blocks, places):
+                    own = [round(float(value), 1) for value in _own_features(block)]
+                    features += [[*own, *place], [*own, *_UNMARKED]]
+                    labels += [place == _IN_ARTICLE] * 2
+        return {"features": features, "is_content": labels}
+
+    sample = pages.select(text_of(html_col).alias("text")).orderBy(F.xxhash64("text")).limit(max_pages)
+    labelled = flat_map_texts(sample, examples, "features array<double>, is_content boolean")
+    counts = sorted(labelled.groupBy("features").agg(F.count_if("is_content"), F.count("*")).collect())
+    if not counts:
+        return BlockWeights()
+    features, contents, totals = map(np.array, zip(*counts))
+    prior = np.array(astuple(BlockWeights())[: features.shape[1]])
+    return BlockWeights(*fit_logistic(features, contents, totals, prior, prior_strength * totals.sum()).tolist())
+
+
 def extract_main_text(pages: DataFrame, weights: BlockWeights = BlockWeights(), html_col: str = "html") -> DataFrame:
     """Add ``text``, the :func:`main_text` of each whole page, in place of any column of that name.
 
@@ -58,29 +100,38 @@ def main_text(html: str, weights: BlockWeights = BlockWeights()) -> str:
     Each block's log-odds is its capacity from the content terminal or to the boilerplate terminal. Edges join blocks
     that follow each other, weaker the further apart they are in the tree, and siblings with something else between
     them. So a short line within an article stays, and a long one within a menu goes. A tie counts as boilerplate.
+    A page that names no article and has no likely content is taken to be a short article itself.
     """
     page = PageReader(html)
-    surroundings = _surroundings(page, weights)
-    leanings = [round(_CAPACITY_UNITS * (surroundings[b.element] + _own_log_odds(b, weights))) for b in page.blocks]
-    is_content = source_side(leanings, _smoothness_edges(page.blocks, weights))
+    places = _places(page)
+    is_content = _labels(page.blocks, places, weights)
+    if not any(is_content):
+        is_content = _labels(page.blocks, [_IN_ARTICLE if at == _UNMARKED else at for at in places], weights)
     return " ".join(block.text for block, stays in zip(page.blocks, is_content) if stays)
 
 
-def _own_log_odds(block: Block, weights: BlockWeights) -> float:
+def _labels(blocks: list[Block], places: list[tuple[int, int, int]], weights: BlockWeights) -> list[bool]:
+    features = ((*_own_features(block), *place) for block, place in zip(blocks, places))
+    leanings = [round(_CAPACITY_UNITS * sum(map(mul, values, vars(weights).values()))) for values in features]
+    return source_side(leanings, _smoothness_edges(blocks, weights))
+
+
+def _own_features(block: Block) -> tuple[float, ...]:
+    """The classifier's first features, in the order of their weights."""
     length = len(block.text)
     return (
-        weights.bias
-        + weights.log_length * math.log(length)
-        + weights.link_share * min(block.link_chars / length, 1)
-        + weights.prose_tag * (block.element.tag in _PROSE_TAGS)
-        + weights.headline * (block.element.tag == "h1")
-        + weights.sentence_end * (block.text[-1] in _SENTENCE_ENDS)
-        + weights.notice * (length <= _LONGEST_NOTICE and _NOTICE.search(block.text) is not None)
+        1,
+        math.log(length),
+        min(block.link_chars / length, 1),
+        block.element.tag in _PROSE_TAGS,
+        block.element.tag == "h1",
+        block.text[-1] in _SENTENCE_ENDS,
+        length <= _LONGEST_NOTICE and _NOTICE.search(block.text) is not None,
     )
 
 
-def _surroundings(page: PageReader, weights: BlockWeights) -> dict[Element, float]:
-    """What each element's ancestors say about the text in it. An article without a headline adopts the page's."""
+def _places(page: PageReader) -> list[tuple[int, int, int]]:
+    """Where its ancestors put each block. An article without a headline adopts the page's."""
     article = _main_article(page)
     # Whatever encloses the article is layout, even if it is a form or is named after a sidebar.
     wrappers, element = set(), article
@@ -96,11 +147,9 @@ def _surroundings(page: PageReader, weights: BlockWeights) -> dict[Element, floa
     headlines = [element for element in page.elements if element.tag == "h1"]
     if article and not any(marks[headline] & CONTENT for headline in headlines):
         marks |= {headline: marks[headline] | CONTENT for headline in headlines}
-    elsewhere = weights.beside_article if article else 0.0
-    return {
-        element: weights.in_furniture if mark & FURNITURE else weights.in_article if mark & CONTENT else elsewhere
-        for element, mark in marks.items()
-    }
+    elsewhere = _BESIDE_ARTICLE if article else _UNMARKED
+    inherited = (marks[block.element] for block in page.blocks)
+    return [_IN_FURNITURE if mark & FURNITURE else _IN_ARTICLE if mark & CONTENT else elsewhere for mark in inherited]
 
 
 def _main_article(page: PageReader) -> Element | None:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from deskline.llm.chat_format import format_reply_trees, read_loss_text, read_turns
 from deskline.llm.decontamination import find_contamination
-from deskline.llm.html_extraction import extract_main_text
+from deskline.llm.html_extraction import extract_main_text, train_block_weights
 from deskline.llm.line_dedup import dedup_lines
 from deskline.llm.piece_coding import PieceModel, encode_texts
 from deskline.llm.quality import judge_quality
@@ -88,8 +88,9 @@ def document_token_counts(
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each page's main text and its length."""
-    extracted = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    """Each page's main text and its length, with the block classifier fitted to these pages."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    extracted = extract_main_text(pages, train_block_weights(pages))
     return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 

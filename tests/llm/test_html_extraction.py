@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from deskline.llm import jobs
-from deskline.llm.html_extraction import BlockWeights, extract_main_text, main_text
+from deskline.llm.html_extraction import BlockWeights, extract_main_text, main_text, train_block_weights
 from deskline.llm.min_cut import source_side
 from deskline.sources.tables import literal_rows
 from tests.comparing import assert_rows, rows_of
@@ -67,6 +67,27 @@ def test_it_is_the_neighbours_that_keep_a_short_line():
     assert "No." not in main_text(LAYOUTS["bare"], BlockWeights(adjacency=0, same_parent=0))
 
 
+def test_under_a_weak_prior_marked_up_pages_teach_the_classifier_about_bare_ones(session):
+    def site(opening: str, closing: str, number: int) -> str:
+        return f"<div><div>{OTHER}</div></div>{opening}<p>Item {number}</p><p>In stock</p>{closing}"
+
+    pages = literal_rows(session, [(site("<main>", "</main>", n),) for n in range(20)] + [(None,)], "html string")
+    unmarked = site("<div>", "</div>", 99)
+    weights = train_block_weights(pages, prior_strength=0.01)
+    assert main_text(unmarked) != main_text(unmarked, weights) == "Item 99 In stock"
+    assert train_block_weights(pages.where("html IS NULL")) == BlockWeights()
+
+
+def test_training_on_one_kind_of_site_does_not_spoil_the_others(session, sample_dir):
+    weights = train_block_weights(jobs.read_corpus_table(session, sample_dir, "pages"))
+    assert weights != BlockWeights()
+    assert {layout: main_text(html, weights) for layout, html in LAYOUTS.items()} == dict.fromkeys(LAYOUTS, TEXT)
+
+
+def test_a_page_with_a_few_words_is_all_content():
+    assert main_text(f"{MENU}<p>Closed today") == "Closed today"
+
+
 def test_references_white_space_and_inline_markup():
     html = "<article><p> a&amp;b &lt;i&gt;\n c<b>d</b><br>e 1 < 2 &#x1F600;&amp;amp;"
     html += "<p><b>open<p>see <a href=x>this</a>.</article>"
