@@ -28,7 +28,7 @@ def list_tree(spark: SparkSession, root: str, folder: str = "", folders_per_task
     """Every file at any depth in ``folder`` of ``root``: its ``file_path`` below the root, length and change time.
 
     A task descends until it has listed ``folders_per_task`` further folders. Those it leaves are dealt out again, so
-    a wide tree is listed in parallel and no listing reaches the driver. A missing root is an error; a missing folder
+    a wide tree is listed in parallel and no listing is collected. A missing root is an error; a missing folder
     has no files.
     """
     location = StoragePath(spark, root)
