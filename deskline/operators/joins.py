@@ -18,14 +18,17 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    return estimated_bytes(rows) <= int(rows.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_LIMIT)))
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark a lookup table for broadcast if the files behind it are within the limit.
 
     A larger table, or one of unknown size, is left to a shuffle join, in which adaptive execution
     splits the hot keys.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_LIMIT)))
-    return F.broadcast(rows) if estimated_bytes(rows) <= limit else rows
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
 class KeySet:

@@ -9,6 +9,7 @@ from deskline.operators.intervals import greatest_overlap
 from deskline.operators.neighbours import with_predecessor
 from deskline.tickets.desk import Actor, Desk
 from deskline.tickets.report import first_requesters
+from deskline.workspace import materialize
 
 _MICROS_PER_HOUR = HOUR * MICROS
 
@@ -44,14 +45,14 @@ def repeat_faults(desk: Desk, within_hours: int = 720, at_least: int = 3) -> Dat
     """
     asset = ["items_id", "itemtype"]
     opened = micros_of(F.col("opendate"))
-    faults = (
+    faults = materialize(
         desk.table("ticket_items")
         .where(F.isnotnull("itemtype"))
         .select(*asset, "tickets_id")
         .distinct()
         .join(desk.tickets.where(F.isnotnull("opendate")), F.col("tickets_id") == F.col("id"))
-        .withColumns({"start": opened, "end": opened + (within_hours * _MICROS_PER_HOUR + 1)})
-    )
+        .select(*asset, "opendate")
+    ).withColumns({"start": opened, "end": opened + (within_hours * _MICROS_PER_HOUR + 1)})
     histories = faults.groupBy(*asset).agg(
         F.count("*").alias("n_tickets"),
         F.min("opendate").alias("first_opened"),

@@ -10,6 +10,7 @@ from deskline.functions.text import first_match, path_prefixes
 from deskline.functions.tickets import PATH_SEPARATOR
 from deskline.operators.joins import union_by_name
 from deskline.tickets.desk import Actor, Desk, is_unsolved, look_up, opened_before
+from deskline.workspace import materialize
 
 # The greatest age in days of each band but the last.
 _AGE_BANDS = ((7, "1-7"), (14, "8-14"), (29, "15-29"))
@@ -42,7 +43,7 @@ def daily_backlog(desk: Desk, as_of: date) -> DataFrame:
         if(closedate IS NULL, NULL, date(greatest(opendate, closedate))), 0, 1
     ) AS (report_day, n_opened, n_closed)"""
     totals = [F.zeroifnull(F.sum(name)).alias(name) for name in ("n_opened", "n_closed")]
-    busy_days = (
+    busy_days = materialize(
         desk.with_class(opened_before(desk.tickets, as_of))
         .selectExpr("categoria", opening_and_closing)
         .where(F.col("report_day") <= last_day)
