@@ -19,7 +19,7 @@ Columns = Mapping[str, object]
 # Working arrays take some dozens of times the text's size. A longer text is processed alone, and whole.
 SLICE_BYTES = 1 << 20
 
-_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def prepare_executors(spark: SparkSession) -> None:
@@ -28,8 +28,8 @@ def prepare_executors(spark: SparkSession) -> None:
     By default a batch holds 10,000 texts, and the JVM and Python each keep several copies of it outside the heap.
     """
     ship_package(spark)
-    if spark.conf.get(_BATCH_LIMIT, None) is None:
-        spark.conf.set(_BATCH_LIMIT, "8m")
+    if spark.conf.get(BATCH_BYTES, None) is None:
+        spark.conf.set(BATCH_BYTES, "8m")
 
 
 def arrow_schema(ddl: str) -> pa.Schema:

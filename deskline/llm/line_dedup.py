@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from deskline.llm import ragged
 from deskline.llm.batches import Columns
-from deskline.llm.expressions import column, let, text_of
+from deskline.llm.expressions import column, let
 from deskline.llm.line_signatures import JaccardFilters, line_signatures
 from deskline.llm.sorted_pages import Page, PagedSelfJoin
 from deskline.operators.joins import broadcast_if_small
@@ -19,7 +19,7 @@ _DOCUMENT = ["doc", "variant"]
 _PLACE = [*_DOCUMENT, "line"]
 _EARLIER = [f"earlier_{name}" for name in _PLACE]
 _ENTRY = [*_PLACE, "key", "position", "size", "low_bits", "high_bits"]
-_CANDIDATES = ", ".join([*(f"{name} long" for name in (*_ENTRY, *_EARLIER)), "has_others boolean"])
+_CANDIDATES = ", ".join(f"{name} long" for name in (*_ENTRY, "n_candidates", *_EARLIER))
 _PAIRS_AT_ONCE = 1 << 17
 _LAST = np.iinfo(np.int64).max
 
@@ -62,11 +62,14 @@ def _with_document_keys(docs: DataFrame, id_col: str, text_col: str) -> DataFram
     doc = F.coalesce(column(id_col).cast("long"), F.lit(_LAST))
     unique = docs.groupBy(doc).count().where(F.col("count") > 1).isEmpty()
     variant = F.lit(0).cast("long") if unique else F.xxhash64(column(text_col))
-    return docs.select(F.struct("*"), doc, variant, text_of(text_col)).toDF("row", *_DOCUMENT, "text")
+    text = F.coalesce(column(text_col), F.lit(""))
+    return docs.select(F.struct("*"), doc, variant, text).toDF("row", *_DOCUMENT, "text")
 
 
 def _row_with_kept_lines(lines: Column, text_col: str, names: list[str]) -> Column:
-    blank = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda number: ~lines[number].rlike(r"\S"))
+    kept = F.coalesce("kept", F.array())
+    others = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), kept)
+    blank = F.filter(others, lambda number: ~lines[number].rlike(r"\S"))
     has_text = F.col("row")[text_col].isNotNull()
 
     def row(numbers: Column) -> Column:
@@ -78,7 +81,7 @@ def _row_with_kept_lines(lines: Column, text_col: str, names: list[str]) -> Colu
         fields = [changed.pop(name.lower(), F.col("row")[name]).alias(name) for name in names]
         return F.struct(*fields, *(value.alias(name) for name, value in changed.items()))
 
-    return let(F.sort_array(F.concat(F.coalesce("kept", F.array()), blank)), row)
+    return let(F.sort_array(F.concat(kept, blank)), row)
 
 
 def _later_matches(firsts: DataFrame, texts: DataFrame, filters: JaccardFilters, page_rows: int) -> DataFrame:
@@ -94,17 +97,18 @@ def _later_matches(firsts: DataFrame, texts: DataFrame, filters: JaccardFilters,
         may_match=lambda smaller, larger: larger[0] <= smaller[1],
         page_rows=page_rows,
     )
-    closest = materialize(search.run(entries))
-    matched = _verified(closest, texts, filters)
-    undecided = closest.where("has_others").join(broadcast_if_small(matched), _PLACE, "left_anti")
+    involved = materialize(search.run(entries))
+    lines = _lines_at(involved, texts)
+    matched = _verified(involved.where("n_candidates > 0"), lines, filters)
+    undecided = involved.where("n_candidates > 1").join(broadcast_if_small(matched), _PLACE, "left_anti")
     undecided = materialize(undecided.select(*_ENTRY))
     if undecided.isEmpty():
         return matched
-    return matched.union(_verified(_all_candidates(undecided, entries, filters), texts, filters))
+    return matched.union(_verified(_all_candidates(undecided, involved.select(*_ENTRY), filters), lines, filters))
 
 
 def _closest_candidates(page: Page, filters: JaccardFilters) -> Columns:
-    """For each entry, the earlier line with the closest bitmap among those of its token that pass all filters."""
+    """The entries in any pair that passes all filters, each with its number of earlier partners and the closest."""
     size, position = page["size"], page["position"]
     low, high = page["low_bits"].view(np.uint64), page["high_bits"].view(np.uint64)
     entries, token = np.arange(len(size)), np.cumsum(ragged.changes(page["key"]))
@@ -115,6 +119,7 @@ def _closest_candidates(page: Page, filters: JaccardFilters) -> Columns:
     age[by_place] = ragged.run_starts(np.any([ragged.changes(page[name][by_place]) for name in _PLACE], axis=0))
 
     n_candidates, closest = np.zeros(len(size), np.int64), np.full(len(size), _LAST)
+    involved = np.zeros(len(size), bool)
     for part in ragged.bounded_slices(n_partners, _PAIRS_AT_ONCE):
         one, other = np.repeat(entries[part], n_partners[part]), ragged.ranges(entries[part] + 1, n_partners[part])
         differences = np.bitwise_count(low[one] ^ low[other]) + np.bitwise_count(high[one] ^ high[other])
@@ -122,15 +127,15 @@ def _closest_candidates(page: Page, filters: JaccardFilters) -> Columns:
         one, other, differences = one[passing], other[passing], differences[passing]
         passing = filters.enough(size[other] - position[other], size[one], size[other]) & (age[one] != age[other])
         later = np.where(age[one] > age[other], one, other)[passing]
+        involved[one[passing]] = involved[other[passing]] = True
         n_candidates += np.bincount(later, minlength=len(size))
         np.minimum.at(closest, later, ragged.pair_keys(differences, np.minimum(age[one], age[other]))[passing])
 
-    later = np.flatnonzero(n_candidates)
-    earlier = by_place[closest[later] & 0xFFFFFFFF]
+    earlier = by_place[np.where(n_candidates, closest & 0xFFFFFFFF, age)[involved]]
     return {
-        **{name: page[name][later] for name in _ENTRY},
+        **{name: page[name][involved] for name in _ENTRY},
         **{f"earlier_{name}": page[name][earlier] for name in _PLACE},
-        "has_others": n_candidates[later] > 1,
+        "n_candidates": n_candidates[involved],
     }
 
 
@@ -147,17 +152,20 @@ def _all_candidates(probes: DataFrame, entries: DataFrame, filters: JaccardFilte
     )
 
 
-def _verified(candidates: DataFrame, texts: DataFrame, filters: JaccardFilters) -> DataFrame:
-    """The later places of the candidate pairs that reach the threshold on the tokens themselves."""
-    pairs = materialize(candidates.select(*_PLACE, *_EARLIER).distinct())
-    places = pairs.select(*_PLACE).union(pairs.select(*_EARLIER))
+def _lines_at(places: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``content`` of the line at each distinct place."""
     wanted = materialize(places.groupBy(*_DOCUMENT).agg(F.collect_set("line").alias("wanted")))
 
     def picked(lines: Column) -> Column:
         return F.transform("wanted", lambda number: F.struct(number.alias("line"), lines[number].alias("content")))
 
     found = texts.join(broadcast_if_small(wanted), _DOCUMENT)
-    lines = materialize(found.select(*_DOCUMENT, F.inline(let(F.split("text", "\n"), picked))))
+    return materialize(found.select(*_DOCUMENT, F.inline(let(F.split("text", "\n"), picked))))
+
+
+def _verified(candidates: DataFrame, lines: DataFrame, filters: JaccardFilters) -> DataFrame:
+    """The later places of the candidate pairs that reach the threshold on the tokens themselves."""
+    pairs = candidates.select(*_PLACE, *_EARLIER).distinct()
     one, other = (F.array_distinct(F.regexp_extract_all(name, F.lit(r"\S+"), 0)) for name in ("content", "earlier"))
     sizes = (F.size(tokens).cast("long") for tokens in (F.array_intersect("one", "other"), "one", "other"))
     return materialize(

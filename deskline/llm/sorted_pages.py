@@ -9,7 +9,8 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskline.llm.batches import Columns, arrow_schema, record_batch
+from deskline.llm.batches import BATCH_BYTES, Columns, arrow_schema, record_batch
+from deskline.session import overridden
 from deskline.workspace import materialize, ship_package
 
 Page = dict[str, np.ndarray]
@@ -42,7 +43,9 @@ class PagedSelfJoin:
         ship_package(entries.sparkSession)
         order = list(map(F.expr, self.order))
         in_order = entries.repartitionByRange(*order, *self.tie_breakers).sortWithinPartitions(*order)
-        found = materialize(self._within_pages(in_order))
+        # Entries are short and of one size. At this value Spark does not measure the batch after every row.
+        with overridden(entries.sparkSession, BATCH_BYTES, 2**31 - 1):
+            found = materialize(self._within_pages(in_order))
         across = self._across_pages(found.where(F.col("run").isNotNull()), entries.columns)
         return found.where(F.col("run").isNull()).select(*across.columns).union(across)
 
