@@ -12,6 +12,7 @@ from deskline.llm import ragged
 from deskline.llm.alignment import align
 from deskline.llm.batches import Columns, flat_map_texts, with_measures
 from deskline.llm.expressions import column, text_of
+from deskline.llm.sparse_join import sparse_join
 from deskline.llm.texts import CharacterClasses, Texts, Words, is_word_character
 from deskline.operators.joins import broadcast_if_small
 from deskline.workspace import materialize
@@ -69,7 +70,7 @@ def drop_contaminated(
     """The rows that :func:`find_contamination` finds clean, with all their columns unchanged."""
     rows = docs.select(_document_key(id_col, text_col), text_of(text_col).alias("text"), F.struct("*").alias("row"))
     _, leaks = _search(rows.drop("row"), items, rules)
-    return rows.join(broadcast_if_small(leaks.select("doc")), "doc", "left_anti").select("row.*")
+    return sparse_join(rows, leaks.select("doc"), ["doc"], "left_anti").select("row.*")
 
 
 def _document_key(id_col: str, text_col: str) -> Column:
@@ -86,7 +87,7 @@ def _search(texts: DataFrame, items: DataFrame, rules: LeakRules) -> tuple[DataF
         passages.join(broadcast_if_small(items), "item").groupBy("doc").agg(F.collect_list(candidate).alias("passages"))
     )
     ddl = ", ".join([f"doc {texts.schema['doc'].dataType.simpleString()}", *(f"{name} long" for name in _FINDINGS)])
-    leaks = flat_map_texts(texts.join(broadcast_if_small(candidates), "doc"), _best_alignments, ddl)
+    leaks = flat_map_texts(sparse_join(texts, candidates, ["doc"]), _best_alignments, ddl)
     return hits.select("doc"), materialize(leaks.distinct())
 
 

@@ -12,6 +12,7 @@ from deskline.llm.batches import Columns
 from deskline.llm.expressions import column, let
 from deskline.llm.line_signatures import JaccardFilters, line_signatures
 from deskline.llm.sorted_pages import Page, PagedSelfJoin
+from deskline.llm.sparse_join import sparse_join
 from deskline.operators.joins import broadcast_if_small
 from deskline.workspace import materialize
 
@@ -159,7 +160,7 @@ def _lines_at(places: DataFrame, texts: DataFrame) -> DataFrame:
     def picked(lines: Column) -> Column:
         return F.transform("wanted", lambda number: F.struct(number.alias("line"), lines[number].alias("content")))
 
-    found = texts.join(broadcast_if_small(wanted), _DOCUMENT)
+    found = sparse_join(texts, wanted, _DOCUMENT)
     return materialize(found.select(*_DOCUMENT, F.inline(let(F.split("text", "\n"), picked))))
 
 

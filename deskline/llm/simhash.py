@@ -14,6 +14,7 @@ from deskline.llm.batches import Columns, with_measures
 from deskline.llm.expressions import column
 from deskline.llm.gray_index import GrayIndex, gray_rank, root_differences
 from deskline.llm.sorted_pages import Page, PagedSelfJoin
+from deskline.llm.sparse_join import sparse_join
 from deskline.llm.texts import Texts, Words
 from deskline.operators.graph import connected_components, merge_roots
 from deskline.operators.joins import broadcast_if_small
@@ -73,17 +74,20 @@ def drop_near_duplicates(
     doc_id, text = column(id_col), column(text_col)
     identity = F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("id"), F.xxhash64(text).alias("digest"))
     rows = docs.select(identity.alias("identity"), text.alias("text"), F.struct("*").alias("row"))
-    copies = _group_members(rows.drop("row"), rules).groupBy("group", "identity").agg(F.count("*").alias("n_rows"))
-    firsts = materialize(copies.groupBy("group").agg(F.min(F.struct("identity", "n_rows")).alias("first")))
-
-    def staying(condition: str) -> DataFrame:
-        return rows.join(broadcast_if_small(firsts.where(condition).select("first.identity")), "identity", "left_semi")
-
-    single, repeated = "first.n_rows = 1", "first.n_rows > 1"
-    if firsts.where(repeated).isEmpty():
-        return staying(single).select("row.*")
-    one_of_each = staying(repeated).groupBy("identity").agg(F.min_by("row", F.to_json("row")).alias("row"))
-    return staying(single).select("row.*").union(one_of_each.select("row.*"))
+    members = _group_members(rows.drop("row"), rules)
+    copies = members.groupBy("group", "identity").agg(F.count("*").alias("n_rows"))
+    first, size = F.min(F.struct("identity", "n_rows")).alias("first"), F.sum("n_rows").alias("size")
+    firsts = materialize(copies.groupBy("group").agg(first, size).where("size > 1"))
+    grouped = members.join(broadcast_if_small(firsts), "group")
+    contested = grouped.where("identity != first.identity OR first.n_rows > 1")
+    unique = sparse_join(rows, materialize(contested.select("identity").distinct()), ["identity"], "left_anti")
+
+    repeated = firsts.where("first.n_rows > 1").select("first.identity")
+    if repeated.isEmpty():
+        return unique.select("row.*")
+    equal_rows = sparse_join(rows, repeated, ["identity"], "left_semi").groupBy("identity")
+    one_of_each = equal_rows.agg(F.min_by("row", F.to_json("row")).alias("row"))
+    return unique.select("row.*").union(one_of_each.select("row.*"))
 
 
 def fingerprint_links(fingerprints: DataFrame, rules: SimHashRules = SimHashRules()) -> DataFrame:

@@ -28,3 +28,9 @@ def shuffling(spark):
     large.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     large.conf.set(BROADCAST_LIMIT, -1)
     return large
+
+
+@pytest.fixture(params=["session", "shuffling"])
+def any_size(request):
+    """Each of the two sessions in turn, for results that must not depend on the plan."""
+    return request.getfixturevalue(request.param)

@@ -36,5 +36,21 @@ def with_clashing(rows: DataFrame, *names: str) -> DataFrame:
     return rows.withColumns({name: F.lit("mine") for name in (*names, "odd.name")})
 
 
+def texts_shuffled(result: DataFrame) -> int:
+    """Run a query and count the rows with a ``text``, at any depth, that its exchanges write."""
+
+    def written(plan) -> int:
+        if plan.nodeName() == "AdaptiveSparkPlan":
+            return written(plan.executedPlan())
+        if plan.nodeName().endswith("QueryStage"):
+            return written(plan.plan())
+        below = sum(written(plan.children().apply(number)) for number in range(plan.children().size()))
+        carries_text = plan.nodeName() == "Exchange" and "text:string" in plan.schema().catalogString()
+        return below + (plan.metrics().apply("shuffleRecordsWritten").value() if carries_text else 0)
+
+    result.collect()
+    return written(result._jdf.queryExecution().executedPlan())
+
+
 def tokenizer_file(name: str) -> Path:
     return Path(os.environ["TOKENIZER_DIR"], name)

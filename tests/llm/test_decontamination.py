@@ -58,11 +58,11 @@ def test_rare_seeds_miss_no_alignment_that_counts(shuffling):
     assert 20 < sum(row[1] for row in rows) < 60
 
 
-def test_edited_and_much_copied_items_are_found_and_odd_rows_stay(session):
+def test_edited_and_much_copied_items_are_found_and_odd_rows_stay(any_size):
     reworded = "Q: WHICH stream flows through the old capital, before it finally reaches the northern sea?"
     rows = [*enumerate(ODD_TEXTS), (1, reworded), *[(None, f"{prose(1, 20_000)}\n{QUESTION}")] * 3, (None, "clean")]
-    items = items_of(session, [(4, QUESTION), (3, QUESTION.lower()), (None, None), (5, ""), (6, "x")])
-    docs = with_clashing(identified(session, rows), "doc", "row", "score")
+    items = items_of(any_size, [(4, QUESTION), (3, QUESTION.lower()), (None, None), (5, ""), (6, "x")])
+    docs = with_clashing(identified(any_size, rows), "doc", "row", "score")
     found = find_contamination(docs, with_clashing(items, "words"))
     assert found.count() == len(rows)
     assert rows_of(found.where("contaminated").drop("contaminated")) == [

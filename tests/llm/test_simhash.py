@@ -91,10 +91,10 @@ def test_groups_equal_brute_force(shuffling):
     assert rows_of(groups) == [(number, code, lowest[number]) for number, code in enumerate(codes)]
 
 
-def test_one_row_of_each_group_stays_whatever_the_ids(session):
+def test_one_row_of_each_group_stays_whatever_the_ids(any_size):
     rows = [(5, "same text"), (5, "same text"), (None, "same text"), (5, "other words")]
     rows += [(None, "no id"), (9, ""), (8, None)]
-    docs = with_clashing(identified(session, rows), "identity", "row", "fingerprint")
+    docs = with_clashing(identified(any_size, rows), "identity", "row", "fingerprint")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert_rows(rows_of(kept, "doc_id", "text"), [(5, "same text"), (5, "other words"), (None, "no id"), (8, None)])
