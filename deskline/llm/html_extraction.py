@@ -25,6 +25,7 @@ _SENTENCE_ENDS = ".!?…。"
 _NOTICE = re.compile(r"©|all rights reserved|uses? cookies|privacy policy|terms of (?:use|service)", re.IGNORECASE)
 _LONGEST_NOTICE = 300
 _CAPACITY_UNITS = 100
+_OVERSAMPLING = 4
 # Where the markup puts a block, as the classifier's last three features.
 _IN_ARTICLE, _BESIDE_ARTICLE, _IN_FURNITURE, _UNMARKED = (1, 0, 0), (0, 1, 0), (0, 0, 1), (0, 0, 0)
 
@@ -53,7 +54,7 @@ class BlockWeights:
 def train_block_weights(
     pages: DataFrame, max_pages: int = 1000, prior_strength: float = 0.1, html_col: str = "html"
 ) -> BlockWeights:
-    """Fit the classifier to a crawl, on the ``max_pages`` pages with the lowest hashes.
+    """Fit the classifier to a crawl, on at most ``max_pages`` different pages: those with the lowest hashes.
 
     Pages whose markup names their article label their own blocks. Each block is shown once with its place in that
     markup and once without, which teaches the classifier to judge pages that have none. ``prior_strength`` is the
@@ -71,7 +72,7 @@ def train_block_weights(
                     labels += [place == _IN_ARTICLE] * 2
         return {"features": features, "is_content": labels}
 
-    sample = pages.select(text_of(html_col).alias("text")).orderBy(F.xxhash64("text")).limit(max_pages)
+    sample = lowest_hashes(pages.select(text_of(html_col).alias("text")), max_pages)
     labelled = flat_map_texts(sample, examples, "features array<double>, is_content boolean")
     counts = sorted(labelled.groupBy("features").agg(F.count_if("is_content"), F.count("*")).collect())
     if not counts:
@@ -110,6 +111,16 @@ def main_text(html: str, weights: BlockWeights = BlockWeights()) -> str:
     return " ".join(block.text for block, stays in zip(page.blocks, is_content) if stays)
 
 
+def lowest_hashes(texts: DataFrame, limit: int) -> DataFrame:
+    """At most ``limit`` distinct texts. Only a few times as many leave the tasks that read them.
+
+    A sort with a limit alone would send ``limit`` texts from every partition to a single task.
+    """
+    highest = _OVERSAMPLING * limit * 2**32 // max(texts.count(), 1)
+    digest = F.shiftrightunsigned(F.xxhash64("text"), 32)
+    return texts.where(digest <= highest).distinct().orderBy(digest, "text").limit(limit)
+
+
 def _labels(blocks: list[Block], places: list[tuple[int, int, int]], weights: BlockWeights) -> list[bool]:
     features = ((*_own_features(block), *place) for block, place in zip(blocks, places))
     leanings = [round(_CAPACITY_UNITS * sum(map(mul, values, vars(weights).values()))) for values in features]

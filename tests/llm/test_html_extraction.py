@@ -7,13 +7,14 @@ from itertools import product
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from deskline.llm import jobs
-from deskline.llm.html_extraction import BlockWeights, extract_main_text, main_text, train_block_weights
+from deskline.llm.html_extraction import BlockWeights, extract_main_text, lowest_hashes, main_text, train_block_weights
 from deskline.llm.min_cut import source_side
 from deskline.sources.tables import literal_rows
 from tests.comparing import assert_rows, rows_of
-from tests.llm.corpus import with_clashing
+from tests.llm.corpus import texts_shuffled, with_clashing
 
 ONE = "The council met on Tuesday to weigh the harbour plan, which has divided the town for the better part of a year."
 TWO = "Fishermen spoke for an hour, and the vote was put off until the engineers have measured the seabed once more."
@@ -84,6 +85,13 @@ def test_training_on_one_kind_of_site_does_not_spoil_the_others(session, sample_
     assert {layout: main_text(html, weights) for layout, html in LAYOUTS.items()} == dict.fromkeys(LAYOUTS, TEXT)
 
 
+def test_the_training_sample_is_thinned_before_it_is_gathered(shuffling):
+    texts = shuffling.range(0, 30_000, numPartitions=30).selectExpr("string(if(id % 3 = 0, 0, id)) AS text")
+    sample = lowest_hashes(texts, 50)
+    assert texts_shuffled(sample) < 300
+    assert rows_of(sample) == rows_of(texts.distinct().orderBy(F.shiftrightunsigned(F.xxhash64("text"), 32)).limit(50))
+
+
 def test_a_page_with_a_few_words_is_all_content():
     assert main_text(f"{MENU}<p>Closed today") == "Closed today"
 
