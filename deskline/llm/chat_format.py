@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskline.llm.expressions import let
-from deskline.llm.reply_trees import best_branches
+from deskline.llm.reply_trees import BRANCH, best_branches, flat_branches
 
 # The template's control strings. Each starts with '<' or '[' and holds neither again, so none can form across a seam.
 _BEGIN = "<s>"
@@ -20,36 +20,44 @@ _PIECE_CHARS = 1024
 
 def format_reply_trees(messages: DataFrame, per_tree: int | None = 1) -> DataFrame:
     """One formatted conversation for each of the :func:`best_branches`, by built-in functions alone."""
-    return format_conversations(best_branches(messages, per_tree), ["tree_id", "branch", "leaf_id", "branch_score"])
+    return format_conversations(best_branches(messages, per_tree), BRANCH)
+
+
+def format_flat_conversations(turns: DataFrame) -> DataFrame:
+    """One formatted conversation for each of the :func:`flat_branches`, with its ``conv_id`` as ``tree_id``."""
+    return format_conversations(flat_branches(turns), BRANCH)
 
 
 def format_conversations(turns: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Format the turns (a unique ``position``, ``role``, ``text``) of each key: ``n_turns``, ``text``, ``loss_spans``.
+    """Format the turns (``position``, ``role``, ``text``) of each key: ``n_turns``, ``text``, ``loss_spans``.
 
     The text is like ``<s>[SYS]...[/SYS][INST]...[/INST][RESP]...</s>``; any other role is written as
     ``[ROLE]name[/ROLE]...[/TURN]``. A null role or text counts as empty. ``loss_spans`` has the ``start`` (from 0) and
-    ``length`` in code points of each assistant text, escaped and without marks. Other columns are ignored. A
-    conversation's text is one value and must fit in a row.
+    ``length`` in code points of each assistant text, escaped and without marks. Turns of one position are ordered
+    by role and text, nulls last. Other columns are ignored. A conversation's text is one value and must fit in a row.
     """
+    key = [f"key_{number}" for number in range(len(keys))]
+    turns = turns.select(*keys, "position", "role", "text").toDF(*key, "position", "role", "text")
     role, body = F.coalesce("role", F.lit("")), escape(F.coalesce("text", F.lit("")))
     opener = F.coalesce(_lookup(role, _MARKS, _OPENERS), F.concat(F.lit(_ROLE), escape(role), F.lit(_ROLE_END)))
     closer = F.coalesce(_lookup(role, _MARKS, _CLOSERS), F.lit(_TURN_END))
-    parts = turns.select(F.struct(*keys), "position", role == _TRAINED_ROLE, opener, body, closer)
-    parts = parts.toDF("key", "position", "trained", "opener", "body", "closer")
+    number = F.row_number().over(Window.partitionBy(key).orderBy(*map(F.asc_nulls_last, ("position", "role", "text"))))
+    parts = turns.withColumn("position", number).select(*key, "position", role == _TRAINED_ROLE, opener, body, closer)
+    parts = parts.toDF(*key, "position", "trained", "opener", "body", "closer")
 
-    so_far = Window.partitionBy("key").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(key).orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
     end = len(_BEGIN) + F.sum(F.length("opener") + F.length("body") + F.length("closer")).over(so_far)
     span = F.struct((end - F.length("closer") - F.length("body")).alias("start"), F.length("body").alias("length"))
     turn = F.struct("position", F.concat("opener", "body", "closer").alias("text"))
     return (
-        parts.select("key", turn.alias("turn"), F.when(F.col("trained"), span).alias("span"))
-        .groupBy("key")
+        parts.select(*key, turn.alias("turn"), F.when(F.col("trained"), span).alias("span"))
+        .groupBy(key)
         .agg(
-            F.count("*").alias("n_turns"),
-            F.concat(F.lit(_BEGIN), F.array_join(F.sort_array(F.collect_list("turn"))["text"], "")).alias("text"),
-            F.sort_array(F.collect_list("span")).alias("loss_spans"),
+            F.count("*"),
+            F.concat(F.lit(_BEGIN), F.array_join(F.sort_array(F.collect_list("turn"))["text"], "")),
+            F.sort_array(F.collect_list("span")),
         )
-        .select("key.*", "n_turns", "text", "loss_spans")
+        .toDF(*keys, "n_turns", "text", "loss_spans")
     )
 
 

@@ -5,13 +5,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskline.llm.chat_format import format_reply_trees, read_loss_text, read_turns
+from deskline.llm.chat_format import format_flat_conversations, read_loss_text, read_turns
 from deskline.llm.decontamination import find_contamination
 from deskline.llm.html_extraction import extract_main_text, train_block_weights
 from deskline.llm.line_dedup import dedup_lines
 from deskline.llm.piece_coding import PieceModel, encode_texts
 from deskline.llm.quality import judge_quality
-from deskline.llm.reply_trees import turns_as_messages
 from deskline.llm.simhash import group_near_duplicates
 from deskline.llm.token_counts import ByteBpe, count_tokens
 from deskline.llm.toxicity import score_toxicity
@@ -105,7 +104,7 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     ``turns_sha256`` covers each turn's role and text, each followed by a line feed. ``loss_chars`` and ``loss_sha256``
     cover the text under the loss mask.
     """
-    formatted = format_reply_trees(turns_as_messages(turns))
+    formatted = format_flat_conversations(turns)
     text = F.col("text")
     read_back = formatted.withColumns({"turns": read_turns(text), "loss": read_loss_text(text, F.col("loss_spans"))})
     listed = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))

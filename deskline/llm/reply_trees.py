@@ -2,91 +2,110 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskline.workspace import materialize
 
+# The columns that name and rate one chosen path.
+BRANCH = ("tree_id", "branch", "leaf_id", "branch_score")
+_LAST_TURN = 2**63 - 1
 
-def best_branches(messages: DataFrame, per_tree: int | None = 1) -> DataFrame:
-    """The messages on the best ``per_tree`` root-to-leaf paths of each tree; with None, on all paths.
 
-    ``messages`` has ``tree_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``; other columns are
-    ignored. Returns ``tree_id``, ``branch`` (1 is the best), ``leaf_id``, ``branch_score`` (the mean of the known
-    scores), and for each message on the path its ``position`` from 0, ``role`` and ``text``. Branches without a score
-    come last; ties go to the longer branch and then to the lower leaf id.
+def best_paths(messages: DataFrame, per_tree: int | None = 1) -> DataFrame:
+    """The steps of the best ``per_tree`` root-to-leaf paths of each tree; with None, of all paths. No text is read.
+
+    ``messages`` has ``tree_id``, ``message_id``, ``parent_id`` and ``score``; other columns are ignored. Returns
+    ``tree_id``, ``branch`` (1 is the best), ``leaf_id``, ``branch_score`` (the mean of the known scores), and for each
+    message on the path its ``position`` from 0 and ``message_id``. Branches without a score come last; ties go to the
+    longer branch and then to the lower leaf id.
 
     A message whose parent is null or absent from its tree is a root. A null ``tree_id`` is a tree like any other. Rows
-    without a ``message_id`` are ignored, and of rows with one id the least by parent, role, text and score counts.
-    Messages on or below a cycle of replies reach no root and are left out.
+    without a ``message_id`` are ignored, and of rows with one id the least by parent and score counts. Messages on or
+    below a cycle of replies reach no root and are left out.
 
     No step gathers a tree: joins are by message, and the ranking keeps only ``per_tree`` rows per tree and task.
     """
-    content = F.min(F.struct("parent_id", "role", "text", "score")).alias("content")
-    distinct = messages.where(F.col("message_id").isNotNull()).groupBy("tree_id", "message_id").agg(content)
-    nodes = materialize(
-        distinct.selectExpr(
-            "struct(tree_id, message_id AS id) AS node",
-            "struct(tree_id, content.parent_id AS id) AS parent",
-            "content.*",
-        )
-    )
-    links = nodes.where("parent_id IS NOT NULL").select("node", "parent")
+    parent = "struct(node.tree_id, parent_id AS id) AS parent"
+    nodes = materialize(_distinct_messages(messages).selectExpr("node", parent, "score"))
+    links = nodes.where("parent.id IS NOT NULL").select("node", "parent")
     links = materialize(links.join(nodes.selectExpr("node AS parent"), "parent", "left_semi"))
     leaves = nodes.select("node").join(links.selectExpr("parent AS node").distinct(), "node", "left_anti")
     paths = _ancestries(leaves, links)
 
-    steps = paths.join(nodes.select("node", "score"), "node").join(links, "node", "left")
-    branches = steps.groupBy("leaf").agg(
-        F.avg(F.col("score").try_cast("decimal(28, 10)")).alias("branch_score"),
-        F.count("*").alias("length"),
-        F.bool_or(F.col("parent").isNull()).alias("has_root"),
-    )
+    mean_score = F.avg(F.col("score").try_cast("decimal(28, 10)")).alias("branch_score")
+    branches = paths.join(nodes, "node").groupBy("leaf").agg(mean_score, F.count("*").alias("length"))
     best_first = Window.partitionBy("leaf.tree_id").orderBy(F.desc("branch_score"), F.desc("length"), "leaf.id")
-    ranked = branches.where("has_root").withColumn("branch", F.row_number().over(best_first))
+    ranked = branches.withColumn("branch", F.row_number().over(best_first))
     chosen = ranked if per_tree is None else ranked.where(F.col("branch") <= per_tree)
-    return (
-        paths.join(chosen, "leaf")
-        .join(nodes, "node")
-        .selectExpr(
-            "leaf.tree_id",
-            "branch",
-            "leaf.id AS leaf_id",
-            "double(branch_score) AS branch_score",
-            "length - 1 - distance AS position",
-            "role",
-            "text",
-        )
+    return paths.join(chosen, "leaf").selectExpr(
+        "leaf.tree_id",
+        "branch",
+        "leaf.id AS leaf_id",
+        "double(branch_score) AS branch_score",
+        "length - 1 - distance AS position",
+        "node.id AS message_id",
     )
 
 
-def turns_as_messages(turns: DataFrame) -> DataFrame:
-    """Flat conversations (``conv_id``, ``turn``, ``role``, ``text``) as trees in which each row answers the one before.
+def best_branches(messages: DataFrame, per_tree: int | None = 1) -> DataFrame:
+    """The :func:`best_paths`, with each message's ``role`` and ``text`` in place of its id.
 
-    Every row stays, repeated ones too. Null turns come last, and rows of one turn are ordered by role and text.
+    Of rows that are equal in id, parent and score, the least by role and text counts. Texts are shuffled once.
     """
-    in_order = Window.partitionBy("conv_id").orderBy(*map(F.asc_nulls_last, ("turn", "role", "text")))
-    numbered = turns.select("conv_id", F.row_number().over(in_order).alias("message_id"), "role", "text")
-    return numbered.selectExpr(
-        "conv_id AS tree_id", "message_id", "nullif(message_id - 1, 0) AS parent_id", "role", "text", "0 AS score"
-    )
+    steps = best_paths(messages, per_tree).withColumn("node", _node())
+    return steps.join(_distinct_messages(messages, "role", "text"), "node").select(*BRANCH, "position", "role", "text")
+
+
+def flat_branches(turns: DataFrame) -> DataFrame:
+    """Flat conversations (``conv_id``, ``turn``, ``role``, ``text``) as branches: each turn answers the one before.
+
+    Returns the columns of :func:`best_branches`. Every row stays, repeated ones too: rows of one turn share a position,
+    and null turns come last. As each tree is a single conversation, its texts are shuffled straight to the task that
+    will format it, and meet their path there.
+    """
+    message_id = f"coalesce(bigint(turn), {_LAST_TURN}) AS message_id"
+    rows = turns.selectExpr("conv_id AS tree_id", message_id, "struct(role, text) AS content")
+    before = F.lag("message_id").over(Window.partitionBy("tree_id").orderBy("message_id"))
+    chains = rows.select("tree_id", "message_id", before.alias("parent_id"), F.lit(0).alias("score"))
+    paths = best_paths(chains.where("parent_id IS DISTINCT FROM message_id"))
+
+    steps = paths.selectExpr("tree_id", "message_id", "struct(branch, leaf_id, branch_score, position) AS step")
+    together = rows.unionByName(steps, allowMissingColumns=True).repartition("tree_id")
+    placed = together.withColumn("step", F.max("step").over(Window.partitionBy("tree_id", "message_id")))
+    return placed.where("content IS NOT NULL").select("tree_id", "step.*", "content.*")
+
+
+def _node() -> Column:
+    """A message's join key. Within a struct, a null tree id equals itself."""
+    return F.struct("tree_id", F.col("message_id").alias("id"))
+
+
+def _distinct_messages(messages: DataFrame, *contents: str) -> DataFrame:
+    """One row per ``node``, with its ``parent_id``, ``score`` and the given columns."""
+    least = F.min(F.struct("parent_id", "score", *contents)).alias("least")
+    named = messages.where("message_id IS NOT NULL").select(_node().alias("node"), "parent_id", "score", *contents)
+    return named.groupBy("node").agg(least).select("node", "least.*")
 
 
 def _ancestries(leaves: DataFrame, links: DataFrame) -> DataFrame:
-    """Each ``leaf`` with itself and every ancestor as ``node``, and the ``distance`` between them.
+    """Each ``leaf`` that has a root, with itself and every ancestor as ``node``, and the ``distance`` between them.
 
     Each pass follows jumps twice as long as the last, made by joining the jumps with themselves, so the number of
     passes is the logarithm of the depth. In a forest fewer nodes have a jump each time; once that stops, only
-    cycles are left.
+    nodes on or below a cycle are left.
     """
-    known = [materialize(leaves.selectExpr("node AS origin", "node", "0L AS distance", "false AS is_jump"))]
-    jumps = links.selectExpr("node AS origin", "parent AS node", "1L AS distance", "true AS is_jump")
-    n_before, n_jumps = None, jumps.count()
+    known = [materialize(leaves.selectExpr("node.id AS origin", "node", "0L AS distance", "false AS is_jump"))]
+    jumps = links.selectExpr("node.id AS origin", "parent AS node", "1L AS distance", "true AS is_jump")
+    origin = "struct(node.tree_id, origin AS id)"
+    n_before, n_jumps, stride = None, jumps.count(), 1
     while n_jumps not in (0, n_before):
-        onward = jumps.selectExpr("origin AS node", "node AS target", "distance AS stride")
+        onward = jumps.selectExpr(f"{origin} AS node", "node.id AS target")
         moved = reduce(DataFrame.union, known, jumps).join(onward, "node")
-        moved = materialize(moved.selectExpr("origin", "target AS node", "distance + stride AS distance", "is_jump"))
+        target = "struct(node.tree_id, target AS id) AS node"
+        moved = materialize(moved.selectExpr("origin", target, f"distance + {stride} AS distance", "is_jump"))
         known.append(moved.where("NOT is_jump"))
         jumps = moved.where("is_jump")
-        n_before, n_jumps = n_jumps, jumps.count()
-    return reduce(DataFrame.union, known).selectExpr("origin AS leaf", "node", "distance")
+        n_before, n_jumps, stride = n_jumps, jumps.count(), 2 * stride
+    paths = reduce(DataFrame.union, known).selectExpr(f"{origin} AS leaf", "node", "distance")
+    return paths.join(jumps.selectExpr(f"{origin} AS leaf"), "leaf", "left_anti") if n_jumps else paths

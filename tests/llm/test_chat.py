@@ -12,7 +12,7 @@ from deskline.llm.jobs import conversation_digests
 from deskline.llm.reply_trees import best_branches
 from deskline.sources.tables import literal_rows
 from tests.comparing import assert_rows, plan_of, rows_of
-from tests.llm.corpus import with_clashing
+from tests.llm.corpus import texts_shuffled, with_clashing
 
 MESSAGES = "tree_id long, message_id long, parent_id long, role string, text string, score double"
 CONTROLS = ["<s>", "</s>", "[INST]", "[/INST]", "[RESP]", "[ROLE]", "[/ROLE]", "[/TURN]"]
@@ -33,6 +33,7 @@ def test_all_paths_are_listed_and_ranked_as_by_a_plain_walk(shuffling):
         expected += [(tree, rank, *step) for rank, path in enumerate(paths, 1) for step in enumerate(map(str, path))]
     branches = best_branches(literal_rows(shuffling, rows, MESSAGES), per_tree=None)
     assert_rows(rows_of(branches, "tree_id", "branch", "position", "text"), expected)
+    assert texts_shuffled(branches) == len(rows)
 
 
 def test_the_best_branch_is_formatted_and_broken_trees_have_defined_results(session):
@@ -88,3 +89,5 @@ def test_flat_conversations_keep_every_row_and_need_no_python(session):
         (None, 6, hashlib.sha256(listed.encode()).hexdigest(), 2, hashlib.sha256(b"aa").hexdigest())
     ]
     assert not re.search("Python|Arrow|Pandas", plan_of(digests))
+    # One exchange carries each row once, and each turn's step of the path.
+    assert texts_shuffled(digests) == len(rows) + len({turn for turn, _, _ in ordered})
