@@ -1,7 +1,8 @@
 """Which calls each report holds. The three selections are independent, so a leg may be in several."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,29 +15,29 @@ from deskline.calls.agents import (
     with_agents,
     with_roster_facts,
 )
-from deskline.calls.layouts import ReportLayout, present
-from deskline.calls.legs import EPOCHS, clean_records, with_timing
+from deskline.calls.layouts import ReportLayout, mapped_sources, present
+from deskline.calls.legs import EPOCHS, clean_records, scan_once, with_timing
 from deskline.functions.calls import is_menu_device, is_outside_number
 from deskline.settings import CALL_RULES, CallRules
+from deskline.sources.reports import QUARANTINE
 from deskline.sources.roster import ROSTER_KEY_COLUMNS, read_roster
 from deskline.sources.tables import read_table
+from deskline.workspace import run_together
 
 REPORT_KINDS = ("ivr", "inbound", "outbound")
 
-NEEDED_COLUMNS = {
-    "call_records": (
-        "source_file",
-        "cdrrecordtype",
-        *EPOCHS,
-        "callingpartynumber",
-        "originalcalledpartynumber",
-        "finalcalledpartynumber",
-        "finalcalledpartynumberpartition",
-        "origdevicename",
-        "destdevicename",
-    ),
-    "agent_roster": ROSTER_KEY_COLUMNS,
-}
+# The fields by which the reports select, time, label and order calls. A layout may show others as well.
+_DECIDING_FIELDS = (
+    "cdrrecordtype",
+    *EPOCHS,
+    "callingpartynumber",
+    "originalcalledpartynumber",
+    "finalcalledpartynumber",
+    "finalcalledpartynumberpartition",
+    "origdevicename",
+    "destdevicename",
+)
+NEEDED_COLUMNS = {"call_records": ("source_file", *_DECIDING_FIELDS), "agent_roster": ROSTER_KEY_COLUMNS}
 
 
 @dataclass(frozen=True)
@@ -104,6 +105,16 @@ class CallCentre:
         return self.legs.where(is_outside_number(party, self.rules)).withColumn("number", party)
 
 
+def reports_from_one_scan(
+    raw_records: DataFrame, roster: DataFrame, layouts: Sequence[ReportLayout]
+) -> dict[str, DataFrame]:
+    """The rows of each report and of the quarantine, by title. They share a table of just the fields that they use."""
+    records, quarantine = scan_once(raw_records, {*_DECIDING_FIELDS, *mapped_sources(layouts)})
+    centre = CallCentre(records, roster)
+    reports = run_together(records.sparkSession, [partial(centre.report, layout) for layout in layouts])
+    return {layout.title: rows for layout, rows in zip(layouts, reports)} | {QUARANTINE: quarantine}
+
+
 def admission_rules(rules: CallRules) -> dict[str, dict[str, Column]]:
     """Per report, the tests that a leg with roster facts must pass, in order, named by their failure."""
     from_outside = is_outside_number(F.col("callingpartynumber"), rules)

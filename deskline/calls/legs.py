@@ -1,6 +1,6 @@
 """From raw, all-text call records to typed call legs and the enriched table behind the reports."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,6 +54,7 @@ ENRICHED_COLUMNS = (
     "lastredirectdnpartition",
     "duration",
 )
+_REPORT_FIELDS = frozenset({"source_file", "file_path", "pkid", "cdrrecordtype", *CALL_ID.values(), *ENRICHED_COLUMNS})
 
 
 def is_type_row() -> Column:
@@ -80,7 +81,7 @@ def filed_in_year(records: DataFrame, year: int) -> DataFrame:
 
 def report_fields(records: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """Narrow raw records to the fields that identify them and that the reports are made from."""
-    kept = {"source_file", "file_path", "pkid", "cdrrecordtype", *CALL_ID.values(), *ENRICHED_COLUMNS, *also}
+    kept = _REPORT_FIELDS.union(also)
     return select_columns(records, [name for name in records.columns if name in kept])
 
 
@@ -89,14 +90,15 @@ def quarantined_records(records: DataFrame) -> DataFrame:
     return records.where(~is_type_row() & ~has_valid_epochs()).withColumn("bad_columns", bad_epochs())
 
 
-def scan_once(records: DataFrame, also: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
-    """Read raw records a single time, for several reports: their ``report_fields``, and the quarantine.
+def scan_once(records: DataFrame, fields: Collection[str] = _REPORT_FIELDS) -> tuple[DataFrame, DataFrame]:
+    """Read raw records a single time, for several reports: those of ``fields`` that they have, and the quarantine.
 
     Only a record that cannot be timed takes all its fields along, so the shared table stays narrow.
     """
     whole_record = F.when(~has_valid_epochs(), F.to_json(F.struct("*")))
     marked = without_type_rows(records).withColumn("rejected", whole_record)
-    shared = materialize(report_fields(marked, also=[*also, "rejected"]))
+    kept = [name for name in records.columns if name in fields]
+    shared = materialize(select_columns(marked, [*kept, "rejected"]))
     rejected = shared.where(F.isnotnull("rejected")).select(F.inline(F.array(F.from_json("rejected", records.schema))))
     return shared.drop("rejected"), rejected.withColumn("bad_columns", bad_epochs())
 

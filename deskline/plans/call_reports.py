@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskline.calls import legs
-from deskline.calls.centre import CallCentre
+from deskline.calls.centre import CallCentre, reports_from_one_scan
 from deskline.calls.layouts import (
     INBOUND,
     IVR,
@@ -16,11 +16,11 @@ from deskline.calls.layouts import (
     ReportLayout,
     load_layout,
     load_layouts,
-    mapped_sources,
 )
 from deskline.operators.joins import union_by_name
 from deskline.operators.projection import plain_name, with_plain_names
 from deskline.plans.call_intake import yearly_store
+from deskline.session import compiled_wide_scan
 from deskline.settings import DEFAULT_AS_OF
 from deskline.sources.call_files import read_call_files
 from deskline.sources.column_files import read_column_list
@@ -59,7 +59,8 @@ def cdr_enrich(
     enriched = legs.enrich(legs.with_timing(legs.clean_records(legs.report_fields(records, columns), strict)), columns)
     if not strict:
         reports = ReportFolder(spark, f"{output_folder(spark, output_dir)}/enrichment")
-        reports.write(QUARANTINE, legs.quarantined_records(records))
+        with compiled_wide_scan(records):
+            reports.write(QUARANTINE, legs.quarantined_records(records))
     return enriched
 
 
@@ -156,9 +157,7 @@ def _publish_bundle(
 ) -> DataFrame:
     spark = raw_records.sparkSession
     roster, layouts = load_roster(spark, roster_path), load_layouts(spark, mapping_dir)
-    records, quarantine = legs.scan_once(raw_records, also=mapped_sources(layouts))
-    centre = CallCentre(records, roster)
-    contents = {layout.title: centre.report(layout) for layout in layouts} | {QUARANTINE: quarantine}
+    contents = reports_from_one_scan(raw_records, roster, layouts)
 
     run = _bundle_folder(spark, output_dir).start_run(as_of)
     run_together(spark, [partial(run.write, name, rows, as_of) for name, rows in contents.items()])

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deskline.calls import legs
 from deskline.calls.centre import NEEDED_COLUMNS as CALL_COLUMNS
-from deskline.calls.centre import CallCentre
-from deskline.calls.layouts import STANDARD_LAYOUTS, load_layouts, mapped_sources
+from deskline.calls.centre import reports_from_one_scan
+from deskline.calls.layouts import STANDARD_LAYOUTS, load_layouts
+from deskline.session import compiled_wide_scan
 from deskline.settings import DEFAULT_AS_OF
 from deskline.sources.reports import QUARANTINE, Receipt, ReportFolder
 from deskline.sources.roster import load_roster
@@ -51,9 +52,8 @@ def publish_reports(
     due = [title for title in (QUARANTINE, *[layout.title for layout in layouts]) if not run.receipt(title)]
     if due:
         of_the_year = legs.filed_in_year(read_table(spark, data_dir, "call_records"), as_of.year)
-        records, quarantine = legs.scan_once(of_the_year, also=mapped_sources(layouts))
-        centre = CallCentre(records, roster)
-        contents = {layout.title: centre.report(layout) for layout in layouts} | {QUARANTINE: quarantine}
+        with compiled_wide_scan(of_the_year):
+            contents = reports_from_one_scan(of_the_year, roster, layouts)
         run_together(spark, [partial(run.write, title, contents[title], as_of) for title in due])
     yield from (run.receipt(layout.title) for layout in layouts)
 

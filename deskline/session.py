@@ -1,9 +1,9 @@
 """A Spark session with the settings that suit these jobs. The jobs also run on any other session."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -16,6 +16,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+# Room for the columns that a job adds to a wide table, and for maps, which count as two.
+_SPARE_FIELDS = 8
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -38,3 +40,12 @@ def overridden(spark: SparkSession, setting: str, value: str | int) -> Iterator[
             spark.conf.unset(setting)
         else:
             spark.conf.set(setting, before)
+
+
+def compiled_wide_scan(rows: DataFrame) -> AbstractContextManager[None]:
+    """Within a block, compile whole stages for Parquet tables about as wide as ``rows``.
+
+    Beyond its limit of 100 columns, Spark copies every field of every record before it tests or drops any.
+    """
+    spark, setting = rows.sparkSession, "spark.sql.codegen.maxFields"
+    return overridden(spark, setting, max(int(spark.conf.get(setting)), len(rows.columns) + _SPARE_FIELDS))

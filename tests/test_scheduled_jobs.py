@@ -81,6 +81,8 @@ def test_the_call_reports_share_one_scan_and_take_a_sheet_and_mappings(spark, da
     daily.daily_run(spark, data, str(tmp_path), TODAY, roster_path=f"{folder}/roster.csv", mapping_dir=folder)
     assert rows_of(daily.read_run(spark, str(tmp_path), TODAY)["LLAM ENTRANTES"], "`Línea`") == [("30101",)]
     assert inputs and not any("call_records" in path for path in inputs)
+    shared = spark.read.parquet(*(path for path in inputs if "/stage-" in path), mergeSchema=True).columns
+    assert "huntpilotdn" in shared and "pkid" not in shared
 
 
 def test_missing_tables_and_columns_stop_the_run_before_it_writes(spark, tmp_path):
