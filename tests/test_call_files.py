@@ -210,6 +210,17 @@ def test_the_store_and_the_sheet_give_the_bundle_of_the_files(spark, tmp_path):
         call_reports.read_bundle(spark, out)
 
 
+def test_a_bad_mapping_leaves_the_last_bundle_on_offer(spark, tmp_path):
+    files_dir, out = write_tree(tmp_path / "files", {"2024/a": call_file(menu_call())}), str(tmp_path / "out")
+    sources = {"inbound": "pkid", "outbound": "pkid", "ivr": "no_such_field"}
+    sheets = {f"{kind}.csv": f"source,label\n{source},Id\n" for kind, source in sources.items()}
+    folder = write_tree(tmp_path / "in", sheets | {"roster.csv": "NOMBRE JABBER,Anexo,NOMBRE DE AGENTE\nCSF1,1,Eva\n"})
+    call_reports.write_bundle(spark, files_dir, f"{folder}/roster.csv", out)
+    with pytest.raises(ValueError, match="no_such_field"):
+        call_reports.write_bundle(spark, files_dir, f"{folder}/roster.csv", out, mapping_dir=folder)
+    assert [rows.count() for rows in call_reports.read_bundle(spark, out).values()] == [0, 0, 1]
+
+
 def test_restating_replaces_only_changed_days_and_survives_a_stop(spark, tables, tmp_path, monkeypatch):
     def on_day(days: int, pkid: str) -> dict:
         return menu_call(*[T + days * 86400 + seconds for seconds in (0, 5, 65)], pkid=pkid)
