@@ -9,6 +9,8 @@ from deskline.calls.audits import filing_day
 from deskline.calls.legs import EPOCHS, bad_epochs, has_valid_epochs, without_type_rows
 from deskline.functions.text import all_matches, is_blank
 from deskline.operators.joins import broadcast_if_small
+from deskline.operators.sparse_join import sparse_join
+from deskline.session import unsorted_writes
 from deskline.sources.call_files import parse_call_files
 from deskline.sources.file_tree import LISTING_SCHEMA
 from deskline.sources.schemas import RECORD_COLUMNS
@@ -18,6 +20,7 @@ from deskline.workspace import materialize, run_together
 STORED, FROM_FILE = "stored", "file"
 
 _FINGERPRINT = f"xxhash64({', '.join(RECORD_COLUMNS)})"
+_STORED_COLUMNS = ("source_file", *RECORD_COLUMNS, "fingerprint", "origin", "period")
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
@@ -84,26 +87,26 @@ class RecordStore:
     def merge(self, records: DataFrame, origin: str) -> None:
         """Add new records and let re-sent ones replace their earlier versions, as one change.
 
-        Rivals are found from a few columns of the store, and only periods that lose a record are
-        rewritten. Merging the same records again changes nothing.
+        Rivals are found from a few columns of the store, and only periods that lose a record are rewritten, by the
+        tasks that read them. Merging the same records again changes nothing.
         """
-        arrivals = _best_versions(self._stamped(records.where(_is_mergeable()), origin))
+        sole, repeated = _split_off_repeats(self._stamped(records.where(_is_mergeable()), origin))
         if not self.records.exists:
-            self.records.append(arrivals)
+            self._replace([], sole, _best_versions(repeated))
             return
 
-        arrivals = materialize(arrivals)
-        challengers = arrivals.select("pkid", F.struct(*_precedence()).alias("challenger"))
-        contests = materialize(
-            self.records.read()
-            .join(broadcast_if_small(challengers), "pkid")
-            .select("pkid", "period", (F.col("challenger") > F.struct(*_precedence())).alias("replaced"))
-        )
+        arrivals = materialize(sole.unionByName(_best_versions(repeated)))
+        contests = materialize(_contests(self.records.read(), arrivals))
         replaced, outdated = contests.where("replaced"), contests.where("NOT replaced")
         periods = self.records.partitions_of(replaced)
-        kept = self.records.read(periods).join(broadcast_if_small(replaced), "pkid", "left_anti")
-        added = arrivals.join(broadcast_if_small(outdated), "pkid", "left_anti").hint("rebalance", "period")
-        self.records.replace(periods, kept.unionByName(added), regroup=False)
+        kept = sparse_join(self.records.read(periods), replaced, ["pkid"], "left_anti")
+        self._replace(periods, kept, sparse_join(arrivals, outdated, ["pkid"], "left_anti"))
+
+    def _replace(self, periods: list[int], in_place: DataFrame, scattered: DataFrame) -> None:
+        """Empty ``periods`` and store both sets of records. Only the ``scattered`` ones are gathered by period."""
+        rows = in_place.unionByName(scattered.hint("rebalance", "period")).select(*_STORED_COLUMNS)
+        with unsorted_writes(rows.sparkSession):
+            self.records.replace(periods, rows, regroup=False)
 
     def _stamped(self, records: DataFrame, origin: str) -> DataFrame:
         filed = F.zeroifnull(F.unix_date(filing_day(F.col("source_file"))))
@@ -129,6 +132,30 @@ def _precedence() -> list[Column]:
     ]
 
 
+def _contests(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The ``pkid`` and ``period`` of each stored record that has arrived again, and whether it is ``replaced``."""
+    arrived = materialize(_with_id_hash(arrivals).select("id_hash"))
+    rivals = sparse_join(_with_id_hash(stored), arrived, ["id_hash"], "left_semi")
+    challengers = arrivals.select("pkid", F.struct(*_precedence()).alias("challenger"))
+    # These few columns hold most of a record's bytes, so Spark would underrate their size and broadcast them.
+    paired = rivals.join(challengers.hint("merge"), "pkid")
+    return paired.select("pkid", "period", (F.col("challenger") > F.struct(*_precedence())).alias("replaced"))
+
+
+def _with_id_hash(records: DataFrame) -> DataFrame:
+    return records.withColumn("id_hash", F.xxhash64("pkid"))
+
+
+def _split_off_repeats(versions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The records that are the sole version of their id, and the others. Only hashes of the ids are shuffled.
+
+    Different ids with the same hash end up among the others, where they are compared in full.
+    """
+    hashed = _with_id_hash(versions)
+    repeats = materialize(hashed.groupBy("id_hash").count().where("count > 1").select("id_hash"))
+    return tuple(sparse_join(hashed, repeats, ["id_hash"], how).drop("id_hash") for how in ("left_anti", "left_semi"))
+
+
 def _best_versions(versions: DataFrame) -> DataFrame:
     """Each task keeps only its own best version before the shuffle, so a mass of copies never meets."""
     best_first = Window.partitionBy("pkid").orderBy(*map(F.desc_nulls_last, _precedence()))

@@ -1,52 +1,5 @@
 """Joining documents with decisions about some of them, without shuffling the texts of the others."""
 
-from collections.abc import Sequence
-from functools import reduce
-from typing import Literal
+from deskline.operators.sparse_join import sparse_join
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from deskline.operators.joins import fits_broadcast
-from deskline.workspace import materialize
-
-# A key sets three of a cell's 64 bits. With 4 keys to a cell about 1% of all other keys pass, and with 32 about half.
-_BITS_PER_KEY = 3
-_KEYS_PER_CELL, _MOST_KEYS_PER_CELL = 4, 32
-
-
-def sparse_join(
-    rows: DataFrame,
-    decisions: DataFrame,
-    keys: Sequence[str],
-    how: Literal["inner", "left_semi", "left_anti"] = "inner",
-    max_cells: int = 1 << 21,
-) -> DataFrame:
-    """The result of ``rows.join(decisions, keys, how)``, for wide rows and a stored table with keys of the same types.
-
-    Small decisions are broadcast. Of larger ones, only a Bloom filter is: a table of at most ``max_cells`` pairs of
-    longs. Rows that fail it have no partner and are settled in the task that reads them, and the others are joined
-    exactly, by a shuffle. An anti join then reads ``rows`` twice. A filter that would be too full to help is left out.
-    """
-    keys = list(keys)
-    if fits_broadcast(decisions):
-        return rows.join(F.broadcast(decisions), keys, how)
-    n_keys = decisions.count()
-    if n_keys > max_cells * _MOST_KEYS_PER_CELL:
-        return rows.join(decisions, keys, how)
-
-    cell, mask = _cell_and_mask(F.xxhash64(*keys), min(n_keys // _KEYS_PER_CELL + 1, max_cells))
-    cells = materialize(decisions.groupBy(cell.alias("filter_cell")).agg(F.bit_or(mask).alias("filter_bits")))
-    passes = (cell == cells["filter_cell"]) & (cells["filter_bits"].bitwiseAND(mask) == mask)
-    joined = rows.join(F.broadcast(cells), passes, "left_semi").join(decisions, keys, how)
-    if how == "left_anti":
-        return joined.unionByName(rows.join(F.broadcast(cells), passes, "left_anti"))
-    return joined
-
-
-def _cell_and_mask(digest: Column, n_cells: int) -> tuple[Column, Column]:
-    """The low bits of a hash choose the bits within a cell, six for each, and the rest chooses the cell."""
-    places = (F.shiftright(digest, 6 * number).bitwiseAND(63).cast("int") for number in range(_BITS_PER_KEY))
-    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
-    cell = F.shiftrightunsigned(digest, 6 * _BITS_PER_KEY) % n_cells
-    return cell, reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)
+__all__ = ["sparse_join"]

@@ -18,6 +18,8 @@ RECOMMENDED_SETTINGS = {
 }
 # Room for the columns that a job adds to a wide table, and for maps, which count as two.
 _SPARE_FIELDS = 8
+# Each open Parquet file keeps its dictionaries and unfinished pages in memory.
+_OPEN_FILES_PER_TASK = 24
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -49,3 +51,11 @@ def compiled_wide_scan(rows: DataFrame) -> AbstractContextManager[None]:
     """
     spark, setting = rows.sparkSession, "spark.sql.codegen.maxFields"
     return overridden(spark, setting, max(int(spark.conf.get(setting)), len(rows.columns) + _SPARE_FIELDS))
+
+
+def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within a block, a task keeps a file open for each partition of a table, and sorts only if it meets too many.
+
+    Otherwise it first sorts all its rows by partition, which spills wide rows at several times their stored size.
+    """
+    return overridden(spark, "spark.sql.maxConcurrentOutputFileWriters", _OPEN_FILES_PER_TASK)
