@@ -73,6 +73,14 @@ def test_a_merge_moves_only_repeated_and_new_records_even_without_broadcasts(spa
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
 
 
+def test_restating_moves_only_repeated_and_new_records(spark, inputs, whole_records):
+    assert rows_of(call_intake.restate_call_reports(spark, *inputs)) == [
+        ("IVR", date(2024, 3, 4), N_STORED, N_STORED, 1, 1),
+        ("IVR", date(2024, 3, 5), 0, 1, 1, 0),
+    ]
+    assert 0 < whole_records["shuffled"] < 20 and whole_records["sorted"] == 0
+
+
 def test_a_task_may_meet_more_periods_than_it_keeps_files_open(spark, tables, tmp_path):
     days = [date(1970, 1, 1) + timedelta(number % 30) for number in range(60)]
     records = [menu_call(pkid=str(number), source_file=f"{day:%Y/%m/%d}/a") for number, day in enumerate(days)]
