@@ -1,12 +1,19 @@
 """The published call reports as one table divided by day, and their correction when records arrive late."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from dataclasses import replace
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskline.calls.centre import CallCentre
 from deskline.calls.layouts import STANDARD_LAYOUTS, ReportLayout
+from deskline.calls.store import MergeOutcome
 from deskline.operators.joins import union_by_name
 from deskline.operators.projection import apply_mapping, plain_name, with_plain_names
+from deskline.operators.sparse_join import sparse_join
+from deskline.session import unsorted_writes
 from deskline.sources.versioned import VersionedTable
 from deskline.workspace import materialize
 
@@ -27,27 +34,61 @@ class PublishedReports:
     def publish(self, centre: CallCentre) -> None:
         self.table.overwrite(_report_rows(centre))
 
-    def restate(self, centre: CallCentre) -> DataFrame:
+    def restate(self, centre: CallCentre, merged: MergeOutcome | None = None) -> DataFrame:
         """Make the reports equal those of ``centre``, and count the rows before, after, added and withdrawn.
 
-        Checksums tell which days differ, whatever the cause, without shuffling any rows. Only those days are compared
-        row by row and replaced.
+        Only days whose rows change are replaced. ``merged`` is what the last merge did to the records. It spares
+        shuffling the rows that stay, and never changes the result.
         """
-        due, published = _report_rows(centre), self.table.read()
-        checksum = F.sum(F.xxhash64(F.to_json(F.struct(*due.columns))).cast("decimal(20)") * F.col("sign"))
-        differing = _signed(due, published).groupBy("call_day").agg(checksum.alias("checksum")).where("checksum != 0")
-        days = self.table.partitions_of(differing)
-        outdated = self.table.read(days)
-        if days:
-            self.table.replace(days, due.where(F.col("call_day").isin(days)))
-
-        gained = F.sum("sign")
-        changes = _signed(self.table.read(days), outdated).groupBy(*due.columns).agg(
-            F.greatest(gained, F.lit(0)).alias("n_added"), F.greatest(-gained, F.lit(0)).alias("n_withdrawn")
-        )
+        published, changes = self.table.read(), self._changes(centre, merged)
+        if days := self.table.partitions_of(changes):
+            self._apply(changes, days)
+
+        gained, zero = F.col("gained"), F.lit(0)
+        moved = changes.withColumns({"n_added": F.greatest(gained, zero), "n_withdrawn": F.greatest(-gained, zero)})
         before, after = published.withColumn("n_before", F.lit(1)), self.table.read().withColumn("n_after", F.lit(1))
         sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("n_before", "n_after", "n_added", "n_withdrawn")]
-        return materialize(union_by_name([before, after, changes]).groupBy(*_KEY).agg(*sums))
+        return materialize(union_by_name([before, after, moved]).groupBy(*_KEY).agg(*sums))
+
+    def _changes(self, centre: CallCentre, merged: MergeOutcome | None) -> DataFrame:
+        """Each row that is due more or less often than it is published, with the number of copies ``gained``.
+
+        The merged records give the changes to expect. Checksums over all rows tell on which days anything else has
+        changed, as after a stop or with a corrected roster. Those days are compared row by row.
+        """
+        due = _report_rows(centre)
+        difference = _signed(due, self.table.read())
+        expected = difference.limit(0)
+        if merged:
+            added, withdrawn = (_report_rows(replace(centre, records=records)) for records in merged)
+            expected = materialize(_netted(_signed(added, withdrawn)))
+
+        rest = difference.unionByName(expected.withColumn("gained", -F.col("gained")))
+        checksum = F.sum(_row_hash(due.columns).cast("decimal(20)") * F.col("gained")).alias("checksum")
+        days = self.table.partitions_of(rest.groupBy("call_day").agg(checksum).where("checksum != 0"))
+        if not days:
+            return expected
+        unexplained = F.col("call_day").isin(days)
+        compared = materialize(_netted(_signed(due.where(unexplained), self.table.read(days))))
+        return compared.unionByName(expected.where(~unexplained))
+
+    def _apply(self, changes: DataFrame, days: list[date]) -> None:
+        """Replace ``days`` by their rows after ``changes``. Rows that stay are written by the task that reads them.
+
+        Hashes only pick the rows that may lose a copy; those are then compared in full.
+        """
+        stored = self.table.read(days)
+        row_hash = _row_hash(stored.columns).alias("row_hash")
+        losing = materialize(changes.where("gained < 0").select(row_hash))
+        kept, touched = (
+            sparse_join(stored.select("*", row_hash), losing, ["row_hash"], how).drop("row_hash")
+            for how in ("left_anti", "left_semi")
+        )
+        counted = _netted(touched.withColumn("gained", F.lit(1)).unionByName(changes.where("gained < 0")))
+        counted = counted.unionByName(changes.where("gained > 0"))
+        copies = counted.withColumn("gained", F.explode(F.sequence(F.lit(1), "gained"))).drop("gained")
+        with unsorted_writes(stored.sparkSession):
+            self.table.replace(days, kept.unionByName(copies.hint("rebalance", "call_day")), regroup=False)
 
 
 def _report_rows(centre: CallCentre) -> DataFrame:
@@ -59,4 +100,14 @@ def _report_rows(centre: CallCentre) -> DataFrame:
 
 
 def _signed(added: DataFrame, withdrawn: DataFrame) -> DataFrame:
-    return added.withColumn("sign", F.lit(1)).unionByName(withdrawn.withColumn("sign", F.lit(-1)))
+    return added.withColumn("gained", F.lit(1)).unionByName(withdrawn.withColumn("gained", F.lit(-1)))
+
+
+def _netted(rows: DataFrame) -> DataFrame:
+    """Sum the copies ``gained`` over equal rows, and drop the rows that cancel out."""
+    return rows.groupBy(*rows.drop("gained").columns).agg(F.sum("gained").alias("gained")).where("gained != 0")
+
+
+def _row_hash(columns: Sequence[str]) -> Column:
+    """Spark's hash skips nulls, so their places are hashed as well."""
+    return F.xxhash64(*columns, *map(F.isnull, columns))

@@ -1,6 +1,7 @@
 """Accumulating call records, which the exchanges may deliver more than once."""
 
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from deskline.calls.audits import filing_day
 from deskline.calls.legs import EPOCHS, bad_epochs, has_valid_epochs, without_type_rows
 from deskline.functions.text import all_matches, is_blank
-from deskline.operators.joins import broadcast_if_small
+from deskline.operators.joins import broadcast_if_small, estimated_bytes
 from deskline.operators.sparse_join import sparse_join
 from deskline.session import unsorted_writes
 from deskline.sources.call_files import parse_call_files
@@ -21,6 +22,15 @@ STORED, FROM_FILE = "stored", "file"
 
 _FINGERPRINT = f"xxhash64({', '.join(RECORD_COLUMNS)})"
 _STORED_COLUMNS = ("source_file", *RECORD_COLUMNS, "fingerprint", "origin", "period")
+# Each task writes a file for every period that it meets, so a small delivery is left to few tasks.
+_ARRIVAL_BYTES_PER_TASK = 8 * 1024 * 1024
+
+
+class MergeOutcome(NamedTuple):
+    """The records that a merge has ``added`` to the store, and the earlier versions that it has ``withdrawn``."""
+
+    added: DataFrame
+    withdrawn: DataFrame
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
@@ -63,17 +73,20 @@ class RecordStore:
         due = [partial(step, records, STORED) for table, step in steps.items() if not table.exists]
         run_together(records.sparkSession, due)
 
-    def merge_files(self, files: DataFrame, root: str) -> None:
+    def merge_files(self, files: DataFrame, root: str) -> MergeOutcome | None:
         """Parse and merge those listed files that are new, or have another length or change time than before.
 
         They are noted as merged last, so after a stop they are merged again, which does no harm.
+        Returns what ``merge`` does, or None without such files.
         """
         landed = materialize(files.join(broadcast_if_small(self.merged_files.read()), files.columns, "left_anti"))
         if landed.isEmpty():
-            return
+            return None
         arrivals = materialize(parse_call_files(landed, root).withColumnRenamed("file_path", "source_file"))
-        run_together(files.sparkSession, [partial(step, arrivals, FROM_FILE) for step in (self.merge, self.set_aside)])
+        steps = [partial(step, arrivals, FROM_FILE) for step in (self.merge, self.set_aside)]
+        outcome, _ = run_together(files.sparkSession, steps)
         self.merged_files.append(landed.withColumn("lot", F.lit(self.merged_files.version // 1000)))
+        return outcome
 
     def set_aside(self, records: DataFrame, origin: str) -> None:
         """Quarantine, once, the records without an id or with a bad epoch, naming their ``bad_columns``."""
@@ -84,27 +97,30 @@ class RecordStore:
             rejected = rejected.join(broadcast_if_small(materialize(known)), known.columns, "left_anti")
         self.quarantine.append(rejected)
 
-    def merge(self, records: DataFrame, origin: str) -> None:
+    def merge(self, records: DataFrame, origin: str) -> MergeOutcome | None:
         """Add new records and let re-sent ones replace their earlier versions, as one change.
 
         Rivals are found from a few columns of the store, and only periods that lose a record are rewritten, by the
-        tasks that read them. Merging the same records again changes nothing.
+        tasks that read them. Merging the same records again changes nothing. The first load returns no outcome.
         """
         sole, repeated = _split_off_repeats(self._stamped(records.where(_is_mergeable()), origin))
         if not self.records.exists:
-            self._replace([], sole, _best_versions(repeated))
-            return
+            self._replace([], sole, _best_versions(repeated).hint("rebalance", "period"))
+            return None
 
         arrivals = materialize(sole.unionByName(_best_versions(repeated)))
         contests = materialize(_contests(self.records.read(), arrivals))
         replaced, outdated = contests.where("replaced"), contests.where("NOT replaced")
         periods = self.records.partitions_of(replaced)
-        kept = sparse_join(self.records.read(periods), replaced, ["pkid"], "left_anti")
-        self._replace(periods, kept, sparse_join(arrivals, outdated, ["pkid"], "left_anti"))
-
-    def _replace(self, periods: list[int], in_place: DataFrame, scattered: DataFrame) -> None:
-        """Empty ``periods`` and store both sets of records. Only the ``scattered`` ones are gathered by period."""
-        rows = in_place.unionByName(scattered.hint("rebalance", "period")).select(*_STORED_COLUMNS)
+        stored = self.records.read(periods)
+        kept, withdrawn = (sparse_join(stored, replaced, ["pkid"], how) for how in ("left_anti", "left_semi"))
+        added = sparse_join(arrivals, outdated, ["pkid"], "left_anti")
+        self._replace(periods, kept, added.coalesce(estimated_bytes(arrivals) // _ARRIVAL_BYTES_PER_TASK + 1))
+        return MergeOutcome(added, withdrawn)
+
+    def _replace(self, periods: list[int], records: DataFrame, others: DataFrame) -> None:
+        """Empty ``periods`` and store both sets of records, each from the tasks that hold it."""
+        rows = records.unionByName(others).select(*_STORED_COLUMNS)
         with unsorted_writes(rows.sparkSession):
             self.records.replace(periods, rows, regroup=False)
 
@@ -136,10 +152,12 @@ def _contests(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
     """The ``pkid`` and ``period`` of each stored record that has arrived again, and whether it is ``replaced``."""
     arrived = materialize(_with_id_hash(arrivals).select("id_hash"))
     rivals = sparse_join(_with_id_hash(stored), arrived, ["id_hash"], "left_semi")
-    challengers = arrivals.select("pkid", F.struct(*_precedence()).alias("challenger"))
+    holders = materialize(rivals.select("id_hash", "pkid", "period", F.struct(*_precedence()).alias("holder")))
+    resent = sparse_join(_with_id_hash(arrivals), holders.select("id_hash"), ["id_hash"], "left_semi")
+    challengers = resent.select("pkid", F.struct(*_precedence()).alias("challenger"))
     # These few columns hold most of a record's bytes, so Spark would underrate their size and broadcast them.
-    paired = rivals.join(challengers.hint("merge"), "pkid")
-    return paired.select("pkid", "period", (F.col("challenger") > F.struct(*_precedence())).alias("replaced"))
+    paired = holders.join(challengers.hint("merge"), "pkid")
+    return paired.select("pkid", "period", (F.col("challenger") > F.col("holder")).alias("replaced"))
 
 
 def _with_id_hash(records: DataFrame) -> DataFrame:

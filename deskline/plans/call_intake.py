@@ -79,8 +79,8 @@ def restate_call_reports(
     accumulated, published = _started_store(spark, data_dir, root, period_days), PublishedReports(spark, root)
     if not published.table.exists:
         published.publish(CallCentre(accumulated.read(), roster))
-    accumulated.merge_files(list_tree(spark, files_dir), files_dir)
-    return published.restate(CallCentre(accumulated.read(), roster))
+    merged = accumulated.merge_files(list_tree(spark, files_dir), files_dir)
+    return published.restate(CallCentre(accumulated.read(), roster), merged)
 
 
 def _started_store(spark: SparkSession, data_dir: str, root: str, period_days: int) -> store.RecordStore:

@@ -7,12 +7,14 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from deskline.calls.layouts import INBOUND, IVR
+from deskline.calls.restatement import PublishedReports
 from deskline.calls.store import STORED, RecordStore
 from deskline.operators.joins import BROADCAST_LIMIT
 from deskline.plans import call_intake
 from deskline.session import overridden
 from deskline.sources.tables import read_table
-from tests.building import T, agent, call_file, menu_call, write_tree
+from tests.building import T, agent, call_file, inbound_call, menu_call, write_tree
 from tests.comparing import rows_of
 
 N_STORED = 600
@@ -50,6 +52,24 @@ def whole_records(monkeypatch) -> Counter:
     return counts
 
 
+@pytest.fixture
+def shuffled(monkeypatch) -> Counter:
+    """Counts, by column, the values that all writes have shuffled."""
+    counts, write = Counter(), DataFrameWriter.parquet
+
+    def counted_write(writer: DataFrameWriter, path: str) -> None:
+        execution = writer._df._jdf.queryExecution()
+        execution.toRdd().count()
+        for node in plan_nodes(execution.executedPlan()):
+            if node.nodeName() == "Exchange":
+                n_rows = node.metrics().apply("shuffleRecordsWritten").value()
+                counts.update(dict.fromkeys(node.schema().fieldNames(), n_rows))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counted_write)
+    return counts
+
+
 @pytest.fixture
 def inputs(tables, tmp_path) -> tuple[str, str]:
     """Stored records of which one came twice, and a file that moves one to the next day and adds one twice."""
@@ -81,6 +101,42 @@ def test_restating_moves_only_repeated_and_new_records(spark, inputs, whole_reco
     assert 0 < whole_records["shuffled"] < 20 and whole_records["sorted"] == 0
 
 
+def test_restating_shuffles_neither_unchanged_report_rows_nor_records_sent_once(spark, tables, tmp_path, shuffled):
+    calls = [menu_call(T + n, T + n + 5, T + n + 65, pkid=str(n)) for n in range(N_STORED + 100)]
+    data, out = tables(call_records=calls[:N_STORED], agent_roster=[agent()]), str(tmp_path / "out")
+    files = write_tree(tmp_path / "files", {"2024/03/20/empty": ""})
+    call_intake.restate_call_reports(spark, data, files, out)
+    shuffled.clear()
+
+    write_tree(tmp_path / "files", {"2024/03/21/a": call_file(menu_call(T, T + 9, pkid="0"), *calls[N_STORED:])})
+    counts = call_intake.restate_call_reports(spark, data, files, out)
+    assert rows_of(counts) == [("IVR", date(2024, 3, 4), N_STORED, N_STORED + 100, 101, 1)]
+    assert 0 < shuffled["num_origen"] < N_STORED / 2
+    assert (shuffled["huntpilotdn"], shuffled["challenger"]) == (0, 1)
+
+
+def test_restating_withdraws_single_copies_and_finds_what_the_merge_does_not_explain(spark, tables, tmp_path):
+    copies = [menu_call(pkid=pkid) for pkid in "abc"]
+    answered = inbound_call(T + 86400, T + 86405, T + 86465, pkid="answered")
+    data, out = tables(call_records=[*copies, answered], agent_roster=[agent()]), str(tmp_path / "out")
+    files = write_tree(tmp_path / "files", {"2024/03/20/empty": ""})
+    call_intake.restate_call_reports(spark, data, files, out)
+
+    later = [menu_call(T + 172800, T + 172805, T + 172865, pkid=pkid) for pkid in ("a", "new")]
+    write_tree(tmp_path / "files", {"2024/03/21/a": call_file(copies[1], *later)})
+    write_tree(tmp_path, {"roster.csv": "NOMBRE JABBER,Anexo,NOMBRE DE AGENTE\nCSF1,30101,Renamed\n"})
+    with overridden(spark, BROADCAST_LIMIT, -1), overridden(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        counts = call_intake.restate_call_reports(spark, data, files, out, roster_path=str(tmp_path / "roster.csv"))
+    assert rows_of(counts) == [
+        ("IVR", date(2024, 3, 4), 3, 2, 0, 1),
+        ("IVR", date(2024, 3, 6), 0, 2, 2, 0),
+        ("LLAM ENTRANTES", date(2024, 3, 5), 1, 1, 1, 1),
+    ]
+    published = PublishedReports(spark, out)
+    assert rows_of(published.read(IVR), "Fecha") == [("04/03/2024",)] * 2 + [("06/03/2024",)] * 2
+    assert rows_of(published.read(INBOUND), "Nombre Empleado") == [("Renamed",)]
+
+
 def test_a_task_may_meet_more_periods_than_it_keeps_files_open(spark, tables, tmp_path):
     days = [date(1970, 1, 1) + timedelta(number % 30) for number in range(60)]
     records = [menu_call(pkid=str(number), source_file=f"{day:%Y/%m/%d}/a") for number, day in enumerate(days)]
