@@ -10,12 +10,12 @@ from deskline.calls.audits import filing_day
 from deskline.calls.legs import EPOCHS, bad_epochs, has_valid_epochs, without_type_rows
 from deskline.functions.text import all_matches, is_blank
 from deskline.operators.joins import broadcast_if_small, estimated_bytes
-from deskline.operators.sparse_join import sparse_join
+from deskline.operators.sparse_join import mark_candidates, sparse_join
 from deskline.session import unsorted_writes
 from deskline.sources.call_files import parse_call_files
 from deskline.sources.file_tree import LISTING_SCHEMA
 from deskline.sources.schemas import RECORD_COLUMNS
-from deskline.sources.versioned import VersionedTable
+from deskline.sources.versioned import PARKED, VersionedTable
 from deskline.workspace import materialize, run_together
 
 STORED, FROM_FILE = "stored", "file"
@@ -24,6 +24,8 @@ _FINGERPRINT = f"xxhash64({', '.join(RECORD_COLUMNS)})"
 _STORED_COLUMNS = ("source_file", *RECORD_COLUMNS, "fingerprint", "origin", "period")
 # Each task writes a file for every period that it meets, so a small delivery is left to few tasks.
 _ARRIVAL_BYTES_PER_TASK = 8 * 1024 * 1024
+# Spark counts tasks in 32 bits, and takes a delivery of unknown size for an enormous one.
+_MOST_TASKS = 2**31 - 1
 
 
 class MergeOutcome(NamedTuple):
@@ -69,9 +71,9 @@ class RecordStore:
 
     def start_from(self, records: DataFrame) -> None:
         """Fill a new store with the records gathered so far. Tables that exist are left as they are."""
-        steps = {self.records: self.merge, self.quarantine: self.set_aside}
-        due = [partial(step, records, STORED) for table, step in steps.items() if not table.exists]
-        run_together(records.sparkSession, due)
+        doubtful = records if self.records.exists else self._load(records, STORED)
+        if not self.quarantine.exists:
+            self.set_aside(doubtful, STORED)
 
     def merge_files(self, files: DataFrame, root: str) -> MergeOutcome | None:
         """Parse and merge those listed files that are new, or have another length or change time than before.
@@ -82,7 +84,8 @@ class RecordStore:
         landed = materialize(files.join(broadcast_if_small(self.merged_files.read()), files.columns, "left_anti"))
         if landed.isEmpty():
             return None
-        arrivals = materialize(parse_call_files(landed, root).withColumnRenamed("file_path", "source_file"))
+        parsed = parse_call_files(landed, root).withColumnRenamed("file_path", "source_file")
+        arrivals = materialize(self._stamped(parsed, FROM_FILE))
         steps = [partial(step, arrivals, FROM_FILE) for step in (self.merge, self.set_aside)]
         outcome, _ = run_together(files.sparkSession, steps)
         self.merged_files.append(landed.withColumn("lot", F.lit(self.merged_files.version // 1000)))
@@ -103,35 +106,52 @@ class RecordStore:
         Rivals are found from a few columns of the store, and only periods that lose a record are rewritten, by the
         tasks that read them. Merging the same records again changes nothing. The first load returns no outcome.
         """
-        sole, repeated = _split_off_repeats(self._stamped(records.where(_is_mergeable()), origin))
         if not self.records.exists:
-            self._replace([], sole, _best_versions(repeated).hint("rebalance", "period"))
+            self._load(records, origin)
             return None
 
-        arrivals = materialize(sole.unionByName(_best_versions(repeated)))
-        contests = materialize(_contests(self.records.read(), arrivals))
+        arrivals = self._stamped(records.where(_is_mergeable()), origin)
+        arrived = materialize(_id_counts(arrivals))
+        contests = materialize(_contests(self.records.read(), arrivals, arrived))
         replaced, outdated = contests.where("replaced"), contests.where("NOT replaced")
         periods = self.records.partitions_of(replaced)
         stored = self.records.read(periods)
         kept, withdrawn = (sparse_join(stored, replaced, ["pkid"], how) for how in ("left_anti", "left_semi"))
-        added = sparse_join(arrivals, outdated, ["pkid"], "left_anti")
-        self._replace(periods, kept, added.coalesce(estimated_bytes(arrivals) // _ARRIVAL_BYTES_PER_TASK + 1))
-        return MergeOutcome(added, withdrawn)
+        newer = _split_off_repeats(sparse_join(arrivals, outdated, ["pkid"], "left_anti"), arrived.where("count > 1"))
+        n_tasks = estimated_bytes(arrivals) // _ARRIVAL_BYTES_PER_TASK + 1
+        repeated = self._replace(periods, kept.unionByName(newer.coalesce(min(n_tasks, _MOST_TASKS))))
+        return MergeOutcome(newer.where("period IS NOT NULL").unionByName(_best_versions(repeated)), withdrawn)
 
-    def _replace(self, periods: list[int], records: DataFrame, others: DataFrame) -> None:
-        """Empty ``periods`` and store both sets of records, each from the tasks that hold it."""
-        rows = records.unionByName(others).select(*_STORED_COLUMNS)
-        with unsorted_writes(rows.sparkSession):
-            self.records.replace(periods, rows, regroup=False)
+    def _load(self, records: DataFrame, origin: str) -> DataFrame:
+        """Store the first records, reading them whole only once. Returns the repeated and the unmergeable ones."""
+        versions = self._stamped(records, origin).withColumn("period", F.when(_is_mergeable(), F.col("period")))
+        repeats = materialize(_id_counts(versions.where(_is_mergeable())).where("count > 1"))
+        return self._replace([], _split_off_repeats(versions, repeats))
+
+    def _replace(self, periods: list[int], records: DataFrame) -> DataFrame:
+        """Empty ``periods`` and store the records from the tasks that hold them, as one change.
+
+        Records without a period are parked, and only their best mergeable versions are stored. Returns all of them.
+        """
+        with self.records.transaction() as draft, unsorted_writes(records.sparkSession):
+            draft.replace(periods, records.select(*_STORED_COLUMNS), regroup=False)
+            parked = draft.read([PARKED]).withColumn("period", self._period())
+            draft.replace([PARKED], _best_versions(parked.where(_is_mergeable())))
+        return parked
 
     def _stamped(self, records: DataFrame, origin: str) -> DataFrame:
-        filed = F.zeroifnull(F.unix_date(filing_day(F.col("source_file"))))
+        """Records that were stamped before keep their fingerprint, as computing it reads all their columns."""
+        fingerprint = "fingerprint" if "fingerprint" in records.columns else _FINGERPRINT
         return (
             without_type_rows(records)
-            .selectExpr("source_file", *RECORD_COLUMNS, f"{_FINGERPRINT} AS fingerprint")
-            .withColumns({"origin": F.lit(origin), "period": F.floor(filed / self._period_days)})
+            .selectExpr("source_file", *RECORD_COLUMNS, f"{fingerprint} AS fingerprint")
+            .withColumns({"origin": F.lit(origin), "period": self._period()})
         )
 
+    def _period(self) -> Column:
+        filed = F.zeroifnull(F.unix_date(filing_day(F.col("source_file"))))
+        return F.floor(filed / self._period_days)
+
 
 def _is_mergeable() -> Column:
     return ~is_blank(F.col("pkid")) & has_valid_epochs()
@@ -148,13 +168,12 @@ def _precedence() -> list[Column]:
     ]
 
 
-def _contests(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The ``pkid`` and ``period`` of each stored record that has arrived again, and whether it is ``replaced``."""
-    arrived = materialize(_with_id_hash(arrivals).select("id_hash"))
+def _contests(stored: DataFrame, arrivals: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The ``pkid`` and ``period`` of each stored record that has ``arrived`` again, and whether it is ``replaced``."""
     rivals = sparse_join(_with_id_hash(stored), arrived, ["id_hash"], "left_semi")
     holders = materialize(rivals.select("id_hash", "pkid", "period", F.struct(*_precedence()).alias("holder")))
     resent = sparse_join(_with_id_hash(arrivals), holders.select("id_hash"), ["id_hash"], "left_semi")
-    challengers = resent.select("pkid", F.struct(*_precedence()).alias("challenger"))
+    challengers = _best_versions(resent.select("pkid", F.struct(*_precedence()).alias("challenger")), "challenger")
     # These few columns hold most of a record's bytes, so Spark would underrate their size and broadcast them.
     paired = holders.join(challengers.hint("merge"), "pkid")
     return paired.select("pkid", "period", (F.col("challenger") > F.col("holder")).alias("replaced"))
@@ -164,17 +183,21 @@ def _with_id_hash(records: DataFrame) -> DataFrame:
     return records.withColumn("id_hash", F.xxhash64("pkid"))
 
 
-def _split_off_repeats(versions: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The records that are the sole version of their id, and the others. Only hashes of the ids are shuffled.
+def _id_counts(versions: DataFrame) -> DataFrame:
+    """The ``count`` of versions for each ``id_hash``. Only the hashes are shuffled."""
+    return _with_id_hash(versions).groupBy("id_hash").count()
+
+
+def _split_off_repeats(versions: DataFrame, repeats: DataFrame) -> DataFrame:
+    """Clear the period of the records whose id is among the hashes in ``repeats``, so that a write parks them.
 
-    Different ids with the same hash end up among the others, where they are compared in full.
+    A few sole versions may be parked with them, which does no harm: their ids are then compared in full.
     """
-    hashed = _with_id_hash(versions)
-    repeats = materialize(hashed.groupBy("id_hash").count().where("count > 1").select("id_hash"))
-    return tuple(sparse_join(hashed, repeats, ["id_hash"], how).drop("id_hash") for how in ("left_anti", "left_semi"))
+    marked = mark_candidates(_with_id_hash(versions), repeats, ["id_hash"], "repeated")
+    return marked.withColumn("period", F.when(~F.col("repeated"), F.col("period"))).drop("id_hash", "repeated")
 
 
-def _best_versions(versions: DataFrame) -> DataFrame:
+def _best_versions(versions: DataFrame, *ranked_by: str) -> DataFrame:
     """Each task keeps only its own best version before the shuffle, so a mass of copies never meets."""
-    best_first = Window.partitionBy("pkid").orderBy(*map(F.desc_nulls_last, _precedence()))
+    best_first = Window.partitionBy("pkid").orderBy(*map(F.desc_nulls_last, ranked_by or _precedence()))
     return versions.withColumn("place", F.row_number().over(best_first)).where("place = 1").drop("place")

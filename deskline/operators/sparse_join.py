@@ -44,6 +44,24 @@ def sparse_join(
     return joined
 
 
+def mark_candidates(
+    rows: DataFrame, decisions: DataFrame, keys: Sequence[str], mark: str, max_cells: int = 1 << 21
+) -> DataFrame:
+    """Add the column ``mark``, true for each row that has a partner in a stored table of unique keys; never null.
+
+    The rows are read once and not shuffled. If the decisions are too large to broadcast, their Bloom filter decides,
+    so some rows without a partner are marked too, and ever more as the filter fills up.
+    """
+    if fits_broadcast(decisions):
+        marks = decisions.select(*keys, F.lit(True).alias(mark))
+        return rows.join(F.broadcast(marks), list(keys), "left").withColumn(mark, F.isnotnull(mark))
+
+    cell, mask = _cell_and_mask(F.xxhash64(*keys), min(decisions.count() // _KEYS_PER_CELL + 1, max_cells))
+    cells = materialize(decisions.groupBy(cell.alias("filter_cell")).agg(F.bit_or(mask).alias("filter_bits")))
+    joined = rows.join(F.broadcast(cells), cell == cells["filter_cell"], "left")
+    return joined.withColumn(mark, cells["filter_bits"].bitwiseAND(mask).eqNullSafe(mask)).drop(*cells.columns)
+
+
 def _cell_and_mask(digest: Column, n_cells: int) -> tuple[Column, Column]:
     """The low bits of a hash choose the bits within a cell, six for each, and the rest chooses the cell."""
     places = (F.shiftright(digest, 6 * number).bitwiseAND(63).cast("int") for number in range(_BITS_PER_KEY))

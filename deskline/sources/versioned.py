@@ -7,15 +7,19 @@ leaves the previous version readable, and a change may read the rows that it rep
 
 import json
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from deskline.operators.projection import select_columns
 from deskline.sources.storage import StoragePath, literal_path
+from deskline.workspace import scratch_folder
 
 APPENDS_PER_COMPACTION = 64
+# Where Spark puts rows whose partition is null. A transaction may park rows there, and empties it before it ends.
+PARKED = "__HIVE_DEFAULT_PARTITION__"
 
 Fold = Callable[[DataFrame], DataFrame]
 
@@ -91,6 +95,14 @@ class VersionedTable:
         self._version_file(self.version + 1).publish_text(json.dumps(state))
         self.version, self._state = self.version + 1, state
 
+    @contextmanager
+    def transaction(self) -> Iterator["VersionedTable"]:
+        """A draft of the table. All changes to it become one change of the table, if the block ends without error."""
+        draft = _Draft(self)
+        yield draft
+        self._version_file(self.version + 1).publish_text(json.dumps(draft._state))
+        self.version, self._state = self.version + 1, draft._state
+
     def compact(self, appends: int = 2, fold: Fold | None = None) -> None:
         """Rewrite the partitions that at least so many appends have left in small files, reduced by ``fold``."""
         scattered = [value for value, writes in self._state["partitions"].items() if len(writes) >= appends]
@@ -114,3 +126,14 @@ class VersionedTable:
 
     def _version_file(self, version: int) -> StoragePath:
         return self._root / f"_versions/v{version:010d}.json"
+
+
+class _Draft(VersionedTable):
+    """Writes its rows to the table's folder, but its version files to a scratch folder, where no reader looks."""
+
+    def __init__(self, table: VersionedTable):
+        vars(self).update(vars(table))
+        self._versions = StoragePath(self._spark, scratch_folder(self._spark, "draft"))
+
+    def _version_file(self, version: int) -> StoragePath:
+        return self._versions / f"v{version}.json"

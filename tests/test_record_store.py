@@ -1,4 +1,4 @@
-"""What the record store shuffles and sorts: that must follow the repeated and new records, not the stored ones."""
+"""What the record store reads again, shuffles and sorts: that must follow the repeated and new records."""
 
 from collections import Counter
 from collections.abc import Iterator
@@ -9,11 +9,13 @@ from pyspark.sql import DataFrameWriter
 
 from deskline.calls.layouts import INBOUND, IVR
 from deskline.calls.restatement import PublishedReports
-from deskline.calls.store import STORED, RecordStore
+from deskline.calls.store import FROM_FILE, STORED, RecordStore
 from deskline.operators.joins import BROADCAST_LIMIT
+from deskline.operators.sparse_join import mark_candidates
 from deskline.plans import call_intake
 from deskline.session import overridden
 from deskline.sources.tables import read_table
+from deskline.sources.versioned import PARKED, VersionedTable
 from tests.building import T, agent, call_file, inbound_call, menu_call, write_tree
 from tests.comparing import rows_of
 
@@ -70,6 +72,23 @@ def shuffled(monkeypatch) -> Counter:
     return counts
 
 
+@pytest.fixture
+def scanned(monkeypatch) -> Counter:
+    """Counts, by column, the values that all writes have read from files."""
+    counts, write = Counter(), DataFrameWriter.parquet
+
+    def counted_write(writer: DataFrameWriter, path: str) -> None:
+        execution = writer._df._jdf.queryExecution()
+        execution.toRdd().count()
+        for node in plan_nodes(execution.executedPlan()):
+            if node.nodeName().startswith("Scan parquet"):
+                counts.update(dict.fromkeys(node.schema().fieldNames(), node.metrics().apply("numOutputRows").value()))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counted_write)
+    return counts
+
+
 @pytest.fixture
 def inputs(tables, tmp_path) -> tuple[str, str]:
     """Stored records of which one came twice, and a file that moves one to the next day and adds one twice."""
@@ -93,6 +112,64 @@ def test_a_merge_moves_only_repeated_and_new_records_even_without_broadcasts(spa
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
 
 
+def test_whole_records_are_read_once_to_load_them_and_once_to_rewrite_their_period(spark, inputs, scanned):
+    assert call_intake.merge_new_files(spark, *inputs).count() == N_STORED + 1
+    assert 2 * N_STORED < scanned["huntpilotdn"] < 2 * N_STORED + 20
+
+
+def test_odd_and_repeated_records_are_ranked_or_quarantined(spark, tables, tmp_path):
+    def delivery(*records: dict):
+        return read_table(spark, tables(call_records=records), "call_records")
+
+    # The garbled epoch and the missing ids are made up for the test.
+    faulty = [menu_call(pkid=None), menu_call(pkid=None), menu_call(pkid=""), menu_call(T, "#####", pkid="a")]
+    versions = [menu_call(pkid="a", callingpartynumber=None), menu_call(pkid="a", huntpilotdn="has a caller")]
+    copies = [menu_call(pkid="b", cdrrecordtype=None)] * 2
+    first = delivery(*faulty, *versions, *copies, menu_call(cdrrecordtype="INTEGER"))
+    store, resumed = (RecordStore(spark, str(tmp_path / name), period_days=7) for name in ("whole", "resumed"))
+    resumed.merge(first, STORED)
+    for started in (store, resumed):
+        started.start_from(first)
+        assert rows_of(started.read(), "pkid", "huntpilotdn") == [("a", "has a caller"), ("b", None)]
+        quarantined = started.quarantine.read().select("pkid", "period").collect()
+        assert Counter(map(tuple, quarantined)) == {(None, 2826): 2, ("", 2826): 1, ("a", 2826): 1}
+
+    store.merge(delivery(*[menu_call(pkid=pkid, source_file="m") for pkid in "ab"]), FROM_FILE)
+    resent = delivery(*[menu_call(pkid=pkid, source_file=file) for pkid, file in ("ak", "az", "az", "bk", "bl", "ck")])
+    added, withdrawn = store.merge(spark.createDataFrame(resent.collect(), resent.schema), FROM_FILE)
+    assert rows_of(store.read(), "pkid", "source_file") == [("a", "z"), ("b", "m"), ("c", "k")]
+    assert rows_of(added, "pkid", "source_file") == [("a", "z"), ("c", "k")]
+    assert rows_of(withdrawn, "pkid", "source_file") == [("a", "m")]
+
+
+def test_readers_see_all_changes_of_a_transaction_or_none(spark, tmp_path):
+    def published() -> list[tuple]:
+        return rows_of(VersionedTable(spark, str(tmp_path), "lot").read())
+
+    def park(draft: VersionedTable) -> None:
+        draft.replace([0], spark.range(1, 3).selectExpr("id", "nullif(id, 2) AS lot"))
+
+    table = VersionedTable(spark, str(tmp_path), "lot")
+    table.append(spark.range(1).selectExpr("id", "id AS lot"))
+    with pytest.raises(InterruptedError), table.transaction() as draft:
+        park(draft)
+        raise InterruptedError("stopped for the test")
+    with table.transaction() as draft:
+        park(draft)
+        draft.replace([PARKED], draft.read([PARKED]).selectExpr("id", "id AS lot"))
+        assert published() == rows_of(table.read()) == [(0, 0)]
+    assert published() == [(1, 1), (2, 2)] and table.version == 2
+
+
+@pytest.mark.parametrize(("limit", "max_cells", "most"), [(1 << 20, 1, 100), (-1, 1 << 21, 200), (-1, 1, 3000)])
+def test_marking_keeps_every_row_and_misses_no_partner(spark, limit, max_cells, most):
+    rows, decisions = spark.range(3000).selectExpr("nullif(id, 2999) AS id"), spark.range(100)
+    with overridden(spark, BROADCAST_LIMIT, limit):
+        marks = mark_candidates(rows, decisions, ["id"], "marked", max_cells).collect()
+    assert len(marks) == 3000 and sum(row.marked for row in marks) <= most
+    assert {row.id for row in marks if row.marked} >= set(range(100))
+
+
 def test_restating_moves_only_repeated_and_new_records(spark, inputs, whole_records):
     assert rows_of(call_intake.restate_call_reports(spark, *inputs)) == [
         ("IVR", date(2024, 3, 4), N_STORED, N_STORED, 1, 1),
