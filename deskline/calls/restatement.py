@@ -12,9 +12,9 @@ from deskline.calls.layouts import STANDARD_LAYOUTS, ReportLayout
 from deskline.calls.store import MergeOutcome
 from deskline.operators.joins import union_by_name
 from deskline.operators.projection import apply_mapping, plain_name, with_plain_names
-from deskline.operators.sparse_join import sparse_join
+from deskline.operators.sparse_join import mark_candidates
 from deskline.session import unsorted_writes
-from deskline.sources.versioned import VersionedTable
+from deskline.sources.versioned import PARKED, VersionedTable
 from deskline.workspace import materialize
 
 _KEY = ["report", "call_day"]
@@ -34,36 +34,37 @@ class PublishedReports:
     def publish(self, centre: CallCentre) -> None:
         self.table.overwrite(_report_rows(centre))
 
-    def restate(self, centre: CallCentre, merged: MergeOutcome | None = None) -> DataFrame:
+    def restate(self, centre: CallCentre, merged: MergeOutcome | None = None, only_merged: bool = False) -> DataFrame:
         """Make the reports equal those of ``centre``, and count the rows before, after, added and withdrawn.
 
         Only days whose rows change are replaced. ``merged`` is what the last merge did to the records. It spares
-        shuffling the rows that stay, and never changes the result.
+        shuffling the rows that stay, and never changes the result. With ``only_merged`` the caller vouches that
+        nothing else has changed since the reports were published, which spares computing them again.
         """
-        published, changes = self.table.read(), self._changes(centre, merged)
+        changes = self._changes(centre, merged, only_merged)
         if days := self.table.partitions_of(changes):
             self._apply(changes, days)
 
         gained, zero = F.col("gained"), F.lit(0)
         moved = changes.withColumns({"n_added": F.greatest(gained, zero), "n_withdrawn": F.greatest(-gained, zero)})
-        before, after = published.withColumn("n_before", F.lit(1)), self.table.read().withColumn("n_after", F.lit(1))
-        sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("n_before", "n_after", "n_added", "n_withdrawn")]
-        return materialize(union_by_name([before, after, moved]).groupBy(*_KEY).agg(*sums))
+        after, counted = self.table.read().withColumn("n_after", F.lit(1)), ("n_after", "n_added", "n_withdrawn")
+        sums = [F.zeroifnull(F.sum(name)).alias(name) for name in counted]
+        counts = union_by_name([after, moved]).groupBy(*_KEY).agg(*sums)
+        return materialize(counts.selectExpr(*_KEY, "n_after - n_added + n_withdrawn AS n_before", *counted))
 
-    def _changes(self, centre: CallCentre, merged: MergeOutcome | None) -> DataFrame:
+    def _changes(self, centre: CallCentre, merged: MergeOutcome | None, only_merged: bool) -> DataFrame:
         """Each row that is due more or less often than it is published, with the number of copies ``gained``.
 
         The merged records give the changes to expect. Checksums over all rows tell on which days anything else has
         changed, as after a stop or with a corrected roster. Those days are compared row by row.
         """
-        due = _report_rows(centre)
-        difference = _signed(due, self.table.read())
-        expected = difference.limit(0)
-        if merged:
-            added, withdrawn = (_report_rows(replace(centre, records=records)) for records in merged)
-            expected = materialize(_netted(_signed(added, withdrawn)))
+        moved = materialize(_signed(*merged)) if merged else centre.records.limit(0).withColumn("gained", F.lit(0))
+        expected = materialize(_netted(_report_rows(replace(centre, records=moved), "gained")))
+        if only_merged:
+            return expected
 
-        rest = difference.unionByName(expected.withColumn("gained", -F.col("gained")))
+        due = _report_rows(centre)
+        rest = _signed(due, self.table.read()).unionByName(expected.withColumn("gained", -F.col("gained")))
         checksum = F.sum(_row_hash(due.columns).cast("decimal(20)") * F.col("gained")).alias("checksum")
         days = self.table.partitions_of(rest.groupBy("call_day").agg(checksum).where("checksum != 0"))
         if not days:
@@ -75,27 +76,33 @@ class PublishedReports:
     def _apply(self, changes: DataFrame, days: list[date]) -> None:
         """Replace ``days`` by their rows after ``changes``. Rows that stay are written by the task that reads them.
 
-        Hashes only pick the rows that may lose a copy; those are then compared in full.
+        Hashes only pick the rows that may lose a copy; the same pass parks those, and they are then compared in full.
         """
         stored = self.table.read(days)
         row_hash = _row_hash(stored.columns).alias("row_hash")
-        losing = materialize(changes.where("gained < 0").select(row_hash))
-        kept, touched = (
-            sparse_join(stored.select("*", row_hash), losing, ["row_hash"], how).drop("row_hash")
-            for how in ("left_anti", "left_semi")
-        )
-        counted = _netted(touched.withColumn("gained", F.lit(1)).unionByName(changes.where("gained < 0")))
-        counted = counted.unionByName(changes.where("gained > 0"))
-        copies = counted.withColumn("gained", F.explode(F.sequence(F.lit(1), "gained"))).drop("gained")
-        with unsorted_writes(stored.sparkSession):
-            self.table.replace(days, kept.unionByName(copies.hint("rebalance", "call_day")), regroup=False)
-
-
-def _report_rows(centre: CallCentre) -> DataFrame:
+        losing = materialize(changes.where("gained < 0").select(row_hash).distinct())
+        marked = mark_candidates(stored.select("*", row_hash), losing, ["row_hash"], "touched")
+        sifted = marked.withColumn("call_day", F.when(~F.col("touched"), F.col("call_day"))).select(*stored.columns)
+        with self.table.transaction() as draft, unsorted_writes(stored.sparkSession):
+            draft.replace(days, sifted, regroup=False)
+            touched = _dated(draft.read([PARKED]))
+            counted = _netted(touched.withColumn("gained", F.lit(1)).unionByName(changes.where("gained < 0")))
+            counted = counted.unionByName(changes.where("gained > 0"))
+            copies = counted.withColumn("gained", F.explode(F.sequence(F.lit(1), "gained"))).drop("gained")
+            draft.replace([PARKED], copies)
+
+
+def _report_rows(centre: CallCentre, *carried: str) -> DataFrame:
+    """The rows of all three reports, with the ``carried`` columns of the records that they come from."""
+    layouts = [replace(layout, columns=(*layout.columns, *zip(carried, carried))) for layout in STANDARD_LAYOUTS]
     rows = union_by_name(
         with_plain_names(centre.report(layout.unsorted())).withColumn("report", F.lit(layout.title))
-        for layout in STANDARD_LAYOUTS
+        for layout in layouts
     )
+    return _dated(rows)
+
+
+def _dated(rows: DataFrame) -> DataFrame:
     return rows.withColumn("call_day", F.to_date("fecha", "dd/MM/yyyy"))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskline.calls.audits import filing_day
+from deskline.calls.centre import NEEDED_COLUMNS
 from deskline.calls.legs import EPOCHS, bad_epochs, has_valid_epochs, without_type_rows
 from deskline.functions.text import all_matches, is_blank
 from deskline.operators.joins import broadcast_if_small, estimated_bytes
@@ -22,6 +23,8 @@ STORED, FROM_FILE = "stored", "file"
 
 _FINGERPRINT = f"xxhash64({', '.join(RECORD_COLUMNS)})"
 _STORED_COLUMNS = ("source_file", *RECORD_COLUMNS, "fingerprint", "origin", "period")
+# What ranks the versions of a record, and what the standard reports are made from.
+_KEY_FIELDS = ("pkid", "origin", "fingerprint", *NEEDED_COLUMNS["call_records"])
 # Each task writes a file for every period that it meets, so a small delivery is left to few tasks.
 _ARRIVAL_BYTES_PER_TASK = 8 * 1024 * 1024
 # Spark counts tasks in 32 bits, and takes a delivery of unknown size for an enormous one.
@@ -29,7 +32,10 @@ _MOST_TASKS = 2**31 - 1
 
 
 class MergeOutcome(NamedTuple):
-    """The records that a merge has ``added`` to the store, and the earlier versions that it has ``withdrawn``."""
+    """The records that a merge has ``added`` to the store, and the earlier versions that it has ``withdrawn``.
+
+    They have only the fields that rank a record or enter the standard reports, so using them scans no stored period.
+    """
 
     added: DataFrame
     withdrawn: DataFrame
@@ -112,15 +118,19 @@ class RecordStore:
 
         arrivals = self._stamped(records.where(_is_mergeable()), origin)
         arrived = materialize(_id_counts(arrivals))
-        contests = materialize(_contests(self.records.read(), arrivals, arrived))
+        rivals = sparse_join(_with_id_hash(self.records.read()), arrived, ["id_hash"], "left_semi")
+        holders = materialize(rivals.select("id_hash", "period", *_KEY_FIELDS))
+        contests = materialize(_contests(holders, arrivals))
         replaced, outdated = contests.where("replaced"), contests.where("NOT replaced")
         periods = self.records.partitions_of(replaced)
-        stored = self.records.read(periods)
-        kept, withdrawn = (sparse_join(stored, replaced, ["pkid"], how) for how in ("left_anti", "left_semi"))
+        kept = sparse_join(self.records.read(periods), replaced, ["pkid"], "left_anti")
         newer = _split_off_repeats(sparse_join(arrivals, outdated, ["pkid"], "left_anti"), arrived.where("count > 1"))
         n_tasks = estimated_bytes(arrivals) // _ARRIVAL_BYTES_PER_TASK + 1
         repeated = self._replace(periods, kept.unionByName(newer.coalesce(min(n_tasks, _MOST_TASKS))))
-        return MergeOutcome(newer.where("period IS NOT NULL").unionByName(_best_versions(repeated)), withdrawn)
+
+        added = newer.where("period IS NOT NULL").unionByName(_best_versions(repeated))
+        withdrawn = sparse_join(holders, replaced, ["pkid"], "left_semi")
+        return MergeOutcome(added.select(*_KEY_FIELDS), withdrawn.select(*_KEY_FIELDS))
 
     def _load(self, records: DataFrame, origin: str) -> DataFrame:
         """Store the first records, reading them whole only once. Returns the repeated and the unmergeable ones."""
@@ -168,14 +178,12 @@ def _precedence() -> list[Column]:
     ]
 
 
-def _contests(stored: DataFrame, arrivals: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The ``pkid`` and ``period`` of each stored record that has ``arrived`` again, and whether it is ``replaced``."""
-    rivals = sparse_join(_with_id_hash(stored), arrived, ["id_hash"], "left_semi")
-    holders = materialize(rivals.select("id_hash", "pkid", "period", F.struct(*_precedence()).alias("holder")))
+def _contests(holders: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The ``pkid`` and ``period`` of each stored record that has arrived again, and whether it is ``replaced``."""
     resent = sparse_join(_with_id_hash(arrivals), holders.select("id_hash"), ["id_hash"], "left_semi")
     challengers = _best_versions(resent.select("pkid", F.struct(*_precedence()).alias("challenger")), "challenger")
     # These few columns hold most of a record's bytes, so Spark would underrate their size and broadcast them.
-    paired = holders.join(challengers.hint("merge"), "pkid")
+    paired = holders.withColumn("holder", F.struct(*_precedence())).join(challengers.hint("merge"), "pkid")
     return paired.select("pkid", "period", (F.col("challenger") > F.col("holder")).alias("replaced"))
 
 

@@ -77,10 +77,10 @@ def restate_call_reports(
     """
     root, roster = output_folder(spark, output_dir), load_roster(spark, roster_path or data_dir)
     accumulated, published = _started_store(spark, data_dir, root, period_days), PublishedReports(spark, root)
-    if not published.table.exists:
+    if first_run := not published.table.exists:
         published.publish(CallCentre(accumulated.read(), roster))
     merged = accumulated.merge_files(list_tree(spark, files_dir), files_dir)
-    return published.restate(CallCentre(accumulated.read(), roster), merged)
+    return published.restate(CallCentre(accumulated.read(), roster), merged, only_merged=first_run)
 
 
 def _started_store(spark: SparkSession, data_dir: str, root: str, period_days: int) -> store.RecordStore:

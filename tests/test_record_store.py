@@ -7,6 +7,7 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from deskline.calls.centre import CallCentre
 from deskline.calls.layouts import INBOUND, IVR
 from deskline.calls.restatement import PublishedReports
 from deskline.calls.store import FROM_FILE, STORED, RecordStore
@@ -16,7 +17,7 @@ from deskline.plans import call_intake
 from deskline.session import overridden
 from deskline.sources.tables import read_table
 from deskline.sources.versioned import PARKED, VersionedTable
-from tests.building import T, agent, call_file, inbound_call, menu_call, write_tree
+from tests.building import T, agent, call_file, inbound_call, menu_call, outbound_call, write_tree
 from tests.comparing import rows_of
 
 N_STORED = 600
@@ -214,6 +215,43 @@ def test_restating_withdraws_single_copies_and_finds_what_the_merge_does_not_exp
     assert rows_of(published.read(INBOUND), "Nombre Empleado") == [("Renamed",)]
 
 
+def test_a_first_restatement_computes_the_full_reports_once(spark, tables, tmp_path, scanned, monkeypatch):
+    calls = [menu_call(T + n, T + n + 5, T + n + 65, pkid=str(n)) for n in range(N_STORED)]
+    files = write_tree(tmp_path / "files", {"2024/03/21/a": call_file(menu_call(T, T + 9, pkid="0"))})
+    sources, report = [], CallCentre.report
+
+    def noted_report(centre: CallCentre, layout):
+        sources.append(centre.records.count())
+        return report(centre, layout)
+
+    monkeypatch.setattr(CallCentre, "report", noted_report)
+    counts = call_intake.restate_call_reports(spark, tables(call_records=calls, agent_roster=[agent()]), files)
+    assert rows_of(counts) == [("IVR", date(2024, 3, 4), N_STORED, N_STORED, 1, 1)]
+    assert sources == [N_STORED] * 3 + [2] * 3
+    assert scanned["destdevicename"] < 6 * N_STORED
+    assert N_STORED <= scanned["num_origen"] < N_STORED + 20 and scanned["report"] < 2 * N_STORED + 20
+
+
+def test_a_first_restatement_of_odd_rows_leaves_nothing_for_the_next(spark, tables, tmp_path):
+    stored = [
+        *[inbound_call(pkid=pkid) for pkid in ("a", "a", "twin", None)],
+        menu_call(0, 0, 0, pkid="undated"),
+        outbound_call(pkid="out", finalcalledpartynumberpartition=None),
+    ]
+    resent = [*[inbound_call(pkid="a", callingpartynumber=None)] * 2, *[menu_call(pkid="undated")] * 2]
+    resent += [outbound_call(T, None, pkid="out"), menu_call(pkid=None)]
+    data = tables(call_records=stored, agent_roster=[agent(), agent(name=None), agent(device=None)])
+    files, out = write_tree(tmp_path / "files", {"2024/03/21/a": call_file(*resent)}), str(tmp_path / "out")
+    assert rows_of(call_intake.restate_call_reports(spark, data, files, out)) == [
+        ("IVR", date(1969, 12, 31), 1, 0, 0, 1),
+        ("IVR", date(2024, 3, 4), 0, 1, 1, 0),
+        ("LLAM ENTRANTES", date(2024, 3, 4), 4, 2, 0, 2),
+        ("LLAM SALIENTES", date(2024, 3, 4), 2, 2, 0, 0),
+    ]
+    again = call_intake.restate_call_reports(spark, data, files, out)
+    assert rows_of(again, "n_before", "n_added", "n_withdrawn") == [(1, 0, 0), (2, 0, 0), (2, 0, 0)]
+
+
 def test_a_task_may_meet_more_periods_than_it_keeps_files_open(spark, tables, tmp_path):
     days = [date(1970, 1, 1) + timedelta(number % 30) for number in range(60)]
     records = [menu_call(pkid=str(number), source_file=f"{day:%Y/%m/%d}/a") for number, day in enumerate(days)]
