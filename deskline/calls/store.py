cdr_distinct_records: sort only records that may be copies

Symptom: Every record was sorted and shuffled with all 129 columns, so tasks held many times their input.
Evidence: On 707,924 records the largest task held 186.6 MB and 367.5 MB were shuffled, though about 3% of records repeat an id.
Fix: Find repeated ids and epochs in a narrow pass, compare only those records in full, and write the others straight from a compiled scan.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 662 -> 584 s, shuffle 3.88 -> 0.15 GB, spill 2.63 -> 0.00 GB, read 1.00 -> 1.64 GB, longest task 31 -> 31 s, peak JVM execution memory of a task 889 -> 74 MB; at 6 GB of input CPU 3305 -> 3082 s, shuffle 23.42 -> 0.90 GB, spill 19.11 -> 0.00 GB, read 6.02 -> 9.85 GB, longest task 57 -> 66 s, peak JVM execution memory of a task 889 -> 302 MB; with hot keys, at 1 GB of input CPU 749 -> 510 s, shuffle 3.98 -> 0.18 GB, spill 2.71 -> 0.00 GB, read 1.00 -> 1.64 GB, longest task 34 -> 28 s, peak JVM execution memory of a task 889 -> 74 MB.

@@ -44,10 +44,15 @@ class MergeOutcome(NamedTuple):
 def distinct_records(records: DataFrame) -> DataFrame:
     """One row per distinct record, with the ``first_file`` that held it and its number of ``copies``.
 
-    Records are compared in full. Their hash leads the key only to make sorting them cheap.
+    Copies agree in id and epochs, so a record that is alone with these is neither sorted nor shuffled. The others
+    are compared in full. Their hash leads the key only to make sorting them cheap.
     """
-    return (
-        without_type_rows(records)
+    keyed = without_type_rows(records).withColumn("key_hash", F.xxhash64("pkid", *EPOCHS))
+    repeats = materialize(keyed.groupBy("key_hash").count().where("count > 1").select("key_hash"))
+    marked = mark_candidates(keyed, repeats, ["key_hash"], "repeated")
+    sole = marked.where("NOT repeated").selectExpr(*RECORD_COLUMNS, "source_file AS first_file", "1L AS copies")
+    return sole.unionByName(
+        marked.where("repeated")
         .selectExpr(f"{_FINGERPRINT} AS fingerprint", *RECORD_COLUMNS, "source_file")
         .groupBy("fingerprint", *RECORD_COLUMNS)
         .agg(F.min("source_file").alias("first_file"), F.count("*").alias("copies"))

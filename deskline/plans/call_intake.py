@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from deskline.calls import audits, drop_folder, legs, store
 from deskline.calls.centre import CallCentre
 from deskline.calls.restatement import PublishedReports
+from deskline.session import compiled_wide_scan
 from deskline.sources.call_files import read_call_files
 from deskline.sources.file_tree import list_tree
 from deskline.sources.reports import ReportFolder
@@ -93,7 +94,9 @@ def _started_store(spark: SparkSession, data_dir: str, root: str, period_days: i
 def cdr_distinct_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the call records without their repeated deliveries, and list them with their copies."""
     reports = ReportFolder(spark, output_folder(spark, output_dir))
-    reports.write(DISTINCT_RECORDS, store.distinct_records(read_table(spark, data_dir, "call_records")))
+    records = read_table(spark, data_dir, "call_records")
+    with compiled_wide_scan(records):
+        reports.write(DISTINCT_RECORDS, store.distinct_records(records))
     return reports.read(DISTINCT_RECORDS).select(
         "pkid", legs.ORIGINATION, "callingpartynumber", "destdevicename", "first_file", "copies"
     )

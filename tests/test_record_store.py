@@ -10,7 +10,7 @@ from pyspark.sql import DataFrameWriter
 from deskline.calls.centre import CallCentre
 from deskline.calls.layouts import INBOUND, IVR
 from deskline.calls.restatement import PublishedReports
-from deskline.calls.store import FROM_FILE, STORED, RecordStore
+from deskline.calls.store import FROM_FILE, STORED, RecordStore, distinct_records
 from deskline.operators.joins import BROADCAST_LIMIT
 from deskline.operators.sparse_join import mark_candidates
 from deskline.plans import call_intake
@@ -258,3 +258,19 @@ def test_a_task_may_meet_more_periods_than_it_keeps_files_open(spark, tables, tm
     store = RecordStore(spark, str(tmp_path), period_days=1)
     store.merge(read_table(spark, tables(call_records=records), "call_records"), STORED)
     assert rows_of(store.records.read().selectExpr("int(pkid)", "period")) == [(n, n % 30) for n in range(60)]
+
+
+@pytest.mark.parametrize("limit", [1 << 20, -1])
+def test_removing_copies_shuffles_only_records_that_share_id_and_epochs(spark, tables, tmp_path, whole_records, limit):
+    # The garbled epoch and the missing ids are made up for the test.
+    twice = [menu_call(pkid=None), menu_call(pkid=""), menu_call(T, "#####", pkid="bad", cdrrecordtype=None)]
+    records = [record | {"source_file": file} for record in twice for file in "ba"]
+    records += [menu_call(pkid="apart", call_comment=text, source_file="c") for text in (None, "")]
+    records += [menu_call(pkid=str(number), source_file="d") for number in range(N_STORED)]
+    data = tables(call_records=[*records, menu_call(cdrrecordtype="INTEGER")])
+    with overridden(spark, BROADCAST_LIMIT, limit):
+        distinct_records(read_table(spark, data, "call_records")).write.parquet(str(tmp_path / "out"))
+    written = spark.read.parquet(str(tmp_path / "out")).select("pkid", "first_file", "copies").collect()
+    expected = [(None, "a", 2), ("", "a", 2), ("bad", "a", 2), ("apart", "c", 1), ("apart", "c", 1)]
+    assert Counter(map(tuple, written)) == Counter(expected + [(str(number), "d", 1) for number in range(N_STORED)])
+    assert 0 < whole_records["shuffled"] < 30
