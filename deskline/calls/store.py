@@ -17,7 +17,7 @@ from deskline.sources.call_files import parse_call_files
 from deskline.sources.file_tree import LISTING_SCHEMA
 from deskline.sources.schemas import RECORD_COLUMNS
 from deskline.sources.versioned import PARKED, VersionedTable
-from deskline.workspace import materialize, run_together
+from deskline.workspace import materialize, materialize_by, run_together
 
 STORED, FROM_FILE = "stored", "file"
 
@@ -96,8 +96,11 @@ class RecordStore:
         if landed.isEmpty():
             return None
         parsed = parse_call_files(landed, root).withColumnRenamed("file_path", "source_file")
-        arrivals = materialize(self._stamped(parsed, FROM_FILE))
-        steps = [partial(step, arrivals, FROM_FILE) for step in (self.merge, self.set_aside)]
+        arrivals = materialize_by(self._stamped(parsed, FROM_FILE).withColumn("usable", _is_mergeable()), "usable")
+        steps = [
+            partial(self.merge, arrivals.where("usable"), FROM_FILE),
+            partial(self.set_aside, arrivals.where("NOT usable"), FROM_FILE),
+        ]
         outcome, _ = run_together(files.sparkSession, steps)
         self.merged_files.append(landed.withColumn("lot", F.lit(self.merged_files.version // 1000)))
         return outcome

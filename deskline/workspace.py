@@ -15,6 +15,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from deskline.session import unsorted_writes
 from deskline.sources.storage import StoragePath
 
 Result = TypeVar("Result")
@@ -71,6 +72,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_by(rows: DataFrame, *flags: str) -> DataFrame:
+    """Like ``materialize``, but divided by a few boolean columns, so a filter on them reads only its own rows."""
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark, 'stage')}/rows"
+    with unsorted_writes(spark):
+        rows.write.partitionBy(*flags).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python tasks, also on executors where it is not installed."""
     context = spark.sparkContext

@@ -118,6 +118,17 @@ def test_whole_records_are_read_once_to_load_them_and_once_to_rewrite_their_peri
     assert 2 * N_STORED < scanned["huntpilotdn"] < 2 * N_STORED + 20
 
 
+def test_a_delivery_is_read_whole_once_for_both_merge_and_quarantine(spark, empty_dir, tmp_path, scanned):
+    # The garbled epoch and the missing values are made up for the test.
+    faulty = [*[menu_call(pkid=None)] * 2, menu_call(T, "#####", pkid="0"), menu_call(T, None, pkid="1")]
+    usable = [menu_call(pkid=str(number)) for number in (0, *range(N_STORED))]
+    files, out = write_tree(tmp_path / "files", {"2024/03/21/a": call_file(*faulty, *usable)}), str(tmp_path / "out")
+    assert call_intake.merge_new_files(spark, empty_dir, files, out).count() == N_STORED
+    quarantined = RecordStore(spark, out, period_days=7).quarantine.read().select("pkid").collect()
+    assert Counter(row.pkid for row in quarantined) == {None: 2, "0": 1, "1": 1}
+    assert N_STORED < scanned["huntpilotdn"] < N_STORED + 20
+
+
 def test_odd_and_repeated_records_are_ranked_or_quarantined(spark, tables, tmp_path):
     def delivery(*records: dict):
         return read_table(spark, tables(call_records=records), "call_records")
