call_report_restatement: read merged records by report

Symptom: Each of the three reports read every added and withdrawn record to work out its changes.
Evidence: All three were built on one undivided table of the merged records; this comes from the code, not from a profile.
Fix: Drop the records and columns that no report uses, and store the rest divided by the reports that they may enter.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 2548 -> 2130 s, shuffle 0.76 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 7.70 -> 3.72 GB, longest task 49 -> 56 s, peak JVM execution memory of a task 172 -> 176 MB; at 6 GB of input CPU 10265 -> 9336 s, shuffle 5.51 -> 5.79 GB, spill 0.00 -> 0.00 GB, read 47.65 -> 25.88 GB, longest task 77 -> 88 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 2554 -> 2001 s, shuffle 0.71 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 7.62 -> 3.70 GB, longest task 45 -> 53 s, peak JVM execution memory of a task 172 -> 176 MB.

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from deskline.calls.centre import CallCentre
 from deskline.calls.layouts import STANDARD_LAYOUTS, ReportLayout
 from deskline.calls.store import MergeOutcome
+from deskline.functions.calls import is_menu_device, is_outside_number
 from deskline.operators.joins import union_by_name
 from deskline.operators.projection import apply_mapping, plain_name, with_plain_names
 from deskline.operators.sparse_join import mark_candidates
 from deskline.session import unsorted_writes
 from deskline.sources.versioned import PARKED, VersionedTable
-from deskline.workspace import materialize
+from deskline.workspace import materialize, materialize_by
 
 _KEY = ["report", "call_day"]
 
@@ -58,8 +59,11 @@ class PublishedReports:
         The merged records give the changes to expect. Checksums over all rows tell on which days anything else has
         changed, as after a stop or with a corrected roster. Those days are compared row by row.
         """
-        moved = materialize(_signed(*merged)) if merged else centre.records.limit(0).withColumn("gained", F.lit(0))
-        expected = materialize(_netted(_report_rows(replace(centre, records=moved), "gained")))
+        if merged:
+            moved = _divided_by_report(replace(centre, records=_signed(*merged)))
+        else:
+            moved = replace(centre, records=centre.records.limit(0).withColumn("gained", F.lit(0)))
+        expected = materialize(_netted(_report_rows(moved, "gained")))
         if only_merged:
             return expected
 
@@ -92,12 +96,31 @@ class PublishedReports:
             draft.replace([PARKED], copies)
 
 
+def _divided_by_report(centre: CallCentre) -> CallCentre:
+    """Keep the records that may enter a report, stored so that each report reads only its own candidates."""
+    from_outside = is_outside_number(F.col("callingpartynumber"), centre.rules)
+    tests = {
+        "for_ivr": from_outside & is_menu_device(F.col("destdevicename"), centre.rules),
+        "for_inbound": from_outside,
+        "for_outbound": is_outside_number(F.col("finalcalledpartynumber"), centre.rules),
+    }
+    flagged = centre.records.withColumns({flag: test.eqNullSafe(True) for flag, test in tests.items()})
+    candidates = flagged.where(" OR ".join(tests)).drop("pkid", "origin", "fingerprint", "source_file")
+    return replace(centre, records=materialize_by(candidates, *tests))
+
+
+def _narrowed_to(centre: CallCentre, layout: ReportLayout) -> CallCentre:
+    """Only the candidates for one report, if the records are divided by report."""
+    flag = f"for_{layout.kind}"
+    return replace(centre, records=centre.records.where(flag)) if flag in centre.records.columns else centre
+
+
 def _report_rows(centre: CallCentre, *carried: str) -> DataFrame:
     """The rows of all three reports, with the ``carried`` columns of the records that they come from."""
     layouts = [replace(layout, columns=(*layout.columns, *zip(carried, carried))) for layout in STANDARD_LAYOUTS]
+    reports = {layout.title: _narrowed_to(centre, layout).report(layout.unsorted()) for layout in layouts}
     rows = union_by_name(
-        with_plain_names(centre.report(layout.unsorted())).withColumn("report", F.lit(layout.title))
-        for layout in layouts
+        with_plain_names(report).withColumn("report", F.lit(title)) for title, report in reports.items()
     )
     return _dated(rows)
 

@@ -238,11 +238,21 @@ def test_a_first_restatement_computes_the_full_reports_once(spark, tables, tmp_p
     monkeypatch.setattr(CallCentre, "report", noted_report)
     counts = call_intake.restate_call_reports(spark, tables(call_records=calls, agent_roster=[agent()]), files)
     assert rows_of(counts) == [("IVR", date(2024, 3, 4), N_STORED, N_STORED, 1, 1)]
-    assert sources == [N_STORED] * 3 + [2] * 3
+    assert sources == [N_STORED] * 3 + [2, 0, 2]
     assert scanned["destdevicename"] < 6 * N_STORED
     assert N_STORED <= scanned["num_origen"] < N_STORED + 20 and scanned["report"] < 2 * N_STORED + 20
 
 
+def test_each_report_reads_only_the_merged_records_that_may_enter_it(spark, tables, tmp_path, scanned):
+    arrived = [outbound_call(pkid=str(number)) for number in (0, *range(N_STORED))]
+    arrived.append(outbound_call(pkid="no caller", callingpartynumber=None, destdevicename=None))
+    arrived.append(menu_call(pkid="no numbers", callingpartynumber=None, finalcalledpartynumber=None))
+    files = write_tree(tmp_path / "files", {"2024/03/21/a": call_file(*arrived)})
+    counts = call_intake.restate_call_reports(spark, tables(agent_roster=[agent()]), files)
+    assert rows_of(counts) == [("LLAM SALIENTES", date(2024, 3, 4), 0, N_STORED + 1, N_STORED + 1, 0)]
+    assert N_STORED < scanned["gained"] < N_STORED + 20
+
+
 def test_a_first_restatement_of_odd_rows_leaves_nothing_for_the_next(spark, tables, tmp_path):
     stored = [
         *[inbound_call(pkid=pkid) for pkid in ("a", "a", "twin", None)],
